@@ -20,7 +20,8 @@ _MARKUP = r"""(?isx)
       <!-- .*? (?: --> | \z )
     | < (?<raw> script | style ) (?= [\s/>] ) .*? (?: </ \k<raw> \s* > | \z )
     | < (?: (?<part> /? t (?: able | body | head | foot | r | d | h ) ) (?= [\s/>] ) | /? [a-z] )
-        (?: = \s*+ "[^"]*+" | = \s*+ '[^']*+' | [^>] )*+ (?: > | \z )
+        (?: = \s*+ "[^"]*+" | = \s*+ '[^']*+' | [^>] )*+ >
+    | < /? [a-z] .*
     | < [!?] [^>]*+ (?: > | \z )
 """
 _MARKER = "<x/?[A-Za-z]*>"

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from matchform.functions.dates import day_first_date
 from matchform.scaling.groups import spread
 from matchform.schemas import CORE_HEADERS, COUNT_COLUMNS, FILE_LINE, MATCH_COLUMNS, RESULT_FILE
+from matchform.sources.tables import glob_literal
 
 LINES_PER_CHUNK = 1000
 
@@ -27,9 +28,12 @@ _WINDOWS_BYTES = bytes(b for b in range(0x80, 0xA0) if bytes([b]).decode("cp1252
 _QUOTED = '"([^"]*+(?:""[^"]*+)*+)"'
 
 
-def read_result_tree(spark: SparkSession, root: str, season: str = "*") -> DataFrame:
+def read_result_tree(
+    spark: SparkSession, root: str, season: str = "*", divisions: Sequence[str] | None = None
+) -> DataFrame:
     """The files ``<root>/<season>/<division>.csv`` in the shape of the ``result_files`` table."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+    names = "*" if divisions is None else "{" + ",".join(map(glob_literal, divisions)) + "}"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{names}.csv")
     return files.load(f"{root}/{season}").select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_extract("path", "([^/]+)/[^/]+$", 1).alias("season"),
@@ -43,9 +47,7 @@ def read_leagues(
     spark: SparkSession, root: str, season: str, divisions: Sequence[str]
 ) -> DataFrame:
     """The matches of one season's files for ``divisions``. Empty and absent files give no rows."""
-    files = read_result_tree(spark, root, season)
-    wanted = F.col("_metadata.file_name").isin([f"{division}.csv" for division in divisions])
-    return parse_result_files(files.where(wanted))
+    return parse_result_files(read_result_tree(spark, root, season, divisions))
 
 
 def read_results(spark: SparkSession, root: str, season: str, division: str) -> DataFrame:

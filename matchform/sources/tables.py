@@ -31,5 +31,9 @@ def stream_source(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, and a pattern also serves a table of one file.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{glob_literal(data_dir)}/{{{name}.parquet}}")
+
+
+def glob_literal(text: str) -> str:
+    """``text`` as a file pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)

@@ -62,8 +62,9 @@ def flag_unmapped_names(
     Mentions are counted before the lookup, so a placeholder on many fixtures joins as one row.
     """
     first = F.min(F.struct("listed_at", "fixture_id"))
+    listed = fixtures.dropDuplicates(["fixture_id"]).withColumns(strip_names())
     names = (
-        club_mentions(fixtures.withColumns(strip_names()), "fixture_id", "listed_at")
+        club_mentions(listed, "fixture_id", "listed_at")
         .groupBy(F.col("team").alias("team_name"))
         .agg(
             F.count("*").alias("mentions"),
