@@ -1,6 +1,6 @@
 """Cleaning of names and other short texts."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property.
@@ -27,11 +27,25 @@ def strip_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def clean_name(text: Column | str) -> Column:
-    """A name without surrounding white space, or null if nothing is left."""
-    return F.nullif(strip_space(text), F.lit(""))
+def clean_name(column: str) -> Column:
+    """The named column without surrounding white space, or null if nothing is left.
 
+    Nearly all names start and end in visible ASCII, which is much cheaper to test than to trim.
+    """
+    is_clean = F.expr(
+        f"{column} >= '!' AND {column} < '~'"
+        f" AND substring(binary({column}), -1) BETWEEN X'21' AND X'7E'"
+    )
+    return F.when(is_clean, F.col(column)).otherwise(F.nullif(strip_space(column), F.lit("")))
+
+
+def strip_names(rows: DataFrame) -> DataFrame:
+    """Matches or fixtures with both club names cleaned.
 
-def strip_names() -> dict[str, Column]:
-    """Both club names of a match or fixture, cleaned, in the form that ``withColumns`` takes."""
-    return {column: clean_name(column) for column in ("home_team", "away_team")}
+    The names come out of a one-row generator. Spark would copy a plain expression into every later
+    filter on a name, including those it infers from joins, and clean each name several times.
+    """
+    sides = ("home_team", "away_team")
+    cleaned = F.struct(*[clean_name(side).alias(f"_{side}") for side in sides])
+    columns = [f"_{name} AS {name}" if name in sides else f"`{name}`" for name in rows.columns]
+    return rows.select("*", F.inline(F.array(cleaned))).selectExpr(*columns)

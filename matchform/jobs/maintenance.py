@@ -51,7 +51,7 @@ def merge_updates(store: Store, updates: DataFrame) -> DataFrame:
     The winning message of every match is remembered, voids included, so a message that is repeated
     or overtaken changes nothing even in a later run. Messages without a full key are quarantined.
     """
-    messages = updates.withColumns(strip_names())
+    messages = strip_names(updates)
     incomplete = messages.where(f"NOT {COMPLETE_KEY}").distinct()
     store.patch(QUARANTINED_UPDATES, incomplete, ["update_id"])
 

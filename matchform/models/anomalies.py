@@ -1,14 +1,15 @@
 """Results whose counts are implausible for the two teams and their division: likely feed errors."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.text import strip_names
-from matchform.operators.board import join_both_sides
 from matchform.operators.team_results import team_results
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import number_all_rows
-from matchform.schemas import DIVISION, MATCH_KEY, STATISTICS, TEAM
+from matchform.schemas import COUNT_COLUMNS, DIVISION, MATCH_KEY, STATISTICS, TEAM
 
 # In standard deviations. Chance alone passes this in about one match of ten thousand.
 MIN_SURPRISE = 4.5
@@ -24,54 +25,46 @@ def unusual_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> D
     the other usually allows. The match itself is left out of all three, so an error cannot hide by
     raising its own expectation. ``surprise`` is the size of the Poisson deviance residual.
     """
-    tallies = [
-        F.expr(f"struct(sum(if({x} >= 0, {x}, 0)) AS sum, count_if({x} >= 0) AS games) AS {x}")
-        for statistic in STATISTICS
-        for x in (statistic, f"{statistic}_opponent")
-    ]
-    teams = materialize(team_results(matches).groupBy(*TEAM).agg(*tallies))
-    divisions = teams.groupBy(*DIVISION).agg(
-        *[F.expr(f"struct(sum({x}.sum) AS sum, sum({x}.games) AS games) AS {x}") for x in STATISTICS]
-    )
-    figures = [column for column in teams.columns if column not in TEAM]
-    played = matches.withColumns(strip_names())
-    known = join_both_sides(played, teams, figures, scope=DIVISION).join(divisions, list(DIVISION))
+    # Tallies run in the order of COUNT_COLUMNS as the home side sees them: own, then opponent's.
+    counts = [name for x in STATISTICS for name in (x, f"{x}_opponent")]
+    per_team = _tally((f"sum(greatest({x}, 0))", f"count_if({x} >= 0)") for x in counts)
+    teams = materialize(team_results(matches).groupBy(*TEAM).agg(per_team.alias("own")))
+    per_division = _tally((f"sum(own.sums[{i}])", f"sum(own.games[{i}])") for i in range(len(counts)))
+    divisions = teams.groupBy(*DIVISION).agg(per_division.alias("division"))
+    hosts = teams.join(divisions, list(DIVISION)).toDF(*DIVISION, "home_team", "home", "division")
 
-    counts = {
-        column: (statistic, side, other)
-        for statistic, columns in STATISTICS.items()
-        for column, side, other in zip(columns, ("home", "away"), ("away", "home"))
-    }
-    expectations = known.selectExpr(
-        "result_id",
-        *MATCH_KEY,
-        *counts,
-        *[f"{_expected(column, *whose)} AS expected_{column}" for column, whose in counts.items()],
+    usual = _mean_of_others("division", "index", "greatest(observed, 1D)", prior_games=1)
+    for_home = _mean_of_others("home", "index", "usual", PRIOR_GAMES)
+    for_away = _mean_of_others("away", "index ^ 1", "usual", PRIOR_GAMES)
+    deviance = "2 * (if(observed > 0, observed * ln(observed / expected), 0D) - observed + expected)"
+    names = ", ".join(f"'{side}_{x}'" for x in STATISTICS for side in ("home", "away"))
+    unusual = (
+        strip_names(matches)
+        .join(teams.toDF(*DIVISION, "away_team", "away"), [*DIVISION, "away_team"])
+        .join(hosts, [*DIVISION, "home_team"])
+        .selectExpr("*", f"posexplode(array({', '.join(COUNT_COLUMNS)})) AS (index, observed)")
+        .selectExpr("*", f"{usual} AS usual")
+        # The one-row generator keeps the filter below from repeating this whole computation.
+        .selectExpr("*", f"explode(array({for_home} * {for_away} / usual)) AS expected")
+        .selectExpr("*", f"if(observed < 0, {IMPOSSIBLE}D, sqrt(abs({deviance}))) AS surprise")
+        .where(F.col("surprise") >= min_surprise)
+        .groupBy("result_id", *MATCH_KEY)
+        .agg(F.max(F.struct("surprise", "index", "observed", "expected")).alias("worst"))
+        .select("result_id", *MATCH_KEY, "worst.*")
+        .withColumn("statistic", F.expr(f"array({names})[index]"))
     )
-    findings = ", ".join(
-        f"struct({_surprise(column, f'expected_{column}')} AS surprise,"
-        f" '{side}_{statistic}' AS statistic, {column} AS observed, expected_{column} AS expected)"
-        for column, (statistic, side, _) in counts.items()
-    )
-    worst = expectations.selectExpr("result_id", *MATCH_KEY, f"inline(array(greatest({findings})))")
-    unusual = materialize(worst.where(F.col("surprise") >= min_surprise))
-    return number_all_rows(unusual, [F.desc("surprise"), "result_id"], "review_no").select(
+    ranked = number_all_rows(materialize(unusual), [F.desc("surprise"), "result_id"], "review_no")
+    return ranked.select(
         "review_no", "result_id", *MATCH_KEY, "statistic", "observed", "expected", "surprise"
     )
 
 
-def _expected(count: str, statistic: str, side: str, other: str) -> str:
-    def mean_of_others(tally: str, norm: str, prior_games: int) -> str:
-        total = f"greatest({tally}.sum - greatest({count}, 0), 0)"
-        games = f"greatest({tally}.games - int({count} >= 0), 0)"
-        return f"(({total} + {prior_games} * {norm}) / ({games} + {prior_games}))"
-
-    usual = mean_of_others(statistic, f"greatest({count}, 1D)", 1)
-    made = mean_of_others(f"{side}.{statistic}", usual, PRIOR_GAMES)
-    allowed = mean_of_others(f"{other}.{statistic}_opponent", usual, PRIOR_GAMES)
-    return f"{made} * {allowed} / {usual}"
+def _tally(aggregates: Iterable[tuple[str, str]]) -> Column:
+    sums, games = (", ".join(part) for part in zip(*aggregates))
+    return F.expr(f"struct(array({sums}) AS sums, array({games}) AS games)")
 
 
-def _surprise(count: str, expected: str) -> str:
-    deviance = f"2 * (if({count} = 0, 0D, {count} * ln({count} / {expected})) - {count} + {expected})"
-    return f"if({count} < 0, {IMPOSSIBLE}D, sqrt(abs({deviance})))"
+def _mean_of_others(tally: str, index: str, norm: str, prior_games: int) -> str:
+    total = f"{tally}.sums[{index}] - greatest(observed, 0)"
+    games = f"{tally}.games[{index}] - int(observed >= 0)"
+    return f"(({total} + {prior_games} * {norm}) / ({games} + {prior_games}))"

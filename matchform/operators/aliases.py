@@ -21,7 +21,7 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
 def resolve_aliases(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:
     """Spell both clubs as the results do, in one step. An unknown name stays, cleaned."""
     lookup = alias_lookup(aliases.where("team IS NOT NULL"))
-    fixtures = fixtures.withColumns(strip_names())
+    fixtures = strip_names(fixtures)
     for side in ("home", "away"):
         name = f"{side}_team"
         spelled = {
@@ -46,9 +46,8 @@ def resolve_fixtures(fixtures: DataFrame, aliases: DataFrame, leagues: DataFrame
 
 def fixture_teams(fixtures: DataFrame, *per: str) -> DataFrame:
     """The distinct cleaned names on either side, as ``team_name``, within each ``per`` group."""
-    names = fixtures.selectExpr(*per, "explode(array(home_team, away_team)) AS listed")
-    cleaned = names.select(*per, clean_name("listed").alias("team_name"))
-    return cleaned.distinct().where("team_name IS NOT NULL")
+    names = strip_names(fixtures).selectExpr(*per, "stack(2, home_team, away_team) AS team_name")
+    return names.where("team_name IS NOT NULL").distinct()
 
 
 def table_teams(matches: DataFrame, *per: str) -> DataFrame:

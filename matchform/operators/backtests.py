@@ -79,8 +79,9 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """
     table = (*DIVISION, "week_start")
     played = (
-        matches.where(f"match_date IS NOT NULL AND {HAS_RESULT}")
-        .withColumns({**strip_names(), "week_start": week_start("match_date")})
+        strip_names(matches)
+        .where(f"match_date IS NOT NULL AND {HAS_RESULT}")
+        .withColumn("week_start", week_start("match_date"))
         .select(*table, "home_team", "away_team", "ftr", "odds_home", "odds_away")
     )
     sources = standings.PERCENTAGES | standings.RATES

@@ -12,12 +12,12 @@ from matchform.operators.team_results import FORM_GAMES, latest_games, newest_fi
 from matchform.scaling import ordering
 from matchform.scaling.groups import by_group_size
 from matchform.scaling.lineage import materialize
-from matchform.schemas import DIVISION, TEAM
+from matchform.schemas import DIVISION, TEAM, names_first
 
 FORM_RATES = ("ppg", *MARKET_RATES)
 FORM_MEASURES = {RATES[rate]: TOTALS[RATES[rate]] for rate in FORM_RATES}
 
-_PER_TEAM = f"PARTITION BY {', '.join(TEAM)}"
+_PER_TEAM = f"PARTITION BY {', '.join(names_first(TEAM))}"
 _TEAM_DAY = (*TEAM, "match_date")
 
 

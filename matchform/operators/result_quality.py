@@ -9,7 +9,7 @@ from matchform.functions.outcomes import HAS_RESULT
 from matchform.functions.text import strip_names
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import with_previous
-from matchform.schemas import COUNT_COLUMNS, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE
+from matchform.schemas import COUNT_COLUMNS, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, names_first
 from matchform.sources.result_files import parse_result_files
 
 COMPLETE_KEY = "(" + " AND ".join(f"{column} IS NOT NULL" for column in MATCH_KEY) + ")"
@@ -47,9 +47,9 @@ def latest_results(matches: DataFrame, values: Sequence[str] = MATCH_VALUES) ->
     Names are cleaned. Only the key, ``result_id`` and ``values`` pass through the shuffle.
     """
     return (
-        matches.withColumns(strip_names())
+        strip_names(matches)
         .where(COMPLETE_KEY)
-        .groupBy(*MATCH_KEY)
+        .groupBy(*names_first(MATCH_KEY))
         .agg(newest_version(LOAD_ORDER, values), F.count("*").alias("versions"))
         .select(*MATCH_KEY, "newest.*", "versions")
     )
@@ -82,7 +82,7 @@ def with_faults(matches: DataFrame) -> DataFrame:
     faults = fault_list({**ROW_FAULTS, "superseded": "current_id <> result_id"})
     return (
         matches.withColumn("as_loaded", F.struct("home_team", "away_team"))
-        .withColumns(strip_names())
+        .transform(strip_names)
         .join(reloaded, list(MATCH_KEY), "left")
         .withColumn("faults", faults)
         .withColumns({name: F.col(f"as_loaded.{name}") for name in ("home_team", "away_team")})
@@ -111,7 +111,7 @@ def result_file_changes(files: DataFrame) -> DataFrame:
     )
     lines = parse_result_files(files.join(sources, "file_id", "left_semi"))
     states = (
-        lines.withColumns(strip_names())
+        strip_names(lines)
         .join(sources, "file_id")
         .groupBy("later_file_id", "previous_file_id", *key)
         .agg(

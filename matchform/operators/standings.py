@@ -14,7 +14,7 @@ from matchform.operators.team_results import (
     team_results,
 )
 from matchform.scaling import ordering
-from matchform.scaling.groups import by_group_size
+from matchform.scaling.groups import by_group_size, spread
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM
 
@@ -114,25 +114,21 @@ def rank_teams(
 ) -> DataFrame:
     """Add rates, ``pos``, a rank per metric, ``rating`` and the group's number of ``teams``.
 
-    An ordinary division is shuffled once and sorted by each metric in one task. A division too
-    large for that is ranked through histograms of its rounded rates and placed by a range sort.
+    An ordinary division is shuffled once and ranked by windows in one task. A division too large
+    for that is ranked through histograms of its rounded rates and placed by a range sort.
     """
     scores = {f"{metric}_rank": f"0 - {metric}" for metric in attack}
     scores |= {f"{metric}_rank": metric for metric in defence}
 
-    def ranked_with(number, rank):
-        def rank_part(part: DataFrame) -> DataFrame:
-            placed = number(part, by, table_order(), "pos")
-            return rank(per_game_rates(outcome_percentages(placed)), by, scores, "teams")
+    def in_windows(part: DataFrame) -> DataFrame:
+        placed = ordering.number_in_windows(spread(part, *by), by, table_order(), "pos")
+        return ordering.rank_in_windows(_with_rates(placed), by, "pos", scores, "teams")
 
-        return rank_part
+    def across_tasks(part: DataFrame) -> DataFrame:
+        placed = ordering.number_across_tasks(part, by, table_order(), "pos")
+        return ordering.rank_across_tasks(_with_rates(placed), by, "pos", scores, "teams")
 
-    ranked = by_group_size(
-        materialize(totals),
-        by,
-        ordinary=ranked_with(ordering.number_in_windows, ordering.rank_in_windows),
-        crowded=ranked_with(ordering.number_across_tasks, ordering.rank_across_tasks),
-    )
+    ranked = by_group_size(materialize(totals), by, in_windows, across_tasks)
     return composite_rating(ranked.withColumn("pos", F.col("pos").cast("int")))
 
 
@@ -201,3 +197,7 @@ def form_versus_season(tables: DataFrame) -> DataFrame:
         "recent.ppg - overall.ppg AS ppg_gain",
         "overall.rating - recent.rating AS rating_gain",
     ).withColumns({gain: round_scaled(gain) for gain in ("ppg_gain", "rating_gain")})
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
+    return per_game_rates(outcome_percentages(totals))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchform.functions.outcomes import goal_difference, match_points, outcome_flags
 from matchform.functions.text import strip_names
 from matchform.scaling.ordering import number_rows
-from matchform.schemas import STATISTICS, TEAM
+from matchform.schemas import STATISTICS, TEAM, names_first
 
 FORM_GAMES = 6
 SEASON_GAMES = 50
@@ -90,7 +90,7 @@ def latest_games(
         raise ValueError(f"The number of games cannot be negative: {games}")
     order = newest_first(row_id)
     if games and games <= int(results.sparkSession.conf.get(_TOP_N_SETTING)):
-        number = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
+        number = F.row_number().over(Window.partitionBy(*names_first(per)).orderBy(*order))
         numbered = results.withColumn(name, number)
     else:
         numbered = number_rows(results, per, order, name).withColumn(name, F.col(name).cast("int"))
@@ -132,5 +132,5 @@ def _perspective(matches: DataFrame, venue: str) -> DataFrame:
     for (own, other), (home, away) in pairs.items():
         columns.append(f"if(venue = 'Home', {home}, {away}) AS {own}")
         columns.append(f"if(venue = 'Home', {away}, {home}) AS {other}")
-    sides = matches.withColumns(strip_names()).selectExpr("*", f"{venue} AS venue")
+    sides = strip_names(matches).selectExpr("*", f"{venue} AS venue")
     return sides.selectExpr("*", *columns)

@@ -159,9 +159,9 @@ def coverage_counts(matches: DataFrame) -> DataFrame:
     sketched = ("home_team", "away_team", "pairing", "referee")
     pairing = "if(home_team IS NULL OR away_team IS NULL, NULL, xxhash64(home_team, away_team))"
     months = (
-        matches.where("match_date IS NOT NULL")
-        .withColumns({**strip_names(), "referee": clean_name("referee")})
-        .withColumn("pairing", F.expr(pairing))
+        strip_names(matches)
+        .where("match_date IS NOT NULL")
+        .withColumns({"referee": clean_name("referee"), "pairing": F.expr(pairing)})
         .groupBy("season", F.trunc("match_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("games"),

@@ -22,12 +22,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle by ``keys`` into all shuffle partitions, before work that costs much per byte.
 
     Adaptive execution sizes partitions by bytes and would otherwise merge such work into few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def by_group_size(

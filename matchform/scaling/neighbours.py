@@ -39,7 +39,7 @@ def nearest_neighbours(
     members = members.withColumn("cell", F.expr(_own_cell(axes)))
     sites = members.where("copy_no = 1").select("point", "cell")
     members = members.selectExpr("point", "cell", "id AS other")
-    schema = f"point array<double>, {members.select('other').schema.toDDL()}, distance double"
+    schema = members.select("point", "other").schema.add("distance", "double")
 
     def search(probes: DataFrame) -> DataFrame:
         return search_cells(probes, members, ["cell"], partial(_nearest_in_cell, wanted), schema)
@@ -114,19 +114,16 @@ def _cells_in_reach(balls: DataFrame, axes: Sequence[Axis], reach: float) -> Dat
 
 
 def _nearest_in_cell(wanted: int, probes: pa.Table, members: pa.Table) -> pa.Table:
-    probe_rows = member_rows = np.empty(0, np.int64)
-    distances = np.empty(0)
-    if len(probes) and len(members):
-        here, there = (
-            side["point"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
-            for side in (probes, members)
-        )
-        wanted, squares = min(wanted, len(there)), (there**2).sum(axis=1)
-        steps = np.array_split(here, len(here) // _PROBES_PER_STEP + 1)
-        nearest = [np.argpartition(squares - 2 * s @ there.T, wanted - 1)[:, :wanted] for s in steps]
-        probe_rows = np.repeat(np.arange(len(here)), wanted)
-        member_rows = np.concatenate(nearest).ravel()
-        distances = np.linalg.norm(here[probe_rows] - there[member_rows], axis=1)
+    here, there = (
+        side["point"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+        for side in (probes, members)
+    )
+    wanted, squares = min(wanted, len(there)), (there**2).sum(axis=1)
+    steps = np.array_split(here, len(here) // _PROBES_PER_STEP + 1)
+    orders = (np.argpartition(squares - 2 * step @ there.T, wanted - 1) for step in steps)
+    probe_rows = np.repeat(np.arange(len(here)), wanted)
+    member_rows = np.concatenate([order[:, :wanted].flatten() for order in orders])
+    distances = np.linalg.norm(here[probe_rows] - there[member_rows], axis=1)
     closer = distances < probes["radius"].to_numpy()[probe_rows]
     return pa.table(
         {

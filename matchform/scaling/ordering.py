@@ -4,7 +4,7 @@ A window sorts each group in one task. The ``*_across_tasks`` functions give the
 group spread over the cluster.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,46 +81,60 @@ def with_previous(
 
 
 def rank_in_windows(
-    rows: DataFrame, keys: Sequence[str], scores: Mapping[str, str], size: str
+    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str], size: str
 ) -> DataFrame:
     """Rank groups known to fit in a task by several scores, and add the group's ``size``.
 
     ``scores`` maps each new column to a non-null SQL expression, of which the lowest value ranks
-    first. Ties get their average rank, truncated: 1, 5, 5, 5 rank as 1, 3, 3, 3.
+    first. Ties get their average rank, truncated: 1, 5, 5, 5 rank as 1, 3, 3, 3. ``row_id`` is
+    unique within a group. All scores are ranked in one sort of narrow rows, which is about twice as
+    fast as sorting the whole rows once per score.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    ranks = [
-        f"int((rank() OVER ({group} ORDER BY {score})"
-        f" + count(1) OVER ({group} ORDER BY {score})) DIV 2) AS {name}"
-        for name, score in ((name, f"_{name}") for name in scores)
-    ]
-    scored = rows.selectExpr("*", *[f"{score} AS _{name}" for name, score in scores.items()])
-    return scored.selectExpr(*rows.columns, *ranks, f"count(1) OVER ({group}) AS {size}")
+    ranking = f"PARTITION BY {', '.join(keys)}, _index ORDER BY _score"
+    whole = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    ranked = _row_per_score(rows, keys, row_id, scores).selectExpr(
+        "*",
+        f"int((rank() OVER ({ranking}) + count(1) OVER ({ranking})) DIV 2) AS _rank",
+        f"count(1) OVER ({whole}) AS _size",
+    )
+    return _column_per_rank(ranked, keys, row_id, scores, size)
 
 
 def rank_across_tasks(
-    rows: DataFrame, keys: Sequence[str], scores: Mapping[str, str], size: str
+    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str], size: str
 ) -> DataFrame:
     """The result of ``rank_in_windows`` for groups of any size, if scores take few distinct values.
 
     A rank depends only on how many rows score lower and how many the same. So the rows are reduced
     to one histogram per group and score, the histograms are ranked, and each row looks itself up.
     """
-    indexed = f"posexplode(array({', '.join(scores.values())})) AS (_index, _score)"
-    histograms = rows.selectExpr(*keys, indexed).groupBy(*keys, "_index", "_score").count()
+    bar = [*keys, "_index", "_score"]
+    scored = _row_per_score(rows, keys, row_id, scores)
     histogram = f"PARTITION BY {', '.join(keys)}, _index"
     last_place = f"sum(count) OVER ({histogram} ORDER BY _score)"
+    histograms = scored.groupBy(*bar).count()
     places = histograms.selectExpr(
-        *keys,
-        "_index",
-        "_score",
+        *bar,
         f"int((2 * {last_place} - count + 1) DIV 2) AS _rank",
-        f"sum(count) OVER ({histogram}) AS {size}",
+        f"sum(count) OVER ({histogram}) AS _size",
     )
-    places = broadcast_if_small(materialize(places))
-    ranked = rows
-    for index, (name, score) in enumerate(scores.items()):
-        lookup = places.where(f"_index = {index}").drop("_index").withColumnRenamed("_rank", name)
-        scored = ranked.drop(size).withColumn("_score", F.expr(score))
-        ranked = join_null_safe(scored, lookup, [*keys, "_score"])
-    return ranked.select(*rows.columns, *scores, size)
+    ranked = join_null_safe(scored, broadcast_if_small(materialize(places)), bar)
+    return _column_per_rank(ranked, keys, row_id, scores, size)
+
+
+def _row_per_score(
+    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str]
+) -> DataFrame:
+    """Only the first of a row's copies carries the row itself."""
+    each = f"posexplode(array({', '.join(scores.values())})) AS (_index, _score)"
+    carried = f"if(_index = 0, struct({', '.join(rows.columns)}), NULL) AS _row"
+    return rows.selectExpr("*", each).selectExpr(*keys, row_id, "_index", "_score", carried)
+
+
+def _column_per_rank(
+    ranked: DataFrame, keys: Sequence[str], row_id: str, names: Iterable[str], size: str
+) -> DataFrame:
+    ranks = [f"max(if(_index = {index}, _rank, 0)) AS {name}" for index, name in enumerate(names)]
+    aggregates = ["first(_row, true) AS _row", *ranks, f"max(_size) AS {size}"]
+    gathered = ranked.groupBy(row_id, *keys).agg(*map(F.expr, aggregates))
+    return gathered.selectExpr("_row.*", *names, size)

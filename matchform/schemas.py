@@ -1,5 +1,7 @@
 """Declared schemas of the source tables, and the column groups that the operators share."""
 
+from collections.abc import Iterable
+
 CURRENT_SEASON = "2425"
 EARLIER_SEASON = "2324"
 
@@ -84,3 +86,12 @@ SOURCE_SCHEMAS = {
         "away_team string, filter_league string, filter_date string, sort_by string"
     ),
 }
+
+
+def names_first(keys: Iterable[str]) -> list[str]:
+    """Group keys in the order that sorts fastest.
+
+    Spark compares a prefix of the first key before it touches a row, and a club's name tells far
+    more rows apart than a season does.
+    """
+    return sorted(keys, key=lambda key: not key.endswith("team"))

@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 
 from matchform.scaling.groups import spread
 
-_MARKUP = r"""(?isx)
-      <!-- .*? (?: --> | \z )
-    | < (?<raw> script | style ) (?= [\s/>] ) .*? (?: </ \k<raw> \s* > | \z )
-    | < (?: (?<part> /? t (?: able | body | head | foot | r | d | h ) ) (?= [\s/>] ) | /? [a-z] )
-        (?: = \s*+ "[^"]*+" | = \s*+ '[^']*+' | [^>] )*+ >
-    | < /? [a-z] .*
-    | < [!?] [^>]*+ (?: > | \z )
-"""
-_MARKER = "<x/?[A-Za-z]*>"
-_BODY = r"(?is)<xtbody>(.*?)(?=<x(?:/?tbody|thead|tfoot|/table)>|\z)"
-_ROW = r"(?is)<xtr>(.*?)(?=<x/?tr>|\z)"
-_CELL = r"(?is)<xtd>(.*?)(?=<x/?t[dh]>|\z)"
+_MARKUP = r"""(?isx) < (?:
+      (?<raw> script | style ) (?= [\s/>] ) .*? (?: </ \k<raw> \s* > | \z )
+    | (?: (?<part> /? t (?: d | r | h | able | body | head | foot ) ) (?= [\s/>] ) | /? [a-z] )
+      (?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+ >
+    | /? [a-z] .*
+    | !-- .*? (?: --> | \z )
+    | [!?] [^>]*+ (?: > | \z )
+)"""
+_MARKER = "<x/?[A-Za-z]*+>"
+# The marker that opens each kind of piece, and those that end it.
+_BODY = ("tbody", "/?tbody|thead|tfoot|/table")
+_ROW = ("tr", "/?tr")
+_CELL = ("td", "/?t[dh]")
 
 
 def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,12 +39,12 @@ def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     The rows stay partitioned by page, so a window over a page needs no further shuffle.
     """
     marked = F.regexp_replace("html", _MARKUP, "<x${part}>")
-    bodies = F.array_join(_pieces(marked, _BODY), "<x/tr>")
+    bodies = F.array_join(_pieces(marked, *_BODY), "<x/tr>")
     rows = spread(pages.select("page_id", *keep, "html"), "page_id").select(
-        "page_id", *keep, F.posexplode(_pieces(bodies, _ROW)).alias("index", "markup")
+        "page_id", *keep, F.posexplode(_pieces(bodies, *_ROW)).alias("index", "markup")
     )
     markup = F.col("markup")
-    parts = F.concat(F.array(markup), _pieces(markup, _CELL))
+    parts = F.concat(F.array(markup), _pieces(markup, *_CELL))
     # Declared non-deterministic only so that later filters do not evaluate it a second time.
     decode = F.arrow_udf(_decode_entities, "array<string>").asNondeterministic()
     texts = F.coalesce(
@@ -60,7 +61,8 @@ def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _pieces(markup: Column, pattern: str) -> Column:
+def _pieces(markup: Column, opening: str, endings: str) -> Column:
+    pattern = f"<x(?i:{opening})>((?:[^<]++|<(?!x(?i:{endings})>))*+)"
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 

@@ -86,12 +86,12 @@ def parse_result_files(files: DataFrame, positional: bool = False) -> DataFrame:
     texts = (
         spread(lines, "file_id", F.expr(f"index DIV {LINES_PER_CHUNK}"))
         .withColumn("line", _restore_windows_characters(F.col("line")))
-        .withColumn("fields", fields)
+        .withColumn("core", _pick(fields, F.col("places")))
         .selectExpr(
             "file_id",
             "index + 1 AS line_no",
             *RESULT_FILE,
-            *[f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(MATCH_COLUMNS)],
+            *[f"get(core, {index}) AS {name}" for index, name in enumerate(MATCH_COLUMNS)],
         )
     )
     return texts.select(*FILE_LINE, *RESULT_FILE, *map(_typed, MATCH_COLUMNS))
@@ -129,7 +129,7 @@ def core_columns(raw: DataFrame, positional: bool = False) -> DataFrame:
     visible = raw.columns[: len(CORE_HEADERS)] if positional else raw.columns
     texts = raw.selectExpr(
         *[
-            f"string({f'`{header}`' if header in visible else 'NULL'}) AS {name}"
+            f"nullif(string({f'`{header}`' if header in visible else 'NULL'}), '') AS {name}"
             for header, name in CORE_HEADERS.items()
         ]
     )
@@ -172,10 +172,19 @@ def _csv_fields(line: Column, limit: Column | int = -1) -> Column:
     )
 
 
+def _pick(fields: Column, places: Column) -> Column:
+    """The fields at ``places``, null if empty. The outer ``transform`` splits the line only once."""
+
+    def pick(split: Column) -> Column:
+        return F.transform(places, lambda place: F.nullif(F.get(split, place), F.lit("")))
+
+    return F.transform(F.array(fields), pick)[0]
+
+
 def _typed(name: str) -> Column:
     if name == "match_date":
         return day_first_date(F.col(name)).alias(name)
     if name in COUNT_COLUMNS:
         is_number = rf"{name} RLIKE r'^ *[+-]?[0-9]+ *\z'"
         return F.expr(f"if({is_number}, try_cast({name} AS int), NULL) AS {name}")
-    return F.expr(f"nullif({name}, '') AS {name}")
+    return F.col(name)

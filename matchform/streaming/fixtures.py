@@ -62,7 +62,7 @@ def flag_unmapped_names(
     Mentions are counted before the lookup, so a placeholder on many fixtures joins as one row.
     """
     first = F.min(F.struct("listed_at", "fixture_id"))
-    listed = fixtures.dropDuplicates(["fixture_id"]).withColumns(strip_names())
+    listed = fixtures.dropDuplicates(["fixture_id"]).transform(strip_names)
     names = (
         club_mentions(listed, "fixture_id", "listed_at")
         .groupBy(F.col("team").alias("team_name"))
@@ -100,7 +100,7 @@ def settle_fixtures(
         "fixture_id",
         _as_instant("listed_at"),
     )
-    messages = updates.withColumns(strip_names()).select(
+    messages = strip_names(updates).select(
         *match[:-1],
         F.expr(f"pmod(xxhash64(update_id), {SETTLEMENT_SALTS}) AS salt"),
         F.expr(_as_instant("sent_at")),

@@ -83,12 +83,13 @@ def keep_form_table(
     """
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = team_results(batch)
+        lines = batch.select("result_id", "season", *MATCH_COLUMNS).distinct()
+        arrived = materialize(latest_games(team_results(lines), games).drop("game_no"))
         known = store.with_stored(LIVE_FORM_RESULTS, arrived, TEAM)
         latest = latest_games(known.distinct(), games)
         store.patch(LIVE_FORM_RESULTS, latest, TEAM)
 
-        touched = batch.select(*DIVISION).distinct()
+        touched = arrived.select(*DIVISION).distinct()
         form = store.read(LIVE_FORM_RESULTS).join(touched, list(DIVISION), "left_semi")
         letters = letters_in_order("game_no", points_letter()).alias("form_letters")
         table = rank_teams(form.groupBy(*TEAM).agg(*total_columns(), letters))
@@ -109,7 +110,7 @@ def keep_match_states(
     newest = newest_version(SEND_ORDER, ["received_at", "voided", *MATCH_VALUES])
     states = (
         updates.dropDuplicates(["update_id"])
-        .withColumns(strip_names())
+        .transform(strip_names)
         .groupBy(*MATCH_KEY, unkeyed)
         .agg(newest, F.count("*").alias("messages"))
         .select(*MATCH_KEY, "newest.*", "messages")

@@ -1,6 +1,7 @@
 """Name similarity and the searches built on it, against scoring every pair."""
 
 import random
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -60,7 +61,11 @@ def test_worked_scores(spark):
 @settings(max_examples=300, deadline=None, database=None)
 @given(TOKEN_TEXTS, TOKEN_TEXTS)
 def test_batch_scorer_follows_the_definition(one, other):
-    assert batch_scorer([other])(one).tolist() == [similarity(one, other)]
+    swaps = [str.maketrans("abλ", "".join(letters)) for letters in permutations("abλz", 3)]
+    texts = [" ".join(sorted(other.translate(swap).split())) for swap in swaps]
+    expected = [similarity(one, text) for text in texts]
+    assert batch_scorer(texts)(one).tolist() == expected
+    assert batch_scorer(texts[:2])(one).tolist() == expected[:2]
 
 
 def test_alias_scores(spark, data):
