@@ -1,5 +1,8 @@
 """The batch refresh: downloaded result files and saved pages become the stored tables."""
 
+import math
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from matchform.operators.team_results import (
     tag_window,
     team_results,
 )
+from matchform.scaling.concurrency import concurrently
 from matchform.schemas import CURRENT_SEASON, FILE_LINE
-from matchform.sources.result_files import newest_files, parse_result_files
+from matchform.sources.result_files import followed_files, newest_files, parse_result_files
 from matchform.sources.store import Store
 
 FIXTURES = "fixtures"
@@ -23,9 +27,8 @@ SEASON_RESULTS, SEASON_TABLE = "season_results", "season_table"
 
 def season_matches(files: DataFrame, leagues: DataFrame, season: str) -> DataFrame:
     """The matches in the current files of one season's followed divisions."""
-    followed = leagues.selectExpr("div_code AS file_div")
     current = newest_files(files.where(F.col("season") == season))
-    return parse_result_files(current.join(followed, "file_div", "left_semi"))
+    return parse_result_files(followed_files(current, leagues))
 
 
 def refresh_fixtures(
@@ -46,14 +49,18 @@ def refresh_tables(
     windows = [(form_games, FORM_RESULTS, FORM_TABLE)]
     if season_games is not None:
         windows.append((season_games, SEASON_RESULTS, SEASON_TABLE))
-    (widest, widest_results, _), *narrower = sorted(windows, key=lambda w: (w[0] > 0, -w[0]))
+    widest, widest_results, _ = max(windows, key=lambda window: window[0] or math.inf)
     results = team_results(matches, keep=FILE_LINE)
     store.replace(widest_results, last_n_games(results, widest, row_id=FILE_LINE))
-    for games, results_name, _ in narrower:
-        rows = tag_window(store.read(widest_results), games)
-        store.replace(results_name, rows.where(F.col("game_no") <= games) if games else rows)
-    for _, results_name, table_name in windows:
-        store.replace(table_name, league_table(store.read(results_name)))
+    stored = store.read(widest_results)
+
+    def publish(games: int, results_name: str, table_name: str) -> None:
+        rows = tag_window(stored.where(F.col("game_no") <= games) if games else stored, games)
+        if results_name != widest_results:
+            store.replace(results_name, rows)
+        store.replace(table_name, league_table(rows))
+
+    concurrently(store.spark, *[partial(publish, *window) for window in windows])
 
 
 def refresh(
@@ -64,11 +71,28 @@ def refresh(
     season: str = CURRENT_SEASON,
     form_games: int = FORM_GAMES,
     season_games: int | None = SEASON_GAMES,
+    date_rule: str = "standard",
 ) -> None:
     """Rebuild the fixtures, and the team results and league table of each window.
 
     A window of 0 takes all games, and ``season_games=None`` leaves out the two season tables. Each
     table is replaced whole and depends only on the inputs, so a stopped run is simply run again.
     """
-    refresh_fixtures(store, pages, leagues)
-    refresh_tables(store, season_matches(files, leagues, season), form_games, season_games)
+    matches = season_matches(files, leagues, season)
+    concurrently(
+        store.spark,
+        partial(refresh_fixtures, store, pages, leagues, date_rule),
+        partial(refresh_tables, store, matches, form_games, season_games),
+    )
+
+
+def stored_row_counts(store: Store) -> DataFrame:
+    """The rows that each refreshed table holds per division or league, to check a run by."""
+    parts = dict.fromkeys((FORM_RESULTS, FORM_TABLE, SEASON_RESULTS, SEASON_TABLE), "div_code")
+    tables = [
+        store.read(name).selectExpr(f"'{name}' AS table_name", f"{part} AS part")
+        for name, part in {FIXTURES: "league", **parts}.items()
+        if store.has(name)
+    ]
+    stored_rows = F.count("*").alias("stored_rows")
+    return reduce(lambda a, b: a.union(b), tables).groupBy("table_name", "part").agg(stored_rows)

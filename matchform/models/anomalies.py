@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.text import strip_names
-from matchform.operators.team_results import team_results
+from matchform.operators.team_results import SIDE_COUNTS, team_results
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import number_all_rows
 from matchform.schemas import COUNT_COLUMNS, DIVISION, MATCH_KEY, STATISTICS, TEAM
@@ -26,12 +27,13 @@ def unusual_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> D
     raising its own expectation. ``surprise`` is the size of the Poisson deviance residual.
     """
     # Tallies run in the order of COUNT_COLUMNS as the home side sees them: own, then opponent's.
-    counts = [name for x in STATISTICS for name in (x, f"{x}_opponent")]
-    per_team = _tally((f"sum(greatest({x}, 0))", f"count_if({x} >= 0)") for x in counts)
+    per_team = _tally((f"sum(greatest({x}, 0))", f"count_if({x} >= 0)") for x in SIDE_COUNTS)
     teams = materialize(team_results(matches).groupBy(*TEAM).agg(per_team.alias("own")))
-    per_division = _tally((f"sum(own.sums[{i}])", f"sum(own.games[{i}])") for i in range(len(counts)))
+    per_division = _tally(
+        (f"sum(own.sums[{i}])", f"sum(own.games[{i}])") for i in range(len(SIDE_COUNTS))
+    )
     divisions = teams.groupBy(*DIVISION).agg(per_division.alias("division"))
-    hosts = teams.join(divisions, list(DIVISION)).toDF(*DIVISION, "home_team", "home", "division")
+    hosts = join_lookup(teams.toDF(*DIVISION, "home_team", "home"), divisions, DIVISION)
 
     usual = _mean_of_others("division", "index", "greatest(observed, 1D)", prior_games=1)
     for_home = _mean_of_others("home", "index", "usual", PRIOR_GAMES)
@@ -41,7 +43,7 @@ def unusual_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> D
     unusual = (
         strip_names(matches)
         .join(teams.toDF(*DIVISION, "away_team", "away"), [*DIVISION, "away_team"])
-        .join(hosts, [*DIVISION, "home_team"])
+        .transform(join_lookup, hosts, [*DIVISION, "home_team"])
         .selectExpr("*", f"posexplode(array({', '.join(COUNT_COLUMNS)})) AS (index, observed)")
         .selectExpr("*", f"{usual} AS usual")
         # The one-row generator keeps the filter below from repeating this whole computation.

@@ -168,8 +168,10 @@ def rating_weights(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
         .groupBy(*TEAM, (F.col("game_no") <= games).alias("is_latest"))
         .agg(*total_columns())
     )
-    ranked = rank_teams(runs.where("NOT is_latest")).where(f"p = {games:d} AND teams > 1")
-    inputs = ranked.selectExpr(*TEAM, *[f"({rank} - 1) / (teams - 1) AS {rank}" for rank in RANKS])
+    ranked = rank_teams(runs.where("NOT is_latest"), keep=["p"])
+    inputs = ranked.where(f"p = {games:d} AND teams > 1").selectExpr(
+        *TEAM, *[f"({rank} - 1) / (teams - 1) AS {rank}" for rank in RANKS]
+    )
     targets = per_game_rates(runs.where("is_latest")).select(*TEAM, "ppg")
     fits = linear.fit_ridge(inputs.join(targets, list(TEAM)), RANKS, "ppg", 1.0, F.lit("ppg"))
     weights, examples = fits.get("ppg", ({}, 0))

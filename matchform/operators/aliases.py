@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchform.functions.text import clean_name, strip_names, strip_space
 from matchform.operators.result_quality import fault_list
 from matchform.scaling.graphs import connected_components, follow_pointers
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 
 
@@ -28,7 +29,7 @@ def resolve_aliases(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:
             name: F.coalesce("spelling", name),
             f"{side}_resolved": F.isnotnull("spelling"),
         }
-        fixtures = fixtures.join(lookup.toDF(name, "spelling"), name, "left")
+        fixtures = join_lookup(fixtures, lookup.toDF(name, "spelling"), [name], "left")
         fixtures = fixtures.withColumns(spelled).drop("spelling")
     return fixtures
 
@@ -36,7 +37,7 @@ def resolve_aliases(fixtures: DataFrame, aliases: DataFrame) -> DataFrame:
 def with_division(fixtures: DataFrame, leagues: DataFrame) -> DataFrame:
     """Add the ``div_code`` of each fixture's league; null if the league is not followed."""
     codes = leagues.groupBy("league").agg(F.min("div_code").alias("div_code"))
-    return fixtures.join(codes, "league", "left")
+    return join_lookup(fixtures, codes, ["league"], "left")
 
 
 def resolve_fixtures(fixtures: DataFrame, aliases: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def table_teams(matches: DataFrame, *per: str) -> DataFrame:
 def without_alias(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """The rows whose ``team_name`` the lookup does not know."""
     known = aliases.selectExpr("alias_name AS team_name").distinct()
-    return names.join(known, "team_name", "left_anti").select(*names.columns)
+    return join_lookup(names, known, ["team_name"], "left_anti").select(*names.columns)
 
 
 def unmapped_teams(fixtures: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def alias_conflicts(aliases: DataFrame) -> DataFrame:
         "padded": "bool_or(stripped <> alias_name)",
     }
     return (
-        entries.join(redirected, "team", "left")
+        join_lookup(entries, redirected, ["team"], "left")
         .withColumn("stripped", strip_space("alias_name"))
         .groupBy("alias_name")
         .agg(fault_list(faults).alias("faults"), F.sum("count").alias("alias_rows"))
@@ -117,6 +118,6 @@ def club_name_groups(aliases: DataFrame, teams: DataFrame) -> DataFrame:
     groups = members.groupBy("group_name").agg(
         F.count("*").alias("group_size"), F.count("in_table").alias("table_teams")
     )
-    return members.join(groups, "group_name").select(
+    return join_lookup(members, groups, ["group_name"]).select(
         "team_name", "group_name", "group_size", "table_teams"
     )

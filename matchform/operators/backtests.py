@@ -86,7 +86,7 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     )
     sources = standings.PERCENTAGES | standings.RATES
     totals = [sources[metric] for metric in standings.ATTACK_METRICS + standings.DEFENCE_METRICS]
-    form = weekly_form(team_results(matches), [*totals, "pts"], games)
+    form = weekly_form(team_results(matches), totals, games)
     ratings = standings.rank_teams(carry_forward(form, played.select(*table).distinct()), table)
     gap = F.floor(round_scaled("abs(home.rating - away.rating)"))
     bets = (

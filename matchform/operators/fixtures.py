@@ -7,7 +7,7 @@ from matchform.functions.dates import date_text, header_date
 from matchform.functions.text import strip_space
 from matchform.operators.aliases import resolve_fixtures
 from matchform.operators.result_quality import latest_results
-from matchform.scaling.joins import join_as_of
+from matchform.scaling.joins import join_as_of, join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import with_previous
 from matchform.schemas import FIXTURE_KEY
@@ -63,7 +63,7 @@ def valid_fixture_rows(rows: DataFrame) -> DataFrame:
 
 def filter_leagues(fixtures: DataFrame, leagues: DataFrame) -> DataFrame:
     """The fixtures of the followed leagues, by exact name."""
-    return fixtures.join(leagues.select("league"), "league", "left_semi")
+    return join_lookup(fixtures, leagues.select("league"), ["league"], "left_semi")
 
 
 def headed_rows(pages: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def reconcile_fixtures(
         resolve_fixtures(listed, aliases, leagues)
         .select(*pairing, "match_date")
         .distinct()
-        .join(matches.select("div_code").distinct(), "div_code", "left_semi")
+        .transform(join_lookup, matches.select("div_code").distinct(), ["div_code"], "left_semi")
     )
     played = (
         latest_results(matches, values=[])

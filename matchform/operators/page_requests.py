@@ -16,11 +16,21 @@ from matchform.operators.board import (
     NO_FILTER,
     SORT_KEY,
     SORT_ORDERS,
+    board_rows,
     in_every_order,
     report_values,
 )
 from matchform.operators.fixtures import fixture_menus
-from matchform.operators.standings import RECORD, REPORT_RATES
+from matchform.operators.standings import (
+    RECORD,
+    REPORT_RATES,
+    REPORTED,
+    form_and_season_tables,
+    standings_report,
+)
+from matchform.operators.team_results import last_n_games, team_results
+from matchform.scaling.concurrency import concurrently
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import number_rows
 
@@ -58,7 +68,7 @@ def board_requests(requests: DataFrame, board: DataFrame) -> DataFrame:
     chosen = " ".join(f"WHEN '{name}' THEN first_by_{name}" for name in SORT_ORDERS)
     return (
         with_board_view(requests)
-        .join(summaries, list(FILTERS), "left")
+        .transform(join_lookup, summaries, FILTERS, "left")
         .selectExpr(
             "request_id",
             "coalesce(fixtures, 0) AS fixtures",
@@ -90,11 +100,11 @@ def requested_team_stats(requests: DataFrame, statistics: DataFrame) -> DataFram
 
 
 def page_responses(
-    requests: DataFrame, board: DataFrame, report: DataFrame, form_results: DataFrame
+    requests: DataFrame, fixtures: DataFrame, matches: DataFrame, leagues: DataFrame
 ) -> DataFrame:
     """Every requested page in full, as lines of JSON ``content`` in shared sections.
 
-    A section is named by ``section`` and ``section_key``, and its lines by ``line_no``. Each request
+    ``fixtures`` are resolved, and ``matches`` are those of one season. A section is named by ``section`` and ``section_key``, and its lines by ``line_no``. Each request
     has one ``page`` line with its settings, and its ``parts`` name the sections that make up the
     page: menus, board, both standings, recent results, and the comparison with tips. A section is
     written once however many pages show it; copying the unfiltered board into each would grow with
@@ -103,15 +113,18 @@ def page_responses(
     requests = with_board_view(requests).withColumns(
         {name: F.expr(f"nullif({name}, '')") for name in ("league", "home_team", "away_team")}
     )
-    board, form_results = materialize(board), materialize(form_results)
-    sections = [
-        _page_lines(requests),
-        _menu_lines(board),
-        _board_lines(requests, board),
-        _standings_lines(requests, report),
-        _recent_lines(requests, form_results),
-        _comparison_lines(requests, form_results),
-    ]
+    spark = requests.sparkSession
+    tables = materialize(form_and_season_tables(matches, keep=(*REPORTED, *previews.COMPARED)))
+    form = tables.where("table_kind = 'form'")
+    sections = concurrently(
+        spark,
+        lambda: _page_lines(requests),
+        lambda: _menu_lines(fixtures),
+        lambda: _board_lines(requests, materialize(board_rows(fixtures, form))),
+        lambda: _standings_lines(requests, standings_report(tables, leagues)),
+        lambda: _recent_lines(requests, last_n_games(team_results(matches))),
+        lambda: _comparison_lines(requests, form),
+    )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
@@ -165,14 +178,14 @@ def _page_lines(requests: DataFrame) -> DataFrame:
     return _lines(requests, "page", ["request_id"], "1", settings, "request_id", parts)
 
 
-def _menu_lines(board: DataFrame) -> DataFrame:
-    choices = number_rows(materialize(fixture_menus(board)), ["menu"], ["choice"], "place")
+def _menu_lines(fixtures: DataFrame) -> DataFrame:
+    choices = number_rows(materialize(fixture_menus(fixtures)), ["menu"], ["choice"], "place")
     return _lines(choices, "menu", ["menu"], "place", ["choice", "fixtures"])
 
 
 def _board_lines(requests: DataFrame, board: DataFrame) -> DataFrame:
     views = requests.select(*BOARD_VIEW).distinct()
-    shown = in_every_order(under_every_filter(board)).join(views, list(BOARD_VIEW), "left_semi")
+    shown = join_lookup(in_every_order(under_every_filter(board)), views, BOARD_VIEW, "left_semi")
     keys = materialize(shown.select(*BOARD_VIEW, *SORT_KEY))
     placed = number_rows(keys, BOARD_VIEW, SORT_KEY, "place")
     content = [*report_values(), "rank_diff_chart"]
@@ -180,20 +193,20 @@ def _board_lines(requests: DataFrame, board: DataFrame) -> DataFrame:
 
 
 def _standings_lines(requests: DataFrame, report: DataFrame) -> DataFrame:
-    shown = report.join(requests.select("league").distinct(), "league", "left_semi")
+    shown = join_lookup(report, requests.select("league").distinct(), ["league"], "left_semi")
     content = ["team", *RECORD, *REPORT_RATES, "leader_games"]
     return _lines(shown, "standings", ["table_kind", "league"], "pos", content)
 
 
 def _recent_lines(requests: DataFrame, form_results: DataFrame) -> DataFrame:
     clubs = previews.club_mentions(requests).select("team").distinct()
-    shown = previews.recent_results(form_results.join(clubs, "team", "left_semi"))
+    shown = previews.recent_results(join_lookup(form_results, clubs, ["team"], "left_semi"))
     return _lines(shown, "recent_results", ["team"], "recent_no", previews.SCORELINE_COLUMNS)
 
 
-def _comparison_lines(requests: DataFrame, form_results: DataFrame) -> DataFrame:
+def _comparison_lines(requests: DataFrame, form: DataFrame) -> DataFrame:
     pair = ["home_team", "away_team"]
-    clubs = previews.statistics_by_name(previews.form_statistics(form_results))
+    clubs = previews.statistics_by_name(form)
     compared = previews.compare_teams(requests.select(*pair).dropna().distinct(), clubs)
     content = [*previews.COMPARISON_COLUMNS, *previews.TIP_COLUMNS]
     return _lines(previews.match_tips(compared), "comparison", pair, "1", content)

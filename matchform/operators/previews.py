@@ -11,7 +11,7 @@ from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import per_game_rates, team_totals
 from matchform.operators.team_results import latest_games, letters_in_order
-from matchform.scaling.joins import join_as_of
+from matchform.scaling.joins import join_as_of, join_lookup
 
 RECENT_GAMES = 8
 # The statistics shown side by side. Red cards are a total, the others rates.
@@ -127,7 +127,7 @@ def head_to_head(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
         latest_results(matches, ["fthg", "ftag"])
         .dropna(subset=["fthg", "ftag"])
         .withColumns(pair)
-        .join(asked, list(pair), "left_semi")
+        .transform(join_lookup, asked.select(*pair).distinct(), list(pair), "left_semi")
         .groupBy(*pair, F.col("match_date").alias("day"))
         .agg(*[F.expr(f"{tally} AS {name}") for name, tally in tallies.items()])
         .selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import HAS_RESULT
 from matchform.functions.text import strip_names
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import with_previous
 from matchform.schemas import COUNT_COLUMNS, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, names_first
@@ -83,7 +84,7 @@ def with_faults(matches: DataFrame) -> DataFrame:
     return (
         matches.withColumn("as_loaded", F.struct("home_team", "away_team"))
         .transform(strip_names)
-        .join(reloaded, list(MATCH_KEY), "left")
+        .transform(join_lookup, reloaded, MATCH_KEY, "left")
         .withColumn("faults", faults)
         .withColumns({name: F.col(f"as_loaded.{name}") for name in ("home_team", "away_team")})
         .selectExpr(*matches.columns, "faults")

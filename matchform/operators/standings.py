@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.numbers import round_for_report, round_scaled
+from matchform.functions.outcomes import MARKET_RATES
 from matchform.operators.team_results import (
     FORM_GAMES,
     SEASON_GAMES,
@@ -13,9 +14,15 @@ from matchform.operators.team_results import (
     last_n_games,
     team_results,
 )
-from matchform.scaling import ordering
 from matchform.scaling.groups import by_group_size, spread
 from matchform.scaling.lineage import materialize
+from matchform.scaling.ordering import (
+    number_across_tasks,
+    number_in_windows,
+    number_rows,
+    rank_across_tasks,
+    rank_in_windows,
+)
 from matchform.schemas import DIVISION, TEAM
 
 # Each total of the table, with the team-result column that it sums.
@@ -53,12 +60,14 @@ ATTACK_METRICS = ("w_perc", "g_pg", "gd_pg", "sh_pg", "sht_pg", "c_pg")
 DEFENCE_METRICS = ("l_perc", "ga_pg", "shta_pg", "ca_pg")
 RANKS = tuple(f"{metric}_rank" for metric in ATTACK_METRICS + DEFENCE_METRICS)
 
+TABLE_ORDER = ("pts", "gd", "f", "team")
 RECORD = ("p", "w", "d", "l", "f", "a", "gd", "pts")
 TABLE_COLUMNS = (
     *(*DIVISION, "pos", "team", "p", *TOTALS, "table_games"),
     *(*PERCENTAGES, *RATES, *RANKS, "rating"),
 )
 REPORT_RATES = ("rating", "sh_pg", "sht_pg", "c_pg", "yc_pg")
+REPORTED = ("pos", *RECORD, "sh_pg", "sht_pg", "c_pg", "yc_pg")
 STANDINGS = ("table_kind", *DIVISION)
 
 
@@ -91,12 +100,12 @@ def per_game_rates(totals: DataFrame) -> DataFrame:
 
 def table_order() -> list[Column]:
     """Points, goal difference and goals; teams level on all three stand in reverse name order."""
-    return [F.desc(column) for column in ("pts", "gd", "f", "team")]
+    return [F.desc(column) for column in TABLE_ORDER]
 
 
 def league_position(table: DataFrame, by: Sequence[str] = DIVISION) -> DataFrame:
     """Add ``pos``, each team's place in its ``by`` group."""
-    placed = ordering.number_rows(materialize(table), by, table_order(), "pos")
+    placed = number_rows(materialize(table), by, table_order(), "pos")
     return placed.withColumn("pos", F.col("pos").cast("int"))
 
 
@@ -109,51 +118,65 @@ def composite_rating(table: DataFrame) -> DataFrame:
 def rank_teams(
     totals: DataFrame,
     by: Sequence[str] = DIVISION,
+    keep: Sequence[str] = (),
     attack: Sequence[str] = ATTACK_METRICS,
     defence: Sequence[str] = DEFENCE_METRICS,
 ) -> DataFrame:
-    """Add rates, ``pos``, a rank per metric, ``rating`` and the group's number of ``teams``.
+    """Each team's rank per metric in its ``by`` group, its ``rating``, and the number of ``teams``.
 
-    An ordinary division is shuffled once and ranked by windows in one task. A division too large
-    for that is ranked through histograms of its rounded rates and placed by a range sort.
+    ``keep`` names the further columns wanted: any of ``totals``, the rates, and the position ``pos``.
+    Nothing else is read or shuffled. An ordinary division is shuffled once and ranked by windows in
+    one task. A division too large for that is ranked through histograms of its rounded rates, and
+    placed by a range sort.
     """
     scores = {f"{metric}_rank": f"0 - {metric}" for metric in attack}
     scores |= {f"{metric}_rank": metric for metric in defence}
+    placed = "pos" in keep
+    carried = dict.fromkeys([*by, "team", *keep, *(TABLE_ORDER if placed else ())])
+    scored = per_game_rates(outcome_percentages(totals)).selectExpr(
+        *[column for column in carried if column != "pos"],
+        *[f"{score} AS {name}" for name, score in scores.items()],
+    )
 
-    def in_windows(part: DataFrame) -> DataFrame:
-        placed = ordering.number_in_windows(spread(part, *by), by, table_order(), "pos")
-        return ordering.rank_in_windows(_with_rates(placed), by, "pos", scores, "teams")
-
-    def across_tasks(part: DataFrame) -> DataFrame:
-        placed = ordering.number_across_tasks(part, by, table_order(), "pos")
-        return ordering.rank_across_tasks(_with_rates(placed), by, "pos", scores, "teams")
+    def rank_part(part: DataFrame, number, rank) -> DataFrame:
+        if placed:
+            part = number(part, by, table_order(), "pos").withColumn("pos", F.expr("int(pos)"))
+        return rank(part, by, "pos" if placed else "team", list(scores), "teams")
 
-    ranked = by_group_size(materialize(totals), by, in_windows, across_tasks)
-    return composite_rating(ranked.withColumn("pos", F.col("pos").cast("int")))
+    ranked = by_group_size(
+        materialize(scored),
+        by,
+        ordinary=lambda part: rank_part(spread(part, *by), number_in_windows, rank_in_windows),
+        crowded=lambda part: rank_part(part, number_across_tasks, rank_across_tasks),
+    )
+    return composite_rating(ranked)
 
 
 def league_table(results: DataFrame) -> DataFrame:
     """Every division's table over the given team results."""
-    return rank_teams(team_totals(results)).selectExpr(*TABLE_COLUMNS)
+    figures = ("pos", "p", *TOTALS, "table_games", *PERCENTAGES, *RATES)
+    return rank_teams(team_totals(results), keep=figures).selectExpr(*TABLE_COLUMNS)
 
 
 def form_ratings(matches: DataFrame, games: int | None = FORM_GAMES) -> DataFrame:
-    """The ranked table over each team's last ``games``, with its division's number of ``teams``."""
-    return rank_teams(team_totals(last_n_games(team_results(matches), games)))
+    """Each team's rating over its last ``games``, and the rates that predict match totals."""
+    return rank_teams(team_totals(last_n_games(team_results(matches), games)), keep=MARKET_RATES)
 
 
-def form_and_season_tables(matches: DataFrame) -> DataFrame:
-    """The form and the season tables from one pass, told apart by ``table_kind``."""
+def form_and_season_tables(matches: DataFrame, keep: Sequence[str] = REPORTED) -> DataFrame:
+    """The form and the season ``rank_teams`` from one pass, told apart by ``table_kind``."""
     totals = team_totals(game_windows(team_results(matches), (FORM_GAMES, SEASON_GAMES)))
     kind = F.expr(f"if(table_games = '{FORM_GAMES}', 'form', 'season')")
-    return rank_teams(totals.withColumn("table_kind", kind), STANDINGS)
+    return rank_teams(totals.withColumn("table_kind", kind), STANDINGS, keep)
 
 
 def venue_tables(matches: DataFrame, games: int | None = FORM_GAMES) -> DataFrame:
     """Home-only and away-only tables over each team's last ``games`` at that venue."""
     by = (*DIVISION, "venue")
+    rates = ("ppg", "g_pg", "ga_pg", "sht_pg", "shta_pg", "c_pg", "ca_pg", "yc_pg", "yca_pg")
     results = last_n_games(team_results(matches), games, per=(*by, "team"))
-    return rank_teams(team_totals(results, by), by)
+    table = rank_teams(team_totals(results, by), by, keep=("pos", *RECORD, *rates))
+    return table.select(*by, "pos", "team", *RECORD, *rates, "rating")
 
 
 def name_leagues(table: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -180,12 +203,12 @@ def league_standings(
     return rows.withColumn("marked", F.col("team").isin(list(teams))).orderBy(*DIVISION, "pos")
 
 
-def form_versus_season(tables: DataFrame) -> DataFrame:
+def form_versus_season(matches: DataFrame) -> DataFrame:
     """How far each team's recent form is above its season level; positive gains are better."""
-    figures = "struct(pos, ppg, rating)"
-    kinds = [f"first(if(table_kind = '{k}', {figures}, NULL), true)" for k in ("form", "season")]
+    tables = form_and_season_tables(matches, keep=("pos", "ppg"))
     both = tables.groupBy(*TEAM).agg(
-        F.expr(kinds[0]).alias("recent"), F.expr(kinds[1]).alias("overall")
+        F.expr("first(struct(pos, ppg, rating)) FILTER (WHERE table_kind = 'form') AS recent"),
+        F.expr("first(struct(pos, ppg, rating)) FILTER (WHERE table_kind = 'season') AS overall"),
     )
     return both.selectExpr(
         *TEAM,
@@ -197,7 +220,3 @@ def form_versus_season(tables: DataFrame) -> DataFrame:
         "recent.ppg - overall.ppg AS ppg_gain",
         "overall.rating - recent.rating AS rating_gain",
     ).withColumns({gain: round_scaled(gain) for gain in ("ppg_gain", "rating_gain")})
-
-
-def _with_rates(totals: DataFrame) -> DataFrame:
-    return per_game_rates(outcome_percentages(totals))

@@ -19,11 +19,11 @@ SEASON_GAMES = 50
 ALL_GAMES = "ALL"
 RESULT_ID = ("result_id",)
 
+SIDE_COUNTS = tuple(f"{name}{side}" for name in STATISTICS for side in ("", "_opponent"))
+SIDE_COLUMNS = ("team", "opponent", *SIDE_COUNTS)
 TEAM_RESULT_COLUMNS = (
     *("season", "div_code", "table_games", "team", "venue", "match_date", "kick_off", "opponent"),
-    *("goals", "goals_opponent", "win", "draw", "loss", "goal_difference"),
-    *(f"{name}{side}" for name in STATISTICS if name != "goals" for side in ("", "_opponent")),
-    "points",
+    *(*SIDE_COUNTS[:2], "win", "draw", "loss", "goal_difference", *SIDE_COUNTS[2:], "points"),
 )
 
 _TOP_N_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"

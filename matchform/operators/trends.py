@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import HAS_RESULT, both_sides
 from matchform.functions.text import clean_name, strip_names
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM
 
@@ -113,7 +114,7 @@ def referee_cards(matches: DataFrame) -> DataFrame:
     usual = referees.groupBy(*DIVISION).agg(F.expr("sum(yellows) / sum(games) AS usual"))
     return (
         referees.where("referee IS NOT NULL")
-        .join(usual, list(DIVISION))
+        .transform(join_lookup, usual, DIVISION)
         .selectExpr(
             *DIVISION,
             "referee",

@@ -36,12 +36,11 @@ SELECT fixture_id, board_no AS by_match_date,
     row_number() OVER (ORDER BY away_rank NULLS FIRST, fixture_id) AS by_away_rank
 FROM ({FIXTURE_BOARD})"""
 
-BOARD_REPORT = f"""
-SELECT fixture_id, match_date::VARCHAR AS date_text, kick_off, league, home_team, away_team,
+SHOWN_VALUES = f"""match_date::VARCHAR AS date_text, kick_off, league, home_team, away_team,
     favourite, {one_place("home_rank")} AS home_rating, {one_place("away_rank")} AS away_rating,
     trunc(predicted_goals)::INT AS goals, trunc(predicted_shots_on_target)::INT AS shots_on_target,
-    trunc(predicted_cards)::INT AS cards, trunc(predicted_corners)::INT AS corners
-FROM ({FIXTURE_BOARD})"""
+    trunc(predicted_cards)::INT AS cards, trunc(predicted_corners)::INT AS corners"""
+BOARD_REPORT = f"SELECT fixture_id, {SHOWN_VALUES} FROM ({FIXTURE_BOARD})"
 
 FIXTURE_MENUS = """
 SELECT 'league' AS menu, league AS choice, count(*) AS fixtures FROM fixture_list GROUP BY league
@@ -87,20 +86,25 @@ SELECT season, team, result_id, match_date,
     yellow_cards + yellow_cards_opponent AS total_yellow_cards
 FROM ({FORM_RESULTS}) QUALIFY recent_no <= 8"""
 
-MATCH_PREVIEWS = f"""
-WITH clubs AS (
-    SELECT * FROM ({CURRENT_FORM})
-    JOIN (SELECT team, string_agg(letter, '' ORDER BY recent_no) AS form
-          FROM ({RECENT_RESULTS}) WHERE season = '2425' GROUP BY ALL) USING (team)
-    QUALIFY div_code = min(div_code) OVER (PARTITION BY team))
-SELECT fixture_id, home_team, away_team,
-    coalesce(h.form, '') AS home_form, coalesce(v.form, '') AS away_form,
-    {", ".join(f"h.{x} AS home_{x}, v.{x} AS away_{x}" for x in STATISTICS)},
-    trunc({mean_total("sht_pg", "shta_pg")})::INT AS tip_shots_on_target,
-    trunc({mean_total("yc_pg", "yca_pg")})::INT AS tip_yellow_cards,
-    trunc({mean_total("c_pg", "ca_pg")})::INT AS tip_corners
-FROM ({RESOLVED_FIXTURES})
-LEFT JOIN clubs h ON h.team = home_team LEFT JOIN clubs v ON v.team = away_team"""
+
+def previews_of(pairs: str) -> str:
+    """SQL for the preview of every pair of clubs."""
+    return f"""
+    WITH clubs AS (
+        SELECT * FROM ({CURRENT_FORM})
+        JOIN (SELECT team, string_agg(letter, '' ORDER BY recent_no) AS form
+              FROM ({RECENT_RESULTS}) WHERE season = '2425' GROUP BY ALL) USING (team)
+        QUALIFY div_code = min(div_code) OVER (PARTITION BY team))
+    SELECT pairs.*, coalesce(h.form, '') AS home_form, coalesce(v.form, '') AS away_form,
+        {", ".join(f"h.{x} AS home_{x}, v.{x} AS away_{x}" for x in STATISTICS)},
+        trunc({mean_total("sht_pg", "shta_pg")})::INT AS tip_shots_on_target,
+        trunc({mean_total("yc_pg", "yca_pg")})::INT AS tip_yellow_cards,
+        trunc({mean_total("c_pg", "ca_pg")})::INT AS tip_corners
+    FROM ({pairs}) pairs
+    LEFT JOIN clubs h ON h.team = home_team LEFT JOIN clubs v ON v.team = away_team"""
+
+
+MATCH_PREVIEWS = previews_of(f"SELECT fixture_id, home_team, away_team FROM ({RESOLVED_FIXTURES})")
 
 HEAD_TO_HEAD = f"""
 SELECT fixture_id, x.home_team, x.away_team, count(result_id) AS meetings,

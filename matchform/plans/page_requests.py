@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.operators import page_requests, standings
 from matchform.operators.previews import form_statistics
 from matchform.plans.board import current_form_results, unordered_board
+from matchform.plans.names import resolved_fixtures
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.tables import read_season, read_source, read_sources
 
@@ -42,9 +43,6 @@ def home_page_responses(
     spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
 ) -> DataFrame:
     """Every requested page in full: one line per request, and the sections that the pages share."""
-    return page_requests.page_responses(
-        read_source(spark, data_dir, "page_requests"),
-        unordered_board(spark, data_dir, season),
-        current_report(spark, data_dir, season),
-        current_form_results(spark, data_dir, season),
-    )
+    requests, leagues = read_sources(spark, data_dir, "page_requests", "leagues")
+    fixtures, matches = resolved_fixtures(spark, data_dir), read_season(spark, data_dir, season)
+    return page_requests.page_responses(requests, fixtures, matches, leagues)

@@ -62,15 +62,12 @@ def query_stored_standings(
 
 def venue_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-only and away-only form tables for every division."""
-    rates = ("ppg", "g_pg", "ga_pg", "sht_pg", "shta_pg", "c_pg", "ca_pg", "yc_pg", "yca_pg")
-    tables = standings.venue_tables(read_source(spark, data_dir, "match_results"))
-    return tables.select(*DIVISION, "venue", "pos", "team", *RECORD, *rates, "rating")
+    return standings.venue_tables(read_source(spark, data_dir, "match_results"))
 
 
 def form_versus_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which clubs are playing above or below their season level."""
-    matches = read_source(spark, data_dir, "match_results")
-    return standings.form_versus_season(standings.form_and_season_tables(matches))
+    return standings.form_versus_season(read_source(spark, data_dir, "match_results"))
 
 
 def _store_with_form_table(spark: SparkSession, data_dir: str, games: int | None) -> Store:

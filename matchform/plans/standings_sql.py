@@ -21,7 +21,7 @@ def one_place(value: str) -> str:
     return f"printf('%.1f', {value})::DOUBLE"
 
 
-def team_results_of(matches: str, row_id: str = "result_id") -> str:
+def sides_of(matches: str, row_id: str) -> str:
     """SQL for both sides of every match."""
 
     def side(venue: str, own: str, other: str) -> str:
@@ -39,10 +39,15 @@ def team_results_of(matches: str, row_id: str = "result_id") -> str:
             CASE ftr WHEN '{venue[0]}' THEN 3 WHEN 'D' THEN 1 ELSE 0 END AS points
         FROM {matches}"""
 
+    return f"{side('Home', 'home', 'away')} UNION ALL {side('Away', 'away', 'home')}"
+
+
+def team_results_of(matches: str, row_id: str = "result_id") -> str:
+    """SQL for the named sides of every match in a division, with their outcomes."""
     return f"""
     SELECT *, 'ALL' AS table_games, goals - goals_opponent AS goal_difference,
         (points = 3)::INT AS win, (points = 1)::INT AS draw, (points = 0)::INT AS loss
-    FROM ({side("Home", "home", "away")} UNION ALL {side("Away", "away", "home")})
+    FROM ({sides_of(matches, row_id)})
     WHERE team IS NOT NULL AND div_code IS NOT NULL"""
 
 

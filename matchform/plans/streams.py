@@ -1,64 +1,77 @@
-"""The streaming jobs, each run until it has caught up with its source tables."""
+"""The streaming jobs over the source tables. Each query runs one until it has caught up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from matchform.sources.store import Store
-from matchform.sources.tables import read_source, read_sources, stream_source
+from matchform.sources.tables import read_sources, stream_source
 from matchform.streaming import fixtures, results
 
+# Each stored table with the job that keeps it, the sources that it streams and those it looks up.
+STREAMS = {
+    results.FILE_MATCHES: (results.ingest_result_files, ["result_files"], []),
+    results.SEASON_TOTALS: (results.keep_season_totals, ["match_results"], []),
+    results.LIVE_FORM_TABLE: (results.keep_form_table, ["match_results"], []),
+    results.MATCH_STATES: (results.keep_match_states, ["result_updates"], []),
+    results.UPDATE_DELAYS: (results.watch_update_delays, ["result_updates"], []),
+    fixtures.LIVE_FIXTURES: (fixtures.ingest_fixture_pages, ["fixture_pages"], ["leagues"]),
+    fixtures.UNMAPPED_NAMES: (fixtures.flag_unmapped_names, ["fixture_list"], ["team_aliases"]),
+    fixtures.SETTLEMENTS: (
+        fixtures.settle_fixtures,
+        ["fixture_list", "result_updates"],
+        ["team_aliases", "leagues"],
+    ),
+}
+
+
+def start(store: Store, table: str, data_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Start or resume the stream that keeps ``table`` from the source tables in ``data_dir``."""
+    job, streamed, looked_up = STREAMS[table]
+    streams = [stream_source(store.spark, data_dir, name) for name in streamed]
+    return job(store, *streams, *read_sources(store.spark, data_dir, *looked_up), interval=interval)
+
 
 def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current matches of every season and division, kept as downloads land."""
-    files = stream_source(spark, data_dir, "result_files")
-    return _caught_up(results.FILE_MATCHES, results.ingest_result_files, files)
+    return _caught_up(spark, data_dir, results.FILE_MATCHES)
 
 
 def stream_league_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's season totals, kept as result lines arrive."""
-    matches = stream_source(spark, data_dir, "match_results")
-    return _caught_up(results.SEASON_TOTALS, results.keep_season_totals, matches)
+    return _caught_up(spark, data_dir, results.SEASON_TOTALS)
 
 
 def stream_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's last-six form, position and rating, kept as results arrive in any order."""
-    matches = stream_source(spark, data_dir, "match_results")
-    return _caught_up(results.LIVE_FORM_TABLE, results.keep_form_table, matches)
+    return _caught_up(spark, data_dir, results.LIVE_FORM_TABLE)
 
 
 def stream_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every match, from messages that repeat, overtake and withdraw."""
-    updates = stream_source(spark, data_dir, "result_updates")
-    return _caught_up(results.MATCH_STATES, results.keep_match_states, updates)
+    return _caught_up(spark, data_dir, results.MATCH_STATES)
 
 
 def stream_update_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result feed's messages, voids and late arrivals per division and day."""
-    updates = stream_source(spark, data_dir, "result_updates")
-    return _caught_up(results.UPDATE_DELAYS, results.watch_update_delays, updates)
+    return _caught_up(spark, data_dir, results.UPDATE_DELAYS)
 
 
 def stream_fixture_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fixture with its latest kick-off, kept as saved pages arrive."""
-    pages = stream_source(spark, data_dir, "fixture_pages")
-    leagues = read_source(spark, data_dir, "leagues")
-    return _caught_up(fixtures.LIVE_FIXTURES, fixtures.ingest_fixture_pages, pages, leagues)
+    return _caught_up(spark, data_dir, fixtures.LIVE_FIXTURES)
 
 
 def stream_unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the alias lookup does not know, flagged as fixtures are listed."""
-    listed = stream_source(spark, data_dir, "fixture_list")
-    aliases = read_source(spark, data_dir, "team_aliases")
-    return _caught_up(fixtures.UNMAPPED_NAMES, fixtures.flag_unmapped_names, listed, aliases)
+    return _caught_up(spark, data_dir, fixtures.UNMAPPED_NAMES)
 
 
 def stream_fixture_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed fixtures paired with their result messages, with the totals that settle the tips."""
-    streams = [stream_source(spark, data_dir, name) for name in ("fixture_list", "result_updates")]
-    lookups = read_sources(spark, data_dir, "team_aliases", "leagues")
-    return _caught_up(fixtures.SETTLEMENTS, fixtures.settle_fixtures, *streams, *lookups)
+    return _caught_up(spark, data_dir, fixtures.SETTLEMENTS)
 
 
-def _caught_up(table: str, start_job, *inputs: DataFrame) -> DataFrame:
-    store = Store.scratch(inputs[0].sparkSession)
-    start_job(store, *inputs).awaitTermination()
+def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    store = Store.scratch(spark)
+    start(store, table, data_dir).awaitTermination()
     return store.read(table)

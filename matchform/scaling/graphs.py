@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize_as_table
 
 
@@ -15,7 +16,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """
     moves = pointers.where("node <> target").selectExpr("node AS target", "true AS moves_on")
     walks = materialize_as_table(
-        pointers.join(moves, "target", "left").selectExpr(
+        join_lookup(pointers, moves, ["target"], "left").selectExpr(
             "node", "target", "bigint(node <> target) AS hops", "moves_on IS NULL AS ended"
         )
     )
@@ -54,13 +55,13 @@ def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Relink each node's higher neighbours to its lowest one."""
-    relinked = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    relinked = join_lookup(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return relinked.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's link to its lowest neighbour and relink its other lower ones to that."""
-    relinked = edges.join(_lowest_neighbours(edges, "high"), "high")
+    relinked = join_lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
     return relinked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
 

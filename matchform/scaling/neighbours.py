@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.scaling.cells import search_cells
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 
 CELL_POINTS = 1024
@@ -36,7 +37,7 @@ def nearest_neighbours(
     copy_no = F.row_number().over(Window.partitionBy("point").orderBy("id"))
     members = materialize(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= wanted))
     axes = _grid(members, dimensions, cell_points)
-    members = members.withColumn("cell", F.expr(_own_cell(axes)))
+    members = materialize(members.withColumn("cell", F.expr(_own_cell(axes))))
     sites = members.where("copy_no = 1").select("point", "cell")
     members = members.selectExpr("point", "cell", "id AS other")
     schema = members.select("point", "other").schema.add("distance", "double")
@@ -50,7 +51,7 @@ def nearest_neighbours(
         balls = _closest(found, "point", wanted).groupBy("point").agg(F.expr(radius))
         found = found.union(search(materialize(_cells_in_reach(balls, axes, reach))))
     nearest = _closest(found, "point", wanted).drop("neighbour_no")
-    others = points.join(nearest, "point").where("id <> other")
+    others = join_lookup(points, nearest, ["point"]).where("id <> other")
     return _closest(others, "id", count).select("id", "neighbour_no", "other", "distance")
 
 

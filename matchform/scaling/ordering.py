@@ -4,7 +4,7 @@ A window sorts each group in one task. The ``*_across_tasks`` functions give the
 group spread over the cluster.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,27 +81,27 @@ def with_previous(
 
 
 def rank_in_windows(
-    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str], size: str
+    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Sequence[str], size: str
 ) -> DataFrame:
-    """Rank groups known to fit in a task by several scores, and add the group's ``size``.
+    """Replace each of the ``scores`` by its rank within a group known to fit in a task.
 
-    ``scores`` maps each new column to a non-null SQL expression, of which the lowest value ranks
-    first. Ties get their average rank, truncated: 1, 5, 5, 5 rank as 1, 3, 3, 3. ``row_id`` is
-    unique within a group. All scores are ranked in one sort of narrow rows, which is about twice as
-    fast as sorting the whole rows once per score.
+    Scores are non-null and of one type, and the lowest ranks first. Ties get their average rank,
+    truncated: 1, 5, 5, 5 rank as 1, 3, 3, 3. ``row_id`` is unique within a group, whose number of
+    rows is added as ``size``. All scores are ranked in one sort of narrow rows, which is about twice
+    as fast as sorting the whole rows once per score.
     """
     ranking = f"PARTITION BY {', '.join(keys)}, _index ORDER BY _score"
     whole = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    ranked = _row_per_score(rows, keys, row_id, scores).selectExpr(
+    ranked = _row_per_score(rows, [row_id, *keys], scores).selectExpr(
         "*",
         f"int((rank() OVER ({ranking}) + count(1) OVER ({ranking})) DIV 2) AS _rank",
         f"count(1) OVER ({whole}) AS _size",
     )
-    return _column_per_rank(ranked, keys, row_id, scores, size)
+    return _column_per_rank(ranked, [row_id, *keys], scores, size)
 
 
 def rank_across_tasks(
-    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str], size: str
+    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Sequence[str], size: str
 ) -> DataFrame:
     """The result of ``rank_in_windows`` for groups of any size, if scores take few distinct values.
 
@@ -109,7 +109,7 @@ def rank_across_tasks(
     to one histogram per group and score, the histograms are ranked, and each row looks itself up.
     """
     bar = [*keys, "_index", "_score"]
-    scored = _row_per_score(rows, keys, row_id, scores)
+    scored = _row_per_score(rows, [row_id, *keys], scores)
     histogram = f"PARTITION BY {', '.join(keys)}, _index"
     last_place = f"sum(count) OVER ({histogram} ORDER BY _score)"
     histograms = scored.groupBy(*bar).count()
@@ -119,22 +119,21 @@ def rank_across_tasks(
         f"sum(count) OVER ({histogram}) AS _size",
     )
     ranked = join_null_safe(scored, broadcast_if_small(materialize(places)), bar)
-    return _column_per_rank(ranked, keys, row_id, scores, size)
+    return _column_per_rank(ranked, [row_id, *keys], scores, size)
 
 
-def _row_per_score(
-    rows: DataFrame, keys: Sequence[str], row_id: str, scores: Mapping[str, str]
-) -> DataFrame:
-    """Only the first of a row's copies carries the row itself."""
-    each = f"posexplode(array({', '.join(scores.values())})) AS (_index, _score)"
-    carried = f"if(_index = 0, struct({', '.join(rows.columns)}), NULL) AS _row"
-    return rows.selectExpr("*", each).selectExpr(*keys, row_id, "_index", "_score", carried)
+def _row_per_score(rows: DataFrame, identity: Sequence[str], scores: Sequence[str]) -> DataFrame:
+    """Only the first of a row's copies carries its other columns."""
+    others = [column for column in rows.columns if column not in {*identity, *scores}]
+    each = f"posexplode(array({', '.join(scores)})) AS (_index, _score)"
+    carried = f"if(_index = 0, struct({', '.join(others)}), NULL) AS _others"
+    return rows.selectExpr("*", each).selectExpr(*identity, "_index", "_score", carried)
 
 
 def _column_per_rank(
-    ranked: DataFrame, keys: Sequence[str], row_id: str, names: Iterable[str], size: str
+    ranked: DataFrame, identity: Sequence[str], scores: Sequence[str], size: str
 ) -> DataFrame:
-    ranks = [f"max(if(_index = {index}, _rank, 0)) AS {name}" for index, name in enumerate(names)]
-    aggregates = ["first(_row, true) AS _row", *ranks, f"max(_size) AS {size}"]
-    gathered = ranked.groupBy(row_id, *keys).agg(*map(F.expr, aggregates))
-    return gathered.selectExpr("_row.*", *names, size)
+    ranks = [f"max(if(_index = {index}, _rank, 0)) AS {name}" for index, name in enumerate(scores)]
+    aggregates = ["first(_others, true) AS _others", *ranks, f"max(_size) AS {size}"]
+    gathered = ranked.groupBy(*identity).agg(*map(F.expr, aggregates))
+    return gathered.selectExpr(*identity, "_others.*", *scores, size)

@@ -3,7 +3,10 @@
 One regular expression pass reduces a page to text and bare markers: ``<xtr>``, ``<x/td>`` and so on
 for table structure, and ``<x>`` for every other tag, comment, script or style. In HTML a ``<``
 before a letter always opens a tag, so no text can be mistaken for a marker. Rows and cells are then
-cut out between markers. Only rows with an ``&`` visit Python, which knows all of HTML's entities.
+cut out between markers.
+
+Spark decodes the few entities that browsers write. Only a page with any other ``&`` visits Python,
+which knows them all and rewrites the page to use those few.
 """
 
 import html
@@ -29,6 +32,8 @@ _MARKER = "<x/?[A-Za-z]*+>"
 _BODY = ("tbody", "/?tbody|thead|tfoot|/table")
 _ROW = ("tr", "/?tr")
 _CELL = ("td", "/?t[dh]")
+# The ampersand must be decoded last.
+_USUAL_ENTITIES = ("&nbsp;", "&lt;", "&gt;", "&quot;", "&#x27;", "&amp;")
 
 
 def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,26 +43,23 @@ def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     An unclosed row or cell ends where the next begins. Page columns named in ``keep`` are copied.
     The rows stay partitioned by page, so a window over a page needs no further shuffle.
     """
+    unusual = F.col("html").rlike(f"&(?!{'|'.join(entity[1:] for entity in _USUAL_ENTITIES)})")
+    rewritten = F.arrow_udf(_with_usual_entities, "string")(F.when(unusual, F.col("html")))
+    pages = pages.select("page_id", *keep, F.coalesce(rewritten, "html").alias("html"))
+
     marked = F.regexp_replace("html", _MARKUP, "<x${part}>")
     bodies = F.array_join(_pieces(marked, *_BODY), "<x/tr>")
-    rows = spread(pages.select("page_id", *keep, "html"), "page_id").select(
+    rows = spread(pages, "page_id").select(
         "page_id", *keep, F.posexplode(_pieces(bodies, *_ROW)).alias("index", "markup")
     )
     markup = F.col("markup")
-    parts = F.concat(F.array(markup), _pieces(markup, *_CELL))
-    # Declared non-deterministic only so that later filters do not evaluate it a second time.
-    decode = F.arrow_udf(_decode_entities, "array<string>").asNondeterministic()
-    texts = F.coalesce(
-        decode(F.when(markup.contains("&"), parts)),
-        F.transform(parts, lambda part: F.regexp_replace(part, _MARKER, "")),
-    )
-    return rows.withColumn("texts", texts).selectExpr(
+    return rows.select(
         "page_id",
         *keep,
-        "index + 1 AS row_no",
-        "markup RLIKE '(?i)<xth>' AS has_th",
-        "texts[0] AS row_text",
-        "slice(texts, 2, size(texts)) AS cells",
+        (F.col("index") + 1).alias("row_no"),
+        markup.rlike("<x(?i:th)>").alias("has_th"),
+        _text(markup).alias("row_text"),
+        F.transform(_pieces(markup, *_CELL), _text).alias("cells"),
     )
 
 
@@ -66,10 +68,15 @@ def _pieces(markup: Column, opening: str, endings: str) -> Column:
     return F.regexp_extract_all(markup, F.lit(pattern), 1)
 
 
-def _decode_entities(rows: pa.Array) -> pa.Array:
-    between_markers = re.compile(_MARKER).split
-    texts = [
-        parts and ["".join(map(html.unescape, between_markers(part))) for part in parts]
-        for parts in rows.to_pylist()
-    ]
-    return pa.array(texts, pa.list_(pa.string()))
+def _text(markup: Column) -> Column:
+    decoded = text = F.regexp_replace(markup, _MARKER, "")
+    for entity in _USUAL_ENTITIES:
+        decoded = F.replace(decoded, F.lit(entity), F.lit(html.unescape(entity)))
+    return F.when(markup.contains("&"), decoded).otherwise(text)
+
+
+def _with_usual_entities(pages: pa.Array) -> pa.Array:
+    def rewrite(page: str) -> str:
+        return re.sub(r"<?&#?\w*;?", lambda found: html.escape(html.unescape(found[0])), page)
+
+    return pa.array([page and rewrite(page) for page in pages.to_pylist()], pa.string())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.dates import day_first_date
 from matchform.scaling.groups import spread
+from matchform.scaling.joins import join_lookup
 from matchform.schemas import CORE_HEADERS, COUNT_COLUMNS, FILE_LINE, MATCH_COLUMNS, RESULT_FILE
 from matchform.sources.tables import glob_literal
 
@@ -43,16 +44,23 @@ def read_result_tree(
     )
 
 
-def read_leagues(
-    spark: SparkSession, root: str, season: str, divisions: Sequence[str]
+def read_results(
+    spark: SparkSession, root: str, season: str = "*", divisions: Sequence[str] | None = None
 ) -> DataFrame:
-    """The matches of one season's files for ``divisions``. Empty and absent files give no rows."""
+    """The matches in a folder tree, or in some of its files. Empty and absent files give no rows."""
     return parse_result_files(read_result_tree(spark, root, season, divisions))
 
 
-def read_results(spark: SparkSession, root: str, season: str, division: str) -> DataFrame:
-    """The matches of the file ``<root>/<season>/<division>.csv``."""
-    return read_leagues(spark, root, season, [division])
+def read_leagues(
+    spark: SparkSession, root: str, leagues: DataFrame, season: str = "*"
+) -> DataFrame:
+    """The matches in a folder tree's files of the followed divisions."""
+    return parse_result_files(followed_files(read_result_tree(spark, root, season), leagues))
+
+
+def followed_files(files: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The files that are named after a followed division."""
+    return join_lookup(files, leagues.selectExpr("div_code AS file_div"), ["file_div"], "left_semi")
 
 
 def newest_downloads(files: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from matchform.operators.team_results import (
     letters_in_order,
     team_results,
 )
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, TEAM
 from matchform.sources.result_files import newest_downloads, parse_result_files
@@ -90,9 +91,10 @@ def keep_form_table(
         store.patch(LIVE_FORM_RESULTS, latest, TEAM)
 
         touched = arrived.select(*DIVISION).distinct()
-        form = store.read(LIVE_FORM_RESULTS).join(touched, list(DIVISION), "left_semi")
+        form = join_lookup(store.read(LIVE_FORM_RESULTS), touched, DIVISION, "left_semi")
         letters = letters_in_order("game_no", points_letter()).alias("form_letters")
-        table = rank_teams(form.groupBy(*TEAM).agg(*total_columns(), letters))
+        totals = form.groupBy(*TEAM).agg(*total_columns(), letters)
+        table = rank_teams(totals, keep=["pos", *RECORD, "ppg", "form_letters"])
         shown = table.select(*DIVISION, "pos", "team", *RECORD, "ppg", "rating", "form_letters")
         store.patch(LIVE_FORM_TABLE, shown, DIVISION)
 

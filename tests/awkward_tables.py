@@ -128,6 +128,7 @@ def _page(rng: random.Random) -> str:
     rows += ["<TR><TH>&#160;O&apos;Pine &amp; Yew</TH></TR>", "<tr><th> Oak League</th></tr>"] * 3
     matchups = ["Alder FC v Elm&rsquo;s"] * 8 + ["<b>&#x17b;ubr</b> v <i>Alder</i> v Extra"] * 4
     matchups += [" v Alder", "  v Alder", "Alder v ", "Alder V Elm", "1 < 2 v &lt;xtd&gt;"]
+    matchups += ["&amp;lt; &#146; &eacute &nosuch; v <&#116;d>"]
     matchups += ["A<!-- <td> -->lder v Birch &am<b></b>p; Co<script>'</td>'</script>"]
     for matchup in matchups:
         kick_off = rng.choice(["15:00", " 15:00 ", "19:45", ""])

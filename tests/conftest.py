@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,20 @@ from matchform.session import build_session
 from tests import awkward_tables
 from tests.helpers import Dataset
 
+# All pairs of rows, row-at-a-time Python, and a window over a whole table in one task.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|windowspecdefinition\((?:specifiedwindowframe|\S+ (?:ASC|DESC))"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.ui.retainedExecutions": "100000",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -43,3 +54,23 @@ def crowded(spark):
     spark.conf.set(GROUP_ROWS_SETTING, "8")
     yield
     spark.conf.unset(GROUP_ROWS_SETTING)
+
+
+@pytest.fixture(autouse=True)
+def only_scalable_plans(request):
+    """Fail any test during which Spark ran an unscalable plan, intermediate steps included."""
+    if "spark" not in request.fixturenames:
+        yield
+        return
+    session = request.getfixturevalue("spark")._jsparkSession
+    history = session.sharedState().statusStore()
+
+    def executions_so_far() -> int:
+        session.sparkContext().listenerBus().waitUntilEmpty()
+        return history.executionsCount()
+
+    first = executions_so_far()
+    yield
+    executions = history.executionsList(first, max(executions_so_far() - first, 1))
+    for index in range(executions.size()):
+        assert not UNSCALABLE.findall(executions.apply(index).physicalPlanDescription())

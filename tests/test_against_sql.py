@@ -18,6 +18,7 @@ from matchform.plans import (
     streams,
     streams_sql,
 )
+from matchform.plans.steps import board_steps, name_steps, steps_sql, table_steps
 from tests.helpers import assert_same_rows
 
 STATEMENTS = {
@@ -66,6 +67,50 @@ STATEMENTS = {
     streams.stream_update_delays: streams_sql.UPDATE_DELAYS,
     streams.stream_unmapped_names: streams_sql.UNMAPPED_NAMES,
     streams.stream_fixture_settlement: streams_sql.SETTLEMENTS,
+    table_steps.strip_names: steps_sql.CLEAN_NAMES,
+    table_steps.home_perspective: steps_sql.HOME_VIEW,
+    table_steps.away_perspective: steps_sql.AWAY_VIEW,
+    table_steps.stack_perspectives: steps_sql.BOTH_VIEWS,
+    table_steps.match_points: steps_sql.POINTS,
+    table_steps.outcome_flags: steps_sql.OUTCOME_FLAGS,
+    table_steps.goal_difference: steps_sql.GOAL_DIFFERENCES,
+    table_steps.last_n_games: steps_sql.SEASON_RESULTS,
+    table_steps.tag_window: steps_sql.WINDOW_TAGS,
+    table_steps.team_totals: steps_sql.ALL_GAMES_TOTALS,
+    table_steps.outcome_percentages: steps_sql.PERCENTAGES,
+    table_steps.per_game_rates: steps_sql.RATES,
+    table_steps.league_position: steps_sql.POSITIONS,
+    table_steps.attack_ranks: steps_sql.ATTACK_RANKS,
+    table_steps.defence_ranks: steps_sql.DEFENCE_RANKS,
+    table_steps.composite_rating: steps_sql.RATINGS,
+    table_steps.league_table: steps_sql.ALL_GAMES_TABLE,
+    table_steps.name_leagues: steps_sql.NAMED_TEAMS,
+    table_steps.write_table: standings_sql.TEAM_RESULTS,
+    table_steps.read_table: steps_sql.ALIAS_ROWS,
+    table_steps.query_tables: steps_sql.LEAGUE_LEADERS,
+    name_steps.fixture_teams: steps_sql.FIXTURE_NAMES,
+    name_steps.distinct_table_teams: steps_sql.TABLE_NAMES,
+    name_steps.unmapped_fixture_teams: steps_sql.UNMAPPED_FIXTURE_NAMES,
+    name_steps.unmapped_table_teams: steps_sql.UNMAPPED_TABLE_NAMES,
+    name_steps.resolve_aliases: steps_sql.RESOLVED_NAMES,
+    board_steps.rate_fixtures: steps_sql.FIXTURE_RATINGS,
+    board_steps.rating_gap: steps_sql.RATING_GAPS,
+    board_steps.favourite_side: steps_sql.FAVOURITES,
+    board_steps.predicted_totals: steps_sql.PREDICTIONS,
+    board_steps.report_values: steps_sql.SHOWN_AND_EXACT,
+    board_steps.distinct_leagues: steps_sql.LISTED_LEAGUES,
+    board_steps.distinct_dates: steps_sql.LISTED_DATES,
+    board_steps.filter_fixtures: steps_sql.OPEN_LEAGUE_FIXTURES,
+    board_steps.sort_fixtures: steps_sql.BOARD_BY_GAP,
+    board_steps.form_standings: steps_sql.FORM_STANDINGS,
+    board_steps.season_standings: steps_sql.SEASON_STANDINGS,
+    board_steps.scoreline: steps_sql.SCORELINES,
+    board_steps.result_letter: steps_sql.RESULT_LETTERS,
+    board_steps.match_totals: steps_sql.MATCH_TOTALS,
+    board_steps.team_stats: steps_sql.FORM_STATISTICS,
+    board_steps.compare_teams: steps_sql.REQUESTED_COMPARISONS,
+    board_steps.match_tips: steps_sql.REQUESTED_TIPS,
+    board_steps.match_preview: steps_sql.REQUESTED_PREVIEWS,
 }
 SENSITIVE_TO_GROUP_SIZE = [
     standings.form_table,

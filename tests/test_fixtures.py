@@ -10,6 +10,7 @@ from matchform.functions.dates import DATE_RULES, header_date
 from matchform.operators.fixtures import FIXTURE_COLUMNS, extract_fixtures
 from matchform.plans import fixtures, streams
 from matchform.plans.results_sql import LATEST_RESULTS
+from matchform.plans.steps import page_steps
 from matchform.schemas import FIXTURE_KEY
 from matchform.sources.pages import html_table_rows
 from tests import brute_force
@@ -103,6 +104,31 @@ def test_header_dates(spark, data, walked):
     assert_same_rows(fixtures.fixture_header_dates(spark, data.path), expected)
 
 
+@pytest.mark.parametrize(
+    "step, kept",
+    [
+        (page_steps.html_table_rows, lambda row: True),
+        (page_steps.fill_headers, lambda row: True),
+        (page_steps.valid_fixture_rows, lambda row: "league" in (row["reason"] or "league")),
+        (page_steps.split_matchup, lambda row: "league" in (row["reason"] or "league")),
+        (page_steps.filter_leagues, lambda row: not row["reason"]),
+    ],
+)
+def test_row_steps(spark, data, walked, step, kept):
+    rows = step(spark, data.path).drop("url")
+    expected = ({**row, "date_header": row["header"] or None} for row in walked if kept(row))
+    assert_same_rows(rows, only(expected, *rows.columns))
+
+
+def test_date_steps(spark, data, walked):
+    dated = page_steps.fixture_date(spark, data.path)
+    shown = ("page_id", "row_no", "match_date")
+    assert_same_rows(dated.select(*shown), only((row for row in walked if row["is_date"]), *shown))
+    assert ("Sun 30/02", 30, 2, 2025) in tuples(dated, "date_header", "day", "month", "year")
+    bare = dict(tuples(page_steps.strip_weekday(spark, data.path), "date_header", "without_weekday"))
+    assert (bare["Thurs 09/01"], bare["Sat\xa005.01"], bare["Today"]) == ("09/01", "05.01", "Today")
+
+
 def test_kick_off_changes(spark, data, sightings):
     expected = []
     for rows in sightings:

@@ -12,6 +12,7 @@ from matchform.models import name_matcher
 from matchform.operators.name_search import best_matches, with_token_text
 from matchform.plans import names, names_sql
 from matchform.plans.standings_sql import TEAM_RESULTS
+from matchform.plans.steps import name_steps
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_sources
 from tests.brute_force import ranked_candidates, similarity
@@ -101,6 +102,19 @@ def test_audit(spark, data):
     assert_same_rows(names.alias_audit(spark, data.path), expected)
 
 
+def test_best_match_step(spark, data):
+    listed = (row for row in exact_audit(data) if row["origin"] == "fixture")
+    expected = sorted((row["team_name"], row["best_match"], row["score"]) for row in listed)
+    assert tuples(name_steps.fuzzy_best_match(spark, data.path)) == expected
+
+
+def test_suggestions_are_ranked_with_unmatched_names_last(spark, data):
+    rows = name_steps.rank_suggestions(spark, data.path).collect()
+    rows.sort(key=lambda row: (-(row.score or -1), row.team_name, row.origin))
+    assert rows[-1].score is None
+    assert [row.suggestion_no for row in rows] == list(range(1, len(rows) + 1))
+
+
 def test_approximate_audit_is_true_and_rarely_worse(spark, larger_data):
     exact = {(row["origin"], row["team_name"]): row["score"] for row in exact_audit(larger_data)}
     found = names.approx_alias_audit(spark, larger_data.path).collect()

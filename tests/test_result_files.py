@@ -1,5 +1,6 @@
 """Result files, and the jobs that load them, against Python's own CSV reader."""
 
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 
@@ -7,6 +8,7 @@ import pytest
 
 from matchform.plans import results, streams
 from matchform.plans.standings_sql import last_games_of, league_table_of, team_results_of
+from matchform.plans.steps import table_steps
 from matchform.schemas import CORE_HEADERS, MATCH_COLUMNS
 from matchform.sources import result_files
 from tests import brute_force
@@ -87,6 +89,17 @@ def test_refresh_builds_both_league_tables(spark, data):
     assert_same_rows(results.refresh_store(spark, data.path), expected)
 
 
+def test_refresh_reports_its_row_counts(spark, data):
+    pages = brute_force.walk_pages(data.rows("fixture_pages"), data.rows("leagues"))
+    parts = [("fixtures", row["league"]) for row in pages if not row["reason"]]
+    for kind, games in (("form", 6), ("season", 50)):
+        rows = data.sql(last_file_games(games), parsed=followed_matches(data, "2425"))
+        parts += [(f"{kind}_results", row["div_code"]) for row in rows]
+        parts += [(f"{kind}_table", row["div_code"]) for row in rows if row["game_no"] == 1]
+    expected = sorted((*part, count) for part, count in Counter(parts).items())
+    assert tuples(table_steps.refresh(spark, data.path)) == expected
+
+
 def test_refresh_of_an_earlier_season(spark, data):
     statement = f"""
         WITH games AS MATERIALIZED ({last_file_games(8)})
@@ -128,10 +141,11 @@ def test_folder_tree_with_mixed_layouts_and_encodings(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     root, shown = str(tmp_path), ("season", "file_div", "home_team", "away_team", "hsh", "ar")
 
-    matches = result_files.read_leagues(spark, root, "2425", ["A", "B b", "EMPTY", "HEADER", "NO"])
+    matches = result_files.read_results(spark, root, "2425", ["A", "B b", "EMPTY", "HEADER", "NO"])
     assert tuples(matches, *shown) == [("2425", x, "Elm’s", "Cédar", 14, 1) for x in ("A", "B b")]
-    assert tuples(result_files.read_results(spark, root, "2324", "A"), "div_code") == [("X1",)]
-    assert result_files.parse_result_files(result_files.read_result_tree(spark, root)).count() == 4
+    followed = result_files.read_leagues(spark, root, frame(spark, "leagues", [("A", "Oak League")]))
+    assert tuples(followed, "season", "file_div") == [("2324", "A"), ("2425", "A")]
+    assert result_files.read_results(spark, root).count() == 4
 
 
 def test_undecodable_bytes_and_unbalanced_quotes_stop_nothing(spark):
@@ -150,7 +164,8 @@ def test_core_columns_of_a_frame_from_another_reader(spark):
     assert tuples(result_files.core_columns(raw, positional=True), "hr", "ar") == [(0, None)]
 
 
-def test_union_fills_absent_columns(spark):
-    one = frame(spark, "div_code string, hf int", [("A", 3)])
-    other = frame(spark, "hc int, div_code string", [(4, "B")])
-    assert tuples(result_files.union_leagues([one, other])) == [("A", 3, None), ("B", None, 4)]
+def test_union_fills_absent_columns(spark, data):
+    shown = ("result_id", "file_id", "line_no", "home_team", "referee", "ar")
+    rows = data.rows("match_results") + brute_force.file_matches(data.rows("result_files"))
+    expected = [{name: row.get(name) for name in shown} for row in rows]
+    assert_same_rows(table_steps.union_leagues(spark, data.path).select(*shown), expected)

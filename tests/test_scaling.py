@@ -54,7 +54,7 @@ def test_previous_row_across_partitions(spark, crowded, many_partitions):
 @pytest.mark.parametrize("rank", [ordering.rank_in_windows, ordering.rank_across_tasks])
 def test_ties_get_their_average_rank_truncated(spark, rank):
     rows = frame(spark, "key string, id int, x double", zip("k" * 7, range(7), (9, 7, 7, 7, 5, 5, 1)))
-    ranked = rank(rows, ["key"], "id", {"down": "-x", "up": "x"}, "size")
+    ranked = rank(rows.selectExpr("*", "-x AS down", "x AS up"), ["key"], "id", ["down", "up"], "size")
     assert tuples(ranked, "down", "up", "size") == [
         (down, up, 7) for down, up in zip((1, 3, 3, 3, 5, 5, 7), (7, 5, 5, 5, 2, 2, 1))
     ]

@@ -81,7 +81,7 @@ def test_worked_league_table(matches, games, expected):
 
 def test_rating_metrics_are_a_parameter(matches):
     totals = standings.team_totals(team_results(matches))
-    table = standings.rank_teams(totals, attack=["sh_pg"], defence=["sha_pg"])
+    table = standings.rank_teams(totals, keep=["sh", "sha"], attack=["sh_pg"], defence=["sha_pg"])
     assert tuples(table, "team", "sh", "sha", "rating") == [
         ("Alder", 42, 21, 1.0),
         ("Birch", 28, 33, 2.5),
