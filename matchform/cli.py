@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions.dates import DATE_RULES
 from matchform.jobs import alias_upkeep, maintenance, refresh, stored_sql
+from matchform.models import forecasts, goals
 from matchform.operators.team_results import FORM_GAMES, SEASON_GAMES
 from matchform.plans import (
     board,
@@ -31,6 +32,11 @@ QUERY_MODULES = (
     *(results, standings, fixtures, names, board, page_requests, history, models, streams),
     *(table_steps, page_steps, name_steps, board_steps),
 )
+MODELS = {
+    "outcomes": forecasts.learn_outcomes,
+    "totals": forecasts.learn_totals,
+    "goals": goals.learn_strengths,
+}
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -117,6 +123,13 @@ def run_aliases(arguments: argparse.Namespace) -> None:
     alias_upkeep.upsert_aliases(store, *inputs, arguments.min_score, arguments.season)
 
 
+def run_train(arguments: argparse.Namespace) -> None:
+    """Fit a model and store it for later scoring."""
+    store = _store(arguments)
+    matches = read_source(store.spark, arguments.data, "match_results")
+    MODELS[arguments.model](store, matches, arguments.season)
+
+
 def run_stream(arguments: argparse.Namespace) -> None:
     """Start or resume the stream that keeps one stored table."""
     store = _store(arguments)
@@ -160,6 +173,9 @@ def build_parser() -> argparse.ArgumentParser:
     aliases = command("aliases", run_aliases, "--data", "--store", "--season")
     aliases.add_argument("--min-score", type=int, default=alias_upkeep.ACCEPTANCE_SCORE)
 
+    train = command("train", run_train, "--data", "--store", "--season")
+    train.add_argument("model", choices=MODELS)
+
     stream = command("stream", run_stream, "--data", "--store")
     stream.add_argument("table", choices=streams.STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; otherwise stop once caught up")

@@ -1,7 +1,7 @@
 """Rounding rules. Each function takes a column name or a SQL expression of type double.
 
-Ranks are taken on rounded rates, so a last digit can move a rating. Spark's ``round`` and ``bround``
-work on the decimal text of a double and give other digits than the rules below.
+Ranks are taken on rounded rates, so a last digit can move a rating. Spark's ``round`` and
+``bround`` work on the decimal text of a double and give other digits than the rules below.
 """
 
 from pyspark.sql import Column

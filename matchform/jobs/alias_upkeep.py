@@ -30,8 +30,8 @@ def upsert_aliases(
     """Add the names that the stored lookup lacks, and list those that remain for review.
 
     A league-table team maps to itself. A fixture name maps to the most similar club of its own
-    division in ``season``, if that scores at least ``min_score``. No alias is ever overwritten, so a
-    second run adds nothing.
+    division in ``season``, if that scores at least ``min_score``. No alias is ever overwritten, so
+    a second run adds nothing.
     """
     known = store.read(ALIASES)
     own_names = without_alias(table_teams(matches), known).selectExpr(

@@ -16,7 +16,6 @@ from matchform.operators.result_quality import (
 )
 from matchform.operators.standings import league_table
 from matchform.operators.team_results import FORM_GAMES, last_n_games, team_results
-from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY
 from matchform.sources.result_files import newest_files, parse_result_files
@@ -84,7 +83,7 @@ def update_form_table(store: Store, updates: DataFrame, games: int = FORM_GAMES)
     A division is the smallest unit: one result can move every rank in it.
     """
     touched = materialize(merge_updates(store, updates))
-    table = _form_table(join_lookup(store.read(MATCHES), touched, DIVISION, "left_semi"), games)
+    table = _form_table(store.read_matching(MATCHES, touched, DIVISION), games)
     store.patch(FORM_TABLE, table.withColumn("touched", F.lit(True)), DIVISION, cleared=touched)
 
 

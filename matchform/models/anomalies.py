@@ -22,9 +22,9 @@ PRIOR_GAMES = 10
 def unusual_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> DataFrame:
     """Rank the matches by their most surprising count, with what was expected instead.
 
-    A count is expected to be the division's mean, scaled by what this side usually makes and by what
-    the other usually allows. The match itself is left out of all three, so an error cannot hide by
-    raising its own expectation. ``surprise`` is the size of the Poisson deviance residual.
+    A count is expected to be the division's mean, scaled by what this side usually makes and by
+    what the other usually allows. The match itself is left out of all three, so an error cannot
+    hide by raising its own expectation. ``surprise`` is the size of the Poisson deviance residual.
     """
     # Tallies run in the order of COUNT_COLUMNS as the home side sees them: own, then opponent's.
     per_team = _tally((f"sum(greatest({x}, 0))", f"count_if({x} >= 0)") for x in SIDE_COUNTS)
@@ -38,7 +38,7 @@ def unusual_results(matches: DataFrame, min_surprise: float = MIN_SURPRISE) -> D
     usual = _mean_of_others("division", "index", "greatest(observed, 1D)", prior_games=1)
     for_home = _mean_of_others("home", "index", "usual", PRIOR_GAMES)
     for_away = _mean_of_others("away", "index ^ 1", "usual", PRIOR_GAMES)
-    deviance = "2 * (if(observed > 0, observed * ln(observed / expected), 0D) - observed + expected)"
+    deviance = "2 * (if(observed > 0, observed * ln(observed / expected), 0) - observed + expected)"
     names = ", ".join(f"'{side}_{x}'" for x in STATISTICS for side in ("home", "away"))
     unusual = (
         strip_names(matches)

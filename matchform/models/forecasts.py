@@ -6,7 +6,13 @@ Every input of a match comes from games on earlier days. Neither its own counts
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.outcomes import HAS_RESULT, MARKET_RATES, MARKETS, both_sides
+from matchform.functions.outcomes import (
+    HAS_RESULT,
+    MARKET_RATES,
+    MARKETS,
+    PLAUSIBLE_TOTALS,
+    both_sides,
+)
 from matchform.models import linear
 from matchform.operators.backtests import by_market, pair_sides
 from matchform.operators.history import FORM_MEASURES, with_form_rates, with_history
@@ -23,8 +29,6 @@ OUTCOMES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
 # A team's margins over its opponents. Each is capped per game, so one feed error cannot dominate.
 MARGINS = {"goals": 6, "shots": 30, "shots_on_target": 15, "corners": 15}
 OUTCOME_FEATURES = (*(f"{name}_edge" for name in MARGINS), "points_edge", "form_edge")
-# Match totals above these are feed errors, and are left out of the averages.
-PLAUSIBLE_TOTALS = {"goals": 20, "shots_on_target": 50, "yellow_cards": 20, "corners": 45}
 TOTALS_FEATURES = ("season_level", "division_level", "form_level")
 # Averages over few games are drawn toward their norm as if by this many ordinary games.
 PRIOR_GAMES = 10
@@ -41,7 +45,8 @@ def outcome_examples(matches: DataFrame) -> DataFrame:
     }
     measures["points"] = "win - loss"
     results = team_results(matches, keep=("result_id", "ftr"))
-    sides = with_history(results, measures, _WINDOWS).where(f"form.p = {FORM_GAMES} AND {HAS_RESULT}")
+    usable = f"form.p = {FORM_GAMES} AND {HAS_RESULT}"
+    sides = with_history(results, measures, _WINDOWS).where(usable)
 
     def edge(window: str, measure: str) -> str:
         home, away = (f"{s}.{window}.{measure} / ({s}.{window}.p + {PRIOR_GAMES})" for s in _SIDES)
@@ -127,7 +132,7 @@ def totals_examples(matches: DataFrame) -> DataFrame:
 
 
 def score_totals(store: Store, examples: DataFrame) -> DataFrame:
-    """Add the stored models' ``predicted`` total; the tip formula where no model or level exists."""
+    """Add the stored models' ``predicted`` total; the tip formula without a model or level."""
     predicted = F.col("formula")
     for market, weights in linear.read_weights(store.read(TOTALS_MODEL)).items():
         estimate = F.greatest(F.coalesce(linear.linear_score(weights), "formula"), F.lit(0.0))
@@ -141,7 +146,9 @@ def learn_totals(store: Store, matches: DataFrame, test_season: str) -> DataFram
     The stored report sets their mean squared error beside that of the tip formula.
     """
     examples = materialize(totals_examples(matches))
-    training = examples.where(F.col("season") < test_season).dropna(subset=TOTALS_FEATURES)
+    plausible = F.col("actual").between(0, max(PLAUSIBLE_TOTALS.values()))
+    earlier = examples.where(F.col("season") < test_season)
+    training = earlier.where(plausible).dropna(subset=TOTALS_FEATURES)
     fits = linear.fit_ridge(training, TOTALS_FEATURES, "actual", 1.0, model=F.col("market"))
     models = {market: weights for market, (weights, _) in fits.items()}
     store.replace(TOTALS_MODEL, linear.weights_table(store.spark, models))
@@ -161,7 +168,8 @@ def learn_totals(store: Store, matches: DataFrame, test_season: str) -> DataFram
 def rating_weights(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     """What each rank over one run of ``games`` foretells of the points per game in the next.
 
-    Ranks are scaled from 0 for a division's best to 1 for its worst, and fitted by ridge regression.
+    Ranks are scaled from 0 for a division's best to 1 for its worst, and fitted by ridge
+    regression.
     """
     runs = materialize(
         latest_games(team_results(matches), 2 * games)

@@ -1,15 +1,21 @@
 """A Poisson model of goals, after Maher, "Modelling association football scores" (1982).
 
 A side's expected goals are its division's usual rate, times the venue's factor, its own attack and
-its opponent's defence. Attack and defence are 1 for an average club; a higher defence concedes more.
+its opponent's defence. Attack and defence are 1 for an average club; a higher defence concedes
+more.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.numbers import round_scaled
+from matchform.functions.outcomes import PLAUSIBLE_TOTALS
+from matchform.operators.aliases import table_teams
 from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
-from matchform.scaling.lineage import materialize_as_table
+from matchform.operators.standings import table_order
+from matchform.scaling.lineage import materialize, materialize_as_table
+from matchform.scaling.ordering import number_rows
 from matchform.sources.store import Store
 
 TEAM_STRENGTHS = "team_strengths"
@@ -23,12 +29,13 @@ PRIOR_RATE = 1.3
 
 
 def fit_strengths(matches: DataFrame, clubs: DataFrame, passes: int = 2) -> DataFrame:
-    """Attack, defence and the usual home and away rates for each ``div_code`` and ``team`` of clubs.
+    """Attack, defence and usual goal rates for each ``div_code`` and ``team`` of ``clubs``.
 
     A club is followed by name through seasons and divisions, and older games weigh less. Each pass
     compares the goals it scored and conceded with those expected of its opponents so far.
     """
-    scores = latest_results(matches, ["fthg", "ftag"]).where("fthg >= 0 AND ftag >= 0")
+    plausible = f"least(fthg, ftag) >= 0 AND bigint(fthg) + ftag <= {PLAUSIBLE_TOTALS['goals']}"
+    scores = latest_results(matches, ["fthg", "ftag"]).where(plausible)
     scores = materialize_as_table(scores.drop("season", "loaded_at", "result_id", "versions"))
     home_rate, away_rate, last_day = scores.selectExpr(
         f"(coalesce(sum(fthg), 0) + {PRIOR_RATE}D) / (count(1) + 1)",
@@ -48,7 +55,9 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, passes: int = 2) -> Data
         "attack": ("weight * scored", "weight * level * rate * defence"),
         "defence": ("weight * conceded", "weight * level * opponent_rate * attack"),
     }
-    updates = [F.expr(f"{_shrunk(*x, CLUB_PRIOR_GOALS)} AS {name}") for name, x in estimates.items()]
+    updates = [
+        F.expr(f"{_shrunk(*x, CLUB_PRIOR_GOALS)} AS {name}") for name, x in estimates.items()
+    ]
     faced = sides.selectExpr("*", "1D AS attack", "1D AS defence")
     for _ in range(passes):
         strengths = materialize_as_table(faced.groupBy("team").agg(*updates))
@@ -68,6 +77,12 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, passes: int = 2) -> Data
     )
 
 
+def learn_strengths(store: Store, matches: DataFrame, season: str) -> None:
+    """Fit the model on all ``matches`` and store the strengths of the clubs of ``season``."""
+    clubs = table_teams(matches.where(F.col("season") == season), "div_code")
+    store.replace(TEAM_STRENGTHS, fit_strengths(matches, clubs.toDF("div_code", "team")))
+
+
 def with_goal_probabilities(fixtures: DataFrame) -> DataFrame:
     """Add the chances of each outcome, and of three or more goals, from two Poisson means.
 
@@ -108,5 +123,32 @@ def forecast_goals(store: Store, fixtures: DataFrame) -> DataFrame:
     return with_goal_probabilities(expected)
 
 
+def projected_standings(totals: DataFrame, fixtures: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Each team's points and position once the listed fixtures have given their expected points.
+
+    ``totals`` are one season's. A match that is listed twice for the same date counts once.
+    """
+    matches = (
+        fixtures.where("home_team <> away_team")
+        .groupBy("div_code", "match_date", "home_team", "away_team")
+        .agg(F.min("fixture_id").alias("fixture_id"))
+        .join(forecast, "fixture_id")
+    )
+    sides = "stack(2, home_team, 3 * p_home + p_draw, away_team, 3 * p_away + p_draw)"
+    ahead = (
+        matches.selectExpr("div_code", f"{sides} AS (team, points)")
+        .groupBy("div_code", "team")
+        .agg(F.count("*").alias("fixtures"), F.sum("points").alias("points"))
+    )
+    projected = materialize(
+        totals.join(ahead, ["div_code", "team"], "left")
+        .fillna(0, ["fixtures", "points"])
+        .withColumn("projected_pts", round_scaled("pts + points"))
+        .select("div_code", "team", "p", "pts", "gd", "f", "fixtures", "projected_pts")
+    )
+    order = [F.desc("projected_pts"), *table_order()]
+    return number_rows(projected, ["div_code"], order, "projected_pos")
+
+
 def _shrunk(actual: str, expected: str, prior_goals: float) -> str:
     return f"(sum({actual}) + {prior_goals}) / (sum({expected}) + {prior_goals})"

@@ -34,15 +34,19 @@ def season_profiles(matches: DataFrame) -> DataFrame:
 
 
 def similar_teams(profiles: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
-    """The ``count`` clubs with the nearest profile to each of one season; exact with ``reach=1``."""
+    """The ``count`` nearest clubs to each of one season's profiles; exact with ``reach=1``."""
     points = profiles.select(F.struct("div_code", "team").alias("id"), "point")
     return nearest_neighbours(points, len(PROFILE), count, reach).selectExpr(
-        "id.*", "neighbour_no", "other.div_code AS other_div", "other.team AS other_team", "distance"
+        "id.*",
+        "neighbour_no",
+        "other.div_code AS other_div",
+        "other.team AS other_team",
+        "distance",
     )
 
 
 def team_styles(store: Store, profiles: DataFrame, styles: int = 6, seed: int = 1) -> DataFrame:
-    """Cluster the profiles by k-means, store each style's mean, and give each its distance to it."""
+    """Each profile's k-means ``style`` and its distance to that style's mean, which is stored."""
     if profiles.isEmpty():
         styled = profiles.withColumn("style", F.lit(0))
     else:

@@ -1,7 +1,7 @@
 """Ratings that allow for the opponent: Elo, match by match, and Colley's, from all matches at once.
 
-Both take ``decided_matches`` and rate every season and division alone. Ordinary divisions are solved
-in batches inside tasks. One that is too large for a task is solved by repeated joins.
+Both take ``decided_matches`` and rate every season and division alone. Ordinary divisions are
+solved in batches inside tasks. One that is too large for a task is solved by repeated joins.
 """
 
 import numpy as np
@@ -9,7 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.operators.board import join_both_sides
 from matchform.scaling.groups import solve_by_group
 from matchform.scaling.lineage import materialize_as_table
 from matchform.schemas import DIVISION, MATCH_KEY, TEAM
@@ -34,8 +33,8 @@ def colley_ratings(decided: DataFrame) -> DataFrame:
     """Each team's ``strength`` by Colley's matrix method; every division's mean is a half.
 
     For every team, (2 + games) * strength - its opponents' strengths = 1 + (wins - losses) / 2.
-    Conjugate gradients run until no equation is off by ``TOLERANCE``. As each diagonal entry exceeds
-    the rest of its row by 2, no strength is then off by half of that.
+    Conjugate gradients run until no equation is off by ``TOLERANCE``. As each diagonal entry
+    exceeds the rest of its row by 2, no strength is then off by half of that.
     """
     matches = decided.selectExpr(*DIVISION, "home_team", "away_team", _HOME_SCORE)
     schema = f"{_TEAM_SCHEMA}, wins bigint, losses bigint, strength double"
@@ -51,6 +50,16 @@ def _index_teams(matches: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.nd
     return sides.size().reset_index(name="games"), home, away
 
 
+def _number_teams(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The teams with an ``id``, and the matches between ids, so that passes shuffle no text."""
+    names = matches.selectExpr(*DIVISION, "stack(2, home_team, away_team) AS team").distinct()
+    teams = materialize_as_table(names.withColumn("id", F.monotonically_increasing_id()))
+    for side in ("home", "away"):
+        key = [*DIVISION, f"{side}_team"]
+        matches = matches.join(teams.toDF(*key, side), key)
+    return teams, matches.drop(*DIVISION, "home_team", "away_team")
+
+
 def _elo_in_memory(matches: pd.DataFrame) -> pd.DataFrame:
     teams, home, away = _index_teams(matches)
     score, elo = matches["score"].to_numpy(), np.full(len(teams), float(ELO_START))
@@ -71,30 +80,30 @@ def _elo_by_joins(matches: DataFrame) -> DataFrame:
     """
 
     def gains_by_team(state: DataFrame) -> DataFrame:
-        sides = "stack(2, home_team, gain, away_team, -gain) AS (team, gain)"
-        return state.selectExpr(*DIVISION, "match_date", sides)
+        return state.selectExpr("match_date", "stack(2, home, gain, away, -gain) AS (id, gain)")
 
     earlier_days = (
-        f"PARTITION BY {', '.join(TEAM)} ORDER BY match_date"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        "PARTITION BY id ORDER BY match_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    gain = f"{ELO_STEP} * (score - 1 / (1 + pow(10, (away.lead - home.lead) / {ELO_SCALE})))"
+    gain = f"{ELO_STEP} * (score - 1 / (1 + pow(10, (away_lead - home_lead) / {ELO_SCALE})))"
+    teams, matches = _number_teams(matches)
     state = materialize_as_table(matches.selectExpr("*", f"{ELO_STEP} * (score - 0.5D) AS gain"))
     for _ in range(state.select("match_date").distinct().count() - 1):
         leads = (
             gains_by_team(state)
-            .groupBy(*TEAM, "match_date")
+            .groupBy("id", "match_date")
             .agg(F.sum("gain").alias("gain"))
-            .selectExpr("*", f"coalesce(sum(gain) OVER ({earlier_days}), 0) AS lead")
+            .selectExpr("id", "match_date", f"coalesce(sum(gain) OVER ({earlier_days}), 0)")
         )
-        rated = join_both_sides(state, leads, ["lead"], scope=(*DIVISION, "match_date"))
+        for side in ("home", "away"):
+            state = state.join(leads.toDF(side, "match_date", f"{side}_lead"), [side, "match_date"])
         state = materialize_as_table(
-            rated.selectExpr(*matches.columns, f"{gain} AS gain", f"abs({gain} - gain) AS change")
+            state.selectExpr(*matches.columns, f"{gain} AS gain", f"abs({gain} - gain) AS change")
         )
         if state.where(F.col("change") > TOLERANCE).isEmpty():
             break
     final = [F.count("*").alias("games"), (ELO_START + F.sum("gain")).alias("elo")]
-    return gains_by_team(state).groupBy(*TEAM).agg(*final)
+    return teams.join(gains_by_team(state).groupBy("id").agg(*final), "id").drop("id")
 
 
 def _colley_in_memory(matches: pd.DataFrame) -> pd.DataFrame:
@@ -118,9 +127,10 @@ def _colley_in_memory(matches: pd.DataFrame) -> pd.DataFrame:
 
 def _colley_by_joins(matches: DataFrame) -> DataFrame:
     """The same iteration with the vectors as table columns: a join and five sums per step."""
-    sides = "stack(2, home_team, away_team, score, away_team, home_team, 1 - score)"
-    games = materialize_as_table(matches.selectExpr(*DIVISION, f"{sides} AS (team, opponent, score)"))
-    records = games.groupBy(*TEAM).agg(
+    teams, matches = _number_teams(matches)
+    sides = "stack(2, home, away, score, away, home, 1 - score) AS (id, opponent, score)"
+    games = materialize_as_table(matches.selectExpr(sides))
+    records = games.groupBy("id").agg(
         F.count("*").alias("games"),
         F.expr("count_if(score = 1) AS wins"),
         F.expr("count_if(score = 0) AS losses"),
@@ -135,12 +145,12 @@ def _colley_by_joins(matches: DataFrame) -> DataFrame:
     )
     while True:
         faced = (
-            games.join(state.select(*TEAM, "direction"), list(TEAM))
-            .groupBy(*DIVISION, F.col("opponent").alias("team"))
+            games.join(state.select("id", "direction"), "id")
+            .groupBy(F.col("opponent").alias("id"))
             .agg(F.sum("direction").alias("faced"))
         )
         effect = F.expr("(2 + games) * direction - faced")
-        state = materialize_as_table(state.join(faced, list(TEAM)).withColumn("effect", effect))
+        state = materialize_as_table(state.join(faced, "id").withColumn("effect", effect))
         worst, energy, curvature, overlap, effect_energy = state.selectExpr(
             "max(abs(residual))",
             "sum(residual * residual / (2 + games))",
@@ -149,7 +159,7 @@ def _colley_by_joins(matches: DataFrame) -> DataFrame:
             "sum(effect * effect / (2 + games))",
         ).first()
         if worst <= TOLERANCE:
-            return state.select(*records.columns, "strength")
+            return teams.join(state.select(*records.columns, "strength"), "id").drop("id")
         step = energy / curvature
         carry = (energy - 2 * step * overlap + step**2 * effect_energy) / energy
         residual = f"(residual - {step}D * effect)"

@@ -6,7 +6,7 @@ Listed names are cleaned before the lookup, but aliases are compared exactly as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.text import clean_name, strip_names, strip_space
+from matchform.functions.text import strip_names, strip_space
 from matchform.operators.result_quality import fault_list
 from matchform.scaling.graphs import connected_components, follow_pointers
 from matchform.scaling.joins import join_lookup

@@ -57,7 +57,7 @@ def by_market(pairs: DataFrame, **values) -> DataFrame:
 
 
 def tips_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
-    """Per division and market, how the tips fared once both sides had ``games`` games behind them."""
+    """Per division and market, how the tips fared once both sides had played ``games``."""
     sides = pre_match_form(team_results(matches), games).where(F.col("games") == games)
     return (
         by_market(pair_sides(sides, [*MARKETS, *MARKET_RATES]))

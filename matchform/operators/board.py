@@ -81,7 +81,7 @@ def board_rows(fixtures: DataFrame, form: DataFrame) -> DataFrame:
 def filter_fixtures(
     board: DataFrame, league: str | None = None, date: str | None = None
 ) -> DataFrame:
-    """Keep one league and one ``yyyy-MM-dd`` date; none or ``All`` keeps all. Values are plain text."""
+    """Keep one league and one ``yyyy-MM-dd`` date; none or ``All`` keeps all."""
     for shown, wanted in ((F.col("league"), league), (date_text("match_date"), date)):
         if wanted not in (None, NO_FILTER):
             board = board.where(shown == str(wanted))

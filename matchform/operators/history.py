@@ -26,10 +26,10 @@ def with_history(
 ) -> DataFrame:
     """Add to each dated team result what the team had done on earlier days of the season.
 
-    ``windows`` names each new struct column and its number of games. A struct holds the games ``p``,
-    the date ``last_played`` and the sum of each SQL expression in ``measures``. For a name with too
-    many rows, only the latest few of each day can be anyone's history: those are replayed, and the
-    other rows look up their day.
+    ``windows`` names each new struct column and its number of games. A struct holds the games
+    ``p``, the date ``last_played`` and the sum of each SQL expression in ``measures``. For a name
+    with too many rows, only the latest few of each day can be anyone's history: those are replayed,
+    and the other rows look up their day.
     """
 
     def in_windows(part: DataFrame) -> DataFrame:
@@ -64,7 +64,9 @@ def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
 
     A state meets only its own division's weeks, which the calendar bounds.
     """
-    spans = states.selectExpr("*", f"lead(from_week) OVER ({_PER_TEAM} ORDER BY from_week) AS until")
+    spans = states.selectExpr(
+        "*", f"lead(from_week) OVER ({_PER_TEAM} ORDER BY from_week) AS until"
+    )
     return (
         spans.join(weeks, list(DIVISION))
         .where("week_start >= from_week AND (until IS NULL OR week_start < until)")
@@ -73,7 +75,7 @@ def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
 
 
 def weekly_form(results: DataFrame, totals: Sequence[str], games: int = FORM_GAMES) -> DataFrame:
-    """A team's ``totals`` over its last ``games``, from the Monday after each week that it played."""
+    """A team's ``totals`` over its last ``games``, from the Monday after each week it played."""
     dated = results.where("match_date IS NOT NULL").withColumn("week", week_start("match_date"))
     last_games = f"{_PER_TEAM} ORDER BY week, week_no DESC ROWS {games - 1:d} PRECEDING"
     running = latest_games(dated, games, per=(*TEAM, "week"), name="week_no").selectExpr(
@@ -87,7 +89,7 @@ def weekly_form(results: DataFrame, totals: Sequence[str], games: int = FORM_GAM
 
 
 def weekly_standings(results: DataFrame) -> DataFrame:
-    """Every team's running totals, position and movement after each week that its division played."""
+    """Every team's running totals, position and movement after each week its division played."""
     totals = ("p", "f", "gd", "pts")
     by_week = materialize(
         results.where("match_date IS NOT NULL")
@@ -116,13 +118,14 @@ def team_streaks(results: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs, and the run that it is on.
 
     Games are numbered once in all and once among those of their kind; within one unbroken run the
-    two numbers differ by a constant.
+    two numbers differ by a constant. The kinds are the three letters, and ``U`` for unbeaten.
     """
+    kinds_of_game = "if(letter = 'L', array('L'), array(letter, 'U'))"
 
     def runs_with(number):
         def runs(part: DataFrame) -> DataFrame:
             kinds = number(part, TEAM, newest_first(), "game_no").selectExpr(
-                *TEAM, "game_no", "explode(if(letter = 'L', array('L'), array(letter, 'U'))) AS kind"
+                *TEAM, "game_no", f"explode({kinds_of_game}) AS kind"
             )
             return (
                 number(kinds, (*TEAM, "kind"), ["game_no"], "kind_no")

@@ -104,11 +104,12 @@ def page_responses(
 ) -> DataFrame:
     """Every requested page in full, as lines of JSON ``content`` in shared sections.
 
-    ``fixtures`` are resolved, and ``matches`` are those of one season. A section is named by ``section`` and ``section_key``, and its lines by ``line_no``. Each request
-    has one ``page`` line with its settings, and its ``parts`` name the sections that make up the
-    page: menus, board, both standings, recent results, and the comparison with tips. A section is
-    written once however many pages show it; copying the unfiltered board into each would grow with
-    requests times fixtures. ``assemble_page`` expands one page.
+    ``fixtures`` are resolved, and ``matches`` are those of one season. A section is named by
+    ``section`` and ``section_key``, and its lines by ``line_no``. Each request has one ``page``
+    line with its settings, and its ``parts`` name the sections that make up the page: menus, board,
+    both standings, recent results, and the comparison with tips. A section is written once however
+    many pages show it; copying the unfiltered board into each would grow with requests times
+    fixtures. ``assemble_page`` expands one page.
     """
     requests = with_board_view(requests).withColumns(
         {name: F.expr(f"nullif({name}, '')") for name in ("league", "home_team", "away_team")}

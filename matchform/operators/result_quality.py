@@ -61,10 +61,10 @@ def decided_matches(matches: DataFrame) -> DataFrame:
     return latest_results(matches, ["ftr"]).where(f"home_team <> away_team AND {HAS_RESULT}")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
+def latest_updates(updates: DataFrame, key: Sequence[str] = MATCH_KEY) -> DataFrame:
     """The last sent message of every match. Names must be cleaned and keys complete."""
     newest = newest_version(SEND_ORDER, ["voided", *MATCH_VALUES])
-    return updates.groupBy(*MATCH_KEY).agg(newest).select(*MATCH_KEY, "newest.*")
+    return updates.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
 def fault_list(checks: dict[str, str]) -> Column:

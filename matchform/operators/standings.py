@@ -124,10 +124,10 @@ def rank_teams(
 ) -> DataFrame:
     """Each team's rank per metric in its ``by`` group, its ``rating``, and the number of ``teams``.
 
-    ``keep`` names the further columns wanted: any of ``totals``, the rates, and the position ``pos``.
-    Nothing else is read or shuffled. An ordinary division is shuffled once and ranked by windows in
-    one task. A division too large for that is ranked through histograms of its rounded rates, and
-    placed by a range sort.
+    ``keep`` names the further columns wanted: any of ``totals``, the rates, and the position
+    ``pos``. Nothing else is read or shuffled. An ordinary division is shuffled once and ranked by
+    windows in one task. A division too large for that is ranked through histograms of its rounded
+    rates, and placed by a range sort.
     """
     scores = {f"{metric}_rank": f"0 - {metric}" for metric in attack}
     scores |= {f"{metric}_rank": metric for metric in defence}

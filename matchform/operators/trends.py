@@ -50,7 +50,7 @@ def half_time_swings(results: DataFrame) -> DataFrame:
 
 
 def team_market_rates(results: DataFrame) -> DataFrame:
-    """The share of each team's games that passed the betting lines, among those with both counts."""
+    """The share of each team's games that passed the betting lines, of those with both counts."""
 
     def share(statistic: str, condition: str) -> str:
         known = f"{statistic} IS NOT NULL AND {statistic}_opponent IS NOT NULL"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.operators import board, fixtures, previews
+from matchform.operators import board, fixture_checks, fixtures, previews
 from matchform.operators.aliases import resolve_aliases
 from matchform.operators.standings import form_ratings
 from matchform.operators.team_results import last_n_games, team_results
@@ -87,7 +87,26 @@ def match_previews(spark: SparkSession, data_dir: str, season: str = CURRENT_SEA
     return previews.match_previews(pairs, form)
 
 
+def preview_scorelines(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+) -> DataFrame:
+    """Both clubs' recent scorelines and match totals, as each fixture's preview lists them."""
+    form = current_form_results(spark, data_dir, season)
+    return previews.preview_scorelines(listed_pairs(spark, data_dir), form, "fixture_id")
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of earlier meetings between the two clubs of every upcoming fixture."""
     pairs = listed_pairs(spark, data_dir, "match_date")
     return previews.head_to_head(pairs, read_source(spark, data_dir, "match_results"))
+
+
+def fixture_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clubs listed for two matches on one day, to find stale listings and wrong aliases."""
+    return fixture_checks.fixture_clashes(resolved_fixtures(spark, data_dir))
+
+
+def settled_tips(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
+    """Every tip on the board as reached, missed, void or still open, by the result messages."""
+    updates, leagues = read_sources(spark, data_dir, "result_updates", "leagues")
+    return fixture_checks.settle_tips(unordered_board(spark, data_dir, season), updates, leagues)

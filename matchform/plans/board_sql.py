@@ -1,7 +1,7 @@
 """The fixture board and the match previews in DuckDB SQL."""
 
 from matchform.plans.names_sql import RESOLVED_FIXTURES
-from matchform.plans.results_sql import LATEST_RESULTS
+from matchform.plans.results_sql import LATEST_RESULTS, with_clean_names
 from matchform.plans.standings_sql import FORM_RESULTS, FORM_TABLE, one_place, two_places
 
 CURRENT_FORM = f"SELECT * FROM ({FORM_TABLE}) WHERE season = '2425'"
@@ -17,7 +17,8 @@ _GAP = two_places("abs(h.rating - v.rating)")
 FIXTURE_BOARD = f"""
 WITH form AS (SELECT *, count(*) OVER (PARTITION BY div_code) AS teams FROM ({CURRENT_FORM}))
 SELECT fixture_id, league, match_date, kick_off, home_team, away_team,
-    row_number() OVER (ORDER BY match_date NULLS FIRST, kick_off NULLS FIRST, fixture_id) AS board_no,
+    row_number() OVER (ORDER BY match_date NULLS FIRST, kick_off NULLS FIRST, fixture_id)
+        AS board_no,
     h.rating AS home_rank, v.rating AS away_rank, {_GAP} AS rank_diff,
     {two_places(f"100 * {_GAP} / greatest(h.teams - 1, 1)")} AS rank_diff_chart,
     CASE sign(h.rating - v.rating) WHEN -1 THEN 'Home' WHEN 1 THEN 'Away' END AS favourite,
@@ -60,7 +61,8 @@ GROUP BY ALL"""
 DAILY_TOP_TIPS = f"""
 WITH listed AS (
     SELECT * FROM ({FIXTURE_BOARD}) WHERE match_date IS NOT NULL AND predicted_goals IS NOT NULL
-    QUALIFY fixture_id = min(fixture_id) OVER (PARTITION BY league, match_date, home_team, away_team)),
+    QUALIFY fixture_id = min(fixture_id) OVER (
+        PARTITION BY league, match_date, home_team, away_team)),
 tips AS (
     SELECT match_date, fixture_id, league, home_team, away_team,
         unnest(['goals', 'shots_on_target', 'cards', 'corners']) AS market,
@@ -119,3 +121,34 @@ ON least(m.home_team, m.away_team) = least(x.home_team, x.away_team)
     AND greatest(m.home_team, m.away_team) = greatest(x.home_team, x.away_team)
     AND m.match_date < x.match_date
 GROUP BY ALL"""
+
+PREVIEW_SCORELINES = f"""
+SELECT * EXCLUDE (season, result_id)
+FROM (SELECT fixture_id, unnest(['Home', 'Away']) AS side, unnest([home_team, away_team]) AS team
+      FROM ({RESOLVED_FIXTURES}))
+JOIN ({RECENT_RESULTS}) USING (team) WHERE season = '2425'"""
+
+FIXTURE_CLASHES = f"""
+WITH listed AS MATERIALIZED (
+    SELECT league, match_date, home_team, away_team, min(fixture_id) AS fixture_id
+    FROM ({RESOLVED_FIXTURES}) WHERE league IS NOT NULL AND match_date IS NOT NULL GROUP BY ALL)
+SELECT league, match_date, team, count(*) AS matches, min(fixture_id) AS first_fixture_id,
+    max(fixture_id) AS last_fixture_id
+FROM (SELECT *, home_team AS team FROM listed UNION SELECT *, away_team FROM listed)
+WHERE team IS NOT NULL GROUP BY ALL HAVING matches > 1"""
+
+SETTLED_TIPS = f"""
+SELECT fixture_id, market, tip, if(voided, NULL, total)::BIGINT AS actual,
+    CASE WHEN voided THEN 'void' WHEN total IS NULL THEN 'open' WHEN total < tip THEN 'missed'
+        ELSE 'reached' END AS outcome
+FROM (
+    SELECT fixture_id, voided, unnest(['goals', 'shots_on_target', 'cards', 'corners']) AS market,
+        unnest([goals, shots_on_target, cards, corners]) AS tip,
+        unnest([fthg + ftag, hst + ast, hy + ay, hc + ac]) AS total
+    FROM ({BOARD_REPORT}) JOIN leagues USING (league)
+    LEFT JOIN (
+        SELECT DISTINCT ON (div_code, match_date, home_team, away_team) *,
+            match_date::VARCHAR AS date_text
+        FROM {with_clean_names("result_updates")} ORDER BY sent_at DESC, update_id DESC)
+    USING (div_code, date_text, home_team, away_team))
+WHERE tip IS NOT NULL"""

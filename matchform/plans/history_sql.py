@@ -123,7 +123,8 @@ WHERE at_half + at_end IS NOT NULL GROUP BY ALL"""
 TEAM_MARKET_RATES = f"""
 SELECT season, div_code, team, count(*) AS games,
     avg((goals + goals_opponent > 2.5)::INT) AS over_goals,
-    avg((least(goals, goals_opponent) > 0)::INT) FILTER (goal_difference IS NOT NULL) AS both_scored,
+    avg((least(goals, goals_opponent) > 0)::INT) FILTER (goal_difference IS NOT NULL)
+        AS both_scored,
     avg((goals_opponent = 0)::INT) FILTER (goal_difference IS NOT NULL) AS clean_sheets,
     avg((corners + corners_opponent > 9.5)::INT) AS over_corners,
     avg((yellow_cards + yellow_cards_opponent > 3.5)::INT) AS over_cards

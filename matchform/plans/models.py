@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.models import anomalies, forecasts, goals, profiles, ratings
-from matchform.operators.aliases import table_teams
 from matchform.operators.result_quality import decided_matches
+from matchform.operators.standings import team_totals
+from matchform.operators.team_results import team_results
 from matchform.plans.names import resolved_fixtures
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.store import Store
@@ -55,13 +56,20 @@ def fixture_goal_model(
     spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
 ) -> DataFrame:
     """Expected goals and outcome probabilities for every fixture between two rated clubs."""
-    clubs = table_teams(read_season(spark, data_dir, season), "div_code").toDF("div_code", "team")
-    strengths = goals.fit_strengths(read_source(spark, data_dir, "match_results"), clubs)
     store = Store.scratch(spark)
-    store.replace(goals.TEAM_STRENGTHS, strengths)
+    goals.learn_strengths(store, read_source(spark, data_dir, "match_results"), season)
     return goals.forecast_goals(store, resolved_fixtures(spark, data_dir))
 
 
+def projected_standings(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+) -> DataFrame:
+    """Where the goal model expects every team to stand after the listed fixtures."""
+    totals = team_totals(team_results(read_season(spark, data_dir, season)))
+    forecast = fixture_goal_model(spark, data_dir, season)
+    return goals.projected_standings(totals, resolved_fixtures(spark, data_dir), forecast)
+
+
 def unusual_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches with implausible counts, most surprising first, as feed errors to review."""
     return anomalies.unusual_results(read_source(spark, data_dir, "match_results"))

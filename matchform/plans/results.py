@@ -22,7 +22,7 @@ def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_earlier_season(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild a finished season over eight games, and return its results with each team's standing."""
+    """Rebuild a finished season over eight games, and return its results with standings."""
     store = Store.scratch(spark)
     inputs = read_sources(spark, data_dir, *REFRESH_INPUTS)
     refresh(store, *inputs, season=EARLIER_SEASON, form_games=8, season_games=None)

@@ -8,7 +8,6 @@ from matchform.operators import standings
 from matchform.operators import team_results as sides
 from matchform.operators.standings import RECORD, REPORT_RATES, STANDINGS
 from matchform.operators.team_results import FORM_GAMES, SEASON_GAMES, TEAM_RESULT_COLUMNS
-from matchform.schemas import DIVISION
 from matchform.sources.store import Store
 from matchform.sources.tables import read_source, read_sources
 
@@ -48,7 +47,9 @@ def standings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form and season standings of every league, named and at report precision."""
     matches, leagues = read_sources(spark, data_dir, "match_results", "leagues")
     report = standings.standings_report(standings.form_and_season_tables(matches), leagues)
-    return report.select(*STANDINGS, "league", "pos", "team", *RECORD, *REPORT_RATES, "leader_games")
+    return report.select(
+        *STANDINGS, "league", "pos", "team", *RECORD, *REPORT_RATES, "leader_games"
+    )
 
 
 def query_stored_standings(

@@ -65,7 +65,8 @@ def sort_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def form_standings(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
     """The form standings of one league or all, in order."""
-    return standings.league_standings(current_report(spark, data_dir, CURRENT_SEASON), "form", league)
+    report = current_report(spark, data_dir, CURRENT_SEASON)
+    return standings.league_standings(report, "form", league)
 
 
 def season_standings(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
@@ -81,7 +82,7 @@ def scoreline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_letter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team result's letter by goals, beside its points by the result code; they can differ."""
+    """Every team result's letter by goals, which can differ from its points by result code."""
     letter = outcomes.result_letter().alias("letter")
     return team_results(spark, data_dir).select(*_SIDE, letter, "points")
 

@@ -45,7 +45,7 @@ def rank_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fixture's clubs as listed, beside what the alias lookup makes of them."""
     listed, lookup = read_sources(spark, data_dir, "fixture_list", "team_aliases")
-    clubs = listed.selectExpr(
-        "fixture_id", "home_team", "away_team", "home_team AS home_listed", "away_team AS away_listed"
+    clubs = listed.select("fixture_id", "home_team", "away_team").selectExpr(
+        "*", "home_team AS home_listed", "away_team AS away_listed"
     )
     return aliases.resolve_aliases(clubs, lookup)

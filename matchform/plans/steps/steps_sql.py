@@ -17,7 +17,8 @@ from matchform.plans.standings_sql import (
 CLEAN_NAMES = f"SELECT result_id, home_team, away_team FROM {with_clean_names('match_results')}"
 
 _SIDES = sides_of("match_results", "result_id, ftr")
-BOTH_VIEWS = f"SELECT * EXCLUDE (ftr, season, div_code, match_date, kick_off, points) FROM ({_SIDES})"
+BOTH_VIEWS = f"""
+SELECT * EXCLUDE (ftr, season, div_code, match_date, kick_off, points) FROM ({_SIDES})"""
 HOME_VIEW = f"{BOTH_VIEWS} WHERE venue = 'Home'"
 AWAY_VIEW = f"{BOTH_VIEWS} WHERE venue = 'Away'"
 POINTS = f"SELECT result_id, venue, ftr, points FROM ({_SIDES})"

@@ -12,7 +12,7 @@ from matchform.scaling.lineage import materialize
 GROUP_ROWS_SETTING = "spark.matchform.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 # Array arithmetic on a few narrow columns costs far less per row than sorting whole rows.
-ARRAY_ROWS_FACTOR = 10
+ARRAY_ROWS_FACTOR = 50
 
 Transform = Callable[[DataFrame], DataFrame]
 

@@ -18,9 +18,10 @@ def join_lookup(
 ) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
 
-    Spark leaves a skewed join alone if one side comes straight from an aggregation on the join keys,
-    or if the next step relies on the join's partitioning. Joining on the keys' hash as well gives
-    the join a shuffle of its own. A small lookup is still broadcast. Key types must be the same.
+    Spark leaves a skewed join alone if one side comes straight from an aggregation on the join
+    keys, or if the next step relies on the join's partitioning. Joining on the keys' hash as well
+    gives the join a shuffle of its own. A small lookup is still broadcast. Key types must be the
+    same.
     """
     hashed = F.xxhash64(*keys)
     left, right = rows.withColumn("_key_hash", hashed), lookup.withColumn("_key_hash", hashed)

@@ -87,8 +87,8 @@ def rank_in_windows(
 
     Scores are non-null and of one type, and the lowest ranks first. Ties get their average rank,
     truncated: 1, 5, 5, 5 rank as 1, 3, 3, 3. ``row_id`` is unique within a group, whose number of
-    rows is added as ``size``. All scores are ranked in one sort of narrow rows, which is about twice
-    as fast as sorting the whole rows once per score.
+    rows is added as ``size``. All scores are ranked in one sort of narrow rows, which is about
+    twice as fast as sorting the whole rows once per score.
     """
     ranking = f"PARTITION BY {', '.join(keys)}, _index ORDER BY _score"
     whole = f"{ranking} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"

@@ -47,7 +47,7 @@ def read_result_tree(
 def read_results(
     spark: SparkSession, root: str, season: str = "*", divisions: Sequence[str] | None = None
 ) -> DataFrame:
-    """The matches in a folder tree, or in some of its files. Empty and absent files give no rows."""
+    """The matches in a folder tree, or in some of its files. Empty and absent files give none."""
     return parse_result_files(read_result_tree(spark, root, season, divisions))
 
 
@@ -132,7 +132,7 @@ def repair_header(raw: DataFrame) -> DataFrame:
 
 
 def core_columns(raw: DataFrame, positional: bool = False) -> DataFrame:
-    """Typed matches from a frame that another reader loaded as text under the file's own headers."""
+    """Typed matches from a frame that another reader loaded as text, under the file's headers."""
     raw = repair_header(raw)
     visible = raw.columns[: len(CORE_HEADERS)] if positional else raw.columns
     texts = raw.selectExpr(
@@ -181,7 +181,7 @@ def _csv_fields(line: Column, limit: Column | int = -1) -> Column:
 
 
 def _pick(fields: Column, places: Column) -> Column:
-    """The fields at ``places``, null if empty. The outer ``transform`` splits the line only once."""
+    """The fields at ``places``, null if empty. The outer ``transform`` splits the line once."""
 
     def pick(split: Column) -> Column:
         return F.transform(places, lambda place: F.nullif(F.get(split, place), F.lit("")))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.scaling.joins import join_null_safe
+from matchform.scaling.joins import join_lookup, join_null_safe
 from matchform.scaling.lineage import scratch_folder
 
 MAX_PATCHES = 32
@@ -79,14 +79,24 @@ class Store:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._write(name, "patch", changes.withMetadata(_REMOVED, {"key": list(key)}))
         if len(self._patches(name, copy)) >= MAX_PATCHES:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name).sortWithinPartitions(*key))
+
+    def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that share a non-null ``key`` value with ``rows``, which are read twice.
+
+        The range of each key column goes to the scan, which skips other seasons' and dates' files.
+        """
+        ranges = rows.selectExpr(*[f"array(min({x}), max({x}))" for x in key]).first()
+        stored = self.read(name)
+        for column, (lowest, highest) in zip(key, ranges):
+            stored = stored.where(F.col(column).between(lowest, highest))
+        return join_lookup(stored, rows.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """``rows`` together with the stored rows, if any, that share a ``key`` value with them."""
+        """``rows`` together with those of ``read_matching``, if the table exists yet."""
         if not self.has(name):
             return rows
-        stored = join_null_safe(self.read(name), rows.select(*key).distinct(), key, "left_semi")
-        return rows.unionByName(stored.select(*rows.columns))
+        return rows.unionByName(self.read_matching(name, rows, key).select(*rows.columns))
 
     def superseded_folders(self, name: str) -> list[str]:
         """The table's folders that new readers no longer use, for a retention policy to expire."""

@@ -1,4 +1,4 @@
-"""The source tables: one Parquet file or folder ``<name>.parquet`` each, read by declared schema."""
+"""The source tables, each a Parquet file or folder ``<name>.parquet`` with a declared schema."""
 
 import re
 

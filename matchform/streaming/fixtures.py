@@ -9,7 +9,6 @@ from matchform.functions.text import strip_names
 from matchform.operators.aliases import resolve_fixtures, without_alias
 from matchform.operators.fixtures import PAGE_ROW, extract_fixtures
 from matchform.operators.previews import TIP_MARKETS, club_mentions
-from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import FIXTURE_KEY
 from matchform.sources.store import Store
@@ -39,9 +38,8 @@ def ingest_fixture_pages(
         dated = rows.where("match_date IS NOT NULL")
         store.patch(UNDATED_FIXTURES, rows.where("match_date IS NULL"), PAGE_ROW)
         store.patch(FIXTURE_SIGHTINGS, dated, ["page_id"])
-        touched = dated.select(*FIXTURE_KEY).distinct()
         fixtures = (
-            join_lookup(store.read(FIXTURE_SIGHTINGS), touched, FIXTURE_KEY, "left_semi")
+            store.read_matching(FIXTURE_SIGHTINGS, dated, FIXTURE_KEY)
             .groupBy(*FIXTURE_KEY)
             .agg(
                 F.max_by("kick_off", F.struct("fetched_at", *PAGE_ROW)).alias("kick_off"),

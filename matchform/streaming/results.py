@@ -24,7 +24,6 @@ from matchform.operators.team_results import (
     letters_in_order,
     team_results,
 )
-from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, TEAM
 from matchform.sources.result_files import newest_downloads, parse_result_files
@@ -64,8 +63,9 @@ def keep_season_totals(
     Counting a redelivered line once takes state per line. If the source never ``redelivers``, the
     state is one row per team.
     """
+    matches = matches.select("result_id", "season", *MATCH_COLUMNS)
     if redelivers:
-        matches = matches.select("result_id", "season", *MATCH_COLUMNS).dropDuplicates(["result_id"])
+        matches = matches.dropDuplicates(["result_id"])
     last_played = F.max("match_date").alias("last_played")
     totals = team_results(matches).groupBy(*TEAM).agg(*total_columns(), last_played)
 
@@ -90,8 +90,7 @@ def keep_form_table(
         latest = latest_games(known.distinct(), games)
         store.patch(LIVE_FORM_RESULTS, latest, TEAM)
 
-        touched = arrived.select(*DIVISION).distinct()
-        form = join_lookup(store.read(LIVE_FORM_RESULTS), touched, DIVISION, "left_semi")
+        form = store.read_matching(LIVE_FORM_RESULTS, arrived, DIVISION)
         letters = letters_in_order("game_no", points_letter()).alias("form_letters")
         totals = form.groupBy(*TEAM).agg(*total_columns(), letters)
         table = rank_teams(totals, keep=["pos", *RECORD, "ppg", "form_letters"])

@@ -20,7 +20,7 @@ def start_stream(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume ``name``: every ``interval``, or else until it has caught up with its input."""
+    """Start or resume ``name``: every ``interval``, or else until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)

@@ -133,7 +133,9 @@ def _page(rng: random.Random) -> str:
     for matchup in matchups:
         kick_off = rng.choice(["15:00", " 15:00 ", "19:45", ""])
         rows.append(f'<tr><td title="a > b">{matchup}</td>\n<td>{kick_off}</td></tr>')
-    rows += ["<tr></tr>", "<tr><td>One v Cell</td></tr>", "<!-- <tr><td>A v B</td><td></td></tr> -->"]
+    rows += [
+        "<tr></tr>", "<tr><td>One v Cell</td></tr>", "<!-- <tr><td>A v B</td><td></td></tr> -->"
+    ]
     rows += ["</tbody><thead><tr><td>A v B</td><td>1</td></tr></thead><tbody id=next>"]
     rows += ["<tr><th>Sat 25/01</th><td>Alder v Żubr</td><td>12</td></tr>", "<style>tr{}</style>"]
     return f"<!DOCTYPE html><table><tbody>{''.join(rng.choices(rows, k=120))}</tbody></table>"

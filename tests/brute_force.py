@@ -96,7 +96,9 @@ class RowReader(HTMLParser):
 def page_rows(page: dict) -> list[dict]:
     reader = RowReader()
     reader.feed(page["html"] or "")
-    return [{"page_id": page["page_id"], "row_no": i, **row} for i, row in enumerate(reader.rows, 1)]
+    return [
+        {"page_id": page["page_id"], "row_no": i, **row} for i, row in enumerate(reader.rows, 1)
+    ]
 
 
 def header_dates(header: str, today: date) -> dict:
@@ -115,7 +117,7 @@ def header_dates(header: str, today: date) -> dict:
 
 
 def walk_pages(pages: list[dict], leagues: list[dict]) -> list[dict]:
-    """Every page row with the headers in force, its dates, and why it is no fixture, if it is not."""
+    """Every page row with the headers in force, its dates, and any reason it is no fixture."""
     followed, walked = {row["league"] for row in leagues}, []
     for page in pages:
         header, league = "", None

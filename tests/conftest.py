@@ -44,7 +44,7 @@ def data(data_root, tmp_path_factory) -> Dataset:
 
 @pytest.fixture(scope="session")
 def larger_data(data_root) -> Dataset:
-    """Sample tables with enough matches to judge a model by."""
+    """Sample tables with enough matches to measure a model on."""
     return Dataset(data_root / "sf0.01")
 
 

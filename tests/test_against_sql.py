@@ -48,6 +48,9 @@ STATEMENTS = {
     board.recent_results: board_sql.RECENT_RESULTS,
     board.match_previews: board_sql.MATCH_PREVIEWS,
     board.head_to_head: board_sql.HEAD_TO_HEAD,
+    board.preview_scorelines: board_sql.PREVIEW_SCORELINES,
+    board.fixture_clashes: board_sql.FIXTURE_CLASHES,
+    board.settled_tips: board_sql.SETTLED_TIPS,
     page_requests.board_requests: page_requests_sql.BOARD_REQUESTS,
     page_requests.requested_standings: page_requests_sql.REQUESTED_STANDINGS,
     page_requests.requested_team_stats: page_requests_sql.REQUESTED_TEAM_STATS,

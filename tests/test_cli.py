@@ -44,9 +44,10 @@ def test_refresh_from_a_folder_tree_then_sql(spark, data, tmp_path):
 
 
 def test_jobs_share_one_store(spark, data, tmp_path):
-    for job in ("validate", "update", "reload", "aliases", "stream update_delays"):
+    for job in ("validate", "update", "reload", "aliases", "train goals", "stream update_delays"):
         main([*job.split(), "--data", data.path, "--store", str(tmp_path)])
     store = Store(spark, tmp_path)
-    assert {"clean_results", "result_lines", "names_to_review"} <= set(store.names())
+    for name in ("clean_results", "result_lines", "names_to_review", "team_strengths"):
+        assert not store.read(name).isEmpty()
     assert_same_rows(store.read("form_table"), data.sql(results_sql.UPDATED_FORM_TABLE))
     assert_same_rows(store.read("update_delays"), data.sql(streams_sql.UPDATE_DELAYS))

@@ -100,7 +100,9 @@ def test_rejected_rows(spark, data, walked):
 
 def test_header_dates(spark, data, walked):
     dates = ("match_date", "fixed_width_date", "nearest_date")
-    expected = only((row for row in walked if row["is_date"]), "page_id", "row_no", "header", *dates)
+    expected = only(
+        (row for row in walked if row["is_date"]), "page_id", "row_no", "header", *dates
+    )
     assert_same_rows(fixtures.fixture_header_dates(spark, data.path), expected)
 
 
@@ -125,7 +127,9 @@ def test_date_steps(spark, data, walked):
     shown = ("page_id", "row_no", "match_date")
     assert_same_rows(dated.select(*shown), only((row for row in walked if row["is_date"]), *shown))
     assert ("Sun 30/02", 30, 2, 2025) in tuples(dated, "date_header", "day", "month", "year")
-    bare = dict(tuples(page_steps.strip_weekday(spark, data.path), "date_header", "without_weekday"))
+    bare = dict(
+        tuples(page_steps.strip_weekday(spark, data.path), "date_header", "without_weekday")
+    )
     assert (bare["Thurs 09/01"], bare["Sat\xa005.01"], bare["Today"]) == ("09/01", "05.01", "Today")
 
 

@@ -1,6 +1,8 @@
 """Ratings against direct solutions, and learned models against results that they never saw."""
 
 import math
+from collections import defaultdict
+from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from matchform.models import anomalies, forecasts, goals, profiles, ratings
 from matchform.operators.standings import RANKS
 from matchform.plans import board_sql, history_sql, models, names_sql, results_sql, standings_sql
+from matchform.scaling import groups
 from matchform.schemas import COUNT_COLUMNS, TEAM
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source
@@ -27,7 +30,9 @@ def solved(matches: list[dict]) -> list[dict]:
         for team, strength in brute_force.colley(played).items():
             outcomes = ["ADH".index(m["ftr"]) for m in played if m["home_team"] == team]
             outcomes += ["HDA".index(m["ftr"]) for m in played if m["away_team"] == team]
-            record = {"games": len(outcomes), "wins": outcomes.count(2), "losses": outcomes.count(0)}
+            record = {
+                "games": len(outcomes), "wins": outcomes.count(2), "losses": outcomes.count(0)
+            }
             key = dict(zip(TEAM, (*division, team)))
             rows.append({**key, **record, "elo": elo[team], "strength": strength})
     return rows
@@ -52,9 +57,10 @@ def test_opponent_adjusted_ratings(spark, data):
     assert_same_rows(models.opponent_adjusted_ratings(spark, data.path), expected, 1e-9)
 
 
-def test_ratings_of_a_division_too_large_for_one_task(spark, data, crowded):
+def test_ratings_of_a_division_too_large_for_one_task(spark, data, crowded, monkeypatch):
+    monkeypatch.setattr(groups, "ARRAY_ROWS_FACTOR", 10)
     played = data.sql(f"{DECIDED} AND season = '2425' AND div_code IN ('X1', 'X2')")
-    assert sum(match["div_code"] == "X1" for match in played) > 80
+    assert sum(match["div_code"] == "X1" for match in played) > 10 * groups.max_group_rows(spark)
     matches, expected = frame(spark, "match_results", played), solved(played)
     assert_same_rows(ratings.elo_ratings(matches), only(expected, *TEAM, "games", "elo"), 1e-10)
     columns = (*TEAM, "games", "wins", "losses", "strength")
@@ -62,7 +68,8 @@ def test_ratings_of_a_division_too_large_for_one_task(spark, data, crowded):
 
 
 def test_rating_weights_solve_the_ridge_problem(spark, data):
-    older = f"FROM ({standings_sql.last_games_of(standings_sql.TEAM_RESULTS, 12)}) WHERE game_no > 6"
+    last_twelve = standings_sql.last_games_of(standings_sql.TEAM_RESULTS, 12)
+    older = f"FROM ({last_twelve}) WHERE game_no > 6"
     examples = data.sql(f"""
         SELECT earlier.*, form.ppg AS target, count(*) OVER (PARTITION BY season, div_code) AS n
         FROM ({standings_sql.league_table_of(older)}) earlier
@@ -128,7 +135,9 @@ def test_outcome_model_beats_the_training_shares(spark, larger_data, tmp_path):
 
 def test_totals_model_beats_the_formula_and_the_mean(spark, larger_data):
     rows = records(models.match_totals_model(spark, larger_data.path))
-    tips, shared = larger_data.sql(history_sql.PAST_TIPS), ("result_id", "market", "actual", "formula")
+    tips, shared = larger_data.sql(history_sql.PAST_TIPS), (
+        "result_id", "market", "actual", "formula"
+    )
     tested = (tip for tip in tips if tip["season"] == "2425")
     assert_same_rows(only(rows, *shared), only(tested, *shared))
     for (market,), scored in brute_force.grouped(rows, "market").items():
@@ -176,7 +185,9 @@ def test_goal_model_beats_the_mean_on_later_results(spark, larger_data):
 
 def test_goal_probabilities_are_those_of_two_poisson_counts(spark):
     means = [(1.5, 1.1), (0.01, 0.02), (0.2, 9.0), (40.0, 3.0), (900.0, 880.0)]
-    rows = goals.with_goal_probabilities(frame(spark, "home_goals double, away_goals double", means))
+    rows = goals.with_goal_probabilities(
+        frame(spark, "home_goals double, away_goals double", means)
+    )
     counts = np.arange(1500)
     log_factorials = np.array([math.lgamma(count + 1) for count in counts])
     for row in rows.collect():
@@ -186,6 +197,31 @@ def test_goal_probabilities_are_those_of_two_poisson_counts(spark):
         assert row[2:] == pytest.approx(expected, abs=1e-7)
 
 
+def test_projected_standings_add_the_expected_points(spark, data):
+    forecast = {
+        row.fixture_id: row for row in models.fixture_goal_model(spark, data.path).collect()
+    }
+    listed = data.sql(f"FROM ({names_sql.RESOLVED_FIXTURES}) WHERE home_team <> away_team")
+    gains = defaultdict(list)
+    match = ("div_code", "home_team", "away_team", "match_date")
+    for (division, home, away, _), [fixture, *_] in brute_force.grouped(listed, *match).items():
+        if chances := forecast.get(fixture["fixture_id"]):
+            gains[division, home].append(3 * chances.p_home + chances.p_draw)
+            gains[division, away].append(3 * chances.p_away + chances.p_draw)
+
+    rows = records(models.projected_standings(spark, data.path))
+    totals = f"FROM ({standings_sql.totals_of(standings_sql.TEAM_RESULTS)}) WHERE season = '2425'"
+    shown = ("div_code", "team", "p", "pts")
+    assert_same_rows(only(rows, *shown), only(data.sql(totals), *shown))
+    for row in rows:
+        ahead = gains[row["div_code"], row["team"]]
+        assert row["fixtures"] == len(ahead)
+        assert row["projected_pts"] == pytest.approx(row["pts"] + sum(ahead), abs=0.005001)
+    for table in brute_force.grouped(rows, "div_code").values():
+        table.sort(key=itemgetter("projected_pts", "pts", "gd", "f", "team"), reverse=True)
+        assert [row["projected_pos"] for row in table] == list(range(1, len(table) + 1))
+
+
 def test_planted_feed_errors_head_the_review_list(spark):
     rng = np.random.default_rng(5)
     matches = [

@@ -39,10 +39,9 @@ def suggestions(data) -> list[dict]:
         JOIN leagues USING (league) JOIN ({TEAM_RESULTS}) USING (div_code)
         WHERE season = '2425' GROUP BY ALL""")
     return [
-        {**row, "suggestion_no": place, "candidate": candidate, "score": score}
-        for row in wanted
-        for teams in [row.pop("teams")]
-        for place, (candidate, score) in enumerate(ranked_candidates(row["team_name"], teams)[:3], 1)
+        dict(div_code=division, team_name=name, suggestion_no=place, candidate=club, score=score)
+        for division, name, teams in map(dict.values, wanted)
+        for place, (club, score) in enumerate(ranked_candidates(name, teams)[:3], 1)
     ]
 
 

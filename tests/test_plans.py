@@ -78,7 +78,9 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 10 > 0, 0, id) AS key", "hash(id) AS x")
+    rows = spark.range(0, 100_000, 1, 8).selectExpr(
+        "if(id % 10 > 0, 0, id) AS key", "hash(id) AS x"
+    )
     sizes = rows.groupBy("key").count()
     joined = join_lookup(rows, sizes, ["key"]).groupBy("key").agg(F.max("x"), F.max("count"))
     assert len(joined.collect()) == 10_000

@@ -143,7 +143,9 @@ def test_folder_tree_with_mixed_layouts_and_encodings(spark, tmp_path):
 
     matches = result_files.read_results(spark, root, "2425", ["A", "B b", "EMPTY", "HEADER", "NO"])
     assert tuples(matches, *shown) == [("2425", x, "Elm’s", "Cédar", 14, 1) for x in ("A", "B b")]
-    followed = result_files.read_leagues(spark, root, frame(spark, "leagues", [("A", "Oak League")]))
+    followed = result_files.read_leagues(
+        spark, root, frame(spark, "leagues", [("A", "Oak League")])
+    )
     assert tuples(followed, "season", "file_div") == [("2324", "A"), ("2425", "A")]
     assert result_files.read_results(spark, root).count() == 4
 

@@ -37,7 +37,9 @@ def test_only_large_groups_take_the_long_way(spark, crowded):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_numbers_run_on_across_partitions(spark, crowded, many_partitions, monkeypatch, broadcast_rows):
+def test_numbers_run_on_across_partitions(
+    spark, crowded, many_partitions, monkeypatch, broadcast_rows
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     rows = frame(spark, "key string, id int", ROWS)
     numbered = ordering.number_rows(rows, ["key"], [F.desc("id")], "place")
@@ -48,19 +50,27 @@ def test_numbers_run_on_across_partitions(spark, crowded, many_partitions, monke
 def test_previous_row_across_partitions(spark, crowded, many_partitions):
     rows = frame(spark, "key string, id int", ROWS)
     expected = [(i, max((j for k, j in ROWS[:i] if k == key), default=None)) for key, i in ROWS]
-    assert tuples(ordering.with_previous(rows, ["key"], ["id"], "id", "last"), "id", "last") == expected
+    assert tuples(
+        ordering.with_previous(rows, ["key"], ["id"], "id", "last"), "id", "last"
+    ) == expected
 
 
 @pytest.mark.parametrize("rank", [ordering.rank_in_windows, ordering.rank_across_tasks])
 def test_ties_get_their_average_rank_truncated(spark, rank):
-    rows = frame(spark, "key string, id int, x double", zip("k" * 7, range(7), (9, 7, 7, 7, 5, 5, 1)))
-    ranked = rank(rows.selectExpr("*", "-x AS down", "x AS up"), ["key"], "id", ["down", "up"], "size")
+    rows = frame(
+        spark, "key string, id int, x double", zip("k" * 7, range(7), (9, 7, 7, 7, 5, 5, 1))
+    )
+    ranked = rank(
+        rows.selectExpr("*", "-x AS down", "x AS up"), ["key"], "id", ["down", "up"], "size"
+    )
     assert tuples(ranked, "down", "up", "size") == [
         (down, up, 7) for down, up in zip((1, 3, 3, 3, 5, 5, 7), (7, 5, 5, 5, 2, 2, 1))
     ]
 
 
-@pytest.mark.parametrize("forward, expected", [(False, [None, 1, 1, 3, 3]), (True, [1, 1, 3, 3, None])])
+@pytest.mark.parametrize(
+    "forward, expected", [(False, [None, 1, 1, 3, 3]), (True, [1, 1, 3, 3, None])]
+)
 def test_as_of_join(spark, forward, expected):
     days = [date(2025, 1, 1) + timedelta(i) for i in range(5)]
     probes = frame(spark, "key string, day date", [("k", day) for day in days] + [("k", None)])

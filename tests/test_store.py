@@ -103,7 +103,11 @@ def test_merging_in_any_order_with_stops_and_repeats(spark, data, store):
 def test_a_division_whose_matches_are_all_voided_leaves_the_form_table(spark, data, store):
     matches = read_source(spark, data.path, "match_results").where("div_code IN ('X2', 'X3')")
     voids = matches.where("div_code = 'X3'").selectExpr(
-        "*", "result_id AS update_id", "loaded_at AS sent_at", "loaded_at AS received_at", "true AS voided"
+        "*",
+        "result_id AS update_id",
+        "loaded_at AS sent_at",
+        "loaded_at AS received_at",
+        "true AS voided",
     )
     maintenance.load_matches(store, matches)
     maintenance.build_form_table(store)

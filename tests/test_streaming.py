@@ -1,4 +1,4 @@
-"""Shuffled arrival, batch boundaries, redelivery and restarts do not change what a stream stores."""
+"""Shuffled arrival, batch boundaries, redelivery and restarts change nothing a stream stores."""
 
 import random
 
@@ -41,7 +41,9 @@ def test_stream_ends_in_the_same_tables(
             folder = tmp_path / f"{name}.parquet"
             folder.mkdir(exist_ok=True)
             redelivered = rows[:10:2]
-            pq.write_table(arrow_table(name, rows[half::2] + half * redelivered), folder / f"{half}")
+            pq.write_table(
+                arrow_table(name, rows[half::2] + half * redelivered), folder / f"{half}"
+            )
 
     at_once, piecemeal = Store(spark, tmp_path / "at_once"), Store(spark, tmp_path / "piecemeal")
     run(at_once, data.path)
