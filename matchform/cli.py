@@ -24,6 +24,8 @@ from matchform.plans import (
 from matchform.plans.steps import board_steps, name_steps, page_steps, table_steps
 from matchform.schemas import CURRENT_SEASON
 from matchform.session import build_session
+from matchform.sources.leagues import main_leagues
+from matchform.sources.pages import read_page_folder
 from matchform.sources.result_files import read_result_tree
 from matchform.sources.store import Store
 from matchform.sources.tables import read_source, read_sources
@@ -54,8 +56,8 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def list_queries(_: argparse.Namespace) -> None:
     """List the queries and what they return."""
-    for name, query in available_queries().items():
-        print(f"{name:28}{inspect.getdoc(query)}")
+    lines = [f"{name:28}{inspect.getdoc(query)}\n" for name, query in available_queries().items()]
+    print("".join(lines), end="")
 
 
 def run_query(arguments: argparse.Namespace) -> None:
@@ -78,12 +80,19 @@ def run_sql(arguments: argparse.Namespace) -> None:
 
 def run_refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the stored fixtures, team results and league tables from files and pages."""
-    store = _store(arguments)
-    pages, leagues = read_sources(store.spark, arguments.data, "fixture_pages", "leagues")
-    if arguments.csv_tree:
-        files = read_result_tree(store.spark, arguments.csv_tree, arguments.season)
+    data, csv_tree, page_folder = arguments.data, arguments.csv_tree, arguments.page_folder
+    if not data and not (csv_tree and page_folder):
+        raise SystemExit("refresh needs --data, or both --csv-tree and --page-folder")
+    spark, store = _session(), _store(arguments)
+    if csv_tree:
+        files = read_result_tree(spark, csv_tree, arguments.season)
+    else:
+        files = read_source(spark, data, "result_files")
+    if page_folder:
+        pages = read_page_folder(spark, page_folder)
     else:
-        files = read_source(store.spark, arguments.data, "result_files")
+        pages = read_source(spark, data, "fixture_pages")
+    leagues = read_source(spark, data, "leagues") if data else main_leagues(spark)
     windows = (arguments.form_games, None if arguments.form_only else arguments.season_games)
     refresh.refresh(store, files, pages, leagues, arguments.season, *windows, arguments.date_rule)
     store.replace(stored_sql.LEAGUES, leagues)
@@ -160,7 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     command("sql", run_sql, "--store", "--set", "--out").add_argument("statement")
 
-    rebuild = command("refresh", run_refresh, "--data", "--store", "--season")
+    rebuild = command("refresh", run_refresh, "--store", "--season")
+    rebuild.add_argument("--data", help="folder of the source tables; else follow the main leagues")
+    rebuild.add_argument("--page-folder", help="read saved .html pages from this folder")
     rebuild.add_argument("--csv-tree", help="read SEASON/DIVISION.csv files under this folder")
     rebuild.add_argument("--form-games", type=int, default=FORM_GAMES, help="0 for all games")
     rebuild.add_argument("--season-games", type=int, default=SEASON_GAMES, help="0 for all games")

@@ -59,7 +59,7 @@ def merge_updates(store: Store, updates: DataFrame) -> DataFrame:
     winners = materialize(latest_updates(store.with_stored(APPLIED_UPDATES, keyed, MATCH_KEY)))
     store.patch(APPLIED_UPDATES, winners, MATCH_KEY)
 
-    stored = store.read(MATCHES).select(*MATCH_KEY, "change_kind")
+    stored = store.read_matching(MATCHES, winners, MATCH_KEY).select(*MATCH_KEY, "change_kind")
     standing = winners.where("NOT voided").join(stored, list(MATCH_KEY), "left")
     merged = standing.selectExpr(
         "season",

@@ -16,6 +16,8 @@ PROFILE = ("g_pg", "ga_pg", "sh_pg", "sha_pg", "c_pg", "ca_pg", "fouls_pg", "yc_
 MIN_GAMES = 6
 STYLE_PROFILES = "style_profiles"
 
+_CONSTANT_BELOW = 1e-9
+
 
 def season_profiles(matches: DataFrame) -> DataFrame:
     """Each team season's standardised rates as an array ``point``.
@@ -27,7 +29,7 @@ def season_profiles(matches: DataFrame) -> DataFrame:
     rates = materialize(rated.select(*TEAM, *PROFILE))
     moments = rates.selectExpr(*[f"array(avg({x}), stddev_pop({x}))" for x in PROFILE]).first()
     standardised = [
-        f"({rate} - {mean}D) / {deviation}D" if deviation else "0D"
+        f"({rate} - {mean}D) / {deviation}D" if (deviation or 0) > _CONSTANT_BELOW else "0D"
         for rate, (mean, deviation) in zip(PROFILE, moments)
     ]
     return rates.selectExpr(*TEAM, f"array({', '.join(standardised)}) AS point")

@@ -149,12 +149,13 @@ def reconcile_fixtures(
         .distinct()
         .transform(join_lookup, matches.select("div_code").distinct(), ["div_code"], "left_semi")
     )
+    due = materialize(announced).dropna()
+    span = due.selectExpr("min(match_date)", f"max(match_date) + {max_days:d}").first()
     played = (
-        latest_results(matches, values=[])
+        latest_results(matches.where(F.col("match_date").between(*span)), values=[])
         .groupBy(*pairing, "match_date")
         .agg(F.min("result_id").alias("result_id"), F.first("match_date").alias("played_on"))
     )
-    due = materialize(announced).dropna()
     delay = "datediff(played_on, match_date)"
     return join_as_of(due, played, pairing, "match_date", forward=True).selectExpr(
         "div_code",

@@ -11,6 +11,7 @@ from matchform.operators.standings import RATES, TOTALS, per_game_rates, table_o
 from matchform.operators.team_results import FORM_GAMES, latest_games, newest_first
 from matchform.scaling import ordering
 from matchform.scaling.groups import by_group_size
+from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM, names_first
 
@@ -67,8 +68,10 @@ def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
     spans = states.selectExpr(
         "*", f"lead(from_week) OVER ({_PER_TEAM} ORDER BY from_week) AS until"
     )
+    calendars = weeks.groupBy(*DIVISION).agg(F.collect_set("week_start").alias("week_start"))
     return (
-        spans.join(weeks, list(DIVISION))
+        join_lookup(spans, calendars, DIVISION)
+        .withColumn("week_start", F.explode("week_start"))
         .where("week_start >= from_week AND (until IS NULL OR week_start < until)")
         .drop("from_week", "until")
     )

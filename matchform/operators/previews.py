@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import expected_total, result_letter
+from matchform.functions.text import strip_names
 from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import per_game_rates, team_totals
 from matchform.operators.team_results import latest_games, letters_in_order
 from matchform.scaling.joins import join_as_of, join_lookup
+from matchform.scaling.lineage import materialize
 
 RECENT_GAMES = 8
 # The statistics shown side by side. Red cards are a total, the others rates.
@@ -122,12 +124,13 @@ def head_to_head(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
         "goals": "sum(bigint(fthg) + ftag)",
     }
     so_far = "PARTITION BY first, second ORDER BY day"
-    asked = fixtures.withColumns({**pair, "day": F.date_sub("match_date", 1)})
+    asked = materialize(fixtures.withColumns({**pair, "day": F.date_sub("match_date", 1)}))
+    wanted = asked.select(*pair).distinct()
+    meetings = join_lookup(strip_names(matches).withColumns(pair), wanted, list(pair), "left_semi")
     records = (
-        latest_results(matches, ["fthg", "ftag"])
+        latest_results(meetings, ["fthg", "ftag"])
         .dropna(subset=["fthg", "ftag"])
         .withColumns(pair)
-        .transform(join_lookup, asked.select(*pair).distinct(), list(pair), "left_semi")
         .groupBy(*pair, F.col("match_date").alias("day"))
         .agg(*[F.expr(f"{tally} AS {name}") for name, tally in tallies.items()])
         .selectExpr(

@@ -132,23 +132,29 @@ def rank_teams(
     scores = {f"{metric}_rank": f"0 - {metric}" for metric in attack}
     scores |= {f"{metric}_rank": metric for metric in defence}
     placed = "pos" in keep
+    row_id = "pos" if placed else "team"
     carried = dict.fromkeys([*by, "team", *keep, *(TABLE_ORDER if placed else ())])
     scored = per_game_rates(outcome_percentages(totals)).selectExpr(
         *[column for column in carried if column != "pos"],
         *[f"{score} AS {name}" for name, score in scores.items()],
     )
 
-    def rank_part(part: DataFrame, number, rank) -> DataFrame:
+    def in_windows(part: DataFrame) -> DataFrame:
+        part = spread(part, *by)
         if placed:
-            part = number(part, by, table_order(), "pos").withColumn("pos", F.expr("int(pos)"))
-        return rank(part, by, "pos" if placed else "team", list(scores), "teams")
-
-    ranked = by_group_size(
-        materialize(scored),
-        by,
-        ordinary=lambda part: rank_part(spread(part, *by), number_in_windows, rank_in_windows),
-        crowded=lambda part: rank_part(part, number_across_tasks, rank_across_tasks),
-    )
+            part = number_in_windows(part, by, table_order(), "pos")
+        return rank_in_windows(part, by, row_id, list(scores), "teams")
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        if placed:
+            part = number_across_tasks(part, by, table_order(), "pos")
+        else:
+            part = spread(part, "team")
+        return rank_across_tasks(part, by, row_id, list(scores), "teams")
+
+    ranked = by_group_size(materialize(scored), by, in_windows, across_tasks)
+    if placed:
+        ranked = ranked.withColumn("pos", F.col("pos").cast("int"))
     return composite_rating(ranked)
 
 

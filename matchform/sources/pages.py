@@ -14,10 +14,11 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.scaling.groups import spread
+from matchform.sources.tables import read_whole_files
 
 _MARKUP = r"""(?isx) < (?:
       (?<raw> script | style ) (?= [\s/>] ) .*? (?: </ \k<raw> \s* > | \z )
@@ -36,6 +37,13 @@ _CELL = ("td", "/?t[dh]")
 _USUAL_ENTITIES = ("&nbsp;", "&lt;", "&gt;", "&quot;", "&#x27;", "&amp;")
 
 
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder's UTF-8 ``.html`` files in the shape of the ``fixture_pages`` table."""
+    return read_whole_files(spark, folder, "*.html").selectExpr(
+        "id AS page_id", "path AS url", "fetched_at", "make_valid_utf8(string(content)) AS html"
+    )
+
+
 def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every ``tr`` inside a ``tbody``, numbered per ``page_id`` in document order.
 

@@ -16,7 +16,7 @@ from matchform.functions.dates import day_first_date
 from matchform.scaling.groups import spread
 from matchform.scaling.joins import join_lookup
 from matchform.schemas import CORE_HEADERS, COUNT_COLUMNS, FILE_LINE, MATCH_COLUMNS, RESULT_FILE
-from matchform.sources.tables import glob_literal
+from matchform.sources.tables import glob_literal, read_whole_files
 
 LINES_PER_CHUNK = 1000
 
@@ -34,12 +34,11 @@ def read_result_tree(
 ) -> DataFrame:
     """The files ``<root>/<season>/<division>.csv`` in the shape of the ``result_files`` table."""
     names = "*" if divisions is None else "{" + ",".join(map(glob_literal, divisions)) + "}"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{names}.csv")
-    return files.load(f"{root}/{season}").select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
+    return read_whole_files(spark, f"{root}/{season}", f"{names}.csv").select(
+        F.col("id").alias("file_id"),
         F.regexp_extract("path", "([^/]+)/[^/]+$", 1).alias("season"),
         F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias("file_div"),
-        F.expr("convert_timezone('UTC', modificationTime)").alias("fetched_at"),
+        "fetched_at",
         F.col("content").alias("csv_bytes"),
     )
 

@@ -34,6 +34,17 @@ def stream_source(
     return reader.parquet(f"{glob_literal(data_dir)}/{{{name}.parquet}}")
 
 
+def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A folder's matching files as rows of ``id``, ``path``, ``fetched_at`` and ``content``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return files.selectExpr(
+        "xxhash64(path, modificationTime) AS id",
+        "path",
+        "convert_timezone('UTC', modificationTime) AS fetched_at",
+        "content",
+    )
+
+
 def glob_literal(text: str) -> str:
     """``text`` as a file pattern that matches only itself."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)

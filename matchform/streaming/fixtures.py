@@ -117,7 +117,7 @@ def settle_fixtures(
     )
 
     def apply_batch(new_pairs: DataFrame) -> None:
-        store.patch(SETTLEMENTS, new_pairs, ["fixture_id", "update_id"])
+        store.patch(SETTLEMENTS, new_pairs.distinct(), ["fixture_id", "update_id"])
 
     return start_stream(store, SETTLEMENTS, pairs, apply_batch, interval)
 

@@ -4,7 +4,7 @@ Results are corrected weeks after the match, so nothing is ever too late and the
 watermarks. Each job ends in the same tables whatever the order and batching of its input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +20,12 @@ from matchform.operators.result_quality import (
 from matchform.operators.standings import RECORD, rank_teams, total_columns
 from matchform.operators.team_results import (
     FORM_GAMES,
-    latest_games,
     letters_in_order,
+    newest_first,
     team_results,
 )
 from matchform.scaling.lineage import materialize
-from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, TEAM
+from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, TEAM, names_first
 from matchform.sources.result_files import newest_downloads, parse_result_files
 from matchform.sources.store import Store
 from matchform.streaming.runner import start_stream
@@ -82,13 +82,17 @@ def keep_form_table(
 
     The only state is those few stored games per team.
     """
+    per_team = Window.partitionBy(*names_first(TEAM)).orderBy(*newest_first())
+
+    def latest(results: DataFrame) -> DataFrame:
+        """Copies of a redelivered line share one dense rank, so they take up only one place."""
+        numbered = results.withColumn("game_no", F.dense_rank().over(per_team))
+        return numbered.where(F.col("game_no") <= games).distinct()
 
     def apply_batch(batch: DataFrame) -> None:
-        lines = batch.select("result_id", "season", *MATCH_COLUMNS).distinct()
-        arrived = materialize(latest_games(team_results(lines), games).drop("game_no"))
+        arrived = materialize(latest(team_results(batch)))
         known = store.with_stored(LIVE_FORM_RESULTS, arrived, TEAM)
-        latest = latest_games(known.distinct(), games)
-        store.patch(LIVE_FORM_RESULTS, latest, TEAM)
+        store.patch(LIVE_FORM_RESULTS, latest(known), TEAM)
 
         form = store.read_matching(LIVE_FORM_RESULTS, arrived, DIVISION)
         letters = letters_in_order("game_no", points_letter()).alias("form_letters")

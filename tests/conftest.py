@@ -1,5 +1,4 @@
 import os
-import re
 from pathlib import Path
 
 import pytest
@@ -7,13 +6,7 @@ import pytest
 from matchform.scaling.groups import GROUP_ROWS_SETTING
 from matchform.session import build_session
 from tests import awkward_tables
-from tests.helpers import Dataset
-
-# All pairs of rows, row-at-a-time Python, and a window over a whole table in one task.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    r"|windowspecdefinition\((?:specifiedwindowframe|\S+ (?:ASC|DESC))"
-)
+from tests.helpers import UNSCALABLE, Dataset
 
 
 @pytest.fixture(scope="session")

@@ -121,6 +121,7 @@ SENSITIVE_TO_GROUP_SIZE = [
     history.weekly_standings,
     history.pre_match_form,
     history.team_streaks,
+    history.rating_backtest,
 ]
 
 

@@ -1,12 +1,15 @@
 """The command line, end to end."""
 
+import os
+from datetime import date, datetime
+
 import pytest
 
 from matchform.cli import main
 from matchform.plans import results_sql, standings_sql, streams_sql
 from matchform.sources.store import Store
 from tests.helpers import assert_same_rows, tuples
-from tests.test_standings import LEAGUE
+from tests.worked_examples import LEAGUE, PAGE
 
 
 def test_list_names_queries_but_no_helpers(capsys):
@@ -43,6 +46,25 @@ def test_refresh_from_a_folder_tree_then_sql(spark, data, tmp_path):
     ]
 
 
+def test_refresh_from_plain_files_follows_the_main_leagues(spark, tmp_path):
+    (tmp_path / "2425").mkdir()
+    for code in ("E0", "X1"):
+        (tmp_path / "2425" / f"{code}.csv").write_bytes(LEAGUE.replace(b"X1", code.encode()))
+    page, saved_at = tmp_path / "next-week.html", datetime(2025, 3, 14).timestamp()
+    page.write_text(PAGE.replace("Oak League", "Premier League"))
+    os.utime(page, (saved_at, saved_at))
+
+    store, folder = Store(spark, tmp_path / "store"), str(tmp_path)
+    main(["refresh", "--store", store.root, "--csv-tree", folder, "--page-folder", folder])
+    assert tuples(store.read("form_table").where("pos = 1"), "div_code", "team") == [
+        ("E0", "Alder")
+    ]
+    assert tuples(store.read("fixtures"), "match_date", "home_team") == [
+        (date(2025, 3, 15), "Alder"),
+        (date(2025, 3, 18), "Cedar"),
+    ]
+
+
 def test_jobs_share_one_store(spark, data, tmp_path):
     for job in ("validate", "update", "reload", "aliases", "train goals", "stream update_delays"):
         main([*job.split(), "--data", data.path, "--store", str(tmp_path)])

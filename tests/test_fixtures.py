@@ -15,21 +15,7 @@ from matchform.schemas import FIXTURE_KEY
 from matchform.sources.pages import html_table_rows
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, only, tuples
-
-PAGE = """<table><tbody>
-<tr><td>Early v Row</td><td>12:00</td></tr>
-<tr><th>Sat 15/03</th></tr>
-<tr><th>&nbsp;Oak League</th></tr>
-<tr><td><a>Alder</a> v Birch &amp; Co </td><td>15:00</td></tr>
-<tr><td>Postponed</td><td>15:00</td></tr>
-<tr><td>One v Cell</td></tr>
-<tr><td> v Dune</td><td>15:00</td></tr>
-</tbody><tbody>
-<tr><th>Tues 18/03</th></tr>
-<tr><td>Cedar v Dune v Extra</td><td>19:45</td></tr>
-<tr><th> Unlisted Cup</th></tr>
-<tr><td>Elm v Fir</td><td>20:00</td></tr>
-</tbody></table>"""
+from tests.worked_examples import PAGE
 
 
 @pytest.fixture(scope="module")

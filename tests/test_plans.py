@@ -14,6 +14,7 @@ from matchform.operators.team_results import last_n_games, team_results
 from matchform.scaling.joins import join_lookup
 from matchform.sources.result_files import newest_downloads, parse_result_files
 from matchform.sources.tables import read_season, read_source
+from tests.helpers import UNSCALABLE
 
 
 def plan(rows: DataFrame) -> str:
@@ -35,6 +36,17 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+def test_the_check_on_every_plan_knows_what_to_refuse(spark):
+    numbers = spark.range(9)
+    for rows, refused in [
+        (numbers.crossJoin(numbers), True),
+        (numbers.selectExpr("rank() OVER (ORDER BY id)"), True),
+        (numbers.selectExpr("sum(id) OVER ()"), True),
+        (numbers.selectExpr("rank() OVER (PARTITION BY id % 2 ORDER BY id)"), False),
+    ]:
+        assert bool(UNSCALABLE.search(plan(rows))) == refused
+
+
 def test_form_takes_one_pruned_scan_and_one_shuffle(spark, data, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     text = plan(form_statistics(last_n_games(team_results(read_season(spark, data.path, "2425")))))

@@ -17,16 +17,7 @@ from matchform.operators.team_results import (
 )
 from matchform.sources.result_files import parse_result_files
 from tests.helpers import assert_same_rows, frame, records, tuples
-
-LEAGUE = b"""Div,Date,Time,HomeTeam,AwayTeam,FTHG,FTAG,FTR,HTHG,HTAG,HTR,\
-HS,AS,HST,AST,HF,AF,HC,AC,HY,AY,HR,AR
-X1,10/08/2024,15:00,Alder,Birch,2,0,H,1,0,H,14,7,6,2,10,12,6,4,1,2,0,1
-X1,10/08/2024,15:00,Cedar,Dune,2,1,H,1,1,D,12,9,5,3,11,13,5,3,2,3,0,0
-X1,17/08/2024,15:00,Birch,Cedar,1,1,D,0,0,D,10,10,4,4,9,9,5,5,1,1,0,0
-X1,17/08/2024,17:30,Dune,Alder ,0,0,D,0,0,D,6,13,1,5,14,8,2,4,4,0,1,0
-X1,01/09/2024,14:00,Cedar,Alder,0,2,A,0,1,A,8,15,2,7,12,10,5,5,2,1,0,0
-X1,01/09/2024,16:30,Dune,Birch,1,2,A,1,0,H,9,11,3,5,15,11,3,6,3,2,0,0
-"""
+from tests.worked_examples import LEAGUE
 
 
 @pytest.fixture(scope="module")
