@@ -28,10 +28,7 @@ def season_profiles(matches: DataFrame) -> DataFrame:
     rated = per_game_rates(totals.where(f"p >= {MIN_GAMES} AND sh > 0 AND fouls > 0"))
     rates = materialize(rated.select(*TEAM, *PROFILE))
     moments = rates.selectExpr(*[f"array(avg({x}), stddev_pop({x}))" for x in PROFILE]).first()
-    standardised = [
-        f"({rate} - {mean}D) / {deviation}D" if (deviation or 0) > _CONSTANT_BELOW else "0D"
-        for rate, (mean, deviation) in zip(PROFILE, moments)
-    ]
+    standardised = [_standardised(rate, *moment) for rate, moment in zip(PROFILE, moments)]
     return rates.selectExpr(*TEAM, f"array({', '.join(standardised)}) AS point")
 
 
@@ -50,11 +47,10 @@ def similar_teams(profiles: DataFrame, count: int = 5, reach: float = 0.5) -> Da
 def team_styles(store: Store, profiles: DataFrame, styles: int = 6, seed: int = 1) -> DataFrame:
     """Each profile's k-means ``style`` and its distance to that style's mean, which is stored."""
     if profiles.isEmpty():
-        styled = profiles.withColumn("style", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("point"))
-        k_means = KMeans(predictionCol="style", k=styles, seed=seed, maxIter=40, tol=0.01)
-        styled = k_means.fit(vectors).transform(vectors)
+        return profiles.selectExpr(*TEAM, "int(NULL) AS style", "double(NULL) AS distance")
+    vectors = profiles.withColumn("features", array_to_vector("point"))
+    k_means = KMeans(predictionCol="style", k=styles, seed=seed, maxIter=40, tol=0.01)
+    styled = k_means.fit(vectors).transform(vectors)
     means = [F.expr(f"avg(point[{i}]) AS {rate}") for i, rate in enumerate(PROFILE)]
     store.replace(STYLE_PROFILES, styled.groupBy("style").agg(F.count("*").alias("teams"), *means))
     squares = " + ".join(f"pow(point[{i}] - {rate}, 2)" for i, rate in enumerate(PROFILE))
@@ -62,3 +58,9 @@ def team_styles(store: Store, profiles: DataFrame, styles: int = 6, seed: int =
     return styled.join(one_row_per_style, "style").selectExpr(
         *TEAM, "style", f"sqrt({squares}) AS distance"
     )
+
+
+def _standardised(rate: str, mean: float | None, deviation: float | None) -> str:
+    if deviation is None or deviation < _CONSTANT_BELOW:
+        return f"{rate} - {rate}"
+    return f"({rate} - {mean}D) / {deviation}D"

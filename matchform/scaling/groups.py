@@ -13,6 +13,7 @@ GROUP_ROWS_SETTING = "spark.matchform.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 # Array arithmetic on a few narrow columns costs far less per row than sorting whole rows.
 ARRAY_ROWS_FACTOR = 50
+BYTES_PER_TASK = 1 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -22,17 +23,18 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> DataFrame:
+    """Shuffle by ``keys`` so that every core gets a share, before work that costs much per byte.
 
-
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by ``keys`` into all shuffle partitions, before work that costs much per byte.
-
-    Adaptive execution sizes partitions by bytes and would otherwise merge such work into few tasks.
+    Adaptive execution sizes partitions by bytes and would merge such work into a few tasks. The
+    number of ``tasks`` follows the size of the inputs, up to the session's shuffle partitions.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = min(spark.sparkContext.defaultParallelism, most)
+    if tasks is None and fewest < most:
+        tasks = _input_bytes(rows) // BYTES_PER_TASK
+    return rows.repartition(min(max(tasks or 0, fewest), most), *keys)
 
 
 def by_group_size(
@@ -74,10 +76,17 @@ def solve_by_group(
     """
     rows = materialize(rows)
     batch_rows = max_group_rows(rows.sparkSession)
-    batch = F.pmod(F.xxhash64(*keys), F.lit(rows.count() // batch_rows + 1))
+    batches = rows.count() // batch_rows + 1
 
     def in_batches(part: DataFrame) -> DataFrame:
-        batches = spread(part.withColumn("_batch", batch), "_batch").groupBy("_batch")
-        return batches.applyInPandas(in_memory, schema)
+        batched = part.withColumn("_batch", F.pmod(F.xxhash64(*keys), F.lit(batches)))
+        grouped = spread(batched, "_batch", tasks=batches).groupBy("_batch")
+        return grouped.applyInPandas(in_memory, schema)
 
     return by_group_size(rows, keys, in_batches, crowded, limit=batch_rows * ARRAY_ROWS_FACTOR)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The estimated size of all that ``rows`` read. That of a join itself is far too high."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

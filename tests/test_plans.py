@@ -11,6 +11,7 @@ from matchform.operators.previews import form_statistics
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import league_table
 from matchform.operators.team_results import last_n_games, team_results
+from matchform.scaling.groups import spread
 from matchform.scaling.joins import join_lookup
 from matchform.sources.result_files import newest_downloads, parse_result_files
 from matchform.sources.tables import read_season, read_source
@@ -81,6 +82,13 @@ def test_pages_are_shuffled_and_decoded_once(spark, data):
     assert text.count("Exchange") == 1 and text.count("ArrowEvalPython") == 1
 
 
+def test_explicit_shuffles_follow_the_size_of_the_input(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "4000"})
+    cores = spark.sparkContext.defaultParallelism
+    for size, tasks in [(10, cores), (1000 * 2**17, 1000), (10**12, 4000)]:
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan(spread(spark.range(size), "id"))
+
+
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
     settings(
         {

@@ -45,6 +45,14 @@ def test_patches_replace_add_and_remove_whole_keys(spark, store, monkeypatch, ma
     assert tuples(store.read("t")) == [(None, 7), ("b", 10), ("b", 10), ("c", 4), ("d", 9)]
 
 
+def test_reading_only_the_keys_of_other_rows(spark, store):
+    store.replace("t", frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 3), ("d", 4)]))
+    store.patch("t", frame(spark, PAIRS, [("c", 5)]), ["key"])
+    wanted = frame(spark, PAIRS, zip("aac"))
+    assert tuples(store.read_matching("t", wanted, ["key"])) == [("a", 1), ("c", 5)]
+    assert tuples(store.read_matching("t", wanted.limit(0), ["key"])) == []
+
+
 def test_a_failed_write_changes_nothing(spark, store):
     store.replace("t", frame(spark, PAIRS, [("a", 1)]))
     failing = spark.range(8).selectExpr("'a' AS key", "int(1 / (7 - id)) AS value")
