@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -35,6 +38,27 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint keeps its estimated size, which every further join multiplies.
     """
-    folder = scratch_folder(rows.sparkSession)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize_as_table`` for the steps of one job, whose disk space is given back.
+
+    Within the block a step's shuffle files go as soon as the step has ended. The tables lie in a
+    new folder that is removed on leaving, so the job's result must be stored elsewhere by then.
+    """
+    folder = scratch_folder(spark)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
