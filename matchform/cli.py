@@ -109,7 +109,7 @@ def run_update(arguments: argparse.Namespace) -> None:
     store = _store(arguments)
     if not store.has(maintenance.MATCHES):
         maintenance.load_matches(store, read_source(store.spark, arguments.data, "match_results"))
-    if not store.has(refresh.FORM_TABLE):
+    if not store.has(maintenance.UPDATED_FORM_TABLE):
         maintenance.build_form_table(store)
     maintenance.update_form_table(store, read_source(store.spark, arguments.data, "result_updates"))
 
@@ -145,6 +145,11 @@ def run_stream(arguments: argparse.Namespace) -> None:
     streams.start(store, arguments.table, arguments.data, arguments.interval).awaitTermination()
 
 
+def list_superseded(arguments: argparse.Namespace) -> None:
+    """List the store's folders that are no longer read, for a retention policy to expire."""
+    print("".join(f"{folder}\n" for folder in _store(arguments).superseded_folders()), end="")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="matchform", description=__doc__)
@@ -190,6 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, "--data", "--store")
     stream.add_argument("table", choices=streams.STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; otherwise stop once caught up")
+
+    command("superseded", list_superseded, "--store")
     return parser
 
 

@@ -16,7 +16,7 @@ ACCEPTANCE_SCORE = 90
 def load_aliases(store: Store, aliases: DataFrame) -> None:
     """Start the stored lookup from the hand-kept one, with one row per alias."""
     existing = alias_lookup(aliases).selectExpr("*", "'existing' AS origin", "int(NULL) AS score")
-    store.replace(ALIASES, existing)
+    store.replace(ALIASES, existing, ["alias_name"])
 
 
 def upsert_aliases(

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.text import strip_names
-from matchform.jobs.refresh import FORM_TABLE
 from matchform.operators.result_quality import (
     COMPLETE_KEY,
     latest_results,
@@ -24,6 +23,7 @@ from matchform.sources.store import Store
 CLEAN_RESULTS = "clean_results"
 QUARANTINED_RESULTS = "quarantined_results"
 MATCHES = "matches"
+UPDATED_FORM_TABLE = "updated_form_table"
 APPLIED_UPDATES = "applied_updates"
 QUARANTINED_UPDATES = "quarantined_updates"
 RESULT_LINES = "result_lines"
@@ -42,7 +42,7 @@ def load_matches(store: Store, matches: DataFrame) -> None:
     current = latest_results(matches).selectExpr(
         "season", *MATCH_COLUMNS, "'kept' AS change_kind", "bigint(NULL) AS update_id"
     )
-    store.replace(MATCHES, current)
+    store.replace(MATCHES, current, MATCH_KEY)
 
 
 def merge_updates(store: Store, updates: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def merge_updates(store: Store, updates: DataFrame) -> DataFrame:
 def build_form_table(store: Store, games: int = FORM_GAMES) -> None:
     """Replace the form table with one over the whole match table."""
     table = _form_table(store.read(MATCHES), games)
-    store.replace(FORM_TABLE, table.withColumn("touched", F.lit(False)))
+    store.replace(UPDATED_FORM_TABLE, table.withColumn("touched", F.lit(False)), DIVISION)
 
 
 def update_form_table(store: Store, updates: DataFrame, games: int = FORM_GAMES) -> None:
@@ -84,7 +84,8 @@ def update_form_table(store: Store, updates: DataFrame, games: int = FORM_GAMES)
     """
     touched = materialize(merge_updates(store, updates))
     table = _form_table(store.read_matching(MATCHES, touched, DIVISION), games)
-    store.patch(FORM_TABLE, table.withColumn("touched", F.lit(True)), DIVISION, cleared=touched)
+    marked = table.withColumn("touched", F.lit(True))
+    store.patch(UPDATED_FORM_TABLE, marked, DIVISION, cleared=touched)
 
 
 def load_result_lines(store: Store, matches: DataFrame) -> None:
@@ -92,7 +93,7 @@ def load_result_lines(store: Store, matches: DataFrame) -> None:
     lines = matches.where("div_code IS NOT NULL").selectExpr(
         "'table' AS origin", "result_id AS source_id", "0 AS line_no", "season", *MATCH_COLUMNS
     )
-    store.replace(RESULT_LINES, lines)
+    store.replace(RESULT_LINES, lines, DIVISION)
 
 
 def reload_divisions(store: Store, files: DataFrame) -> None:

@@ -47,7 +47,10 @@ def refresh_tables(
     those stored rows.
     """
     windows = [(form_games, FORM_RESULTS, FORM_TABLE)]
-    if season_games is not None:
+    if season_games is None:
+        store.retire(SEASON_RESULTS)
+        store.retire(SEASON_TABLE)
+    else:
         windows.append((season_games, SEASON_RESULTS, SEASON_TABLE))
     widest, widest_results, _ = max(windows, key=lambda window: window[0] or math.inf)
     results = team_results(matches, keep=FILE_LINE)
@@ -75,7 +78,7 @@ def refresh(
 ) -> None:
     """Rebuild the fixtures, and the team results and league table of each window.
 
-    A window of 0 takes all games, and ``season_games=None`` leaves out the two season tables. Each
+    A window of 0 takes all games, and ``season_games=None`` retires the two season tables. Each
     table is replaced whole and depends only on the inputs, so a stopped run is simply run again.
     """
     matches = season_matches(files, leagues, season)

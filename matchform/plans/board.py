@@ -78,12 +78,14 @@ def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews.recent_results(last_n_games(team_results(matches)))
 
 
-def match_previews(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
+def match_previews(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
+) -> DataFrame:
     """Form, thirteen statistics side by side and tips for every fixture; scorelines are stored."""
     pairs = listed_pairs(spark, data_dir)
     form = materialize(current_form_results(spark, data_dir, season))
     scorelines = previews.preview_scorelines(pairs, form, "fixture_id")
-    Store.scratch(spark).replace(PREVIEW_SCORELINES, scorelines)
+    Store(spark, root).replace(PREVIEW_SCORELINES, scorelines)
     return previews.match_previews(pairs, form)
 
 

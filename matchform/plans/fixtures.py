@@ -14,9 +14,9 @@ def page_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_table_rows(read_source(spark, data_dir, "fixture_pages"))
 
 
-def extract_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_fixtures(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The dated fixtures of the followed leagues on every saved page."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     refresh_fixtures(store, *read_sources(spark, data_dir, "fixture_pages", "leagues"))
     return store.read(FIXTURES)
 

@@ -27,24 +27,26 @@ def similar_teams(spark: SparkSession, data_dir: str, season: str = CURRENT_SEAS
     return profiles.similar_teams(profiles.season_profiles(read_season(spark, data_dir, season)))
 
 
-def team_styles(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_styles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every team season in one of six playing styles."""
     matches = read_source(spark, data_dir, "match_results")
-    return profiles.team_styles(Store.scratch(spark), profiles.season_profiles(matches))
+    return profiles.team_styles(Store(spark, root), profiles.season_profiles(matches))
 
 
-def outcome_model(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
+def outcome_model(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
+) -> DataFrame:
     """Home, draw and away probabilities for a season, learned from the seasons before it."""
     matches = read_source(spark, data_dir, "match_results")
-    return forecasts.learn_outcomes(Store.scratch(spark), matches, season)
+    return forecasts.learn_outcomes(Store(spark, root), matches, season)
 
 
 def match_totals_model(
-    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
 ) -> DataFrame:
     """Match totals for a season, learned from the seasons before it, beside the tip formula."""
     matches = read_source(spark, data_dir, "match_results")
-    return forecasts.learn_totals(Store.scratch(spark), matches, season)
+    return forecasts.learn_totals(Store(spark, root), matches, season)
 
 
 def rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +55,20 @@ def rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fixture_goal_model(
-    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
 ) -> DataFrame:
     """Expected goals and outcome probabilities for every fixture between two rated clubs."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     goals.learn_strengths(store, read_source(spark, data_dir, "match_results"), season)
     return goals.forecast_goals(store, resolved_fixtures(spark, data_dir))
 
 
 def projected_standings(
-    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
 ) -> DataFrame:
     """Where the goal model expects every team to stand after the listed fixtures."""
     totals = team_totals(team_results(read_season(spark, data_dir, season)))
-    forecast = fixture_goal_model(spark, data_dir, season)
+    forecast = fixture_goal_model(spark, data_dir, season, root)
     return goals.projected_standings(totals, resolved_fixtures(spark, data_dir), forecast)
 
 

@@ -53,12 +53,15 @@ def league_name_suggestions(
 
 
 def upsert_aliases(
-    spark: SparkSession, data_dir: str, min_score: int = alias_upkeep.ACCEPTANCE_SCORE
+    spark: SparkSession,
+    data_dir: str,
+    min_score: int = alias_upkeep.ACCEPTANCE_SCORE,
+    root: str | None = None,
 ) -> DataFrame:
     """The alias lookup with one row per alias, after confident suggestions are added."""
     fixtures, lookup, leagues = read_sources(spark, data_dir, *LISTING_INPUTS)
     matches = read_source(spark, data_dir, "match_results")
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     alias_upkeep.load_aliases(store, lookup)
     alias_upkeep.upsert_aliases(store, fixtures, matches, leagues, min_score)
     return store.read(alias_upkeep.ALIASES)
@@ -81,9 +84,9 @@ def club_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_name_matcher(
-    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
 ) -> DataFrame:
     """Each unmapped fixture name linked to a club, with a confidence learned from the lookup."""
     fixtures, lookup, leagues = read_sources(spark, data_dir, *LISTING_INPUTS)
     matches = read_season(spark, data_dir, season)
-    return match_names(Store.scratch(spark), fixtures, matches, lookup, leagues)
+    return match_names(Store(spark, root), fixtures, matches, lookup, leagues)

@@ -14,16 +14,18 @@ from matchform.sources.tables import read_source, read_sources
 REFRESH_INPUTS = ("result_files", "fixture_pages", "leagues")
 
 
-def refresh_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the five stored tables from files and pages, and return both league tables."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     refresh(store, *read_sources(spark, data_dir, *REFRESH_INPUTS))
     return store.read(FORM_TABLE).unionByName(store.read(SEASON_TABLE))
 
 
-def refresh_earlier_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_earlier_season(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Rebuild a finished season over eight games, and return its results with standings."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     inputs = read_sources(spark, data_dir, *REFRESH_INPUTS)
     refresh(store, *inputs, season=EARLIER_SEASON, form_games=8, season_games=None)
     standings = store.read(FORM_TABLE).select(*TEAM, "pos", "rating")
@@ -51,9 +53,9 @@ def result_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_quality.result_file_changes(read_source(spark, data_dir, "result_files"))
 
 
-def validate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_results(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the loaded results into a clean and a quarantine table, and list every fault."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     maintenance.validate_results(store, read_source(spark, data_dir, "match_results"))
     quarantined = store.read(maintenance.QUARANTINED_RESULTS)
     return quarantined.selectExpr("result_id", "explode(faults) AS fault")
@@ -65,26 +67,30 @@ def latest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.selectExpr("result_id", "season", *MATCH_COLUMNS, "versions")
 
 
-def merge_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_result_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored match table after new, corrected and voided results are merged into it."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     maintenance.load_matches(store, read_source(spark, data_dir, "match_results"))
     maintenance.merge_updates(store, read_source(spark, data_dir, "result_updates"))
     return store.read(maintenance.MATCHES)
 
 
-def incremental_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_form_table(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The stored form table after result updates, recomputed only where they touch it."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     maintenance.load_matches(store, read_source(spark, data_dir, "match_results"))
     maintenance.build_form_table(store)
     maintenance.update_form_table(store, read_source(spark, data_dir, "result_updates"))
-    return store.read(FORM_TABLE)
+    return store.read(maintenance.UPDATED_FORM_TABLE)
 
 
-def reload_changed_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_changed_divisions(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The stored result lines after fresh downloads replace their seasons and divisions."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     maintenance.load_result_lines(store, read_source(spark, data_dir, "match_results"))
     maintenance.reload_divisions(store, read_source(spark, data_dir, "result_files"))
     return store.read(maintenance.RESULT_LINES)

@@ -22,22 +22,26 @@ def team_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.team_results(read_source(spark, data_dir, "match_results"))
 
 
-def form_results(spark: SparkSession, data_dir: str, games: int | None = FORM_GAMES) -> DataFrame:
+def form_results(
+    spark: SparkSession, data_dir: str, games: int | None = FORM_GAMES, root: str | None = None
+) -> DataFrame:
     """Each team's last six games, home and away together."""
     results = sides.last_n_games(team_results(spark, data_dir), games)
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     store.replace(FORM_RESULTS, results.selectExpr("result_id", "game_no", *TEAM_RESULT_COLUMNS))
     return store.read(FORM_RESULTS)
 
 
-def form_table(spark: SparkSession, data_dir: str, games: int | None = FORM_GAMES) -> DataFrame:
+def form_table(
+    spark: SparkSession, data_dir: str, games: int | None = FORM_GAMES, root: str | None = None
+) -> DataFrame:
     """Every division's table over each team's last six games, with rates, ranks and rating."""
-    return _store_with_form_table(spark, data_dir, games).read(FORM_TABLE)
+    return _store_with_form_table(spark, data_dir, games, root).read(FORM_TABLE)
 
 
-def season_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every division's table over each team's last fifty games."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     store.replace(SEASON_RESULTS, sides.last_n_games(team_results(spark, data_dir), SEASON_GAMES))
     store.replace(SEASON_TABLE, standings.league_table(store.read(SEASON_RESULTS)))
     return store.read(SEASON_TABLE)
@@ -53,10 +57,13 @@ def standings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_stored_standings(
-    spark: SparkSession, data_dir: str, league: str = "All-Comers Open League"
+    spark: SparkSession,
+    data_dir: str,
+    league: str = "All-Comers Open League",
+    root: str | None = None,
 ) -> DataFrame:
     """One league's form standings, by SQL with a bound parameter over the stored tables."""
-    store = _store_with_form_table(spark, data_dir, FORM_GAMES)
+    store = _store_with_form_table(spark, data_dir, FORM_GAMES, root)
     store.replace(LEAGUES, read_source(spark, data_dir, "leagues"))
     return query_tables(store, LEAGUE_STANDINGS, {"league": league})
 
@@ -71,8 +78,10 @@ def form_versus_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.form_versus_season(read_source(spark, data_dir, "match_results"))
 
 
-def _store_with_form_table(spark: SparkSession, data_dir: str, games: int | None) -> Store:
+def _store_with_form_table(
+    spark: SparkSession, data_dir: str, games: int | None, root: str | None
+) -> Store:
     results = sides.last_n_games(team_results(spark, data_dir), games)
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     store.replace(FORM_TABLE, standings.league_table(results))
     return store

@@ -119,11 +119,11 @@ def name_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.name_leagues(teams, read_source(spark, data_dir, "leagues"))
 
 
-def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored team results, after all games have replaced the last six."""
-    store, results = Store.scratch(spark), team_results(spark, data_dir)
-    store.replace("team_results", sides.last_n_games(results))
-    store.replace("team_results", results)
+    store, results = Store(spark, root), team_results(spark, data_dir)
+    store.replace("team_results", sides.last_n_games(results), TEAM)
+    store.replace("team_results", results, TEAM)
     return store.read("team_results")
 
 
@@ -132,17 +132,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "team_aliases") -
     return read_source(spark, data_dir, name)
 
 
-def query_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The leader of every division, by SQL over the stored season standings."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     store.replace(refresh_job.SEASON_TABLE, standings.league_table(last_n_games(spark, data_dir)))
     store.replace(stored_sql.LEAGUES, read_source(spark, data_dir, "leagues"))
     return stored_sql.query_tables(store, LEAGUE_LEADERS, {"pos": 1})
 
 
-def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the refresh and report how many rows each stored table has per division or league."""
-    store = Store.scratch(spark)
+    store = Store(spark, root)
     refresh_job.refresh(store, *read_sources(spark, data_dir, *REFRESH_INPUTS))
     return refresh_job.stored_row_counts(store)
 

@@ -31,47 +31,49 @@ def start(store: Store, table: str, data_dir: str, interval: str | None = None)
     return job(store, *streams, *read_sources(store.spark, data_dir, *looked_up), interval=interval)
 
 
-def stream_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_result_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current matches of every season and division, kept as downloads land."""
-    return _caught_up(spark, data_dir, results.FILE_MATCHES)
+    return _caught_up(spark, data_dir, results.FILE_MATCHES, root)
 
 
-def stream_league_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_league_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every team's season totals, kept as result lines arrive."""
-    return _caught_up(spark, data_dir, results.SEASON_TOTALS)
+    return _caught_up(spark, data_dir, results.SEASON_TOTALS, root)
 
 
-def stream_form_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_form_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every team's last-six form, position and rating, kept as results arrive in any order."""
-    return _caught_up(spark, data_dir, results.LIVE_FORM_TABLE)
+    return _caught_up(spark, data_dir, results.LIVE_FORM_TABLE, root)
 
 
-def stream_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_result_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The latest state of every match, from messages that repeat, overtake and withdraw."""
-    return _caught_up(spark, data_dir, results.MATCH_STATES)
+    return _caught_up(spark, data_dir, results.MATCH_STATES, root)
 
 
-def stream_update_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_update_delays(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The result feed's messages, voids and late arrivals per division and day."""
-    return _caught_up(spark, data_dir, results.UPDATE_DELAYS)
+    return _caught_up(spark, data_dir, results.UPDATE_DELAYS, root)
 
 
-def stream_fixture_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fixture_pages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One row per fixture with its latest kick-off, kept as saved pages arrive."""
-    return _caught_up(spark, data_dir, fixtures.LIVE_FIXTURES)
+    return _caught_up(spark, data_dir, fixtures.LIVE_FIXTURES, root)
 
 
-def stream_unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unmapped_names(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The names that the alias lookup does not know, flagged as fixtures are listed."""
-    return _caught_up(spark, data_dir, fixtures.UNMAPPED_NAMES)
+    return _caught_up(spark, data_dir, fixtures.UNMAPPED_NAMES, root)
 
 
-def stream_fixture_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fixture_settlement(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Listed fixtures paired with their result messages, with the totals that settle the tips."""
-    return _caught_up(spark, data_dir, fixtures.SETTLEMENTS)
+    return _caught_up(spark, data_dir, fixtures.SETTLEMENTS, root)
 
 
-def _caught_up(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    store = Store.scratch(spark)
+def _caught_up(spark: SparkSession, data_dir: str, table: str, root: str | None) -> DataFrame:
+    store = Store(spark, root)
     start(store, table, data_dir).awaitTermination()
     return store.read(table)

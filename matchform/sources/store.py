@@ -1,95 +1,139 @@
 """Named Parquet tables under one folder, safe to replace or patch while a job may be stopped.
 
 Overwriting a Parquet folder first deletes it, so a stop halfway loses the table. Here every write
-goes to a new folder, ``<table>/full/table_version=N`` or ``<table>/patch/table_version=N``, and
-counts only once Spark has marked it ``_SUCCESS``. A table is its newest full copy with the later
-patches applied. Nothing is ever deleted, and each table has one writer at a time.
+goes to a new folder, ``<table>/table_version=N``, and counts only once it holds ``_table.json``.
+That small file names, for each partition, the version with its copy and those with later patches.
+Nothing is ever deleted, and each table has one writer at a time.
+
+A table with a key is partitioned by the key's season or month and by a hash of its first other
+column, usually the division. Lookups, patches and compaction touch only the partitions concerned.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
 from matchform.scaling.joins import join_lookup, join_null_safe
 from matchform.scaling.lineage import scratch_folder
 
 MAX_PATCHES = 32
+# A new table gets one hash bucket for this many of the session's shuffle partitions.
+TASKS_PER_BUCKET = 16
+MIN_BUCKETS = 8
 
 _VERSION = "table_version"
+_PART = "table_part"
 _REMOVED = "key_removed"
+_DESCRIPTION = "_table.json"
+_WHOLE = ""
+
+
+@dataclass
+class _Table:
+    """A table as one write leaves it. One without a key is the single partition ``_WHOLE``."""
+
+    schema: dict
+    key: list[str]
+    buckets: int
+    copies: dict[str, int] = field(default_factory=dict)
+    patches: dict[str, list[int]] = field(default_factory=dict)
+
+    def uses(self, part: str, version: int) -> bool:
+        """Whether a version holds the current copy of a partition or one of its patches."""
+        return version in (self.copies.get(part), *self.patches.get(part, ()))
+
+    def partition_columns(self) -> tuple[list[str], list[str]]:
+        """The key column that gives a partition's period and the one that is hashed, if any."""
+        types = StructType.fromJson(self.schema)
+        periods = [x for x in self.key if x == "season" or types[x].dataType == DateType()]
+        return periods[:1], [x for x in self.key if x not in periods][:1]
+
+    def partition(self) -> Column:
+        """The name of a row's partition, such as ``2425_7``."""
+        periods, hashed = self.partition_columns()
+        # Seven characters are a whole season, or the year and month of a date.
+        labels = [f"regexp_replace(left(string({x}), 7), '[^0-9A-Za-z]', '')" for x in periods]
+        bucket = f"pmod(xxhash64({', '.join(hashed) or 0}), {self.buckets})"
+        return F.expr(f"concat_ws('_', {', '.join([*labels, bucket])})")
 
 
 class Store:
-    """The tables kept under ``root``, on any file system that Spark can write to."""
+    """The tables kept under ``root``, on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = str(root).rstrip("/")
+    Without a ``root`` it is a new, empty store in the cluster's shared checkpoint folder.
+    """
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root or scratch_folder(spark)).rstrip("/")
 
     def names(self) -> list[str]:
         """The stored tables."""
         return sorted(name for name in self._children(self.root) if self.has(name))
 
     def has(self, name: str) -> bool:
-        """Whether the table has been written."""
-        return self._newest_copy(name) is not None
+        """Whether the table has been written and not retired since."""
+        return self._current(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        copy = self._newest_copy(name)
-        if copy is None:
-            raise KeyError(f"No table {name!r} under {self.root}")
-        rows = self.spark.read.parquet(self._folder(name, "full", copy))
-        patches = [self._folder(name, "patch", version) for version in self._patches(name, copy)]
-        if not patches:
-            return rows
-        changes = self.spark.read.option("basePath", f"{self.root}/{name}/patch").parquet(*patches)
-        key = changes.schema[_REMOVED].metadata["key"]
-        newest = changes.groupBy(*key).agg(F.max(_VERSION).alias(_VERSION))
-        if len(patches) > 1:
-            changes = join_null_safe(changes, newest, [*key, _VERSION], "left_semi")
-        untouched = join_null_safe(rows, newest, key, "left_anti")
-        return untouched.unionByName(changes.where(f"NOT {_REMOVED}").select(*rows.columns))
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(name, "full", rows)
+        table = self._existing(name)
+        return self._read(name, table, {*table.copies, *table.patches})
+
+    def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. One that is to be patched needs its ``key``."""
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(MIN_BUCKETS, tasks // TASKS_PER_BUCKET)
+        table = _Table(rows.schema.jsonValue(), list(key), buckets)
+        version, parts = self._write(name, table, rows)
+        table.copies = dict.fromkeys(parts, version)
+        self._commit(name, version, table)
+
+    def retire(self, name: str) -> None:
+        """Take a table out of the store, if it is there."""
+        if self.has(name):
+            self._commit(name, self._next_version(name), None)
 
     def patch(
         self, name: str, rows: DataFrame, key: Sequence[str], cleared: DataFrame | None = None
     ) -> None:
         """Replace the stored rows of every ``key`` value that occurs in ``rows`` or ``cleared``.
 
-        Only the change is written, and writing it twice does no harm. The key need not be unique,
-        but a table keeps the same one. Every ``MAX_PATCHES`` patches are folded into a full copy.
+        Only the change is written, and writing it twice does no harm. The key need not be unique.
+        A partition that reaches ``MAX_PATCHES`` patches is folded into a new copy.
         """
-        copy = self._newest_copy(name)
-        if copy is None:
-            self.replace(name, rows)
+        table = self._current(name)
+        if table is None:
+            self.replace(name, rows, key)
             return
+        if table.key != list(key):
+            raise ValueError(f"Table {name!r} has the key {table.key}, not {list(key)}")
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None:
             removals = cleared.select(*key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(name, "patch", changes.withMetadata(_REMOVED, {"key": list(key)}))
-        if len(self._patches(name, copy)) >= MAX_PATCHES:
-            self.replace(name, self.read(name).sortWithinPartitions(*key))
+        version, parts = self._write(name, table, changes)
+        for part in parts:
+            table.patches.setdefault(part, []).append(version)
+        self._commit(name, version, table)
+        if worn := [part for part in parts if len(table.patches[part]) >= MAX_PATCHES]:
+            self._fold(name, table, worn)
 
     def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows that share a non-null ``key`` value with ``rows``, which are read twice.
 
-        The range of each key column goes to the scan, which skips other seasons' and dates' files.
+        If ``key`` has the columns that the table is partitioned by, no other partition is opened.
         """
-        ranges = rows.selectExpr(*[f"array(min({x}), max({x}))" for x in key]).first()
-        stored = self.read(name)
-        for column, (lowest, highest) in zip(key, ranges):
-            stored = stored.where(F.col(column).between(lowest, highest))
+        table = self._existing(name)
+        parts = {*table.copies, *table.patches}
+        periods, hashed = table.partition_columns()
+        if table.key and {*periods, *hashed} <= set(key):
+            parts &= {part for (part,) in rows.select(table.partition()).distinct().collect()}
+        stored = self._read(name, table, parts)
         return join_lookup(stored, rows.select(*key).distinct(), key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -98,39 +142,108 @@ class Store:
             return rows
         return rows.unionByName(self.read_matching(name, rows, key).select(*rows.columns))
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """The table's folders that new readers no longer use, for a retention policy to expire."""
-        copy = self._newest_copy(name) or 0
-        return [
-            self._folder(name, kind, version)
-            for kind in ("full", "patch")
-            for version in self._versions(name, kind)
-            if version < copy
-        ]
-
-    def _write(self, name: str, kind: str, rows: DataFrame) -> None:
-        version = 1 + max(self._versions(name, "full") + self._versions(name, "patch"), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(name, kind, version))
-
-    def _newest_copy(self, name: str) -> int | None:
-        versions = reversed(self._versions(name, "full"))
-        return next((v for v in versions if self._is_complete(name, "full", v)), None)
-
-    def _patches(self, name: str, copy: int) -> list[int]:
-        versions = self._versions(name, "patch")
-        return [v for v in versions if v > copy and self._is_complete(name, "patch", v)]
-
-    def _versions(self, name: str, kind: str) -> list[int]:
-        children = (child.partition("=") for child in self._children(f"{self.root}/{name}/{kind}"))
-        return sorted(int(number) for label, _, number in children if label == _VERSION)
-
-    def _folder(self, name: str, kind: str, version: int) -> str:
-        return f"{self.root}/{name}/{kind}/{_VERSION}={version}"
-
-    def _is_complete(self, name: str, kind: str, version: int) -> bool:
-        file_system, marker = self._locate(f"{self._folder(name, kind, version)}/_SUCCESS")
-        return file_system.exists(marker)
+    def superseded_folders(self) -> list[str]:
+        """The folders that new readers no longer use, for a retention policy to expire."""
+        folders = []
+        for name in sorted(self._children(self.root)):
+            table, newest = self._current(name), self._newest_version(name) or 0
+            for version in (v for v in self._versions(name) if v < newest):
+                parts = self._parts(name, version) or [_WHOLE]
+                idle = [part for part in parts if not (table and table.uses(part, version))]
+                idle = [_WHOLE] if idle == parts else idle
+                folders += [self._folder(name, version, part) for part in idle]
+        return folders
+
+    def _read(self, name: str, table: _Table, parts: Collection[str]) -> DataFrame:
+        """Only the copies of patched partitions are joined to the patches."""
+
+        def scan(places: list[tuple[int, str]], schema: StructType) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            return reader.parquet(*(self._folder(name, *place) for place in sorted(places)))
+
+        def copies(wanted: set[str]) -> DataFrame:
+            places = [(table.copies[part], part) for part in wanted & table.copies.keys()]
+            return scan(places, StructType.fromJson(table.schema)).drop(_VERSION, _PART)
+
+        patched = table.patches.keys() & parts
+        rows = copies(set(parts) - patched)
+        if not patched:
+            return rows
+        places = [(version, part) for part in patched for version in table.patches[part]]
+        marked = StructType.fromJson(table.schema).add(_REMOVED, "boolean").add(_VERSION, "long")
+        changes = scan(places, marked)
+        newest = changes.groupBy(*table.key).agg(F.max(_VERSION).alias(_VERSION))
+        if len(places) > len(patched):
+            changes = join_null_safe(changes, newest, [*table.key, _VERSION], "left_semi")
+        untouched = join_null_safe(copies(patched), newest, table.key, "left_anti")
+        return rows.union(untouched).union(changes.where(f"NOT {_REMOVED}").select(*rows.columns))
+
+    def _fold(self, name: str, table: _Table, parts: list[str]) -> None:
+        version, filled = self._write(name, table, self._read(name, table, parts))
+        for part in parts:
+            table.copies.pop(part, None)
+            del table.patches[part]
+        table.copies |= dict.fromkeys(filled, version)
+        self._commit(name, version, table)
+
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> tuple[int, list[str]]:
+        """Write a new version, and return its number and the partitions that it has rows of."""
+        version = self._next_version(name)
+        if not table.key:
+            rows.write.parquet(self._folder(name, version))
+            return version, [_WHOLE]
+        # Rebalancing gives a small partition one file, and spreads a crowded one over many.
+        placed = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART)
+        in_order = placed.sortWithinPartitions(_PART, *table.key)
+        in_order.write.partitionBy(_PART).parquet(self._folder(name, version))
+        return version, self._parts(name, version)
+
+    def _commit(self, name: str, version: int, table: _Table | None) -> None:
+        file_system, path = self._locate(f"{self._folder(name, version)}/{_DESCRIPTION}")
+        draft = path.suffix(".draft")
+        stream = file_system.create(draft)
+        stream.write(json.dumps(table and asdict(table)).encode())
+        stream.close()
+        if not file_system.rename(draft, path):
+            raise OSError(f"Could not commit version {version} of table {name!r}")
+
+    def _current(self, name: str) -> _Table | None:
+        if (version := self._newest_version(name)) is None:
+            return None
+        file_system, path = self._locate(f"{self._folder(name, version)}/{_DESCRIPTION}")
+        stream = file_system.open(path)
+        description = json.loads(stream.readAllBytes())
+        stream.close()
+        return description and _Table(**description)
+
+    def _existing(self, name: str) -> _Table:
+        if (table := self._current(name)) is None:
+            raise KeyError(f"No table {name!r} under {self.root}")
+        return table
+
+    def _newest_version(self, name: str) -> int | None:
+        for version in reversed(self._versions(name)):
+            file_system, path = self._locate(f"{self._folder(name, version)}/{_DESCRIPTION}")
+            if file_system.exists(path):
+                return version
+        return None
+
+    def _next_version(self, name: str) -> int:
+        return 1 + max(self._versions(name), default=0)
+
+    def _versions(self, name: str) -> list[int]:
+        return sorted(map(int, self._labelled(f"{self.root}/{name}", _VERSION)))
+
+    def _parts(self, name: str, version: int) -> list[str]:
+        return sorted(self._labelled(self._folder(name, version), _PART))
+
+    def _folder(self, name: str, version: int, part: str = _WHOLE) -> str:
+        folder = f"{self.root}/{name}/{_VERSION}={version}"
+        return folder if part == _WHOLE else f"{folder}/{_PART}={part}"
+
+    def _labelled(self, folder: str, label: str) -> list[str]:
+        children = (child.partition("=") for child in self._children(folder))
+        return [value for found, _, value in children if found == label]
 
     def _children(self, folder: str) -> list[str]:
         file_system, path = self._locate(folder)

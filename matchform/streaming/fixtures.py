@@ -37,7 +37,7 @@ def ingest_fixture_pages(
         rows = materialize(extract_fixtures(batch, leagues))
         dated = rows.where("match_date IS NOT NULL")
         store.patch(UNDATED_FIXTURES, rows.where("match_date IS NULL"), PAGE_ROW)
-        store.patch(FIXTURE_SIGHTINGS, dated, ["page_id"])
+        store.patch(FIXTURE_SIGHTINGS, dated, ["league", "match_date", "page_id"])
         fixtures = (
             store.read_matching(FIXTURE_SIGHTINGS, dated, FIXTURE_KEY)
             .groupBy(*FIXTURE_KEY)

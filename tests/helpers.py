@@ -56,11 +56,11 @@ class StoppingStore(Store):
         super().__init__(store.spark, store.root)
         self.writes_left = writes
 
-    def _write(self, *args) -> None:
+    def _commit(self, *args) -> None:
         self.writes_left -= 1
         if self.writes_left < 0:
             raise InterruptedError("stopped by the test")
-        super()._write(*args)
+        super()._commit(*args)
 
 
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:

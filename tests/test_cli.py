@@ -66,10 +66,11 @@ def test_refresh_from_plain_files_follows_the_main_leagues(spark, tmp_path):
 
 
 def test_jobs_share_one_store(spark, data, tmp_path):
-    for job in ("validate", "update", "reload", "aliases", "train goals", "stream update_delays"):
+    batch_jobs = ("refresh", "validate", "update", "reload", "aliases", "train goals")
+    for job in (*batch_jobs, "stream update_delays"):
         main([*job.split(), "--data", data.path, "--store", str(tmp_path)])
     store = Store(spark, tmp_path)
     for name in ("clean_results", "result_lines", "names_to_review", "team_strengths"):
         assert not store.read(name).isEmpty()
-    assert_same_rows(store.read("form_table"), data.sql(results_sql.UPDATED_FORM_TABLE))
+    assert_same_rows(store.read("updated_form_table"), data.sql(results_sql.UPDATED_FORM_TABLE))
     assert_same_rows(store.read("update_delays"), data.sql(streams_sql.UPDATE_DELAYS))

@@ -1,7 +1,10 @@
 """Stored tables survive stops, and the jobs that keep them can be run again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from matchform.jobs import alias_upkeep, maintenance, refresh
 from matchform.jobs.stored_sql import query_tables
@@ -24,13 +27,13 @@ def contents(store: Store) -> dict[str, list]:
 
 
 def test_replace_leaves_nothing_of_the_old_table(spark, store):
-    store.replace("t", frame(spark, PAIRS, [("a", 1)]))
+    store.replace("t", frame(spark, PAIRS, [("a", 1)]), ["key"])
     store.patch("t", frame(spark, PAIRS, [("b", 2)]), ["key"])
     earlier = store.read("t")
     store.replace("t", frame(spark, "other date", []))
     assert (store.read("t").dtypes, store.read("t").count()) == ([("other", "date")], 0)
     assert tuples(earlier) == [("a", 1), ("b", 2)]
-    assert len(store.superseded_folders("t")) == 2
+    assert len(store.superseded_folders()) == 2
     with pytest.raises(KeyError):
         store.read("absent")
 
@@ -38,7 +41,8 @@ def test_replace_leaves_nothing_of_the_old_table(spark, store):
 @pytest.mark.parametrize("max_patches", [2, 32])
 def test_patches_replace_add_and_remove_whole_keys(spark, store, monkeypatch, max_patches):
     monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)
-    store.replace("t", frame(spark, PAIRS, [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]))
+    rows = [("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)]
+    store.replace("t", frame(spark, PAIRS, rows), ["key"])
     store.patch("t", frame(spark, PAIRS, [("a", 6), (None, 7), ("d", 8)]), ["key"])
     store.patch("t", frame(spark, PAIRS, [("d", 9)]), ["key"], frame(spark, PAIRS, zip("abd")))
     store.patch("t", frame(spark, PAIRS, [("b", 10), ("b", 10)]), ["key"])
@@ -46,15 +50,56 @@ def test_patches_replace_add_and_remove_whole_keys(spark, store, monkeypatch, ma
 
 
 def test_reading_only_the_keys_of_other_rows(spark, store):
-    store.replace("t", frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 3), ("d", 4)]))
+    store.replace("t", frame(spark, PAIRS, [("a", 1), ("b", 2), ("c", 3), ("d", 4)]), ["key"])
     store.patch("t", frame(spark, PAIRS, [("c", 5)]), ["key"])
     wanted = frame(spark, PAIRS, zip("aac"))
     assert tuples(store.read_matching("t", wanted, ["key"])) == [("a", 1), ("c", 5)]
     assert tuples(store.read_matching("t", wanted.limit(0), ["key"])) == []
 
 
-def test_a_failed_write_changes_nothing(spark, store):
+def test_a_table_is_patched_only_by_its_own_key(spark, store):
     store.replace("t", frame(spark, PAIRS, [("a", 1)]))
+    with pytest.raises(ValueError, match="has the key"):
+        store.patch("t", frame(spark, PAIRS, [("a", 2)]), ["key"])
+
+
+def test_updating_one_division_neither_reads_nor_rewrites_other_partitions(
+    spark, data, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 1)
+    matches, updates = read_sources(spark, data.path, "match_results", "result_updates")
+    maintenance.load_matches(store, matches)
+    maintenance.build_form_table(store)
+    division = "season = '2425' AND div_code = 'OPEN0'"
+    [(own_file,)] = set(tuples(store.read("matches").where(division).select(F.input_file_name())))
+    own_part = Path(own_file).parent.name
+    others = {
+        file: file.read_bytes()
+        for file in tmp_path.rglob("*.parquet")
+        if file.parent.name != own_part
+    }
+    assert len(others) > 10
+
+    # Spoiled on purpose, so that any read of another partition would fail.
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    maintenance.update_form_table(store, updates.where(division))
+    for file, content in others.items():
+        file.write_bytes(content)
+
+    for name in (maintenance.MATCHES, maintenance.UPDATED_FORM_TABLE):
+        written = set((tmp_path / name).rglob("*.parquet")) - others.keys()
+        assert {file.parent.name for file in written} == {own_part}
+        assert f"{tmp_path}/{name}/table_version=1/{own_part}" in store.superseded_folders()
+        assert f"{tmp_path}/{name}/table_version=1" not in store.superseded_folders()
+    table = store.read(maintenance.UPDATED_FORM_TABLE)
+    expected = data.sql(f"FROM ({results_sql.UPDATED_FORM_TABLE}) WHERE {division}")
+    assert_same_rows(table.where("touched"), expected)
+    assert table.count() > len(expected)
+
+
+def test_a_failed_write_changes_nothing(spark, store):
+    store.replace("t", frame(spark, PAIRS, [("a", 1)]), ["key"])
     failing = spark.range(8).selectExpr("'a' AS key", "int(1 / (7 - id)) AS value")
     with pytest.raises(PySparkException):
         store.replace("t", failing)
@@ -84,6 +129,14 @@ def test_refresh_after_a_stop_gives_the_same_five_tables(spark, data, store):
     refresh.refresh(store, *inputs)
     assert contents(store) == first
 
+    refresh.refresh(store, *inputs, season="2324", season_games=None)
+    assert store.names() == [refresh.FIXTURES, refresh.FORM_RESULTS, refresh.FORM_TABLE]
+    assert set(tuples(store.read(refresh.FORM_TABLE), "season")) == {("2324",)}
+    in_use = {Path(file).name for name in store.names() for file in store.read(name).inputFiles()}
+    superseded = store.superseded_folders()
+    for file in Path(store.root).rglob("*.parquet"):
+        assert (file.name in in_use) != (str(file.parent) in superseded)
+
 
 def test_validation_passes_on_or_quarantines_every_row_unchanged(spark, data, store):
     matches = read_source(spark, data.path, "match_results")
@@ -120,7 +173,8 @@ def test_a_division_whose_matches_are_all_voided_leaves_the_form_table(spark, da
     maintenance.load_matches(store, matches)
     maintenance.build_form_table(store)
     maintenance.update_form_table(store, voids)
-    assert set(tuples(store.read(refresh.FORM_TABLE), "div_code", "touched")) == {("X2", False)}
+    table = store.read(maintenance.UPDATED_FORM_TABLE)
+    assert set(tuples(table, "div_code", "touched")) == {("X2", False)}
 
 
 def test_upserting_aliases_again_adds_nothing(spark, data, store):
