@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.operators import aliases, name_audit
 from matchform.operators.name_search import with_token_text
-from matchform.plans.names import approx_alias_audit
+from matchform.plans.names import AUDIT_INPUTS
 from matchform.sources.tables import read_source, read_sources
 
 
@@ -38,8 +38,9 @@ def fuzzy_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quick audit's suggestions in the order to review them, names without any last."""
-    return name_audit.rank_suggestions(approx_alias_audit(spark, data_dir))
+    """The exact best match of every unmapped name, numbered in the order to review them."""
+    suggestions = name_audit.suggest_matches(*read_sources(spark, data_dir, *AUDIT_INPUTS))
+    return name_audit.rank_suggestions(suggestions)
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
