@@ -17,7 +17,7 @@ from matchform.operators.standings import league_table
 from matchform.operators.team_results import FORM_GAMES, last_n_games, team_results
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY
-from matchform.sources.result_files import newest_files, parse_result_files
+from matchform.sources.result_files import newest_downloads, parse_result_files
 from matchform.sources.store import Store
 
 CLEAN_RESULTS = "clean_results"
@@ -101,7 +101,7 @@ def reload_divisions(store: Store, files: DataFrame) -> None:
 
     An empty download therefore erases nothing.
     """
-    usable = parse_result_files(newest_files(files)).where("div_code = file_div")
+    usable = parse_result_files(files, chosen=newest_downloads(files)).where("div_code = file_div")
     lines = usable.selectExpr(
         "'file' AS origin", "file_id AS source_id", "line_no", "season", *MATCH_COLUMNS
     )

@@ -17,7 +17,7 @@ from matchform.operators.team_results import (
 )
 from matchform.scaling.concurrency import concurrently
 from matchform.schemas import CURRENT_SEASON, FILE_LINE
-from matchform.sources.result_files import followed_files, newest_files, parse_result_files
+from matchform.sources.result_files import followed_files, newest_downloads, parse_result_files
 from matchform.sources.store import Store
 
 FIXTURES = "fixtures"
@@ -27,8 +27,8 @@ SEASON_RESULTS, SEASON_TABLE = "season_results", "season_table"
 
 def season_matches(files: DataFrame, leagues: DataFrame, season: str) -> DataFrame:
     """The matches in the current files of one season's followed divisions."""
-    current = newest_files(files.where(F.col("season") == season))
-    return parse_result_files(followed_files(current, leagues))
+    files = files.where(F.col("season") == season)
+    return parse_result_files(files, chosen=followed_files(newest_downloads(files), leagues))
 
 
 def refresh_fixtures(

@@ -68,7 +68,7 @@ def filter_leagues(fixtures: DataFrame, leagues: DataFrame) -> DataFrame:
 
 def headed_rows(pages: DataFrame) -> DataFrame:
     """Every table row with its page's ``fetched_at`` and the two headers in force."""
-    return fill_headers(classify_headers(html_table_rows(pages, keep=["fetched_at"])))
+    return fill_headers(classify_headers(html_table_rows(pages, ["fetched_at"], by_page=True)))
 
 
 def extract_fixtures(

@@ -110,7 +110,7 @@ def result_file_changes(files: DataFrame) -> DataFrame:
             "explode(array(file_id, previous_file_id)) AS file_id",
         )
     )
-    lines = parse_result_files(files.join(sources, "file_id", "left_semi"))
+    lines = parse_result_files(files, chosen=sources.select("file_id").distinct())
     states = (
         strip_names(lines)
         .join(sources, "file_id")

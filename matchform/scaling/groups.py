@@ -14,6 +14,7 @@ DEFAULT_GROUP_ROWS = 20_000
 # Array arithmetic on a few narrow columns costs far less per row than sorting whole rows.
 ARRAY_ROWS_FACTOR = 50
 BYTES_PER_TASK = 1 << 20
+BYTES_PER_SPLIT = 32 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +38,12 @@ def spread(rows: DataFrame, *keys: Column | str, tasks: int | None = None) -> Da
     return rows.repartition(min(max(tasks or 0, fewest), most), *keys)
 
 
+def occupy_cores(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` an input that is too small to give every core a file split; else leave it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return spread(rows, *keys) if _input_bytes(rows) < cores * BYTES_PER_SPLIT else rows
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

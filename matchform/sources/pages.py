@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.scaling.groups import spread
+from matchform.scaling.groups import occupy_cores, spread
 from matchform.sources.tables import read_whole_files
 
 _MARKUP = r"""(?isx) < (?:
@@ -44,12 +44,13 @@ def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def html_table_rows(pages: DataFrame, keep: Sequence[str] = (), by_page: bool = False) -> DataFrame:
     """Every ``tr`` inside a ``tbody``, numbered per ``page_id`` in document order.
 
     ``row_text`` is all the row's text and ``cells`` that of each ``td``, with white space kept.
     An unclosed row or cell ends where the next begins. Page columns named in ``keep`` are copied.
-    The rows stay partitioned by page, so a window over a page needs no further shuffle.
+    Pages are parsed where they are read. With ``by_page`` they are first partitioned by id, so that
+    a window over each page need not shuffle the rows.
     """
     unusual = F.col("html").rlike(f"&(?!{'|'.join(entity[1:] for entity in _USUAL_ENTITIES)})")
     rewritten = F.arrow_udf(_with_usual_entities, "string")(F.when(unusual, F.col("html")))
@@ -57,7 +58,8 @@ def html_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     marked = F.regexp_replace("html", _MARKUP, "<x${part}>")
     bodies = F.array_join(_pieces(marked, *_BODY), "<x/tr>")
-    rows = spread(pages, "page_id").select(
+    dealt = spread(pages, "page_id") if by_page else occupy_cores(pages, "page_id")
+    rows = dealt.select(
         "page_id", *keep, F.posexplode(_pieces(bodies, *_ROW)).alias("index", "markup")
     )
     markup = F.col("markup")

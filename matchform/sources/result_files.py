@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions.dates import day_first_date
-from matchform.scaling.groups import spread
+from matchform.scaling.groups import occupy_cores, spread
 from matchform.scaling.joins import join_lookup
 from matchform.schemas import CORE_HEADERS, COUNT_COLUMNS, FILE_LINE, MATCH_COLUMNS, RESULT_FILE
 from matchform.sources.tables import glob_literal, read_whole_files
 
+MAX_WHOLE_FILE_BYTES = 8 << 20
 LINES_PER_CHUNK = 1000
 
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
@@ -54,11 +55,12 @@ def read_leagues(
     spark: SparkSession, root: str, leagues: DataFrame, season: str = "*"
 ) -> DataFrame:
     """The matches in a folder tree's files of the followed divisions."""
-    return parse_result_files(followed_files(read_result_tree(spark, root, season), leagues))
+    files = read_result_tree(spark, root, season)
+    return parse_result_files(files, chosen=followed_files(files, leagues))
 
 
 def followed_files(files: DataFrame, leagues: DataFrame) -> DataFrame:
-    """The files that are named after a followed division."""
+    """The files or downloads that are named after a followed division."""
     return join_lookup(files, leagues.selectExpr("div_code AS file_div"), ["file_div"], "left_semi")
 
 
@@ -73,26 +75,33 @@ def newest_files(files: DataFrame) -> DataFrame:
     return files.join(newest_downloads(files).select("file_id"), "file_id", "left_semi")
 
 
-def parse_result_files(files: DataFrame, positional: bool = False) -> DataFrame:
+def parse_result_files(
+    files: DataFrame, positional: bool = False, chosen: DataFrame | None = None
+) -> DataFrame:
     """One typed match row per non-empty line after the header, which is line 1.
 
     Absent columns and empty or unreadable values are null, and text stays unstripped. With
     ``positional`` only the first 23 columns of a file are visible, so a ``Referee`` column pushes
-    the away side's red cards out of view. Lines are dealt out in chunks before they are parsed, so
-    one huge file does not keep one task busy.
+    the away side's red cards out of view.
+
+    ``chosen`` has one row with the ``file_id`` of each file that is wanted, so any selection costs
+    one join of the contents. A file is parsed by the task that holds it. Only the lines of files
+    over ``MAX_WHOLE_FILE_BYTES``, which are looked for here and now, are dealt out in chunks.
     """
-    visible = f"slice(header, 1, {len(CORE_HEADERS)})" if positional else "header"
-    places = ", ".join(f"int(array_position({visible}, '{name}')) - 1" for name in CORE_HEADERS)
-    laid_out = _with_header(files).selectExpr(
-        "file_id", *RESULT_FILE, "is_utf8", "lines", f"array({places}) AS places"
-    )
-    lines = laid_out.selectExpr(
-        "file_id", *RESULT_FILE, "is_utf8", "places", "posexplode_outer(lines) AS (index, line)"
-    ).where("index > 0 AND line <> ''")
+    is_oversized = F.coalesce(F.octet_length("csv_bytes"), F.lit(0)) > MAX_WHOLE_FILE_BYTES
+    all_fit = files.where(is_oversized).isEmpty()
+    files = occupy_cores(files, "file_id")
+    if chosen is not None:
+        files = files.join(chosen.select("file_id"), "file_id")
+    if all_fit:
+        lines = _data_lines(files, positional)
+    else:
+        chunk = F.expr(f"index DIV {LINES_PER_CHUNK}")
+        dealt = spread(_data_lines(files.where(is_oversized), positional), "file_id", chunk)
+        lines = _data_lines(files.where(~is_oversized), positional).union(dealt)
     fields = _csv_fields(F.col("line"), limit=F.expr("array_max(places) + 2"))
     texts = (
-        spread(lines, "file_id", F.expr(f"index DIV {LINES_PER_CHUNK}"))
-        .withColumn("line", _restore_windows_characters(F.col("line")))
+        lines.withColumn("line", _restore_windows_characters(F.col("line")))
         .withColumn("core", _pick(fields, F.col("places")))
         .selectExpr(
             "file_id",
@@ -148,6 +157,18 @@ def union_leagues(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _data_lines(files: DataFrame, positional: bool) -> DataFrame:
+    """Each non-empty ``line`` after the header, with the ``places`` of its core columns."""
+    visible = f"slice(header, 1, {len(CORE_HEADERS)})" if positional else "header"
+    places = ", ".join(f"int(array_position({visible}, '{name}')) - 1" for name in CORE_HEADERS)
+    laid_out = _with_header(files).selectExpr(
+        "file_id", *RESULT_FILE, "is_utf8", "lines", f"array({places}) AS places"
+    )
+    return laid_out.selectExpr(
+        "file_id", *RESULT_FILE, "is_utf8", "places", "posexplode_outer(lines) AS (index, line)"
+    ).where("index > 0 AND line <> ''")
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Add ``is_utf8``, the file's ``lines`` and the fields of its ``header``."""
     text = F.expr(

@@ -12,7 +12,7 @@ from matchform.plans.steps import table_steps
 from matchform.schemas import CORE_HEADERS, MATCH_COLUMNS
 from matchform.sources import result_files
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, only, tuples
+from tests.helpers import assert_same_rows, frame, only, records, tuples
 
 HEADERS = list(CORE_HEADERS)
 VALUES = "X1,10/08/2024,15:00,Elm’s,Cédar,2,0,H,1,0,H,14,7,6,2,10,12,6,4,1,2,0,1".split(",")
@@ -41,6 +41,18 @@ def test_every_line_is_parsed(spark, data, query, visible):
     assert_same_rows(query(spark, data.path), expected)
 
 
+def test_oversized_files_are_dealt_out_and_give_the_same_rows(spark, data, monkeypatch):
+    files = data.rows("result_files")
+    sizes = sorted(len(file["csv_bytes"] or b"") for file in files)
+    monkeypatch.setattr(result_files, "MAX_WHOLE_FILE_BYTES", sizes[len(sizes) // 2])
+    monkeypatch.setattr(result_files, "LINES_PER_CHUNK", 10)
+    parsed = results.load_result_files(spark, data.path)
+    rows = records(parsed.selectExpr("*", "spark_partition_id() AS task"))
+    tasks = {(row["file_id"], row.pop("task")) for row in rows}
+    assert len(tasks) > len(files)
+    assert_same_rows(rows, brute_force.file_matches(files))
+
+
 def test_manifest(spark, data):
     files, expected = data.rows("result_files"), []
     for file in files:
