@@ -44,6 +44,23 @@ def with_history(
     return by_group_size(results.where("match_date IS NOT NULL"), TEAM, in_windows, by_day)
 
 
+def daily_history(
+    results: DataFrame, measures: Mapping[str, str], windows: Mapping[str, int]
+) -> DataFrame:
+    """Each team's sums of ``measures`` over its last games, at the end of every day that it played.
+
+    ``windows`` names each struct column of sums and its number of games.
+    """
+    dated = results.where("match_date IS NOT NULL")
+    thinned = latest_games(dated, max(windows.values()), per=_TEAM_DAY, name="day_no")
+    histories = []
+    for window, games in windows.items():
+        last_games = f"{_PER_TEAM} ORDER BY match_date, day_no DESC ROWS {games - 1:d} PRECEDING"
+        sums = [f"sum(coalesce({x}, 0)) OVER ({last_games}) AS {n}" for n, x in measures.items()]
+        histories.append(f"struct({', '.join(sums)}) AS {window}")
+    return thinned.selectExpr(*_TEAM_DAY, "day_no", *histories).where("day_no = 1").drop("day_no")
+
+
 def with_form_rates(results: DataFrame, window: str = "form") -> DataFrame:
     """Unpack a history of ``FORM_MEASURES`` into ``games``, ``rest_days`` and rounded rates."""
     totals = results.selectExpr("*", *[f"{window}.{name}" for name in ("p", *FORM_MEASURES)])
@@ -63,16 +80,17 @@ def pre_match_form(results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
 def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
     """Repeat each team's state for its division's ``weeks``, from ``from_week`` to the next state.
 
-    A state meets only its own division's weeks, which the calendar bounds.
+    A state meets its own division's weeks as one array, which the calendar bounds, and that is cut
+    to the state's span before it becomes rows.
     """
     spans = states.selectExpr(
         "*", f"lead(from_week) OVER ({_PER_TEAM} ORDER BY from_week) AS until"
     )
     calendars = weeks.groupBy(*DIVISION).agg(F.collect_set("week_start").alias("week_start"))
+    in_span = "filter(week_start, week -> week >= from_week AND (until IS NULL OR week < until))"
     return (
         join_lookup(spans, calendars, DIVISION)
-        .withColumn("week_start", F.explode("week_start"))
-        .where("week_start >= from_week AND (until IS NULL OR week_start < until)")
+        .withColumn("week_start", F.explode(F.expr(in_span)))
         .drop("from_week", "until")
     )
 

@@ -7,6 +7,8 @@ from matchform.sources.store import Store
 from matchform.sources.tables import read_sources, stream_source
 from matchform.streaming import fixtures, results
 
+FILES_PER_BATCH = 1000
+
 # Each stored table with the job that keeps it, the sources that it streams and those it looks up.
 STREAMS = {
     results.FILE_MATCHES: (results.ingest_result_files, ["result_files"], []),
@@ -24,10 +26,19 @@ STREAMS = {
 }
 
 
-def start(store: Store, table: str, data_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume the stream that keeps ``table`` from the source tables in ``data_dir``."""
+def start(
+    store: Store,
+    table: str,
+    data_dir: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Start or resume the stream that keeps ``table`` from the source tables in ``data_dir``.
+
+    A backlog is worked off ``files_per_batch`` at a time, so a stop repeats only that much.
+    """
     job, streamed, looked_up = STREAMS[table]
-    streams = [stream_source(store.spark, data_dir, name) for name in streamed]
+    streams = [stream_source(store.spark, data_dir, name, files_per_batch) for name in streamed]
     return job(store, *streams, *read_sources(store.spark, data_dir, *looked_up), interval=interval)
 
 

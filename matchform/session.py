@@ -12,7 +12,7 @@ RECOMMENDED_SETTINGS = {
     # One league table compiles dozens of stages, and most jobs build several such tables.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every message id, which outgrows the heap.
+    # The streams of result messages remember every id, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

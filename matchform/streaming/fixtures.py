@@ -54,14 +54,19 @@ def ingest_fixture_pages(
 
 
 def flag_unmapped_names(
-    store: Store, fixtures: DataFrame, aliases: DataFrame, interval: str | None = None
+    store: Store,
+    fixtures: DataFrame,
+    aliases: DataFrame,
+    interval: str | None = None,
+    redelivers: bool = False,
 ) -> StreamingQuery:
     """Keep a review list of listed names without an alias, with their first mention.
 
-    Mentions are counted before the lookup, so a placeholder on many fixtures joins as one row.
+    Mentions are counted before the lookup, so a placeholder on many fixtures joins as one row. The
+    state is one row per name. If the source ``redelivers`` fixtures, each id is remembered as well.
     """
     first = F.min(F.struct("listed_at", "fixture_id"))
-    listed = fixtures.dropDuplicates(["fixture_id"]).transform(strip_names)
+    listed = strip_names(fixtures.dropDuplicates(["fixture_id"]) if redelivers else fixtures)
     names = (
         club_mentions(listed, "fixture_id", "listed_at")
         .groupBy(F.col("team").alias("team_name"))

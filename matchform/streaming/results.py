@@ -48,7 +48,7 @@ def ingest_result_files(
         arrived = batch.select(*RESULT_FILE, "fetched_at", "file_id")
         current = newest_downloads(store.with_stored(CURRENT_FILES, arrived, RESULT_FILE))
         fresh = materialize(current.join(arrived, "file_id", "left_semi"))
-        matches = parse_result_files(batch.join(fresh, "file_id", "left_semi"))
+        matches = parse_result_files(batch, chosen=fresh)
         store.patch(FILE_MATCHES, matches, RESULT_FILE, cleared=fresh)
         store.patch(CURRENT_FILES, fresh, RESULT_FILE)
 
@@ -56,12 +56,12 @@ def ingest_result_files(
 
 
 def keep_season_totals(
-    store: Store, matches: DataFrame, interval: str | None = None, redelivers: bool = True
+    store: Store, matches: DataFrame, interval: str | None = None, redelivers: bool = False
 ) -> StreamingQuery:
     """Keep every team's totals over all its games.
 
-    Counting a redelivered line once takes state per line. If the source never ``redelivers``, the
-    state is one row per team.
+    The state is one row per team. If the source ``redelivers`` lines under their old ids, each id
+    is remembered as well, so that it counts once.
     """
     matches = matches.select("result_id", "season", *MATCH_COLUMNS)
     if redelivers:

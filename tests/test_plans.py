@@ -1,27 +1,43 @@
 """The physical plans have the shapes that large inputs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.jobs.refresh import season_matches
 from matchform.operators.fixtures import headed_rows
+from matchform.operators.history import carry_forward
 from matchform.operators.previews import form_statistics
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import league_table
 from matchform.operators.team_results import last_n_games, team_results
+from matchform.plans.results import REFRESH_INPUTS
+from matchform.scaling import groups
 from matchform.scaling.groups import spread
 from matchform.scaling.joins import join_lookup
+from matchform.sources.pages import html_table_rows
 from matchform.sources.result_files import newest_downloads, parse_result_files
-from matchform.sources.tables import read_season, read_source
-from tests.helpers import UNSCALABLE
+from matchform.sources.tables import read_season, read_source, read_sources
+from tests.helpers import UNSCALABLE, frame, tuples
 
 
 def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(rows: DataFrame) -> list[str]:
+    """The columns of every exchange, in a plan made without adaptive execution."""
+    names, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names += node.schema().fieldNames()
+    return names
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -76,6 +92,32 @@ def test_files_are_parsed_without_python_and_chosen_without_their_content(spark,
     assert "csv_bytes" not in plan(newest_downloads(files))
 
 
+@pytest.mark.parametrize("split_bytes", [1, 1 << 30])
+def test_file_contents_are_shuffled_at_most_once_and_lines_never(
+    spark, data, settings, monkeypatch, split_bytes
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(groups, "BYTES_PER_SPLIT", split_bytes)
+    files, pages, leagues = read_sources(spark, data.path, *REFRESH_INPUTS)
+    shuffled = shuffled_columns(season_matches(files, leagues, "2425"))
+    assert shuffled.count("csv_bytes") == 1 and not {"line", "lines"} & set(shuffled)
+    if split_bytes == 1:
+        assert shuffled_columns(parse_result_files(files)) == []
+        assert shuffled_columns(html_table_rows(pages)) == []
+
+
+def test_the_replay_generates_only_rows_that_it_keeps(spark):
+    mondays = [date(2025, 1, day) for day in (6, 13, 27)]
+    weeks = [("2425", "X1", monday) for monday in mondays]
+    weeks = frame(spark, "season string, div_code string, week_start date", weeks)
+    states = weeks.where("day(week_start) > 6").selectExpr(
+        "season", "div_code", "'A' AS team", "week_start AS from_week", "day(week_start) AS state"
+    )
+    carried = carry_forward(states, weeks)
+    assert tuples(carried, "week_start", "state") == [(mondays[1], 13), (mondays[2], 27)]
+    assert "Filter" not in plan(carried).split("Generate")[0]
+
+
 def test_pages_are_shuffled_and_decoded_once(spark, data):
     rows = headed_rows(read_source(spark, data.path, "fixture_pages"))
     text = plan(rows.where("size(cells) > 1"))

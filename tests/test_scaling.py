@@ -2,13 +2,15 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.scaling import graphs, joins, ordering
+from matchform.scaling import graphs, joins, lineage, ordering
 from matchform.scaling.groups import by_group_size
 from matchform.scaling.lineage import checkpoint_folder
 from matchform.scaling.neighbours import nearest_neighbours
@@ -115,3 +117,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_temporary_tables_are_removed_and_other_tables_stay(spark):
+    before = spark.conf.get(lineage.SHUFFLE_CLEANUP_SETTING)
+    with lineage.temporary_tables(spark) as store:
+        step = store(spark.range(5).repartition(2))
+        result = lineage.materialize_as_table(step)
+    assert not any(Path(urlparse(file).path).exists() for file in step.inputFiles())
+    assert result.count() == 5 and spark.conf.get(lineage.SHUFFLE_CLEANUP_SETTING) == before

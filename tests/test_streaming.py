@@ -1,12 +1,13 @@
 """Shuffled arrival, batch boundaries, redelivery and restarts change nothing a stream stores."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from matchform.plans import streams_sql
+from matchform.plans import names_sql, streams, streams_sql
 from matchform.sources.store import Store
 from matchform.sources.tables import read_sources, stream_source
 from matchform.streaming import fixtures, results
@@ -16,12 +17,12 @@ SETTLEMENT_INPUTS = (["fixture_list", "result_updates"], ["team_aliases", "leagu
 # Each job with its streamed tables, its static tables, and the writes that precede a batch's last.
 JOBS = [
     (results.ingest_result_files, ["result_files"], [], 1),
-    (results.keep_season_totals, ["match_results"], [], 0),
+    (partial(results.keep_season_totals, redelivers=True), ["match_results"], [], 0),
     (results.keep_form_table, ["match_results"], [], 1),
     (results.keep_match_states, ["result_updates"], [], 1),
     (results.watch_update_delays, ["result_updates"], [], 0),
     (fixtures.ingest_fixture_pages, ["fixture_pages"], ["leagues"], 2),
-    (fixtures.flag_unmapped_names, ["fixture_list"], ["team_aliases"], 0),
+    (partial(fixtures.flag_unmapped_names, redelivers=True), ["fixture_list"], ["team_aliases"], 0),
     (fixtures.settle_fixtures, *SETTLEMENT_INPUTS, 0),
 ]
 
@@ -60,6 +61,34 @@ def test_stream_ends_in_the_same_tables(
         assert expected and tuples(piecemeal.read(name)) == expected
 
 
+@pytest.mark.parametrize(
+    "table, expected, groups",
+    [
+        (results.SEASON_TOTALS, streams_sql.SEASON_TOTALS, streams_sql.SEASON_TOTALS),
+        (
+            fixtures.UNMAPPED_NAMES,
+            streams_sql.UNMAPPED_NAMES,
+            f"SELECT DISTINCT team_name FROM ({names_sql.MENTIONS})",
+        ),
+    ],
+    ids=["teams", "names"],
+)
+def test_state_has_one_row_per_group_in_any_batches(spark, data, tmp_path, table, expected, groups):
+    _, [source], lookups = streams.STREAMS[table]
+    for name in (source, *lookups):
+        (tmp_path / f"{name}.parquet").mkdir()
+        for part in range(2):
+            rows = arrow_table(name, data.rows(name)[part::2])
+            pq.write_table(rows, tmp_path / f"{name}.parquet" / str(part))
+    store = Store(spark, tmp_path / "store")
+    query = streams.start(store, table, str(tmp_path), files_per_batch=1)
+    query.awaitTermination()
+    assert_same_rows(store.read(table), data.sql(expected))
+    assert query.lastProgress.batchId == 1
+    state = [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+    assert state == [len(data.sql(groups))]
+
+
 def test_settlement_with_watermarks(spark, data, tmp_path):
     streamed, static = SETTLEMENT_INPUTS
     inputs = [stream_source(spark, data.path, name) for name in streamed]
