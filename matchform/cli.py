@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions.dates import DATE_RULES
-from matchform.jobs import alias_upkeep, maintenance, refresh, stored_sql
+from matchform.jobs import alias_upkeep, maintenance, publishing, refresh, stored_sql
 from matchform.models import forecasts, goals
 from matchform.operators.team_results import FORM_GAMES, SEASON_GAMES
 from matchform.plans import (
@@ -22,7 +23,7 @@ from matchform.plans import (
     streams,
 )
 from matchform.plans.steps import board_steps, name_steps, page_steps, table_steps
-from matchform.schemas import CURRENT_SEASON
+from matchform.schemas import CURRENT_SEASON, SOURCE_SCHEMAS
 from matchform.session import build_session
 from matchform.sources.leagues import main_leagues
 from matchform.sources.pages import read_page_folder
@@ -61,14 +62,18 @@ def list_queries(_: argparse.Namespace) -> None:
 
 
 def run_query(arguments: argparse.Namespace) -> None:
-    """Run one query over the source tables."""
+    """Run one query over the source tables. Repeat --set for each member of a list."""
     query = available_queries()[arguments.name]
     parameters = inspect.signature(query).parameters
     options = {}
     for name, value in arguments.set:
         if name not in list(parameters)[2:]:
             raise SystemExit(f"{arguments.name} has no parameter {name!r}")
-        options[name] = int(value) if isinstance(parameters[name].default, int) else value
+        default = parameters[name].default
+        if isinstance(default, tuple):
+            options[name] = (*options.get(name, ()), value)
+        else:
+            options[name] = json.loads(value) if isinstance(default, int | float) else value
     _deliver(query(_session(), arguments.data, **options), arguments.out)
 
 
@@ -98,6 +103,18 @@ def run_refresh(arguments: argparse.Namespace) -> None:
     store.replace(stored_sql.LEAGUES, leagues)
 
 
+def run_board(arguments: argparse.Namespace) -> None:
+    """Rate and preview the fixtures of a refreshed store."""
+    store = _store(arguments)
+    if arguments.data:
+        aliases = read_source(store.spark, arguments.data, "team_aliases")
+    elif store.has(alias_upkeep.ALIASES):
+        aliases = store.read(alias_upkeep.ALIASES)
+    else:
+        aliases = store.spark.createDataFrame([], SOURCE_SCHEMAS["team_aliases"])
+    publishing.publish_board(store, aliases, store.read(stored_sql.LEAGUES))
+
+
 def run_validate(arguments: argparse.Namespace) -> None:
     """Split the loaded results into a clean table and a quarantine table."""
     store = _store(arguments)
@@ -141,8 +158,8 @@ def run_train(arguments: argparse.Namespace) -> None:
 
 def run_stream(arguments: argparse.Namespace) -> None:
     """Start or resume the stream that keeps one stored table."""
-    store = _store(arguments)
-    streams.start(store, arguments.table, arguments.data, arguments.interval).awaitTermination()
+    pace = (arguments.interval, arguments.files_per_batch)
+    streams.start(_store(arguments), arguments.table, arguments.data, *pace).awaitTermination()
 
 
 def list_superseded(arguments: argparse.Namespace) -> None:
@@ -183,6 +200,9 @@ def build_parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--form-only", action="store_true", help="leave out the season tables")
     rebuild.add_argument("--date-rule", choices=DATE_RULES, default=DATE_RULES[0])
 
+    rate = command("board", run_board, "--store")
+    rate.add_argument("--data", help="folder with team_aliases; else use the stored ones, if any")
+
     command("validate", run_validate, "--data", "--store")
     command("update", run_update, "--data", "--store")
     command("reload", run_reload, "--data", "--store")
@@ -195,6 +215,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = command("stream", run_stream, "--data", "--store")
     stream.add_argument("table", choices=streams.STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; otherwise stop once caught up")
+    stream.add_argument("--files-per-batch", type=int, default=streams.FILES_PER_BATCH)
 
     command("superseded", list_superseded, "--store")
     return parser

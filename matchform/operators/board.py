@@ -1,6 +1,7 @@
 """The fixture board: upcoming matches with ratings, the favourite and predicted totals."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ BOARD_COLUMNS = (
     *("home_rank", "away_rank", "rank_diff", "rank_diff_chart", "favourite"),
     *(f"predicted_{name}" for name in BOARD_MARKETS),
 )
+_TEXT_COLUMNS = ("league", "kick_off", "home_team", "away_team", "favourite")
+# The ascending order of each single column, in the form of ``SORT_ORDERS``.
+COLUMN_ORDERS = {
+    **{name: ("0D", name) if name in _TEXT_COLUMNS else (name, "''") for name in BOARD_COLUMNS},
+    "match_date": (SORT_ORDERS[DEFAULT_SORT][0], "''"),
+    "board_no": SORT_ORDERS[DEFAULT_SORT],
+}
 
 
 def join_both_sides(
@@ -75,7 +83,7 @@ def board_rows(fixtures: DataFrame, form: DataFrame) -> DataFrame:
     """The unordered board of resolved fixtures. A club without form leaves nulls, never a gap."""
     rated = predicted_totals(rating_gap(rate_fixtures(fixtures, form)))
     favourite = favourite_side("home_rank", "away_rank")
-    return rated.withColumn("favourite", favourite).selectExpr("fixture_id", *BOARD_COLUMNS)
+    return rated.withColumn("favourite", favourite).select("fixture_id", "div_code", *BOARD_COLUMNS)
 
 
 def filter_fixtures(
@@ -123,6 +131,31 @@ def in_every_order(board: DataFrame) -> DataFrame:
     )
 
 
+def requested_order(sort_by: str) -> Column:
+    """The order that a reader's choice stands for.
+
+    ``Match_Date`` and ``Rank_Diff`` are orders of their own. Any other name of a board column, in
+    whatever ASCII case, is that column ascending. Everything else is the default.
+    """
+    column = F.translate(sort_by, ascii_uppercase, ascii_lowercase)
+    return (
+        F.when(F.col(sort_by).isin(DEFAULT_SORT, "Rank_Diff"), F.col(sort_by))
+        .when(column.isin(*COLUMN_ORDERS), column)
+        .otherwise(DEFAULT_SORT)
+    )
+
+
+def with_sort_key(board: DataFrame) -> DataFrame:
+    """Add the ``SORT_KEY`` that ascends in each row's ``sort_used``."""
+    orders = SORT_ORDERS | COLUMN_ORDERS
+    cases = [
+        " ".join(f"WHEN '{name}' THEN {parts[index]}" for name, parts in orders.items())
+        for index in (0, 1)
+    ]
+    keys = [f"CASE sort_used {case} END AS {name}" for case, name in zip(cases, SORT_KEY)]
+    return board.selectExpr("*", *keys)
+
+
 def board_orderings(board: DataFrame) -> DataFrame:
     """Every fixture's place under each sort order, from a single range sort of all four."""
     keys = in_every_order(board).select("sort_used", *SORT_KEY)

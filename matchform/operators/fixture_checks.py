@@ -1,4 +1,4 @@
-"""Checks on the fixture list, and on how its tips turned out."""
+"""Checks on listed fixtures and their club names, and on how the tips turned out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from matchform.functions.numbers import truncate
 from matchform.functions.outcomes import both_sides
 from matchform.functions.text import strip_names
-from matchform.operators.aliases import with_division
+from matchform.operators.aliases import resolve_fixtures
 from matchform.operators.board import BOARD_MARKETS
-from matchform.operators.result_quality import COMPLETE_KEY, latest_updates
+from matchform.operators.fixtures import extract_fixtures
+from matchform.operators.result_quality import COMPLETE_KEY, latest_results, latest_updates
 from matchform.scaling.joins import join_lookup
+from matchform.scaling.lineage import materialize
+from matchform.schemas import FIXTURE_KEY
 
 
 def fixture_clashes(fixtures: DataFrame) -> DataFrame:
@@ -34,7 +37,53 @@ def fixture_clashes(fixtures: DataFrame) -> DataFrame:
     )
 
 
-def settle_tips(board: DataFrame, updates: DataFrame, leagues: DataFrame) -> DataFrame:
+def aliases_from_schedule(
+    pages: DataFrame, leagues: DataFrame, aliases: DataFrame, matches: DataFrame
+) -> DataFrame:
+    """Identify each listed name by who played its opponents, whatever the spelling.
+
+    A result supports its other team as the listed club if it has the fixture's resolved opponent on
+    the same side, day and division. Each result counts once, however often the fixture was listed.
+    The best-supported ``team`` then confirms or contradicts the lookup, or fills a gap in it.
+    """
+    listed = strip_names(extract_fixtures(pages, leagues, "nearest").select(*FIXTURE_KEY))
+    spelled = listed.selectExpr("*", "home_team AS home_listed", "away_team AS away_listed")
+    sides = resolve_fixtures(spelled, aliases, leagues).selectExpr(
+        "div_code",
+        "match_date",
+        "stack(2, true, home_listed, if(home_resolved, home_team, NULL), away_team,"
+        " false, away_listed, if(away_resolved, away_team, NULL), home_team)"
+        " AS (at_home, listed_name, lookup_team, opponent)",
+    )
+    asked = materialize(sides.dropna(subset=["match_date", "listed_name", "opponent"]).distinct())
+    span = asked.selectExpr("min(match_date)", "max(match_date)").first()
+    played = latest_results(matches.where(F.col("match_date").between(*span)), []).selectExpr(
+        "div_code",
+        "match_date",
+        "result_id",
+        "stack(2, true, home_team, away_team, false, away_team, home_team)"
+        " AS (at_home, team, opponent)",
+    )
+    name = ["div_code", "listed_name", "lookup_team"]
+    return (
+        asked.join(played, ["div_code", "match_date", "at_home", "opponent"])
+        .groupBy(*name, "team")
+        .agg(F.count_distinct("result_id").alias("support"))
+        .groupBy(*name)
+        .agg(
+            F.expr("min(struct(-support, team, support)) AS best"),
+            F.sum("support").alias("total_support"),
+        )
+        .selectExpr(
+            *("div_code", "listed_name", "best.team", "best.support", "total_support"),
+            "lookup_team",
+            "CASE lookup_team = best.team WHEN true THEN 'confirmed'"
+            " WHEN false THEN 'contradicted' ELSE 'unmapped' END AS verdict",
+        )
+    )
+
+
+def settle_tips(board: DataFrame, updates: DataFrame) -> DataFrame:
     """Each of the board's tips against the last message about its match.
 
     A tip is ``reached`` if the actual total is at least the tip, else ``missed``. It is ``void`` if
@@ -51,7 +100,7 @@ def settle_tips(board: DataFrame, updates: DataFrame, leagues: DataFrame) -> Dat
         for name, market in BOARD_MARKETS.items()
     ]
     return (
-        join_lookup(with_division(board, leagues), states, match, "left")
+        join_lookup(board, states, match, "left")
         .select("fixture_id", "voided", F.inline(F.array(*tips)))
         .where("tip IS NOT NULL")
         .selectExpr(

@@ -5,6 +5,7 @@ worked out once per distinct choice and then joined to the requests that made it
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,10 @@ from matchform.operators.board import (
     SORT_KEY,
     SORT_ORDERS,
     board_rows,
-    in_every_order,
+    join_both_sides,
     report_values,
+    requested_order,
+    with_sort_key,
 )
 from matchform.operators.fixtures import fixture_menus
 from matchform.operators.standings import (
@@ -26,6 +29,7 @@ from matchform.operators.standings import (
     REPORT_RATES,
     REPORTED,
     form_and_season_tables,
+    name_leagues,
     standings_report,
 )
 from matchform.operators.team_results import last_n_games, team_results
@@ -37,6 +41,8 @@ from matchform.scaling.ordering import number_rows
 FILTERS = ("filter_league", "filter_date")
 BOARD_VIEW = (*FILTERS, "sort_used")
 
+_KINDS = ("form", "season")
+
 
 def with_board_view(requests: DataFrame) -> DataFrame:
     """Fill in absent filters and add ``sort_used``, which is null for an unknown sort order."""
@@ -99,42 +105,119 @@ def requested_team_stats(requests: DataFrame, statistics: DataFrame) -> DataFram
     return found.selectExpr("request_id", "side", "div_code", "league", "team", *previews.COMPARED)
 
 
-def page_responses(
-    requests: DataFrame, fixtures: DataFrame, matches: DataFrame, leagues: DataFrame
-) -> DataFrame:
-    """Every requested page in full, as lines of JSON ``content`` in shared sections.
+@dataclass(frozen=True)
+class PageTables:
+    """What pages show, all of one season and each computed already.
+
+    ``board`` has the ``board_rows``, ``tables`` the ``form_and_season_tables`` with the reported
+    and the compared figures, and ``form_results`` each team's last games.
+    """
+
+    board: DataFrame
+    tables: DataFrame
+    form_results: DataFrame
+    leagues: DataFrame
+
+
+def page_tables(fixtures: DataFrame, matches: DataFrame, leagues: DataFrame) -> PageTables:
+    """The tables for pages about resolved ``fixtures`` and one season's ``matches``."""
+
+    def rated() -> tuple[DataFrame, DataFrame]:
+        tables = materialize(form_and_season_tables(matches, keep=(*REPORTED, *previews.COMPARED)))
+        return materialize(board_rows(fixtures, tables.where("table_kind = 'form'"))), tables
+
+    (board, tables), form_results = concurrently(
+        matches.sparkSession, rated, lambda: materialize(last_n_games(team_results(matches)))
+    )
+    return PageTables(board, tables, form_results, leagues)
+
+
+def page_settings(requests: DataFrame, shown: PageTables) -> DataFrame:
+    """Each request as its page understands it, computed once.
+
+    Empty names become null and absent filters ``All``. The board can be sorted by any of its
+    columns, and ``sort_used`` is the default if ``sort_by`` names none. ``form_teams`` is the size
+    of the league's form table; ``form_marked`` and ``season_marked`` are the two clubs' positions.
+    """
+    names = {name: F.expr(f"nullif({name}, '')") for name in ("league", "home_team", "away_team")}
+    settings = requests.fillna(NO_FILTER, list(FILTERS)).withColumns(
+        {**names, "sort_used": requested_order("sort_by")}
+    )
+    named = name_leagues(shown.tables, shown.leagues)
+    sizes = named.groupBy("league").agg(F.expr("count_if(table_kind = 'form') AS form_teams"))
+    positions = named.groupBy("league", "team").agg(
+        *[F.expr(f"collect_list(pos) FILTER (WHERE table_kind = '{x}') AS {x}") for x in _KINDS]
+    )
+    both = "sort_array(array_union(coalesce(home.{0}, array()), coalesce(away.{0}, array())))"
+    return materialize(
+        join_both_sides(settings, positions, _KINDS, scope=["league"])
+        .withColumns({f"{kind}_marked": F.expr(both.format(kind)) for kind in _KINDS})
+        .drop("home", "away")
+        .transform(join_lookup, sizes, ["league"], "left")
+        .fillna(0, "form_teams")
+    )
+
 
-    ``fixtures`` are resolved, and ``matches`` are those of one season. A section is named by
-    ``section`` and ``section_key``, and its lines by ``line_no``. Each request has one ``page``
-    line with its settings, and its ``parts`` name the sections that make up the page: menus, board,
-    both standings, recent results, and the comparison with tips. A section is written once however
+def page_responses(settings: DataFrame, shown: PageTables) -> DataFrame:
+    """The page of each of the ``page_settings`` in full, as lines of JSON ``content``.
+
+    A section is named by ``section`` and ``section_key``, and its lines by ``line_no``. Each
+    request has one ``page`` line with its settings. Its ``parts`` name the sections that make up
+    the page, and the lines of each that are ``marked``: menus, board, both standings, each club's
+    statistics and recent results, and the comparison with tips. A section is written once however
     many pages show it; copying the unfiltered board into each would grow with requests times
     fixtures. ``assemble_page`` expands one page.
     """
-    requests = with_board_view(requests).withColumns(
-        {name: F.expr(f"nullif({name}, '')") for name in ("league", "home_team", "away_team")}
-    )
-    spark = requests.sparkSession
-    tables = materialize(form_and_season_tables(matches, keep=(*REPORTED, *previews.COMPARED)))
-    form = tables.where("table_kind = 'form'")
+    form = shown.tables.where("table_kind = 'form'")
     sections = concurrently(
-        spark,
-        lambda: _page_lines(requests),
-        lambda: _menu_lines(fixtures),
-        lambda: _board_lines(requests, materialize(board_rows(fixtures, form))),
-        lambda: _standings_lines(requests, standings_report(tables, leagues)),
-        lambda: _recent_lines(requests, last_n_games(team_results(matches))),
-        lambda: _comparison_lines(requests, form),
+        settings.sparkSession,
+        lambda: _page_lines(settings),
+        lambda: _menu_lines(shown.board),
+        lambda: _board_lines(settings, shown.board),
+        lambda: _standings_lines(settings, standings_report(shown.tables, shown.leagues)),
+        lambda: _statistics_lines(settings, name_leagues(form, shown.leagues)),
+        lambda: _recent_lines(settings, shown.form_results),
+        lambda: _comparison_lines(settings, form),
     )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sections)
 
 
+def page_summaries(settings: DataFrame, shown: PageTables) -> DataFrame:
+    """One row per page: its board's size and ends, its marks, and its clubs' preview.
+
+    The board must be numbered in ``board_no``.
+    """
+    place = f"struct({', '.join(SORT_KEY)}, board_no)"
+    boards = (
+        _requested_rows(settings, shown.board)
+        .groupBy(*BOARD_VIEW)
+        .agg(
+            F.count("*").alias("fixtures"),
+            F.expr(f"min({place}).board_no AS first_board_no"),
+            F.expr(f"max({place}).board_no AS last_board_no"),
+        )
+    )
+    pages = join_lookup(settings, boards, BOARD_VIEW, "left").selectExpr(
+        *("request_id", "coalesce(fixtures, 0) AS fixtures", "sort_used"),
+        *("first_board_no", "last_board_no", "form_teams", "form_marked", "season_marked"),
+        *("home_team", "away_team"),
+    )
+    return previews.match_previews(pages, shown.form_results).drop("home_team", "away_team")
+
+
 def assemble_page(responses: DataFrame, request_id: int) -> DataFrame:
-    """All lines of one request's page, from top to bottom."""
+    """All lines of one request's page from top to bottom, those of its two clubs ``marked``."""
     page = responses.where(F.col("request_id") == request_id)
     parts = page.selectExpr("posexplode(parts) AS (part_no, link)").select("part_no", "link.*")
-    lines = parts.join(responses, ["section", "section_key"])
-    return lines.orderBy("part_no", "line_no").select("part", "line_no", "content")
+    lines = parts.join(responses, ["section", "section_key"]).orderBy("part_no", "line_no")
+    marked = F.array_contains("marked", F.col("line_no")).alias("marked")
+    return lines.select("part", "line_no", "content", marked)
+
+
+def _requested_rows(settings: DataFrame, board: DataFrame) -> DataFrame:
+    """The rows of every distinct view of the board that was asked for, with their sort keys."""
+    views = settings.select(*BOARD_VIEW).distinct()
+    return with_sort_key(join_lookup(under_every_filter(board), views, FILTERS))
 
 
 def _section_key(columns: Sequence[str]) -> str:
@@ -166,16 +249,20 @@ def _page_lines(requests: DataFrame) -> DataFrame:
         "board": ("board", BOARD_VIEW),
         "season_standings": ("standings", ["'season'", "league"]),
         "form_standings": ("standings", ["'form'", "league"]),
+        "home_statistics": ("statistics", ["home_team"]),
+        "away_statistics": ("statistics", ["away_team"]),
         "home_results": ("recent_results", ["home_team"]),
         "away_results": ("recent_results", ["away_team"]),
         "comparison": ("comparison", ["home_team", "away_team"]),
     }
+    marks = {f"{kind}_standings": f"{kind}_marked" for kind in _KINDS}
     links = ", ".join(
-        f"struct('{part}' AS part, '{section}' AS section, {_section_key(key)} AS section_key)"
+        f"struct('{part}' AS part, '{section}' AS section, {_section_key(key)} AS section_key,"
+        f" {marks.get(part, 'array()')} AS marked)"
         for part, (section, key) in layout.items()
     )
     parts = F.expr(f"filter(array({links}), link -> link.section_key IS NOT NULL) AS parts")
-    settings = ["league", "home_team", "away_team", *BOARD_VIEW]
+    settings = ["league", "home_team", "away_team", *BOARD_VIEW, "sort_by"]
     return _lines(requests, "page", ["request_id"], "1", settings, "request_id", parts)
 
 
@@ -185,9 +272,7 @@ def _menu_lines(fixtures: DataFrame) -> DataFrame:
 
 
 def _board_lines(requests: DataFrame, board: DataFrame) -> DataFrame:
-    views = requests.select(*BOARD_VIEW).distinct()
-    shown = join_lookup(in_every_order(under_every_filter(board)), views, BOARD_VIEW, "left_semi")
-    keys = materialize(shown.select(*BOARD_VIEW, *SORT_KEY))
+    keys = materialize(_requested_rows(requests, board).select(*BOARD_VIEW, *SORT_KEY))
     placed = number_rows(keys, BOARD_VIEW, SORT_KEY, "place")
     content = [*report_values(), "rank_diff_chart"]
     return _lines(placed.join(board, "fixture_id"), "board", BOARD_VIEW, "place", content)
@@ -199,9 +284,20 @@ def _standings_lines(requests: DataFrame, report: DataFrame) -> DataFrame:
     return _lines(shown, "standings", ["table_kind", "league"], "pos", content)
 
 
-def _recent_lines(requests: DataFrame, form_results: DataFrame) -> DataFrame:
+def _of_named_clubs(requests: DataFrame, rows: DataFrame) -> DataFrame:
     clubs = previews.club_mentions(requests).select("team").distinct()
-    shown = previews.recent_results(join_lookup(form_results, clubs, ["team"], "left_semi"))
+    return previews.team_stats(rows, clubs)
+
+
+def _statistics_lines(requests: DataFrame, form: DataFrame) -> DataFrame:
+    content = ["div_code", "league", *previews.COMPARED]
+    shown = materialize(_of_named_clubs(requests, form).select("team", *content))
+    placed = number_rows(shown, ["team"], ["div_code"], "place")
+    return _lines(placed, "statistics", ["team"], "place", content)
+
+
+def _recent_lines(requests: DataFrame, form_results: DataFrame) -> DataFrame:
+    shown = previews.recent_results(_of_named_clubs(requests, form_results))
     return _lines(shown, "recent_results", ["team"], "recent_no", previews.SCORELINE_COLUMNS)
 
 

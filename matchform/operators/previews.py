@@ -3,6 +3,8 @@
 Previews look a club up by name alone, so any pairing can be asked for, scheduled or not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,13 @@ def form_statistics(form_results: DataFrame) -> DataFrame:
     return per_game_rates(team_totals(form_results)).selectExpr("div_code", "team", *COMPARED)
 
 
+def team_stats(rows: DataFrame, teams: DataFrame | Sequence[str]) -> DataFrame:
+    """The rows of the named ``teams``, given as a list or as a table with the column ``team``."""
+    if isinstance(teams, DataFrame):
+        return join_lookup(rows, teams.select("team"), ["team"], "left_semi").select(rows.columns)
+    return rows.where(F.col("team").isin(list(teams)))
+
+
 def statistics_by_name(statistics: DataFrame) -> DataFrame:
     """One row of statistics per name: that of the lowest division code, if several have it."""
     lowest = F.expr(f"min_by(struct({', '.join(COMPARED)}), div_code) AS lowest")

@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes a session and the folder of the source tables.
 
-A query that keeps tables writes them to a new store in the cluster's checkpoint folder and returns
-what it reads back. The ``*_sql`` modules state the same results in DuckDB SQL, for the tests.
+A query that keeps tables writes them to the store at ``root``, by default a new one in the
+cluster's checkpoint folder, and returns what it reads back. Models, reports, quarantined rows and
+other side outputs can then be read with ``Store(spark, root)``. The ``*_sql`` modules state the
+same results in DuckDB SQL, for the tests.
 """

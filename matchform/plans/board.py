@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.jobs import publishing
+from matchform.jobs import refresh as refresh_job
 from matchform.operators import board, fixture_checks, fixtures, previews
 from matchform.operators.aliases import resolve_aliases
 from matchform.operators.standings import form_ratings
 from matchform.operators.team_results import last_n_games, team_results
 from matchform.plans.names import resolved_fixtures
+from matchform.plans.results import REFRESH_INPUTS
 from matchform.scaling.lineage import materialize
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source, read_sources
 
-PREVIEW_SCORELINES = "preview_scorelines"
-
 
 def current_form_results(spark: SparkSession, data_dir: str, season: str) -> DataFrame:
     """Each team's last six games of the season."""
@@ -32,6 +33,23 @@ def listed_pairs(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return resolved.select("fixture_id", "home_team", "away_team", *keep)
 
 
+def refreshed_store(spark: SparkSession, data_dir: str, root: str | None, refresh: bool) -> Store:
+    """The store at ``root``, rebuilt from the files and pages first if ``refresh`` is set."""
+    store = Store(spark, root)
+    if refresh:
+        refresh_job.refresh(store, *read_sources(spark, data_dir, *REFRESH_INPUTS))
+    return store
+
+
+def refreshed_board(
+    spark: SparkSession, data_dir: str, root: str | None = None, refresh: bool = True
+) -> DataFrame:
+    """Every fixture of the saved pages, rated and previewed from the refreshed store alone."""
+    store = refreshed_store(spark, data_dir, root, refresh)
+    publishing.publish_board(store, *read_sources(spark, data_dir, "team_aliases", "leagues"))
+    return store.read(publishing.BOARD)
+
+
 def fixture_board(
     spark: SparkSession,
     data_dir: str,
@@ -85,7 +103,7 @@ def match_previews(
     pairs = listed_pairs(spark, data_dir)
     form = materialize(current_form_results(spark, data_dir, season))
     scorelines = previews.preview_scorelines(pairs, form, "fixture_id")
-    Store(spark, root).replace(PREVIEW_SCORELINES, scorelines)
+    Store(spark, root).replace(publishing.PREVIEW_SCORELINES, scorelines)
     return previews.match_previews(pairs, form)
 
 
@@ -110,5 +128,5 @@ def fixture_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settled_tips(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """Every tip on the board as reached, missed, void or still open, by the result messages."""
-    updates, leagues = read_sources(spark, data_dir, "result_updates", "leagues")
-    return fixture_checks.settle_tips(unordered_board(spark, data_dir, season), updates, leagues)
+    updates = read_source(spark, data_dir, "result_updates")
+    return fixture_checks.settle_tips(unordered_board(spark, data_dir, season), updates)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.jobs import publishing
 from matchform.operators import page_requests, standings
 from matchform.operators.previews import form_statistics
-from matchform.plans.board import current_form_results, unordered_board
+from matchform.plans.board import current_form_results, refreshed_store, unordered_board
 from matchform.plans.names import resolved_fixtures
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.tables import read_season, read_source, read_sources
@@ -45,4 +46,15 @@ def home_page_responses(
     """Every requested page in full: one line per request, and the sections that the pages share."""
     requests, leagues = read_sources(spark, data_dir, "page_requests", "leagues")
     fixtures, matches = resolved_fixtures(spark, data_dir), read_season(spark, data_dir, season)
-    return page_requests.page_responses(requests, fixtures, matches, leagues)
+    shown = page_requests.page_tables(fixtures, matches, leagues)
+    return page_requests.page_responses(page_requests.page_settings(requests, shown), shown)
+
+
+def refreshed_pages(
+    spark: SparkSession, data_dir: str, root: str | None = None, refresh: bool = True
+) -> DataFrame:
+    """A summary of every requested page, from the refreshed store; the whole pages are stored."""
+    store = refreshed_store(spark, data_dir, root, refresh)
+    inputs = read_sources(spark, data_dir, "page_requests", "team_aliases", "leagues")
+    publishing.publish_pages(store, *inputs)
+    return store.read(publishing.PAGE_SUMMARIES)

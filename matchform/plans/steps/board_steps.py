@@ -1,4 +1,6 @@
-"""The parts of the statistics page, step by step, for the current season."""
+"""The parts of the statistics page, step by step, for one season: by default the current."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,30 +17,35 @@ _SIDE = ("result_id", "venue")
 _PAIR = ("home_team", "away_team")
 
 
-def rate_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_fixtures(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """Both form ratings of every fixture."""
-    return _board(spark, data_dir).select("fixture_id", *_PAIR, "home_rank", "away_rank")
+    rows = unordered_board(spark, data_dir, season)
+    return rows.select("fixture_id", *_PAIR, "home_rank", "away_rank")
 
 
-def rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_gap(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The gap between every fixture's ratings, and its bar on a scale of 0 to 100."""
-    return _board(spark, data_dir).select("fixture_id", "rank_diff", "rank_diff_chart")
+    rows = unordered_board(spark, data_dir, season)
+    return rows.select("fixture_id", "rank_diff", "rank_diff_chart")
 
 
-def favourite_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_side(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The better-rated side of every fixture."""
-    return _board(spark, data_dir).select("fixture_id", *_PAIR, "favourite")
+    rows = unordered_board(spark, data_dir, season)
+    return rows.select("fixture_id", *_PAIR, "favourite")
 
 
-def predicted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_totals(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """Every fixture's predicted goals, shots on target, cards and corners."""
     predictions = [f"predicted_{name}" for name in board.BOARD_MARKETS]
-    return _board(spark, data_dir).select("fixture_id", *predictions)
+    rows = unordered_board(spark, data_dir, season)
+    return rows.select("fixture_id", *predictions)
 
 
-def report_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_values(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The board as shown, beside the exact ratings that were rounded for it."""
-    return _board(spark, data_dir).select(*board.report_values(), "home_rank", "away_rank")
+    rows = unordered_board(spark, data_dir, season)
+    return rows.select(*board.report_values(), "home_rank", "away_rank")
 
 
 def distinct_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +65,33 @@ def filter_fixtures(
     return board.filter_fixtures(read_source(spark, data_dir, "fixture_list"), league, date)
 
 
-def sort_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_fixtures(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The board with the most one-sided fixtures first."""
-    return fixture_board(spark, data_dir, sort_by="Rank_Diff")
+    return fixture_board(spark, data_dir, sort_by="Rank_Diff", season=season)
 
 
-def form_standings(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
-    """The form standings of one league or all, in order."""
-    report = current_report(spark, data_dir, CURRENT_SEASON)
-    return standings.league_standings(report, "form", league)
+def form_standings(
+    spark: SparkSession,
+    data_dir: str,
+    league: str | None = None,
+    teams: Sequence[str] = (),
+    season: str = CURRENT_SEASON,
+) -> DataFrame:
+    """A season's form standings of one league or all, in order, with ``teams`` marked."""
+    report = current_report(spark, data_dir, season)
+    return standings.league_standings(report, "form", league, teams)
 
 
-def season_standings(spark: SparkSession, data_dir: str, league: str | None = None) -> DataFrame:
-    """The season standings of one league or all, in order."""
-    report = current_report(spark, data_dir, CURRENT_SEASON)
-    return standings.league_standings(report, "season", league)
+def season_standings(
+    spark: SparkSession,
+    data_dir: str,
+    league: str | None = None,
+    teams: Sequence[str] = (),
+    season: str = CURRENT_SEASON,
+) -> DataFrame:
+    """A season's full standings of one league or all, in order, with ``teams`` marked."""
+    report = current_report(spark, data_dir, season)
+    return standings.league_standings(report, "season", league, teams)
 
 
 def scoreline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,36 +112,38 @@ def match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews.match_totals(team_results(spark, data_dir)).select(*_SIDE, *totals)
 
 
-def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen form statistics of every club."""
-    return previews.form_statistics(current_form_results(spark, data_dir, CURRENT_SEASON))
+def team_stats(
+    spark: SparkSession, data_dir: str, teams: Sequence[str] = (), season: str = CURRENT_SEASON
+) -> DataFrame:
+    """The thirteen form statistics of ``teams``; by default, of every club that a reader named."""
+    requests = read_source(spark, data_dir, "page_requests")
+    named = teams or previews.club_mentions(requests).select("team").distinct()
+    form = previews.team_stats(current_form_results(spark, data_dir, season), named)
+    return previews.form_statistics(form)
 
 
-def compare_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_teams(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The statistics side by side for every pairing that readers asked for."""
-    return _compared(spark, data_dir).select(*_PAIR, *previews.COMPARISON_COLUMNS)
+    return _compared(spark, data_dir, season).select(*_PAIR, *previews.COMPARISON_COLUMNS)
 
 
-def match_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_tips(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The three tips for every pairing that readers asked for."""
-    return previews.match_tips(_compared(spark, data_dir)).select(*_PAIR, *previews.TIP_COLUMNS)
+    tipped = previews.match_tips(_compared(spark, data_dir, season))
+    return tipped.select(*_PAIR, *previews.TIP_COLUMNS)
 
 
-def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_preview(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
     """The full preview of every pairing that readers asked for, scheduled or not."""
-    form = materialize(current_form_results(spark, data_dir, CURRENT_SEASON))
+    form = materialize(current_form_results(spark, data_dir, season))
     return previews.match_previews(_requested_pairs(spark, data_dir), form)
 
 
-def _board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unordered_board(spark, data_dir, CURRENT_SEASON)
-
-
 def _requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_source(spark, data_dir, "page_requests")
     return requests.where("home_team <> '' AND away_team <> ''").select(*_PAIR).distinct()
 
 
-def _compared(spark: SparkSession, data_dir: str) -> DataFrame:
-    clubs = previews.statistics_by_name(team_stats(spark, data_dir))
+def _compared(spark: SparkSession, data_dir: str, season: str) -> DataFrame:
+    clubs = previews.statistics_by_name(team_stats(spark, data_dir, season=season))
     return previews.compare_teams(_requested_pairs(spark, data_dir), clubs)

@@ -104,7 +104,8 @@ SELECT result_id, venue, coalesce('LDW'[sign(goal_difference) + 2], 'L') AS lett
 FROM ({TEAM_RESULTS})"""
 
 FORM_STATISTICS = f"""
-SELECT div_code, team, {", ".join(board_sql.STATISTICS)} FROM ({board_sql.CURRENT_FORM})"""
+SELECT div_code, team, {", ".join(board_sql.STATISTICS)} FROM ({board_sql.CURRENT_FORM})
+WHERE team IN (SELECT unnest([home_team, away_team]) FROM page_requests)"""
 REQUESTED_PREVIEWS = board_sql.previews_of(
     "SELECT DISTINCT home_team, away_team FROM page_requests WHERE '' NOT IN (home_team, away_team)"
 )

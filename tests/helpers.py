@@ -71,6 +71,13 @@ def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     return pa.Table.from_pylist(records, typed)
 
 
+def write_tables(folder: Path, **rows: list) -> str:
+    """A folder with every source table. Those without ``rows`` are empty."""
+    for name in SOURCE_SCHEMAS:
+        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 

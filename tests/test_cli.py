@@ -28,6 +28,16 @@ def test_query_with_a_parameter(spark, data, tmp_path):
         main(["query", "form_results", "--data", data.path, "--set", "spark", "3"])
 
 
+def test_queries_about_named_teams(spark, data, tmp_path):
+    def run(name: str):
+        teams = ["--set", "teams", "Alder", "--set", "teams", "Birch"]
+        main(["query", name, "--data", data.path, *teams, "--out", str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    for rows in (run("team_stats"), run("form_standings").where("marked")):
+        assert set(tuples(rows, "team")) == {("Alder",), ("Birch",)}
+
+
 def test_refresh_from_a_folder_tree_then_sql(spark, data, tmp_path):
     tree, store, out = tmp_path / "tree", str(tmp_path / "store"), str(tmp_path / "out")
     (tree / "2425").mkdir(parents=True)
@@ -64,6 +74,13 @@ def test_refresh_from_plain_files_follows_the_main_leagues(spark, tmp_path):
         (date(2025, 3, 18), "Cedar"),
     ]
 
+    main(["board", "--store", store.root])
+    ratings = dict(tuples(store.read("form_table"), "team", "rating"))
+    assert tuples(store.read("board"), "board_no", "div_code", "home_team", "home_rank") == [
+        (1, "E0", "Alder", ratings["Alder"]),
+        (2, "E0", "Cedar", ratings["Cedar"]),
+    ]
+
 
 def test_jobs_share_one_store(spark, data, tmp_path):
     batch_jobs = ("refresh", "validate", "update", "reload", "aliases", "train goals")

@@ -44,11 +44,14 @@ def test_every_request_gets_both_menus(data, pages):
 
 
 def test_boards_are_whole_filtered_and_sorted(data, pages):
-    shown = f"FROM ({page_requests_sql.REQUESTED_BOARD_ROWS}) WHERE place > 0 ORDER BY place"
-    boards = grouped(data.sql(shown), "request_id")
+    shown = data.sql(f"""
+        FROM ({page_requests_sql.REQUESTED_BOARD_ROWS})
+        JOIN ({board_sql.BOARD_ORDERINGS}) USING (fixture_id) ORDER BY place, by_match_date""")
+    assert any(row["sort_used"] is None for row in shown), "an unknown order is the default"
+    boards = grouped(shown, "request_id")
     report = {row["fixture_id"]: row for row in data.sql(board_sql.BOARD_REPORT)}
     for request_id, page in pages.items():
-        lines = page.get("board", [])
+        lines = page["board"]
         assert only(lines, "fixture_id") == only(boards[request_id,], "fixture_id")
         assert all(report[line["fixture_id"]].items() <= line.items() for line in lines)
 
@@ -70,14 +73,21 @@ def test_standings_results_and_comparison(data, pages):
         for side in ("home", "away"):
             team, shown = request[f"{side}_team"], ("home_team", "letter", "total_corners")
             assert only(page.get(f"{side}_results", []), *shown) == only(recent[team,], *shown)
+            listed = only(page.get(f"{side}_statistics", []), "div_code", *COMPARED)
+            assert listed == only(form[team,], "div_code", *COMPARED)
             if "comparison" in page:
                 [line], [figures, *_] = page["comparison"], form[team,] or [{}]
                 assert [line[f"{side}_{x}"] for x in COMPARED] == [figures.get(x) for x in COMPARED]
 
 
-def test_assembling_one_page(responses, pages):
-    request_id, page = max(pages.items(), key=lambda item: sum(map(bool, item[1].values())))
+def test_assembling_one_page_marks_its_two_clubs(data, responses, pages):
+    marks = grouped(data.sql(page_requests_sql.REQUESTED_STANDINGS), "request_id")
+    [request_id] = max(marks, key=lambda key: len(marks[key]))
+    page = pages[request_id]
     lines = assemble_page(responses, request_id).collect()
     assert [(line.part, json.loads(line.content)) for line in lines] == [
         (part, content) for part, contents in page.items() for content in contents
     ]
+    marked = {(line.part, json.loads(line.content)["team"]) for line in lines if line.marked}
+    assert len(marked) == 4
+    assert marked == {(f"{row['table_kind']}_standings", row["team"]) for row in marks[request_id,]}
