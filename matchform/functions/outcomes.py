@@ -15,8 +15,6 @@ MARKETS = {
     "corners": ("c_pg", "ca_pg"),
 }
 MARKET_RATES = tuple(rate for pair in MARKETS.values() for rate in pair)
-# Counts above these are feed errors, which the models do not learn from.
-PLAUSIBLE_TOTALS = {"goals": 20, "shots_on_target": 50, "yellow_cards": 20, "corners": 45}
 
 
 def match_points(ftr: str = "ftr", venue: str = "venue") -> Column:

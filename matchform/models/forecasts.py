@@ -3,31 +3,31 @@
 Every input of a match comes from games on earlier days. Neither its own counts nor odds are used.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions.outcomes import (
-    HAS_RESULT,
-    MARKET_RATES,
-    MARKETS,
-    PLAUSIBLE_TOTALS,
-    both_sides,
-)
+from matchform.functions.outcomes import HAS_RESULT, MARKET_RATES, MARKETS, both_sides
 from matchform.models import linear
 from matchform.operators.backtests import by_market, pair_sides
-from matchform.operators.history import FORM_MEASURES, with_form_rates, with_history
+from matchform.operators.board import BOARD_MARKETS
+from matchform.operators.history import FORM_MEASURES, daily_history, with_form_rates, with_history
 from matchform.operators.standings import RANKS, per_game_rates, rank_teams, total_columns
 from matchform.operators.team_results import FORM_GAMES, SEASON_GAMES, latest_games, team_results
+from matchform.scaling.joins import join_as_of
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM
 from matchform.sources.store import Store
 
 OUTCOME_MODEL, OUTCOME_REPORT = "outcome_model", "outcome_model_report"
 TOTALS_MODEL, TOTALS_REPORT = "totals_model", "totals_model_report"
+TOTALS_MEANS = "totals_training_means"
 
 OUTCOMES = {"H": "p_home", "D": "p_draw", "A": "p_away"}
-# A team's margins over its opponents. Each is capped per game, so one feed error cannot dominate.
-MARGINS = {"goals": 6, "shots": 30, "shots_on_target": 15, "corners": 15}
+# A team's margins over its opponents, each with the size of a wide one. Margins pass through asinh
+# on that scale: a wider one always counts for more, but one feed error cannot dominate a season.
+MARGINS = {"goals": 4, "shots": 20, "shots_on_target": 10, "corners": 10}
 OUTCOME_FEATURES = (*(f"{name}_edge" for name in MARGINS), "points_edge", "form_edge")
 TOTALS_FEATURES = ("season_level", "division_level", "form_level")
 # Averages over few games are drawn toward their norm as if by this many ordinary games.
@@ -35,13 +35,16 @@ PRIOR_GAMES = 10
 
 _SIDES = ("home", "away")
 _WINDOWS = {"form": FORM_GAMES, "so_far": SEASON_GAMES}
+# Each market's match total, and whether it is known.
+_TOTALS = {f"{market}_sum": f"bigint({market}) + {market}_opponent" for market in MARKETS}
+_TOTALS |= {f"{market}_games": f"int({_TOTALS[f'{market}_sum']} IS NOT NULL)" for market in MARKETS}
 
 
 def outcome_examples(matches: DataFrame) -> DataFrame:
     """The decided matches between sides with a full form window, with the home side's edges."""
     measures = {
-        name: f"greatest(-{cap}, least({cap}, coalesce(bigint({name}) - {name}_opponent, 0)))"
-        for name, cap in MARGINS.items()
+        name: f"asinh(coalesce(bigint({name}) - {name}_opponent, 0) / {scale})"
+        for name, scale in MARGINS.items()
     }
     measures["points"] = "win - loss"
     results = team_results(matches, keep=("result_id", "ftr"))
@@ -100,35 +103,13 @@ def totals_examples(matches: DataFrame) -> DataFrame:
 
     The levels are those of the whole division, of both sides' seasons and of their last games.
     """
-    measures = dict(FORM_MEASURES)
-    for market, most in PLAUSIBLE_TOTALS.items():
-        total = f"bigint({market}) + {market}_opponent"
-        measures[f"{market}_sum"] = f"if({total} BETWEEN 0 AND {most}, {total}, 0)"
-        measures[f"{market}_games"] = f"int({total} BETWEEN 0 AND {most})"
-    sides = with_form_rates(with_history(team_results(matches), measures, _WINDOWS))
+    history = with_history(team_results(matches), FORM_MEASURES | _TOTALS, _WINDOWS)
     pairs = pair_sides(
-        sides.where(f"games = {FORM_GAMES}"),
+        with_form_rates(history).where(f"games = {FORM_GAMES}"),
         [*MARKETS, *MARKET_RATES, *_WINDOWS],
         keep=["match_date"],
-    ).join(_division_levels(matches), [*DIVISION, "match_date"])
-
-    def level(window: str):
-        def of_market(market: str) -> Column:
-            home, away = (
-                f"({side}.{window}.{market}_sum + {PRIOR_GAMES} * usual_{market})"
-                f" / ({side}.{window}.{market}_games + {PRIOR_GAMES})"
-                for side in _SIDES
-            )
-            return F.expr(f"({home} + {away}) / 2")
-
-        return of_market
-
-    return by_market(
-        pairs,
-        season_level=level("so_far"),
-        form_level=level("form"),
-        division_level=lambda market: F.col(f"usual_{market}"),
-    )
+    ).join(_division_levels(matches, "1 PRECEDING"), [*DIVISION, "match_date"])
+    return by_market(pairs, **{name: partial(_level, name) for name in TOTALS_FEATURES})
 
 
 def score_totals(store: Store, examples: DataFrame) -> DataFrame:
@@ -140,19 +121,56 @@ def score_totals(store: Store, examples: DataFrame) -> DataFrame:
     return examples.withColumn("predicted", predicted)
 
 
+def fit_totals(store: Store, training: DataFrame) -> None:
+    """Store each market's model, fitted on all the stored ``totals_examples`` given."""
+    store.replace(TOTALS_MEANS, training.groupBy("market").agg(F.avg("actual").alias("mean")))
+    one_row_per_market = F.broadcast(store.read(TOTALS_MEANS))
+    levelled = training.join(one_row_per_market, "market").withColumns(
+        {name: F.coalesce(name, "mean") for name in TOTALS_FEATURES}
+    )
+    fits = linear.fit_ridge(levelled, TOTALS_FEATURES, "actual", 1.0, model=F.col("market"))
+    models = {market: weights for market, (weights, _) in fits.items()}
+    store.replace(TOTALS_MODEL, linear.weights_table(store.spark, models))
+
+
+def score_fixtures(store: Store, board: DataFrame, matches: DataFrame) -> DataFrame:
+    """The stored models' totals for every rated fixture, beside the board's own ``formula``.
+
+    ``board`` has each fixture's ``div_code``, and ``matches`` are one season's. A fixture sees the
+    levels as they stood on the day before it, or the latest if it has no date. A division without
+    any earlier total is taken to be at the training mean.
+    """
+    eve = F.expr("coalesce(date_sub(match_date, 1), DATE '9999-12-31')")
+    rated = board.where("rank_diff IS NOT NULL").withColumn("match_date", eve)
+    levels = _division_levels(matches, "CURRENT ROW").drop("season")
+    fixtures = join_as_of(materialize(rated), levels, ["div_code"], "match_date")
+    days = materialize(daily_history(team_results(matches), _TOTALS, _WINDOWS))
+    for side in _SIDES:
+        own = [F.col("team").alias(f"{side}_team"), F.struct(*_WINDOWS).alias(side)]
+        timeline, club = days.select("div_code", "match_date", *own), ["div_code", f"{side}_team"]
+        fixtures = join_as_of(materialize(fixtures), timeline, club, "match_date")
+    for market, mean in store.read(TOTALS_MEANS).collect():
+        fixtures = fixtures.fillna(mean, f"usual_{market}")
+    markets = [
+        F.struct(
+            F.lit(name).alias("board_market"),
+            F.lit(market).alias("market"),
+            F.col(f"predicted_{name}").alias("formula"),
+            *[_level(feature, market).alias(feature) for feature in TOTALS_FEATURES],
+        )
+        for name, market in BOARD_MARKETS.items()
+    ]
+    scored = score_totals(store, fixtures.select("fixture_id", F.inline(F.array(*markets))))
+    return scored.selectExpr("fixture_id", "board_market AS market", "formula", "predicted")
+
+
 def learn_totals(store: Store, matches: DataFrame, test_season: str) -> DataFrame:
     """Fit each market on the seasons before ``test_season``, store the models, and predict it.
 
     The stored report sets their mean squared error beside that of the tip formula.
     """
     examples = materialize(totals_examples(matches))
-    plausible = F.col("actual").between(0, max(PLAUSIBLE_TOTALS.values()))
-    earlier = examples.where(F.col("season") < test_season)
-    training = earlier.where(plausible).dropna(subset=TOTALS_FEATURES)
-    fits = linear.fit_ridge(training, TOTALS_FEATURES, "actual", 1.0, model=F.col("market"))
-    models = {market: weights for market, (weights, _) in fits.items()}
-    store.replace(TOTALS_MODEL, linear.weights_table(store.spark, models))
-
+    fit_totals(store, examples.where(F.col("season") < test_season))
     scored = score_totals(store, examples.where(F.col("season") == test_season))
     report = scored.groupBy("market").agg(
         F.count("*").alias("matches"),
@@ -187,15 +205,28 @@ def rating_weights(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     return table.selectExpr("term", "weight", f"{examples}L AS examples")
 
 
-def _division_levels(matches: DataFrame) -> DataFrame:
-    """Each division's mean totals before each of its match days; null before it has any."""
+def _level(feature: str, market: str) -> Column:
+    """One of the ``TOTALS_FEATURES``, from the division's usual total and both sides' histories."""
+    if feature == "division_level":
+        return F.col(f"usual_{market}")
+    window = "form" if feature == "form_level" else "so_far"
+    home, away = (
+        f"(coalesce({side}.{window}.{market}_sum, 0) + {PRIOR_GAMES} * usual_{market})"
+        f" / (coalesce({side}.{window}.{market}_games, 0) + {PRIOR_GAMES})"
+        for side in _SIDES
+    )
+    return F.expr(f"({home} + {away}) / 2")
+
+
+def _division_levels(matches: DataFrame, up_to: str) -> DataFrame:
+    """Each division's mean totals by match day, ``up_to`` a frame bound; null before it has any."""
     aggregates, levels = [], []
     earlier_days = (
         f"PARTITION BY {', '.join(DIVISION)} ORDER BY match_date"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        f" ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"
     )
-    for market, most in PLAUSIBLE_TOTALS.items():
-        total = F.when(both_sides(market).between(0, most), both_sides(market))
+    for market in MARKETS:
+        total = both_sides(market)
         aggregates += [F.sum(total).alias(f"{market}_sum"), F.count(total).alias(f"{market}_games")]
         levels.append(
             f"try_divide(sum({market}_sum) OVER ({earlier_days}),"

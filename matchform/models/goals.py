@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.numbers import round_scaled
-from matchform.functions.outcomes import PLAUSIBLE_TOTALS
 from matchform.operators.aliases import table_teams
 from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import table_order
-from matchform.scaling.lineage import materialize, materialize_as_table
+from matchform.scaling.lineage import materialize, materialize_as_table, temporary_tables
 from matchform.scaling.ordering import number_rows
 from matchform.sources.store import Store
 
@@ -26,16 +25,21 @@ CLUB_PRIOR_GOALS = 15
 DIVISION_PRIOR_GOALS = 100
 # The assumed goals per side until there are results.
 PRIOR_RATE = 1.3
+# The fit ends once no strength is further than this share from its own re-estimate.
+TOLERANCE = 0.005
 
+# Full steps would let attacks and defences overshoot each other back and forth.
+_STEP = 0.75
 
-def fit_strengths(matches: DataFrame, clubs: DataFrame, passes: int = 2) -> DataFrame:
+
+def fit_strengths(matches: DataFrame, clubs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Attack, defence and usual goal rates for each ``div_code`` and ``team`` of ``clubs``.
 
-    A club is followed by name through seasons and divisions, and older games weigh less. Each pass
-    compares the goals it scored and conceded with those expected of its opponents so far.
+    Every match with two non-negative goal counts is used as it is. A club is followed by name
+    through seasons and divisions, and older games weigh less. Each pass compares the goals it
+    scored and conceded with those expected of its opponents, until the strengths have settled.
     """
-    plausible = f"least(fthg, ftag) >= 0 AND bigint(fthg) + ftag <= {PLAUSIBLE_TOTALS['goals']}"
-    scores = latest_results(matches, ["fthg", "ftag"]).where(plausible)
+    scores = latest_results(matches, ["fthg", "ftag"]).where("fthg >= 0 AND ftag >= 0")
     scores = materialize_as_table(scores.drop("season", "loaded_at", "result_id", "versions"))
     home_rate, away_rate, last_day = scores.selectExpr(
         f"(coalesce(sum(fthg), 0) + {PRIOR_RATE}D) / (count(1) + 1)",
@@ -51,19 +55,8 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, passes: int = 2) -> Data
         f" away_team, home_team, ftag, fthg, {away_rate}D, {home_rate}D)"
         " AS (team, opponent, scored, conceded, rate, opponent_rate)",
     )
-    estimates = {
-        "attack": ("weight * scored", "weight * level * rate * defence"),
-        "defence": ("weight * conceded", "weight * level * opponent_rate * attack"),
-    }
-    updates = [
-        F.expr(f"{_shrunk(*x, CLUB_PRIOR_GOALS)} AS {name}") for name, x in estimates.items()
-    ]
-    faced = sides.selectExpr("*", "1D AS attack", "1D AS defence")
-    for _ in range(passes):
-        strengths = materialize_as_table(faced.groupBy("team").agg(*updates))
-        faced = sides.join(strengths.withColumnRenamed("team", "opponent"), "opponent")
     return (
-        clubs.join(strengths, "team", "left")
+        clubs.join(_settled_strengths(sides, tolerance), "team", "left")
         .join(levels, "div_code", "left")
         .fillna(1.0, ["attack", "defence", "level"])
         .selectExpr(
@@ -150,5 +143,32 @@ def projected_standings(totals: DataFrame, fixtures: DataFrame, forecast: DataFr
     return number_rows(projected, ["div_code"], order, "projected_pos")
 
 
+def _settled_strengths(sides: DataFrame, tolerance: float) -> DataFrame:
+    """Re-estimate every club against its opponents until none is off by ``tolerance``."""
+    sums = {
+        "scored": "scored",
+        "conceded": "conceded",
+        "due_for": "level * rate",
+        "due_against": "level * opponent_rate",
+    }
+    estimates = [
+        F.expr(f"{_shrunk('scored', 'due_for * defence', CLUB_PRIOR_GOALS)} AS new_attack"),
+        F.expr(f"{_shrunk('conceded', 'due_against * attack', CLUB_PRIOR_GOALS)} AS new_defence"),
+    ]
+    steps = [f"{x} * pow(new_{x} / {x}, {_STEP}) AS {x}" for x in ("attack", "defence")]
+    error = "greatest(abs(ln(new_attack / attack)), abs(ln(new_defence / defence))) AS error"
+    with temporary_tables(sides.sparkSession) as store:
+        totals = [F.expr(f"sum(weight * {value}) AS {name}") for name, value in sums.items()]
+        meetings = store(sides.groupBy("team", "opponent").agg(*totals))
+        average = ["1D AS attack", "1D AS defence"]
+        strengths = meetings.select("team").distinct().selectExpr("team", *average)
+        while True:
+            faced = meetings.join(strengths.withColumnRenamed("team", "opponent"), "opponent")
+            estimated = faced.groupBy("team").agg(*estimates).join(strengths, "team")
+            strengths = store(estimated.selectExpr("team", *steps, error))
+            if strengths.where(F.col("error") > tolerance).isEmpty():
+                return materialize_as_table(strengths.drop("error"))
+
+
 def _shrunk(actual: str, expected: str, prior_goals: float) -> str:
     return f"(sum({actual}) + {prior_goals}) / (sum({expected}) + {prior_goals})"

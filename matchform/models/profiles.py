@@ -32,8 +32,11 @@ def season_profiles(matches: DataFrame) -> DataFrame:
     return rates.selectExpr(*TEAM, f"array({', '.join(standardised)}) AS point")
 
 
-def similar_teams(profiles: DataFrame, count: int = 5, reach: float = 0.5) -> DataFrame:
-    """The ``count`` nearest clubs to each of one season's profiles; exact with ``reach=1``."""
+def similar_teams(profiles: DataFrame, count: int = 5, reach: float = 1.0) -> DataFrame:
+    """The ``count`` nearest clubs to each of one season's profiles.
+
+    The search is exact at any size. A ``reach`` below 1 makes it faster and lets it miss a few.
+    """
     points = profiles.select(F.struct("div_code", "team").alias("id"), "point")
     return nearest_neighbours(points, len(PROFILE), count, reach).selectExpr(
         "id.*",

@@ -6,7 +6,9 @@ from matchform.models import anomalies, forecasts, goals, profiles, ratings
 from matchform.operators.result_quality import decided_matches
 from matchform.operators.standings import team_totals
 from matchform.operators.team_results import team_results
+from matchform.plans.board import unordered_board
 from matchform.plans.names import resolved_fixtures
+from matchform.scaling.lineage import materialize
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source
@@ -22,9 +24,12 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.colley_ratings(decided_matches(read_source(spark, data_dir, "match_results")))
 
 
-def similar_teams(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
+def similar_teams(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, reach: float = 1.0
+) -> DataFrame:
     """The five clubs in any league with the most similar season profile to each club."""
-    return profiles.similar_teams(profiles.season_profiles(read_season(spark, data_dir, season)))
+    clubs = profiles.season_profiles(read_season(spark, data_dir, season))
+    return profiles.similar_teams(clubs, reach=reach)
 
 
 def team_styles(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -49,6 +54,23 @@ def match_totals_model(
     return forecasts.learn_totals(Store(spark, root), matches, season)
 
 
+def score_fixtures(
+    spark: SparkSession,
+    data_dir: str,
+    season: str = CURRENT_SEASON,
+    root: str | None = None,
+    train: bool = True,
+) -> DataFrame:
+    """Model forecasts of every rated fixture's totals; without ``train``, from stored models."""
+    store = Store(spark, root)
+    if train:
+        matches = read_source(spark, data_dir, "match_results")
+        earlier = matches.where(matches["season"] < season)
+        forecasts.fit_totals(store, materialize(forecasts.totals_examples(earlier)))
+    board = unordered_board(spark, data_dir, season)
+    return forecasts.score_fixtures(store, board, read_season(spark, data_dir, season))
+
+
 def rating_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the rating's ten ranks foretells about the next six games."""
     return forecasts.rating_weights(read_source(spark, data_dir, "match_results"))
@@ -72,6 +94,8 @@ def projected_standings(
     return goals.projected_standings(totals, resolved_fixtures(spark, data_dir), forecast)
 
 
-def unusual_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_results(
+    spark: SparkSession, data_dir: str, min_surprise: float = anomalies.MIN_SURPRISE
+) -> DataFrame:
     """The matches with implausible counts, most surprising first, as feed errors to review."""
-    return anomalies.unusual_results(read_source(spark, data_dir, "match_results"))
+    return anomalies.unusual_results(read_source(spark, data_dir, "match_results"), min_surprise)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs import alias_upkeep
-from matchform.models.name_matcher import match_names
-from matchform.operators import aliases, name_audit
+from matchform.models.name_matcher import HELD_OUT_EVERY, match_names
+from matchform.operators import aliases, fixture_checks, name_audit
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source, read_sources
@@ -84,9 +84,19 @@ def club_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_name_matcher(
-    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    season: str = CURRENT_SEASON,
+    held_out_every: int = HELD_OUT_EVERY,
+    root: str | None = None,
 ) -> DataFrame:
-    """Each unmapped fixture name linked to a club, with a confidence learned from the lookup."""
+    """Each unmapped fixture name linked to a club of ``season``, the one that is being played."""
     fixtures, lookup, leagues = read_sources(spark, data_dir, *LISTING_INPUTS)
     matches = read_season(spark, data_dir, season)
-    return match_names(Store(spark, root), fixtures, matches, lookup, leagues)
+    return match_names(Store(spark, root), fixtures, matches, lookup, leagues, held_out_every)
+
+
+def aliases_from_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who really played each listed name's fixtures, to find missing and wrong aliases."""
+    inputs = ("fixture_pages", "leagues", "team_aliases", "match_results")
+    return fixture_checks.aliases_from_schedule(*read_sources(spark, data_dir, *inputs))

@@ -1,17 +1,9 @@
 """Queries that iterate, fit models or search give no rows, and no error, on empty tables."""
 
-import pyarrow.parquet as pq
 import pytest
 
-from matchform.plans import board, fixtures, history, models, names, results
-from matchform.schemas import SOURCE_SCHEMAS
-from tests.helpers import arrow_table, tuples
-
-
-def write_tables(folder, **rows: list) -> str:
-    for name in SOURCE_SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
+from matchform.plans import board, fixtures, history, models, names, page_requests, results
+from tests.helpers import tuples, write_tables
 
 
 @pytest.mark.parametrize(
@@ -29,6 +21,10 @@ def write_tables(folder, **rows: list) -> str:
         models.team_styles,
         models.rating_weights,
         models.fixture_goal_model,
+        models.score_fixtures,
+        names.aliases_from_schedule,
+        page_requests.refreshed_pages,
+        results.incremental_form_table,
     ],
 )
 def test_no_input_gives_no_rows(spark, tmp_path, query):

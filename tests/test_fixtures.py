@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from matchform.functions.dates import DATE_RULES, header_date
 from matchform.operators.fixtures import FIXTURE_COLUMNS, extract_fixtures
-from matchform.plans import fixtures, streams
+from matchform.plans import fixtures, names, streams
 from matchform.plans.results_sql import LATEST_RESULTS
 from matchform.plans.steps import page_steps
 from matchform.schemas import FIXTURE_KEY
 from matchform.sources.pages import html_table_rows
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, only, tuples
+from tests.helpers import assert_same_rows, frame, only, tuples, write_tables
 from tests.worked_examples import PAGE
 
 
@@ -164,3 +164,29 @@ def test_reconciliation(spark, data, walked):
     expected = data.sql(statement, announced=[row for row in walked if not row["reason"]])
     assert {row["outcome"] for row in expected} == {"played", "postponed", "missing"}
     assert_same_rows(fixtures.reconcile_fixtures(spark, data.path), expected)
+
+
+def test_aliases_from_the_schedule(spark, tmp_path):
+    def page(day: int, *matches: str) -> str:
+        rows = "".join(f"<tr><td>{match}</td><td>15:00</td></tr>" for match in matches)
+        return f"<tbody><tr><th>Sat {day}/12</th></tr><tr><th> Oak</th></tr>{rows}</tbody>"
+
+    listings = [page(14, "Reds v Birch FC", "Blues v Dune")] * 2
+    listings += [page(21, "Dune v Reds", "Blues v Birch FC"), page(28, "Reds v Dune", "Elm v Fir")]
+    played = [(14, "Alder", "Birch"), (14, "Alder", " Birch"), (14, "Cedar", "Dune")]
+    played += [(21, "Dune", "Alder"), (21, "Ash", "Birch"), (28, "Yew", "Dune"), (29, "Oak", "Fir")]
+    folder = write_tables(
+        tmp_path,
+        fixture_pages=[(n, "", datetime(2024, 12, 9), html) for n, html in enumerate(listings)],
+        match_results=[
+            (n, "2425", "X1", date(2024, 12, day), None, home, away)
+            for n, (day, home, away) in enumerate(played)
+        ],
+        team_aliases=[("Birch FC", "Birch"), ("Blues", "Cedar"), ("Dune", "Dune")],
+        leagues=[("X1", "Oak")],
+    )
+    assert tuples(names.aliases_from_schedule(spark, folder)) == [
+        ("X1", "Blues", "Ash", 1, 2, "Cedar", "contradicted"),
+        ("X1", "Dune", "Dune", 1, 1, "Dune", "confirmed"),
+        ("X1", "Reds", "Alder", 2, 3, None, "unmapped"),
+    ]

@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from datetime import date
+from itertools import permutations
 from operator import itemgetter
 from statistics import fmean
 
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.models import anomalies, forecasts, goals, profiles, ratings
+from matchform.models import anomalies, forecasts, goals, linear, profiles, ratings
 from matchform.operators.standings import RANKS
 from matchform.plans import board_sql, history_sql, models, names_sql, results_sql, standings_sql
 from matchform.scaling import groups
@@ -17,7 +19,7 @@ from matchform.schemas import COUNT_COLUMNS, TEAM
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, only, records, tuples
+from tests.helpers import assert_same_rows, frame, only, records, tuples, write_tables
 
 DECIDED = f"""
     FROM ({results_sql.LATEST_RESULTS}) WHERE home_team <> away_team AND ftr IN ('H', 'D', 'A')"""
@@ -97,6 +99,17 @@ def test_similar_teams(spark, data):
         assert named == pytest.approx(sorted(distances.values())[:5])
 
 
+def test_similar_teams_stay_exact_beyond_one_cell(spark):
+    points = np.random.default_rng(6).normal(size=(3000, len(profiles.PROFILE)))
+    rows = [("X1", f"{number:04}", point) for number, point in enumerate(points.tolist())]
+    clubs = frame(spark, "div_code string, team string, point array<double>", rows)
+    assert tuples(profiles.similar_teams(clubs), "team", "neighbour_no", "other_team") == [
+        (f"{number:04}", place, f"{other:04}")
+        for number, point in enumerate(points)
+        for place, other in enumerate(np.linalg.norm(points - point, axis=1).argsort()[1:6], 1)
+    ]
+
+
 def test_team_styles_are_tight_clusters(spark, larger_data):
     points = standardised_profiles(larger_data)
     rows = models.team_styles(spark, larger_data.path).collect()
@@ -183,6 +196,83 @@ def test_goal_model_beats_the_mean_on_later_results(spark, larger_data):
     assert errors["model"] < 0.99 * errors["baseline"]
 
 
+def test_every_goal_of_a_huge_win_counts_and_the_fit_settles(spark):
+    def season(division: str, winning_goals: int) -> list[dict]:
+        pairings = enumerate(permutations([f"{division} {club}" for club in "ABCD"], 2), 1)
+        return [
+            dict(season="2425", div_code=division, match_date=date(2025, 1, day), ftag=int(day > 1))
+            | dict(home_team=home, away_team=away, fthg=winning_goals if day == 1 else 1)
+            for day, (home, away) in pairings
+        ]
+
+    matches = frame(spark, "match_results", season("X", 1) + season("Y", 20) + season("Z", 21))
+    clubs = frame(spark, "div_code string, team string", [(x, f"{x} A") for x in "XYZ"])
+    fits = [goals.fit_strengths(matches, clubs, tolerance) for tolerance in (goals.TOLERANCE, 1e-4)]
+    usual, exact = ([attack for _, attack in tuples(fit, "team", "attack")] for fit in fits)
+    assert usual[0] < 1.2 < usual[1] < usual[2]
+    assert usual == pytest.approx(exact, rel=goals.TOLERANCE)
+
+
+def test_extreme_counts_reach_the_models(spark, tmp_path):
+    def matches(first_goals: int):
+        return frame(
+            spark,
+            "match_results",
+            [
+                dict(result_id=day, season="2324", div_code="X1", match_date=date(2024, 1, day))
+                | dict(home_team="A", away_team="B", fthg=home_goals, ftag=0, ftr="H")
+                for day, home_goals in enumerate([first_goals, 1, 1, 1, 1, 1, 2, 100], 1)
+            ],
+        )
+
+    edges = [tuples(forecasts.outcome_examples(matches(n)), "goals_edge")[0] for n in (30, 31)]
+    assert edges[0] < edges[1]
+    examples = forecasts.totals_examples(matches(31))
+    assert tuples(examples, "actual", "division_level") == [(2, 36 / 6), (100, 38 / 7)]
+    store = Store(spark, tmp_path)
+    forecasts.fit_totals(store, examples)
+    predictions = forecasts.score_totals(store, examples).collect()
+    assert fmean(row.predicted for row in predictions) == pytest.approx(51)
+
+
+def test_stored_models_score_fixtures_better_than_the_formula(spark, larger_data, tmp_path):
+    scored = records(models.score_fixtures(spark, larger_data.path, root=str(tmp_path)))
+    formulas = larger_data.sql(f"""
+        SELECT fixture_id, replace(market, 'predicted_', '') AS market, formula
+        FROM (UNPIVOT ({board_sql.FIXTURE_BOARD}) ON COLUMNS('predicted_.*')
+              INTO NAME market VALUE formula)""")
+    assert_same_rows(only(scored, "fixture_id", "market", "formula"), formulas)
+    statement = f"""
+        SELECT avg((predicted - actual) ** 2) AS model, avg((formula - actual) ** 2) AS formula
+        FROM scored JOIN ({board_sql.SETTLED_TIPS}) USING (fixture_id, market) GROUP BY market"""
+    errors = larger_data.sql(statement, scored=scored)
+    assert len(errors) == 4 and all(error["model"] < error["formula"] for error in errors)
+    again = models.score_fixtures(spark, larger_data.path, root=str(tmp_path), train=False)
+    assert_same_rows(again, scored)
+    assert Store(spark, tmp_path).superseded_folders() == []
+
+
+def test_a_fixture_is_scored_from_earlier_results_only(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    weights = {"goals": {"intercept": 0.0, "division_level": 0.5, "form_level": 0.5}}
+    store.replace(forecasts.TOTALS_MODEL, linear.weights_table(spark, weights))
+    means = frame(spark, "market string, mean double", [("goals", 3)])
+    store.replace(forecasts.TOTALS_MEANS, means)
+    pair = dict(season="2425", div_code="X1", league="Oak", home_team="A", away_team="B")
+    days = [date(2025, 1, 10), date(2025, 1, 20), date(2025, 1, 21), None]
+    played = [dict(pair, result_id=n, match_date=days[n], fthg=6 * n, ftag=2) for n in (0, 1)]
+    folder = write_tables(
+        tmp_path,
+        match_results=played,
+        fixture_list=[dict(pair, fixture_id=n, match_date=day) for n, day in enumerate(days)],
+        leagues=[("X1", "Oak")],
+    )
+    scored = models.score_fixtures(spark, folder, root=store.root, train=False).collect()
+    by_fixture = {row.fixture_id: row.predicted for row in scored if row.market == "goals"}
+    assert by_fixture == {0: 3, 1: 2, 2: 5, 3: 5}
+    assert all(row.predicted == row.formula for row in scored if row.market != "goals")
+
+
 def test_goal_probabilities_are_those_of_two_poisson_counts(spark):
     means = [(1.5, 1.1), (0.01, 0.02), (0.2, 9.0), (40.0, 3.0), (900.0, 880.0)]
     rows = goals.with_goal_probabilities(

@@ -3,12 +3,14 @@
 import random
 from itertools import permutations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchform.functions.similarity import batch_scorer, name_similarity
 from matchform.models import name_matcher
+from matchform.operators.name_audit import rank_suggestions
 from matchform.operators.name_search import best_matches, with_token_text
 from matchform.plans import names, names_sql
 from matchform.plans.standings_sql import TEAM_RESULTS
@@ -64,8 +66,8 @@ def test_batch_scorer_follows_the_definition(one, other):
     swaps = [str.maketrans("abλ", "".join(letters)) for letters in permutations("abλz", 3)]
     texts = [" ".join(sorted(other.translate(swap).split())) for swap in swaps]
     expected = [similarity(one, text) for text in texts]
-    assert batch_scorer(texts)(one).tolist() == expected
-    assert batch_scorer(texts[:2])(one).tolist() == expected[:2]
+    for chosen in (np.arange(24), np.arange(23, 4, -1), np.array([7, 2])):
+        assert batch_scorer(texts)(one, chosen).tolist() == [expected[row] for row in chosen]
 
 
 def test_alias_scores(spark, data):
@@ -96,9 +98,38 @@ def test_search_is_exact_at_every_floor_and_across_tiles(spark, crowded):
     )
 
 
-def test_audit(spark, data):
+def test_a_hot_division_is_searched_exactly_without_scoring_all_pairs(spark):
+    rng, scored = random.Random(4), []
+
+    def club() -> str:
+        syllables = (rng.choice("bcdfghklmnprstvw") + rng.choice("aeiou") for _ in range(5))
+        ending = rng.choice(["United", "City", "Town", "Rovers", "Athletic", ""])
+        return f"{''.join(syllables)[: rng.randint(5, 10)]} {ending}".strip()
+
+    for size in (200, 2000):
+        clubs, wanted = {club() for _ in range(size)}, {club() for _ in range(size // 40)}
+        pairs, columns = spark.sparkContext.accumulator(0), "div_code string, team_name string"
+        found = best_matches(
+            with_token_text(frame(spark, f"{columns}, floor int", [("X", x, 0) for x in wanted])),
+            with_token_text(frame(spark, columns, [("X", name) for name in clubs])),
+            top=3,
+            scope=["div_code"],
+            scored_pairs=pairs,
+        )
+        assert tuples(found, "team_name", "suggestion_no", "candidate", "score") == sorted(
+            (name, place, *best)
+            for name in wanted
+            for place, best in enumerate(ranked_candidates(name, clubs)[:3], 1)
+        )
+        scored.append(pairs.value)
+    assert 0 < scored[1] < 0.1 * len(clubs) * len(wanted)
+    assert scored[1] < 50 * scored[0], "all pairs would be a hundred times as many"
+
+
+@pytest.mark.parametrize("query", [names.alias_audit, name_steps.rank_suggestions])
+def test_audit(spark, data, query):
     expected = [{**row, "suggestion_no": i} for i, row in enumerate(exact_audit(data), 1)]
-    assert_same_rows(names.alias_audit(spark, data.path), expected)
+    assert_same_rows(query(spark, data.path), expected)
 
 
 def test_best_match_step(spark, data):
@@ -108,7 +139,7 @@ def test_best_match_step(spark, data):
 
 
 def test_suggestions_are_ranked_with_unmatched_names_last(spark, data):
-    rows = name_steps.rank_suggestions(spark, data.path).collect()
+    rows = rank_suggestions(names.approx_alias_audit(spark, data.path)).collect()
     rows.sort(key=lambda row: (-(row.score or -1), row.team_name, row.origin))
     assert rows[-1].score is None
     assert [row.suggestion_no for row in rows] == list(range(1, len(rows) + 1))
@@ -164,3 +195,15 @@ def test_learned_matcher_recovers_aliases_hidden_from_it(spark, larger_data, tmp
     rules = dict(tuples(store.read(name_matcher.WORD_RULES), "word", "meaning"))
     assert (rules["fc"], rules["utd"]) == ("", "united")
     assert store.read(name_matcher.LINK_REPORT).first()["accuracy"] >= 0.9
+
+
+def test_the_matcher_learns_from_the_aliases_that_it_was_measured_on(spark, tmp_path):
+    clubs = [f"{town} United" for town in ("Alder", "Birch", "Cedar")]
+    aliases = frame(spark, "team_aliases", [(x.replace("United", "Utd"), x) for x in clubs])
+    fixtures = frame(spark, "fixture_list", [{"home_team": "Dune Utd", "away_team": "Alder Utd"}])
+    played = [{"div_code": "X1", "home_team": club, "away_team": "Dune United"} for club in clubs]
+    inputs = (fixtures, frame(spark, "match_results", played), aliases, frame(spark, "leagues", []))
+    store = Store(spark, tmp_path)
+    links = name_matcher.match_names(store, *inputs, held_out_every=1)
+    assert tuples(links, "team_name", "best_match") == [("Dune Utd", "Dune United")]
+    assert tuples(store.read(name_matcher.WORD_RULES)) == [("utd", "united", 3, 3)]
