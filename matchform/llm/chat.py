@@ -19,6 +19,7 @@ LOSS_ROLE = "assistant"
 # The start of a reference is escaped first and restored last. No two of these can overlap.
 _IN_TEXTS = ("&#", TURN_START, TURN_END)
 _IN_ROLES = (*_IN_TEXTS, "\n")
+_PAGE = 1024
 
 
 def format_trees(
@@ -85,12 +86,21 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, loss_mask: Column) -> Column:
-    """All text under a loss mask, unescaped, with nothing between the turns."""
+    """All text under a loss mask, unescaped, with nothing between the turns.
 
-    def under(span: Column) -> Column:
-        return _unescape(F.substr(formatted, span["start"] + 1, span["length"]), _IN_TEXTS)
+    Finding a code point takes a scan of the text before it, so the text is first cut into pages.
+    """
+
+    def under(pages: Column, span: Column) -> Column:
+        first, count = F.floor(span["start"] / _PAGE) + 1, F.floor(span["length"] / _PAGE) + 2
+        nearby = F.array_join(F.slice(pages, first.cast("int"), count.cast("int")), "")
+        return _unescape(F.substr(nearby, span["start"] % _PAGE + 1, span["length"]), _IN_TEXTS)
+
+    def masked(pages: Column) -> Column:
+        return F.array_join(F.transform(loss_mask, lambda span: under(pages, span)), "")
 
-    return F.array_join(F.transform(loss_mask, under), "")
+    pages = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    return F.transform(F.array(pages), masked)[0]
 
 
 def read_back(conversations: DataFrame) -> DataFrame:

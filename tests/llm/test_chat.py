@@ -66,6 +66,11 @@ def test_control_strings_and_odd_turns_round_trip(spark):
     assert_read_back(spark, turns)
 
 
+def test_one_conversation_may_hold_most_of_the_rows(spark, crowded):
+    turns = [(1, n, ("user", "assistant")[n % 2], "é🙂x" * (n % 40)) for n in range(5000)]
+    assert_read_back(spark, [*turns, (2, 0, "user", "short")])
+
+
 def test_the_best_branch_is_written_with_its_mask(spark):
     messages = frame(
         spark,
