@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, map_texts, ranges, text_chunks
-from matchform.llm.deobfuscation import Restorer, count_grams, valid_text
+from matchform.llm.deobfuscation import MAX_GRAMS, Restorer, count_grams, valid_text
 from matchform.llm.fragments import once_per_worker
 from matchform.llm.words import NOT_LETTERS, RunHasher, Words, mix
 from matchform.scaling.joins import join_lookup
@@ -55,6 +55,7 @@ def train_toxicity(
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = MAX_TERMS,
+    max_grams: int = MAX_GRAMS,
 ) -> ToxicityModel:
     """Fit the language model on all ``documents`` and the classifier on those with ``labels``.
 
@@ -64,7 +65,7 @@ def train_toxicity(
     count once. Without labels, every text scores one third.
     """
     spark = documents.sparkSession
-    grams = count_grams(documents)
+    grams = count_grams(documents, max_grams)
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     with temporary_tables(spark) as store:
