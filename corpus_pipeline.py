@@ -4,14 +4,19 @@ Toxic documents go, one of each group of near duplicates stays, passages that an
 has are cut, and the rest is encoded and packed. Each stage works on all that the one before kept.
 Null and empty texts, null and repeated ids and empty tables are treated as each operator describes,
 and all stages but the last keep the columns of the documents, extra ones included.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import packing, simhash, substrings, toxicity
 from matchform.llm.queries import packing_encoder, read_table, toxicity_model
 from matchform.scaling.lineage import materialize_as_table, temporary_tables
+from matchform.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return materialize_as_table(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the packed sequences of a corpus, one row each."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences as Parquet")
+    arguments = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), arguments.data)).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()
