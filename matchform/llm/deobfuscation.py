@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import cut_bytes, map_texts, text_chunks
+from matchform.llm.bounded import most_frequent
 from matchform.llm.fragments import FragmentCache, once_per_worker
 from matchform.llm.words import NOT_LETTERS, Words
+from matchform.scaling.lineage import temporary_tables
 
 ORDER = 5
 MAX_GRAMS = 300_000
@@ -71,8 +73,8 @@ _AMBIGUOUS = re.compile(
 def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[int, int]:
     """The language model: how often up to ``ORDER`` letters follow each other in all the texts.
 
-    Counts cover every document. The ``max_grams`` most frequent are kept, which bounds the model;
-    a rarer one is estimated from its shorter contexts.
+    Counts cover every document. At most ``max_grams`` of the most frequent are kept, which bounds
+    the model; a rarer one is estimated from its shorter contexts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +86,9 @@ def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[int, i
     longest = counted.groupBy("gram").agg(F.sum("n").alias("n"))
     endings = ", ".join(f"gram & {mask}L" for mask in _MASKS)
     grams = longest.selectExpr(f"explode(array({endings})) AS gram", "n")
-    totals = grams.groupBy("gram").agg(F.sum("n").alias("n"))
-    kept = totals.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
+    with temporary_tables(documents.sparkSession) as store:
+        totals = store(grams.groupBy("gram").agg(F.sum("n").alias("n")))
+        kept = most_frequent(totals, "n", max_grams).toArrow()
     return dict(zip(*kept.to_pydict().values()))
 
 

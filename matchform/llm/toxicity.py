@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import bounds_of, map_texts, ranges, text_chunks
+from matchform.llm.bounded import sample_by_key
 from matchform.llm.deobfuscation import MAX_GRAMS, Restorer, count_grams, valid_text
 from matchform.llm.fragments import once_per_worker
 from matchform.llm.words import NOT_LETTERS, RunHasher, Words, mix
@@ -69,7 +70,7 @@ def train_toxicity(
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     with temporary_tables(spark) as store:
-        sample = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows))
+        sample = store(sample_by_key(store(known), "doc_id", max_training_rows))
         labelled = documents.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
         restored = store(_restored_examples(labelled, grams))
         # Bounded once more, since one labelled id may stand on any number of rows.

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from matchform.llm.bounded import sample_by_key
 from matchform.scaling.groups import spread
 from matchform.scaling.joins import broadcast_if_small
 from matchform.scaling.lineage import materialize_as_table
@@ -42,9 +43,7 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def sample_vectors(vectors: DataFrame, rows: int) -> dict[int, np.ndarray]:
     """At most ``rows`` of the stored ``vectors``, chosen by a hash of their ids, by dimension."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(max(vectors.count(), 1)))
-    drawn = vectors.where(draw < rows).orderBy(draw, "vec_id").limit(rows)
-    sample = drawn.toArrow()["embedding"].combine_chunks()
+    sample = sample_by_key(vectors, "vec_id", rows).toArrow()["embedding"].combine_chunks()
     sizes = sample.value_lengths().to_numpy()
     return {int(size): as_matrix(sample.filter(sizes == size), float) for size in np.unique(sizes)}
 

@@ -38,7 +38,8 @@ def model(spark, corpus_dir) -> toxicity.ToxicityModel:
 
 def test_grams_are_counted_over_all_texts(spark):
     texts = ["Abc abc, abd", None, "bcdefgh 12 é"] * 3
-    grams = deobfuscation.count_grams(document_frame(spark, list(enumerate(texts))))
+    documents = document_frame(spark, list(enumerate(texts)))
+    grams = deobfuscation.count_grams(documents)
     padded = [f"    {word} " for text in texts for word in re.findall(r"[^\W\d]+", text or "")]
     expected = Counter(
         word[end - length : end].lower()
@@ -47,6 +48,8 @@ def test_grams_are_counted_over_all_texts(spark):
         for length in range(1, 6)
     )
     assert sorted(grams.values()) == sorted(expected.values())
+    frequent = {gram: count for gram, count in grams.items() if count > 3}
+    assert deobfuscation.count_grams(documents, len(frequent) + 1) == frequent
 
 
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
