@@ -68,15 +68,17 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``; rows without one come last. Hashes of the text and
     then of the other columns decide between rows that share a ``doc_id``.
     """
-    key = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS version) AS key")
-    grouped = _grouped(documents, [key], shingle_words, max_distance)
-    kept = grouped.groupBy("root").agg(F.min("key").alias("key"))
+    key = {"unnamed": "doc_id IS NULL", "id": "coalesce(doc_id, 0)", "version": "xxhash64(text)"}
+    identity = [F.expr(value).alias(name) for name, value in key.items()]
+    grouped = _grouped(documents, identity, shingle_words, max_distance)
+    kept = grouped.groupBy("root").agg(F.min(F.struct(*key)).alias("key")).select("key.*")
     others = F.xxhash64(F.col("row").dropFields("text").cast("string"))
+    # Repeated rows are thinned in every map task, and the join reuses the window's partitioning.
     return (
-        documents.select(key, F.struct("*").alias("row"))
-        .join(kept, "key", "left_semi")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(others)))
+        documents.select(*identity, F.struct("*").alias("row"))
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*key).orderBy(others)))
         .where("copy = 1")
+        .join(kept, list(key))
         .select("row.*")
     )
 

@@ -148,7 +148,8 @@ def page_settings(requests: DataFrame, shown: PageTables) -> DataFrame:
     positions = named.groupBy("league", "team").agg(
         *[F.expr(f"collect_list(pos) FILTER (WHERE table_kind = '{x}') AS {x}") for x in _KINDS]
     )
-    both = "sort_array(array_union(coalesce(home.{0}, array()), coalesce(away.{0}, array())))"
+    sides = "array(home.{0}, if(away_team = home_team, NULL, away.{0}))"
+    both = f"sort_array(flatten(array_compact({sides})))"
     return materialize(
         join_both_sides(settings, positions, _KINDS, scope=["league"])
         .withColumns({f"{kind}_marked": F.expr(both.format(kind)) for kind in _KINDS})
@@ -280,7 +281,7 @@ def _board_lines(requests: DataFrame, board: DataFrame) -> DataFrame:
 
 def _standings_lines(requests: DataFrame, report: DataFrame) -> DataFrame:
     shown = join_lookup(report, requests.select("league").distinct(), ["league"], "left_semi")
-    content = ["team", *RECORD, *REPORT_RATES, "leader_games"]
+    content = ["div_code", "team", *RECORD, *REPORT_RATES, "leader_games"]
     return _lines(shown, "standings", ["table_kind", "league"], "pos", content)
 
 
