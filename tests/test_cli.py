@@ -30,12 +30,12 @@ def test_query_with_a_parameter(spark, data, tmp_path):
 
 def test_queries_about_named_teams(spark, data, tmp_path):
     def run(name: str):
-        teams = ["--set", "teams", "Alder", "--set", "teams", "Birch"]
+        teams = ["--set", "teams", "Alder", "--set", "teams", "Birch & Co"]
         main(["query", name, "--data", data.path, *teams, "--out", str(tmp_path / name)])
         return spark.read.parquet(str(tmp_path / name))
 
     for rows in (run("team_stats"), run("form_standings").where("marked")):
-        assert set(tuples(rows, "team")) == {("Alder",), ("Birch",)}
+        assert set(tuples(rows, "team")) == {("Alder",), ("Birch & Co",)}
 
 
 def test_refresh_from_a_folder_tree_then_sql(spark, data, tmp_path):
