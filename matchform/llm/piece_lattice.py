@@ -3,13 +3,14 @@
 A unigram model scores a path by its pieces' log probabilities. A BPE model has merge ranks instead,
 but its encoding is the only path on which every two neighbours are what merging their joined text
 gives (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So there a step costs
-nothing or is forbidden, and the same search yields exactly the BPE ids.
+nothing or is forbidden, and the same search yields exactly the BPE ids. Just one step into each
+boundary is allowed, so once it is found the others need no test.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from operator import add
 
 # SentencePiece scores an unknown character this far below the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -29,6 +30,7 @@ class PieceLattice:
         self._beginnings = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._gain = lru_cache(_CACHED_PAIRS)(self._merge_gain) if merging else self._unigram_gain
+        self._merging, self._longest = merging, max(map(len, scores))
 
     def split(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield the pieces of the best path while the characters are still arriving.
@@ -38,14 +40,19 @@ class PieceLattice:
         Once their backpointers all lead through one boundary, the pieces before it are final.
         """
         scores, beginnings, gain = self._scores, self._beginnings, self._gain
+        merging, forbidden = self._merging, -math.inf
+        unbeatable = 0.0 if merging else math.inf
         best = [0, 0.0, "", None]
-        window, next_check = [("", best)], 1
+        # Backpointers are first traced when the window can be full.
+        window, next_check = [("", best)], self._longest
         for position, character in enumerate(characters, 1):
-            survivors, best_score = [], -math.inf
+            survivors, best_score = [], forbidden
             for begun, path in window:
                 piece = begun + character
-                if piece in scores or not begun:
-                    score = path[_SCORE] + gain(path[_PIECE], piece)
+                if best_score < unbeatable and (piece in scores or not begun):
+                    # The lone character is tried last, when merging has ruled out all else.
+                    free = merging and not begun
+                    score = 0.0 if free else path[_SCORE] + gain(path[_PIECE], piece)
                     if score > best_score:
                         best, best_score = [position, score, piece, path], score
                 if piece in beginnings:
@@ -65,14 +72,21 @@ class PieceLattice:
 
     def _merge_gain(self, previous: str, piece: str) -> float:
         """0 if merging the characters of both, best and leftmost first, gives just these pieces."""
-        symbols = list(previous + piece)
-        while len(symbols) > 1:
-            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (top := max(ranks)) == -math.inf:
-                break
+        rank_of, never = self._scores.get, -math.inf
+        symbols, boundary = list(previous + piece), len(previous) - 1
+        ranks = [rank_of(pair, never) for pair in map(add, symbols, symbols[1:])]
+        while ranks and (top := max(ranks)) > never:
             place = ranks.index(top)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else -math.inf
+            if place == boundary:
+                return never
+            boundary -= place < boundary
+            symbols[place] += symbols.pop(place + 1)
+            del ranks[place]
+            if place:
+                ranks[place - 1] = rank_of(symbols[place - 1] + symbols[place], never)
+            if place < len(ranks):
+                ranks[place] = rank_of(symbols[place] + symbols[place + 1], never)
+        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else never
 
 
 def _meeting_point(window: list[tuple[str, list]]) -> list:
