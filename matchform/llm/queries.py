@@ -106,9 +106,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 
 def removed_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of those that it keeps."""
-    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), keep_spacing=False)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 

@@ -38,7 +38,9 @@ _SPAN = "struct<start: int, length: int, source_doc_id: long, source_start: int>
 _DIGEST_BYTES = 16
 
 
-def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = WINDOW_WORDS, keep_spacing: bool = True
+) -> DataFrame:
     """Cut every word that lies in ``window`` words which a smaller ``doc_id`` has as well.
 
     Returns for each row ``doc_id``, the remaining ``text``, ``n_words`` before the cut,
@@ -46,11 +48,13 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     Words are split at ASCII white space and compared unchanged. Windows are judged on the input,
     and repeats within a document stay. A cut word takes the white space after it along; the rest of
-    the text is untouched. A null text stays null and has no words. Rows that share a ``doc_id`` are
-    all returned and do not cut each other, and a row without one neither cuts nor is cut. Other
-    columns are ignored, and no documents give no rows. ``documents`` is read three times.
+    the text is untouched, or without ``keep_spacing`` is the kept words joined by one space. A null
+    text stays null and has no words. Rows that share a ``doc_id`` are all returned and do not cut
+    each other, and a row without one neither cuts nor is cut. Other columns are ignored, and no
+    documents give no rows. ``documents`` is read three times.
     """
-    return _with_cuts(documents.select("doc_id", "text"), window).select("row.doc_id", "cut.*")
+    cuts = _with_cuts(documents.select("doc_id", "text"), window, keep_spacing)
+    return cuts.select("row.doc_id", "cut.*")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -263,14 +267,14 @@ def _digests(words: Words, starts: np.ndarray, spans: pa.RecordBatch) -> pa.Arra
     return pa.array([sha256(text).digest()[:_DIGEST_BYTES] for text in texts], pa.binary())
 
 
-def _with_cuts(documents: DataFrame, window: int) -> DataFrame:
+def _with_cuts(documents: DataFrame, window: int, keep_spacing: bool = True) -> DataFrame:
     """Each whole ``row`` beside the outcome of its ``cut``."""
 
     @F.arrow_udf(f"text string, n_words long, n_removed long, spans array<{_SPAN}>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, requests in batches:
             for rows in chunks(byte_view(texts)[1]):
-                yield cut_verified_spans(texts[rows], requests[rows])
+                yield cut_verified_spans(texts[rows], requests[rows], keep_spacing)
 
     spans = _by_document(repeated_spans(documents, window))
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", _VERSION, "struct(*) AS row")
@@ -279,7 +283,9 @@ def _with_cuts(documents: DataFrame, window: int) -> DataFrame:
     return rows.join(spans, _DOCUMENT, "left").select("row", outcome.alias("cut"))
 
 
-def cut_verified_spans(texts: pa.Array, requests: pa.Array) -> pa.StructArray:
+def cut_verified_spans(
+    texts: pa.Array, requests: pa.Array, keep_spacing: bool = True
+) -> pa.StructArray:
     """Cut the requested spans whose words have the digest of their source, and leave the others."""
     words = Words(texts)
     owners, spans = _unpack(requests)
@@ -292,11 +298,17 @@ def cut_verified_spans(texts: pa.Array, requests: pa.Array) -> pa.StructArray:
     closed = np.bincount(starts + spans["length"].to_numpy(), minlength=len(opened))
     covered = np.cumsum(opened - closed)[:-1] > 0
     remaining = texts.cast(pa.binary()).to_pylist()
-    for row in np.unique(owners):
+    touched = np.unique(owners)
+    for row in touched:
         data = np.frombuffer(remaining[row], np.uint8)
         sizes = np.diff(words.byte_offsets(row), prepend=0, append=len(data))
         kept = np.append(True, ~covered[words.bounds[row] : words.bounds[row + 1]])
-        remaining[row] = data[np.repeat(kept, sizes)].tobytes()
+        text = data[np.repeat(kept, sizes)].tobytes()
+        remaining[row] = text if keep_spacing else b" ".join(text.split())
+    if not keep_spacing:
+        whole = np.setdiff1d(np.flatnonzero(texts.is_valid()), touched)
+        for row, text in zip(whole, words.spans(words.bounds[whole], words.bounds[whole + 1])):
+            remaining[row] = text
 
     span_bounds = bounds_of(np.bincount(owners, minlength=len(texts))).astype(np.int32)
     reported = spans.drop_columns("digest").to_struct_array()

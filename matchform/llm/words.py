@@ -47,7 +47,7 @@ class Words:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """The words from each start up to its end, joined by one space."""
         joined = self._joined.tobytes()
-        places = zip(self._places[starts].tolist(), (self._places[ends] - 1).tolist())
+        places = zip(self._places[starts].tolist(), (self._places[ends] - 1).clip(0).tolist())
         return (joined[start:end] for start, end in places)
 
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:

@@ -67,6 +67,16 @@ def test_a_span_whose_words_differ_from_its_source_is_left():
     assert cut.field("text").to_pylist() == ["a d", "a b x d", "a b"]
 
 
+def test_kept_words_can_be_joined_by_single_spaces():
+    span = {"start": 1, "length": 2, "digest": sha256(b"b c").digest()[:16]}
+    whole = [" \n", "\tx \v y\u00a0z\x1c\r\n", *ODD_TEXTS]
+    texts = pa.array([*whole, " a\tb\nc  d\fe ", "a b c"])
+    requests = pa.array([None] * len(whole) + [[span]] * 2)
+    cut = substrings.cut_verified_spans(texts, requests, keep_spacing=False)
+    joined = [text and " ".join(words_of(text)) for text in whole]
+    assert cut.field("text").to_pylist() == [*joined, "a d e", "a"]
+
+
 def test_whole_rows_are_kept_unless_emptied(spark):
     passage = prose(1, 60)
     rows = [(1, passage), (2, passage), (3, f"new {passage}"), (4, None), (5, "")]
