@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.reply_trees import TREE, best_branches, turns_as_tree
+from matchform.scaling.groups import by_group_size
 
 TURN_START = "### "
 TURN_END = "</turn>"
@@ -33,38 +34,21 @@ def format_trees(
     says.
 
     A null role or text counts as empty. All rows of a message become turns, ordered by role and
-    text. Other columns are ignored, and no messages give no rows. Texts are fetched only for the
-    chosen paths; a tree may be of any size, but one path must fit in a row.
+    text. Other columns are ignored, and no messages give no rows. The texts of an ordinary tree are
+    shuffled once, to one task. A crowded tree is spread by message and then by branch, so it may be
+    of any size, but one path must fit in a row.
     """
-    paths = best_branches(links, branches).selectExpr("*", TREE)
-    said = messages.selectExpr(
-        TREE, "message_id", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
+    places = best_branches(links, branches).selectExpr(
+        "conv_id", "message_id", "struct(branch, score, depth) AS place"
     )
-    body = _escape(F.col("text"), _IN_TEXTS)
-    header = F.concat(F.lit(TURN_START), _escape(F.col("role"), _IN_ROLES), F.lit("\n"))
-    closing = f"{TURN_END}\n"
-    so_far = (
-        Window.partitionBy("conv_id", "branch")
-        .orderBy("depth", "role", "text")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    turn_length = F.length(header) + F.length(body) + len(closing)
-    turns = paths.join(said, ["tree", "message_id"]).select(
-        *("conv_id", "branch", "score", "role"),
-        F.sum(turn_length).over(so_far).alias("end"),
-        "text",
+    said = messages.selectExpr(
+        "conv_id", "message_id", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
     )
-    turn = F.struct("end", F.concat(header, "body", F.lit(closing)).alias("written"))
-    start = F.col("end") - len(closing) - F.length("body")
-    span = F.struct(start.cast("int").alias("start"), F.length("body").alias("length"))
-    masked = F.when(F.col("role") == loss_role, span)
-    return (
-        turns.withColumn("body", body)
-        .groupBy("conv_id", "branch", "score")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
-            F.sort_array(F.collect_list(masked)).alias("loss_mask"),
-        )
+    return by_group_size(
+        said.unionByName(places, allowMissingColumns=True),
+        ["conv_id"],
+        ordinary=lambda rows: _write_turns(_turns_by_tree(rows), loss_role),
+        crowded=lambda rows: _write_turns(_turns_by_message(rows), loss_role),
     )
 
 
@@ -124,6 +108,45 @@ def read_back(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _turns_by_tree(rows: DataFrame) -> DataFrame:
+    """Each text at every ``place`` of its message, partitioned as ``_write_turns`` needs it."""
+    places = F.collect_list("place").over(Window.partitionBy("conv_id", "message_id"))
+    placed = rows.repartition("conv_id").withColumn("places", places).where("text IS NOT NULL")
+    return placed.select("conv_id", "role", "text", F.inline("places"))
+
+
+def _turns_by_message(rows: DataFrame) -> DataFrame:
+    """The rows of ``_turns_by_tree``, without gathering any tree in one task."""
+    places = rows.where("place IS NOT NULL").selectExpr(TREE, "message_id", "place.*")
+    said = rows.where("text IS NOT NULL").selectExpr(TREE, "message_id", "conv_id", "role", "text")
+    return places.join(said, ["tree", "message_id"])
+
+
+def _write_turns(turns: DataFrame, loss_role: str) -> DataFrame:
+    body = _escape(F.col("text"), _IN_TEXTS)
+    header = F.concat(F.lit(TURN_START), _escape(F.col("role"), _IN_ROLES), F.lit("\n"))
+    closing = f"{TURN_END}\n"
+    so_far = (
+        Window.partitionBy("conv_id", "branch")
+        .orderBy("depth", "role", "text")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    turn = F.struct("end", F.concat(header, "body", F.lit(closing)).alias("written"))
+    start = F.col("end") - len(closing) - F.col("length")
+    span = F.struct(start.cast("int").alias("start"), "length")
+    masked = F.when(F.col("role") == loss_role, span)
+    return (
+        turns.withColumn("body", body)
+        .withColumn("length", F.length("body"))
+        .withColumn("end", F.sum(F.length(header) + F.col("length") + len(closing)).over(so_far))
+        .groupBy("conv_id", "branch", "score")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
+            F.sort_array(F.collect_list(masked)).alias("loss_mask"),
+        )
+    )
+
+
 def _reference(control: str) -> Column:
     return F.lit(f"&#{ord(control[0])};{control[1:]}")
 

@@ -89,6 +89,22 @@ def test_the_best_branch_is_written_with_its_mask(spark):
     assert bag(answers) == bag([(1, 0.9, "Héllo"), (2, 0.2, "No")])
 
 
+def test_crowded_and_ordinary_trees_are_written_alike(spark, crowded):
+    rows = [(tree, 0, None, None, "user", "ask") for tree in (1, None)]
+    answers = [(1, 1), (1, 2), *((None, n) for n in range(1, 12))]
+    rows += [(tree, n, 0, float(-n), "assistant", f"a{n}") for tree, n in answers]
+    messages = frame(spark, f"{LINKS}, role string, text string", rows)
+    written = chat.format_trees(messages, messages, branches=None)
+    template = "### user\nask</turn>\n### assistant\na{}</turn>\n"
+    expected = [(tree, n, template.format(n)) for tree, n in answers]
+    assert bag(written, "conv_id", "branch", "formatted") == bag(expected)
+
+
+def test_the_texts_of_ordinary_trees_are_shuffled_once(spark):
+    written = chat.format_conversations(frame(spark, TURNS, [(1, 0, "user", "Hi")]))
+    assert written._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("branches", [3, None])
 def test_branches_rank_as_walking_every_path_would(spark, branches):
     draw, links, expected = random.Random(2), [], {}
