@@ -3,29 +3,36 @@
 The channel replaces letters by look-alikes, puts separators between them and repeats them. Every
 run of one character therefore has a few readings, which form a lattice. Viterbi search finds the
 reading whose cost in the channel and under a character language model of the corpus is lowest.
+
+The model grows with the corpus, so workers hold only its frequent counts. The others stay in a
+table, which is joined to the grams in the lattices of the distinct ambiguous fragments. Where all
+counts decode a fragment otherwise than the frequent ones, its texts are given that correction.
 """
 
 import math
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import cut_bytes, map_texts, text_chunks
+from matchform.llm.arrays import byte_view, chunks, cut_bytes, map_texts, text_chunks
 from matchform.llm.bounded import most_frequent
-from matchform.llm.fragments import FragmentCache, once_per_worker
+from matchform.llm.fragments import FragmentCache, cut_fragments, once_per_worker
 from matchform.llm.words import NOT_LETTERS, Words
-from matchform.scaling.lineage import temporary_tables
+from matchform.scaling.joins import join_lookup
+from matchform.scaling.lineage import materialize_as_table, temporary_tables
 
 ORDER = 5
+# How many grams are broadcast. This changes the speed, never the restored text.
 MAX_GRAMS = 300_000
 
 # The letters that digits and signs stand for in leetspeak.
@@ -58,6 +65,8 @@ _WORD_START = sum(_BREAK << _SYMBOL_BITS * place for place in range(ORDER - 1))
 _SMOOTHING = 4.0
 _FEWEST_SPACED_LETTERS = 3
 _CACHE_ENTRIES = 1 << 17
+# Fragments share many grams, so those of about this many bytes look theirs up together.
+_BUNDLE_BYTES = 1 << 15
 
 _LOOKALIKES = LEETSPEAK | HOMOGLYPHS
 _LETTER = r"[^\W\d_]"
@@ -70,11 +79,22 @@ _AMBIGUOUS = re.compile(
 )
 
 
-def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[int, int]:
-    """The language model: how often up to ``ORDER`` letters follow each other in all the texts.
+@dataclass(frozen=True)
+class GramCounts:
+    """The language model. A gram is its own ``key``, and a context has its complement as one.
 
-    Counts cover every document. At most ``max_grams`` of the most frequent are kept, which bounds
-    the model; a rarer one is estimated from its shorter contexts.
+    Every count that is not among the ``frequent`` ones is in the table ``rare``, if there are any.
+    """
+
+    frequent: dict[int, int]
+    rare: DataFrame | None
+
+
+def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> GramCounts:
+    """How often up to ``ORDER`` letters follow each other in all the texts.
+
+    All counts are kept. At most ``max_grams`` grams, and the contexts that are as frequent, are
+    collected for broadcast.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,16 +107,45 @@ def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> dict[int, i
     endings = ", ".join(f"gram & {mask}L" for mask in _MASKS)
     grams = longest.selectExpr(f"explode(array({endings})) AS gram", "n")
     with temporary_tables(documents.sparkSession) as store:
-        totals = store(grams.groupBy("gram").agg(F.sum("n").alias("n")))
-        kept = most_frequent(totals, "n", max_grams).toArrow()
-    return dict(zip(*kept.to_pydict().values()))
+        totals = store(grams.groupBy(F.col("gram").alias("key")).agg(F.sum("n").alias("n")))
+        contexts = totals.groupBy(F.expr(f"~shiftright(key, {_SYMBOL_BITS}) AS key"))
+        counts = totals.union(contexts.agg(F.sum("n")))
+        least, kept = most_frequent(totals, "n", max_grams).selectExpr("min(n)", "count(1)").first()
+        is_frequent = F.col("n") >= least if kept else F.lit(False)
+        frequent = counts.where(is_frequent).toArrow()
+        rare = materialize_as_table(counts.where(~is_frequent)) if kept < totals.count() else None
+    return GramCounts(dict(zip(*frequent.to_pydict().values())), rare)
 
 
-def restore_documents(documents: DataFrame, grams: dict[int, int]) -> DataFrame:
+def restore_documents(documents: DataFrame, grams: GramCounts) -> DataFrame:
     """Every row's ``doc_id`` and its ``text`` in lower case without disguises. Null gives empty."""
-    restorer = once_per_worker(documents.sparkSession, Restorer, grams)
-    restored = map_texts(lambda texts: restorer().restore(texts), valid_text(), "string")
-    return documents.select("doc_id", restored.alias("text"))
+    restored = map_restored(documents.select("doc_id", "text"), grams, lambda text: text, "string")
+    return restored.selectExpr("row.doc_id", "outcome AS text")
+
+
+def map_restored(
+    documents: DataFrame, grams: GramCounts, function: Callable[[pa.Array], pa.Array], kind: str
+) -> DataFrame:
+    """Each whole ``row`` beside the ``outcome`` that ``function`` computes from restored texts.
+
+    The outcome has the type ``kind``. If there are rare counts, ``documents`` is read twice.
+    """
+    restorer = once_per_worker(documents.sparkSession, Restorer, grams.frequent)
+    rows, text = documents.selectExpr("struct(*) AS row"), F.make_valid_utf8("row.text")
+    if grams.rare is None:
+        outcome = map_texts(lambda texts: function(restorer().restore(texts)), text, kind)
+        return rows.select("row", outcome.alias("outcome"))
+
+    @F.arrow_udf(kind)
+    def corrected(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, corrections in batches:
+            for part in chunks(byte_view(texts)[1]):
+                known = _as_dict(corrections[part].flatten())
+                yield function(restorer().restore(texts[part], known))
+
+    hashed = rows.withColumn("text_hash", F.xxhash64("row.text"))
+    joined = join_lookup(hashed, _corrections_by_text(documents, grams), ["text_hash"], "left")
+    return joined.select("row", corrected(text, "corrections").alias("outcome"))
 
 
 def valid_text() -> Column:
@@ -105,18 +154,20 @@ def valid_text() -> Column:
 
 
 class Restorer:
-    """Decodes texts under the language model of some counted grams."""
+    """Decodes texts under some counts of grams and contexts, keyed as in ``GramCounts``."""
 
-    def __init__(self, grams: dict[int, int]):
-        self._grams = grams
-        self._contexts = Counter()
-        for gram, count in grams.items():
-            self._contexts[gram >> _SYMBOL_BITS] += count
+    def __init__(self, counts: dict[int, int]):
+        self._count = counts.get
+        self._corrections: dict[str, bytes] = {}
         self._advance = lru_cache(_CACHE_ENTRIES)(self._advance_one)
         self._cache = FragmentCache(lambda fragments: map(self._restore_fragment, fragments))
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """The model starts anew at each word, so words and runs of spaced letters decode alone."""
+    def restore(self, texts: pa.Array, corrections: dict[str, bytes] | None = None) -> pa.Array:
+        """The model starts anew at each word, so words and runs of spaced letters decode alone.
+
+        ``corrections`` must hold each fragment of ``texts`` that further counts decode otherwise.
+        """
+        self._corrections = corrections or {}
         restored = self._cache.translate(pc.utf8_lower(texts), _fragment_ends)
         return cut_bytes(*restored).view(pa.string())
 
@@ -150,8 +201,9 @@ class Restorer:
         return total
 
     def _restore_fragment(self, fragment: str) -> bytes:
-        if not fragment.isascii():
-            fragment = unicodedata.normalize("NFKC", fragment).lower()
+        if fragment in self._corrections:
+            return self._corrections[fragment]
+        fragment = _normalized(fragment)
         if _AMBIGUOUS.search(fragment):
             core = fragment.rstrip(" \t\r\n,.")
             fragment = self.decode(core) + fragment[len(core) :]
@@ -163,11 +215,56 @@ class Restorer:
         if not is_letter and context == _WORD_START:
             return context, 0.0
         gram = context << _SYMBOL_BITS | (_symbol(ord(character)) if is_letter else _BREAK)
+        return gram & _MASKS[-2] if is_letter else _WORD_START, self._cost(gram)
+
+    def _cost(self, gram: int) -> float:
         probability = 1 / 32
         for mask in _MASKS:
-            seen = self._grams.get(gram & mask, 0) + _SMOOTHING * probability
-            probability = seen / (self._contexts[(gram & mask) >> _SYMBOL_BITS] + _SMOOTHING)
-        return gram & _MASKS[-2] if is_letter else _WORD_START, -math.log(probability)
+            seen = self._count(gram & mask, 0) + _SMOOTHING * probability
+            probability = seen / (self._count(~((gram & mask) >> _SYMBOL_BITS), 0) + _SMOOTHING)
+        return -math.log(probability)
+
+
+class _KeyFinder(Restorer):
+    """Finds the counts that lattices need. No context is pruned, so costs have no say in that."""
+
+    def __init__(self, frequent: dict[int, int]):
+        super().__init__(frequent)
+        self._frequent_keys = pa.array(frequent.keys(), pa.int64())
+        self._met: set[int] = set()
+
+    def missing_keys(self, fragments: list[str]) -> pa.Array:
+        """The keys that decoding ``fragments`` asks for, apart from the frequent ones."""
+        self._met.clear()
+        self._advance.cache_clear()
+        for fragment in fragments:
+            self._restore_fragment(fragment)
+        grams = (np.fromiter(self._met, np.int64)[:, None] & _MASKS).ravel()
+        keys = pc.unique(np.append(grams, ~(grams >> _SYMBOL_BITS)))
+        return keys.filter(pc.invert(pc.is_in(keys, self._frequent_keys))).sort()
+
+    def _cost(self, gram: int) -> float:
+        self._met.add(gram)
+        return 0.0
+
+
+class _Corrector(Restorer):
+    """Decodes fragments under the frequent counts and the rare ones looked up for them."""
+
+    def __init__(self, frequent: dict[int, int]):
+        super().__init__(frequent)
+        self._frequent = frequent
+        self._unaided = Restorer(frequent)
+
+    def corrections(self, fragments: list[str], rare: dict[int, int]) -> dict[str, bytes]:
+        """The restored ``fragments`` that the frequent counts alone would decode otherwise."""
+        self._count = lambda key, unseen: self._frequent.get(key) or rare.get(key, unseen)
+        self._advance.cache_clear()
+        return {
+            fragment: restored
+            for fragment, restored in zip(fragments, map(self._restore_fragment, fragments))
+            if restored != self._unaided._restore_fragment(fragment)
+        }
 
 
 def readings(character: str, repeats: int) -> list[tuple[str, float]]:
@@ -185,6 +282,92 @@ def readings(character: str, repeats: int) -> list[tuple[str, float]]:
     return found
 
 
+def _corrections_by_text(documents: DataFrame, grams: GramCounts) -> DataFrame:
+    """The ``corrections`` for each ``text_hash``. They hold in any text, so hashes may collide."""
+    with temporary_tables(documents.sparkSession) as store:
+        uses = store(_ambiguous_fragments(documents))
+        # Decoding is slow for its few bytes, so Spark must not merge these partitions by size.
+        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fragments = uses.select("fragment").distinct().repartition(tasks)
+        bundles = store(_bundles(fragments, grams.frequent))
+        found = join_lookup(bundles.select("bundle", "key"), grams.rare, ["key"]).groupBy("bundle")
+        counts = found.agg(F.collect_list(F.struct("key", "n")).alias("counts"))
+        members = bundles.where("fragment IS NOT NULL").groupBy("bundle")
+        answered = members.agg(F.collect_list("fragment").alias("fragments")).join(counts, "bundle")
+        corrections = store(_corrections(answered.repartition(tasks), grams.frequent))
+        by_text = join_lookup(uses, corrections, ["fragment"]).groupBy("text_hash")
+        pairs = F.collect_set(F.struct("fragment", F.col("restored").cast("string")))
+        typed = pairs.cast("array<struct<fragment: string, restored: binary>>")
+        return materialize_as_table(by_text.agg(typed.alias("corrections")))
+
+
+def _ambiguous_fragments(documents: DataFrame) -> DataFrame:
+    """Each distinct ``fragment`` of a text that needs decoding, beside the ``text_hash``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_ambiguous = lru_cache(_CACHE_ENTRIES)(_is_ambiguous)
+        for batch in text_chunks(batches):
+            fragments, bounds = cut_fragments(pc.utf8_lower(batch["text"]), _fragment_ends)
+            distinct, places = fragments.dictionary.view(pa.string()), fragments.indices.to_numpy()
+            spelled = distinct.to_numpy(zero_copy_only=False)
+            wanted = np.fromiter(map(is_ambiguous, spelled), bool)[places]
+            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+            uses = pc.unique(owners[wanted] << 32 | places[wanted]).to_numpy()
+            hashes, used = batch["text_hash"].take(uses >> 32), distinct.take(uses & 0xFFFFFFFF)
+            yield pa.record_batch({"text_hash": hashes, "fragment": used})
+
+    texts = documents.select(F.xxhash64("text").alias("text_hash"), valid_text())
+    return texts.mapInArrow(find, "text_hash long, fragment string")
+
+
+def _bundles(fragments: DataFrame, frequent: dict[int, int]) -> DataFrame:
+    """A row for every ``fragment`` of a numbered ``bundle``, and for every ``key`` they need."""
+    shared = fragments.sparkSession.sparkContext.broadcast(frequent)
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder, number = _KeyFinder(shared.value), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for rows in chunks(byte_view(batch["fragment"])[1], _BUNDLE_BYTES):
+                members, number = batch["fragment"][rows], number + 1
+                keys = finder.missing_keys(members.to_pylist())
+                yield pa.record_batch(
+                    {
+                        "bundle": np.full(len(members) + len(keys), number),
+                        "fragment": pa.concat_arrays([members, pa.nulls(len(keys), members.type)]),
+                        "key": pa.concat_arrays([pa.nulls(len(members), keys.type), keys]),
+                    }
+                )
+
+    return fragments.mapInArrow(bundle, "bundle long, fragment string, key long")
+
+
+def _corrections(bundles: DataFrame, frequent: dict[int, int]) -> DataFrame:
+    """Each ``fragment`` that its bundle's rare ``counts`` decode otherwise, as ``restored``."""
+    shared = bundles.sparkSession.sparkContext.broadcast(frequent)
+    schema = pa.schema({"fragment": pa.string(), "restored": pa.binary()})
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        corrector = _Corrector(shared.value)
+        for batch in batches:
+            for fragments, counts in zip(batch["fragments"], batch["counts"]):
+                changed = corrector.corrections(fragments.as_py(), _as_dict(counts.values))
+                yield pa.record_batch([list(changed), list(changed.values())], schema=schema)
+
+    return bundles.mapInArrow(correct, "fragment string, restored binary")
+
+
+def _as_dict(pairs: pa.StructArray) -> dict:
+    return dict(zip(*(column.to_pylist() for column in pairs.flatten())))
+
+
+def _normalized(fragment: str) -> str:
+    return fragment if fragment.isascii() else unicodedata.normalize("NFKC", fragment).lower()
+
+
+def _is_ambiguous(fragment: str) -> bool:
+    return _AMBIGUOUS.search(_normalized(fragment)) is not None
+
+
 def _symbol(code_point: int | np.ndarray) -> int | np.ndarray:
     """Letters far beyond the Latin ones share symbols, which no reading depends on."""
     return code_point % _LETTER_SYMBOLS + _BREAK + 1

@@ -30,15 +30,10 @@ class FragmentCache:
 
         ``may_cut`` tells from the texts' bytes whether a cut is allowed between each two of them.
         """
-        data, bounds = byte_view(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = may_cut(data)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        fragments = cut_bytes(data, cuts).dictionary_encode()
+        fragments, bounds = cut_fragments(texts, may_cut)
         answers = self._answers(fragments.dictionary.to_numpy(zero_copy_only=False))
         translated, ends = byte_view(answers.take(fragments.indices))
-        return translated, ends[np.searchsorted(cuts, bounds)]
+        return translated, ends[bounds]
 
     def _answers(self, fragments: np.ndarray) -> pa.Array:
         if len(self._known) >= CACHED_FRAGMENTS:
@@ -55,6 +50,18 @@ class FragmentCache:
         return pa.array(answers, pa.large_binary())
 
 
+def cut_fragments(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The fragments of all texts, and the bounds of each text's among them."""
+    data, bounds = byte_view(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = may_cut(data)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
 def once_per_worker[Source, Built](
     spark: SparkSession, build: Callable[[Source], Built], source: Source
 ) -> Callable[[], Built]:

@@ -12,13 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import bounds_of, map_texts, ranges, text_chunks
+from matchform.llm.arrays import bounds_of, ranges, text_chunks
 from matchform.llm.bounded import sample_by_key
-from matchform.llm.deobfuscation import MAX_GRAMS, Restorer, count_grams, valid_text
-from matchform.llm.fragments import once_per_worker
+from matchform.llm.deobfuscation import MAX_GRAMS, GramCounts, count_grams, map_restored
 from matchform.llm.words import NOT_LETTERS, RunHasher, Words, mix
 from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import temporary_tables
@@ -45,7 +44,7 @@ _SIGNATURE_BANDS = 4
 class ToxicityModel:
     """The language model, the lexicon with its counts, and the weights of the regression."""
 
-    grams: dict[int, int]
+    grams: GramCounts
     lexicon: pa.Table
     toxic_share: float
     weights: np.ndarray
@@ -63,7 +62,8 @@ def train_toxicity(
     ``labels`` has ``doc_id`` and ``toxic``. At most ``max_training_rows`` of them are used, chosen
     by a hash of the id, and the lexicon keeps the ``max_terms`` most telling terms. Labels that are
     null or not 0 or 1 are ignored, and a document with both counts as toxic. Copies and near copies
-    count once. Without labels, every text scores one third.
+    count once. Without labels, every text scores one third. ``max_grams`` bounds only the part of
+    the language model that is broadcast, and changes no score.
     """
     spark = documents.sparkSession
     grams = count_grams(documents, max_grams)
@@ -71,7 +71,7 @@ def train_toxicity(
     known = known.groupBy("doc_id").agg(F.expr("max(int(toxic)) AS toxic"))
     with temporary_tables(spark) as store:
         sample = store(sample_by_key(store(known), "doc_id", max_training_rows))
-        labelled = documents.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
+        labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         restored = store(_restored_examples(labelled, grams))
         # Bounded once more, since one labelled id may stand on any number of rows.
         originals = store(_originals(restored).orderBy("example").limit(max_training_rows))
@@ -89,36 +89,34 @@ def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the whole text decides. A null text scores like an empty one. Rows with a null or repeated
     id are scored like any other, other columns are ignored, and no documents give no rows.
     """
-    scored = documents.select("doc_id", _score(documents.sparkSession, model).alias("score"))
+    scored = _scored(documents.select("doc_id", "text"), model).select("row.doc_id", "score")
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that ``score_documents`` predicts to be clean, unchanged."""
-    return documents.where(_score(documents.sparkSession, model) < THRESHOLD)
+    return _scored(documents, model).where(F.col("score") < THRESHOLD).select("row.*")
 
 
-def _score(spark: SparkSession, model: ToxicityModel) -> Column:
-    restorer = once_per_worker(spark, Restorer, model.grams)
+def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each whole ``row`` beside its ``score``."""
     lexicon, toxic_share, weights = model.lexicon, model.toxic_share, model.weights
 
-    def score(texts: pa.Array) -> pa.Array:
-        features = _features(restorer().restore(texts), lexicon, toxic_share)
+    def score(restored: pa.Array) -> pa.Array:
+        features = _features(restored, lexicon, toxic_share)
         return pa.array(_logistic((features * weights).sum(axis=1)))
 
-    return map_texts(score, valid_text(), "double")
+    return map_restored(documents, model.grams, score, "double").toDF("row", "score")
 
 
-def _restored_examples(labelled: DataFrame, grams: dict[int, int]) -> DataFrame:
+def _restored_examples(labelled: DataFrame, grams: GramCounts) -> DataFrame:
     """Restored texts with their label, a ``signature``, and a unique key, ``example``."""
-    restorer = once_per_worker(labelled.sparkSession, Restorer, grams)
 
-    def restore(texts: pa.Array) -> pa.Array:
-        restored = restorer().restore(texts)
+    def sign(restored: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([restored, _signatures(restored)], ["text", "signature"])
 
-    restored = map_texts(restore, "text", "text string, signature array<long>")
-    return labelled.select("doc_id", "toxic", restored.alias("restored")).selectExpr(
+    signed = map_restored(labelled, grams, sign, "text string, signature array<long>")
+    return signed.selectExpr("row.doc_id", "row.toxic", "outcome AS restored").selectExpr(
         "struct(doc_id, hash(restored.text) AS version, monotonically_increasing_id() AS serial)"
         " AS example",
         "toxic",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm import deobfuscation, queries, toxicity
 from tests.helpers import frame
-from tests.llm.helpers import ODD_TEXTS, bag, document_frame
+from tests.llm.helpers import ODD_TEXTS, bag, document_frame, with_clashes
 
 LABELS = "doc_id bigint, toxic int"
 DISGUISES = {
@@ -39,7 +39,8 @@ def model(spark, corpus_dir) -> toxicity.ToxicityModel:
 def test_grams_are_counted_over_all_texts(spark):
     texts = ["Abc abc, abd", None, "bcdefgh 12 é"] * 3
     documents = document_frame(spark, list(enumerate(texts)))
-    grams = deobfuscation.count_grams(documents)
+    counts = deobfuscation.count_grams(documents)
+    grams = {key: count for key, count in counts.frequent.items() if key > 0}
     padded = [f"    {word} " for text in texts for word in re.findall(r"[^\W\d]+", text or "")]
     expected = Counter(
         word[end - length : end].lower()
@@ -49,11 +50,38 @@ def test_grams_are_counted_over_all_texts(spark):
     )
     assert sorted(grams.values()) == sorted(expected.values())
     frequent = {gram: count for gram, count in grams.items() if count > 3}
-    assert deobfuscation.count_grams(documents, len(frequent) + 1) == frequent
+    contexts = Counter(gram[:-1] for gram in expected.elements())
+    assert sorted(n for key, n in counts.frequent.items() if key < 0) == sorted(contexts.values())
+    split = deobfuscation.count_grams(documents, len(frequent) + 1)
+    assert {key: count for key, count in split.frequent.items() if key > 0} == frequent
+    assert counts.rare is None and split.frequent | dict(split.rare.collect()) == counts.frequent
+
+
+@pytest.mark.parametrize("max_grams", [0, 500])
+def test_a_small_broadcast_restores_the_same_text(spark, documents, max_grams):
+    rows = [*documents[:150], *enumerate([*DISGUISES, *ODD_TEXTS]), (None, "1d10t"), (0, "1d10t")]
+    texts = document_frame(spark, rows + [(-1, " ".join(DISGUISES.values()))] * 5)
+    whole = bag(deobfuscation.restore_documents(texts, deobfuscation.count_grams(texts)))
+    split = deobfuscation.count_grams(texts, max_grams)
+    assert whole[0, "idiot"] == 2
+    assert bag(deobfuscation.restore_documents(texts, split)) == whole
+
+
+def test_a_small_broadcast_gives_the_same_scores(spark, corpus_dir, model):
+    documents = queries.read_table(spark, corpus_dir, "documents")
+    labels = queries.read_table(spark, corpus_dir, "labels").where(~queries.held_out())
+    split = toxicity.train_toxicity(documents, labels, max_grams=500)
+    assert split.lexicon == model.lexicon
+    expected = dict(toxicity.score_documents(documents, model).drop("predicted").collect())
+    scores = dict(toxicity.score_documents(documents, split).drop("predicted").collect())
+    assert scores == pytest.approx(expected)
+    rows = with_clashes(documents.select("doc_id", "text"), "row", "text_hash", "corrections")
+    assert bag(toxicity.drop_toxic(rows, split)) == bag(toxicity.drop_toxic(rows, model))
+    assert toxicity.score_documents(document_frame(spark, []), split).collect() == []
 
 
 def test_viterbi_finds_the_cheapest_of_all_readings(model):
-    restorer = deobfuscation.Restorer(model.grams)
+    restorer = deobfuscation.Restorer(model.grams.frequent)
 
     @settings(max_examples=200, deadline=None, derandomize=True)
     @given(st.text("tthe1o0$. ", max_size=8))
@@ -78,7 +106,7 @@ def test_disguises_are_undone(spark, model):
 
 def test_ordinary_words_are_left_alone(model, documents):
     words = [word.lower() for _, text in documents[:200] for word in text.split()]
-    restored = deobfuscation.Restorer(model.grams).restore(pa.array(words)).to_pylist()
+    restored = deobfuscation.Restorer(model.grams.frequent).restore(pa.array(words)).to_pylist()
     assert sum(before != after for before, after in zip(words, restored)) < 0.01 * len(words)
 
 
