@@ -30,7 +30,7 @@ from matchform.scaling.lineage import materialize_as_table, temporary_tables
 WINDOW_WORDS = 50
 
 # Rows that share a doc_id are told apart by a hash of their text.
-_VERSION = "hash(text) AS version"
+_VERSION = "xxhash64(text) AS version"
 _DOCUMENT = ["doc_id", "version"]
 _STRETCH = ["minimizer", "spelling"]
 _ARC = ["minimizer", "tail", "head"]
@@ -75,8 +75,10 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         "bigint(doc_id) AS doc_id", _VERSION, "text"
     )
     with temporary_tables(documents.sparkSession) as store:
-        walked = store(_in_shared_buckets(store(_walks(texts, window))))
-        sources = store(_requests_by_text(texts, _distinct_stretches(walked)))
+        # Sets of places are hashed by XOR, in which two copies of a row would cancel each other.
+        walked = store(_in_shared_buckets(store(_walks(texts, window))).distinct())
+        asked = _requests_by_text(texts, _distinct_stretches(walked))
+        sources = store(asked.dropDuplicates(_DOCUMENT))
         arcs = _arcs(store(_answer(sources, partial(_nodes, window), "nodes", "array<long>")))
         unitigs = _compact(store(_repeated_arcs(arcs)), window)
         at_source = _requests_by_text(sources.drop("requests"), store(unitigs))
@@ -110,7 +112,7 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    columns = "doc_id long, version int, start int, edges int, minimizer long, spelling long"
+    columns = "doc_id long, version long, start int, edges int, minimizer long, spelling long"
     return texts.mapInArrow(cut, columns)
 
 

@@ -49,6 +49,19 @@ def test_odd_documents(spark):
     assert_cut_like_brute_force(spark, rows, 50)
 
 
+@pytest.mark.parametrize("copies", [(1, 1, 2), (2, 3, 4)])
+def test_repeated_rows_do_not_hide_a_branch(spark, copies):
+    shared, onward, aside = prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(1, f"{shared} {onward}"), (2, f"{shared} {onward}"), (3, f"{shared} {aside}")]
+    repeated = [row for row, times in zip(rows, copies) for _ in range(times)]
+    assert_cut_like_brute_force(spark, repeated, 50)
+
+
+def test_a_branching_graph_whose_rows_all_occur_twice(spark):
+    rows = [(n, prose(n, 60, 4)) for n in range(100)]
+    assert_cut_like_brute_force(spark, rows * 2, 7)
+
+
 def test_a_nonbranching_path_is_one_span_and_a_branch_splits_it(spark):
     shared, onward = prose(1, 400), prose(2, 100)
     rows = [(1, f"a b {shared} {onward}"), (2, f"c\n{shared} {onward}\td"), (3, f"{shared} e")]
