@@ -13,7 +13,14 @@ from matchform.operators.aliases import table_teams
 from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import table_order
-from matchform.scaling.lineage import materialize, materialize_as_table, temporary_tables
+from matchform.scaling.groups import ARRAY_ROWS_FACTOR, max_group_rows, task_count
+from matchform.scaling.joins import broadcast_if_small, joins_in_place
+from matchform.scaling.lineage import (
+    kept_in_place,
+    materialize,
+    materialize_as_table,
+    temporary_tables,
+)
 from matchform.scaling.ordering import number_rows
 from matchform.sources.store import Store
 
@@ -30,6 +37,8 @@ TOLERANCE = 0.005
 
 # Full steps would let attacks and defences overshoot each other back and forth.
 _STEP = 0.75
+# A division is cut into blocks once it has more matches than one of this many parts per core.
+_PARTS_PER_CORE = 8
 
 
 def fit_strengths(matches: DataFrame, clubs: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -41,14 +50,26 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, tolerance: float = TOLER
     """
     scores = latest_results(matches, ["fthg", "ftag"]).where("fthg >= 0 AND ftag >= 0")
     scores = materialize_as_table(scores.drop("season", "loaded_at", "result_id", "versions"))
-    home_rate, away_rate, last_day = scores.selectExpr(
+    home_rate, away_rate, last_day, games = scores.selectExpr(
         f"(coalesce(sum(fthg), 0) + {PRIOR_RATE}D) / (count(1) + 1)",
         f"(coalesce(sum(ftag), 0) + {PRIOR_RATE}D) / (count(1) + 1)",
         "coalesce(percentile_approx(unix_date(match_date), 0.99), 0)",
+        "count(1)",
     ).first()
     level = _shrunk("double(fthg) + ftag", f"{home_rate + away_rate}D", DIVISION_PRIOR_GOALS)
-    levels = materialize_as_table(scores.groupBy("div_code").agg(F.expr(f"{level} AS level")))
-    sides = scores.join(levels, "div_code").selectExpr(
+    spark, tasks = scores.sparkSession, task_count(scores)
+    share = games // (_PARTS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
+    blocks = f"ceil(count(1) / {min(share, max_group_rows(spark) * ARRAY_ROWS_FACTOR)}) AS blocks"
+    divisions = scores.groupBy("div_code").agg(F.expr(f"{level} AS level"), F.expr(blocks))
+    levels = materialize_as_table(divisions)
+    pairing = "xxhash64(least(home_team, away_team), greatest(home_team, away_team))"
+    placed = (
+        scores.join(broadcast_if_small(levels), "div_code")
+        .withColumn("block", F.expr(f"hash(div_code, pmod({pairing}, blocks))"))
+        .repartition(tasks, "block")
+    )
+    sides = placed.selectExpr(
+        "block",
         f"pow(0.5, greatest({last_day} - unix_date(match_date), 0) / {HALF_LIFE_DAYS}) AS weight",
         "level",
         f"stack(2, home_team, away_team, fthg, ftag, {home_rate}D, {away_rate}D,"
@@ -56,7 +77,7 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, tolerance: float = TOLER
         " AS (team, opponent, scored, conceded, rate, opponent_rate)",
     )
     return (
-        clubs.join(_settled_strengths(sides, tolerance), "team", "left")
+        clubs.join(_settled_strengths(sides, tasks, tolerance), "team", "left")
         .join(levels, "div_code", "left")
         .fillna(1.0, ["attack", "defence", "level"])
         .selectExpr(
@@ -143,8 +164,12 @@ def projected_standings(totals: DataFrame, fixtures: DataFrame, forecast: DataFr
     return number_rows(projected, ["div_code"], order, "projected_pos")
 
 
-def _settled_strengths(sides: DataFrame, tolerance: float) -> DataFrame:
-    """Re-estimate every club against its opponents until none is off by ``tolerance``."""
+def _settled_strengths(sides: DataFrame, tasks: int, tolerance: float) -> DataFrame:
+    """Re-estimate every club against its opponents until none is off by ``tolerance``.
+
+    ``sides`` lie in ``tasks`` partitions by ``block``, and stay there. A pass sends each club's
+    strength to the few blocks in which it plays, and gets one sum back from each.
+    """
     sums = {
         "scored": "scored",
         "conceded": "conceded",
@@ -157,17 +182,21 @@ def _settled_strengths(sides: DataFrame, tolerance: float) -> DataFrame:
     ]
     steps = [f"{x} * pow(new_{x} / {x}, {_STEP}) AS {x}" for x in ("attack", "defence")]
     error = "greatest(abs(ln(new_attack / attack)), abs(ln(new_defence / defence))) AS error"
-    with temporary_tables(sides.sparkSession) as store:
-        totals = [F.expr(f"sum(weight * {value}) AS {name}") for name, value in sums.items()]
-        meetings = store(sides.groupBy("team", "opponent").agg(*totals))
-        average = ["1D AS attack", "1D AS defence"]
-        strengths = meetings.select("team").distinct().selectExpr("team", *average)
+    totals = [F.expr(f"sum(weight * {value}) AS {name}") for name, value in sums.items()]
+    spark, address = sides.sparkSession, ["block", "opponent"]
+    summed = sides.groupBy(*address, "team").agg(*totals).sortWithinPartitions(*address)
+    with kept_in_place(summed) as meetings, joins_in_place(spark), temporary_tables(spark) as store:
+        clubs = meetings.groupBy("team").agg(F.collect_set("block").alias("blocks"))
+        strengths = store(clubs.selectExpr("*", "1D AS attack", "1D AS defence"))
         while True:
-            faced = meetings.join(strengths.withColumnRenamed("team", "opponent"), "opponent")
+            sent = strengths.selectExpr(
+                "explode(blocks) AS block", "team AS opponent", "attack", "defence"
+            )
+            faced = meetings.join(sent.repartition(tasks, "block").hint("merge"), address)
             estimated = faced.groupBy("team").agg(*estimates).join(strengths, "team")
-            strengths = store(estimated.selectExpr("team", *steps, error))
+            strengths = store(estimated.selectExpr("team", "blocks", *steps, error))
             if strengths.where(F.col("error") > tolerance).isEmpty():
-                return materialize_as_table(strengths.drop("error"))
+                return materialize_as_table(strengths.drop("blocks", "error"))
 
 
 def _shrunk(actual: str, expected: str, prior_goals: float) -> str:

@@ -137,7 +137,7 @@ def head_to_head(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     wanted = asked.select(*pair).distinct()
     meetings = join_lookup(strip_names(matches).withColumns(pair), wanted, list(pair), "left_semi")
     records = (
-        latest_results(meetings, ["fthg", "ftag"])
+        latest_results(meetings, ["fthg", "ftag"], scanned=False)
         .dropna(subset=["fthg", "ftag"])
         .withColumns(pair)
         .groupBy(*pair, F.col("match_date").alias("day"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from matchform.functions.outcomes import HAS_RESULT
 from matchform.functions.text import strip_names
-from matchform.scaling.joins import join_lookup
+from matchform.scaling.groups import is_large
+from matchform.scaling.joins import join_lookup, split_by_keys
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import with_previous
 from matchform.schemas import COUNT_COLUMNS, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, names_first
@@ -42,18 +43,30 @@ def newest_version(order: Sequence[str], values: Sequence[str]) -> Column:
     return F.expr(f"max(struct({', '.join([*order, *values])})) AS newest")
 
 
-def latest_results(matches: DataFrame, values: Sequence[str] = MATCH_VALUES) -> DataFrame:
+def latest_results(
+    matches: DataFrame, values: Sequence[str] = MATCH_VALUES, scanned: bool = True
+) -> DataFrame:
     """The last loaded row of every match with a complete key, and its number of ``versions``.
 
-    Names are cleaned. Only the key, ``result_id`` and ``values`` pass through the shuffle.
+    Names are cleaned. Only the key, ``result_id`` and ``values`` pass through the shuffle. In a
+    large table that is ``scanned``, and so cheap to read again, the keys' hashes are counted first
+    and the matches loaded only once skip the shuffle.
     """
-    return (
-        strip_names(matches)
-        .where(COMPLETE_KEY)
-        .groupBy(*names_first(MATCH_KEY))
-        .agg(newest_version(LOAD_ORDER, values), F.count("*").alias("versions"))
-        .select(*MATCH_KEY, "newest.*", "versions")
-    )
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*names_first(MATCH_KEY))
+            .agg(newest_version(LOAD_ORDER, values), F.count("*").alias("versions"))
+            .select(*MATCH_KEY, "newest.*", "versions")
+        )
+
+    keyed = strip_names(matches).where(COMPLETE_KEY)
+    if not (scanned and is_large(matches)):
+        return newest(keyed)
+    loads = keyed.groupBy(F.xxhash64(*MATCH_KEY)).count()
+    reloaded, single = split_by_keys(keyed, MATCH_KEY, loads.where("count > 1").drop("count"))
+    unchanged = single.selectExpr(*MATCH_KEY, *LOAD_ORDER, *values, "1L AS versions")
+    return newest(reloaded).union(unchanged)
 
 
 def decided_matches(matches: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """The methods for large inputs give the same rows, and move and hold less."""
 
 import re
+from datetime import date
+from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchform.models import goals
 from matchform.operators.name_search import similar_texts
+from matchform.scaling import groups, joins
 from tests.helpers import frame, tuples
 
 
@@ -27,6 +32,12 @@ def plans(spark):
     return so_far
 
 
+@pytest.fixture
+def large(monkeypatch):
+    """Treat every input as large."""
+    monkeypatch.setattr(groups, "SMALL_INPUT_BYTES", -1)
+
+
 def test_words_and_signatures_are_never_broadcast(spark, plans):
     names = frame(spark, "text string", [("alderton utd",), ("birchwod",), ("elm",)])
     clubs = frame(spark, "text string", [("alderton united",), ("birchwood united",)])
@@ -35,3 +46,28 @@ def test_words_and_signatures_are_never_broadcast(spark, plans):
         ("birchwod", "birchwood united"),
     ]
     assert not re.search("Broadcast", plans()[-1])
+
+
+def test_the_passes_of_the_goal_model_move_strengths_and_no_meetings(spark, large, plans):
+    played = {"season": "2425", "div_code": "X1", "match_date": date(2025, 1, 4)}
+    rows = [
+        played | {"home_team": home, "away_team": away, "fthg": len(home), "ftag": len(away)}
+        for home, away in permutations(["A", "BB", "CCCC"], 2)
+    ]
+    clubs = frame(spark, "div_code string, team string", [("X1", "A"), ("X1", "CCCC")])
+    fitted = goals.fit_strengths(frame(spark, "match_results", rows), clubs)
+    attack = dict(tuples(fitted, "team", "attack"))
+    assert attack["A"] < 1 < attack["CCCC"]
+    shuffled = re.findall(r"\) \w*Exchange\nInput.*", "".join(plans()))
+    assert shuffled and not any("due_for" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_split_by_keys_loses_no_row_however_full_its_table(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", words)
+    rows = spark.range(900).selectExpr("nullif(id % 300, 0) AS key")
+    wanted = rows.where("key IS NULL OR key < 40")
+    maybe, others = joins.split_by_keys(rows, ["key"], wanted.select(F.xxhash64("key")))
+    assert tuples(maybe.union(others)) == tuples(rows)
+    spared = set(tuples(others))
+    assert len(spared) > 100 and not spared & set(tuples(wanted))
