@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from matchform.models import goals
 from matchform.operators.name_search import similar_texts
+from matchform.plans import results, results_sql
 from matchform.scaling import groups, joins
-from tests.helpers import frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 
 
 @pytest.fixture
@@ -71,3 +72,8 @@ def test_a_split_by_keys_loses_no_row_however_full_its_table(spark, monkeypatch,
     assert tuples(maybe.union(others)) == tuples(rows)
     spared = set(tuples(others))
     assert len(spared) > 100 and not spared & set(tuples(wanted))
+
+
+def test_matches_loaded_once_skip_the_shuffle(spark, data, large, plans):
+    assert_same_rows(results.latest_results(spark, data.path), data.sql(results_sql.LATEST_RESULTS))
+    assert "BroadcastHashJoin LeftAnti" in plans()[-1]
