@@ -37,7 +37,7 @@ def with_history(
         return _history_in_windows(part, measures, windows)
 
     def by_day(part: DataFrame) -> DataFrame:
-        thinned = latest_games(part, max(windows.values()), per=_TEAM_DAY, name="day_no")
+        thinned = latest_games(part, max(windows.values()), _TEAM_DAY, name="day_no", scanned=False)
         days = in_windows(thinned).where("day_no = 1").select(*_TEAM_DAY, *windows)
         return part.join(days, list(_TEAM_DAY))
 

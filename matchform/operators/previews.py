@@ -53,7 +53,7 @@ def match_totals(results: DataFrame) -> DataFrame:
 
 def recent_results(form_results: DataFrame, limit: int = RECENT_GAMES) -> DataFrame:
     """The newest ``limit`` of each name's form results in a season, across divisions."""
-    recent = latest_games(form_results, limit, per=("season", "team"), name="recent_no")
+    recent = latest_games(form_results, limit, ("season", "team"), name="recent_no", scanned=False)
     shown = match_totals(scoreline(recent)).withColumn("letter", result_letter())
     return shown.selectExpr("season", "team", "recent_no", "result_id", *SCORELINE_COLUMNS)
 

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from matchform.scaling.joins import join_lookup, join_null_safe
+from matchform.scaling.counts import with_packed_counts
+from matchform.scaling.groups import is_large
+from matchform.scaling.joins import MAX_BROADCAST_ROWS, join_lookup, join_null_safe, split_by_keys
 from matchform.scaling.lineage import scratch_folder
 
 MAX_PATCHES = 32
@@ -124,17 +126,23 @@ class Store:
             self._fold(name, table, worn)
 
     def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows that share a non-null ``key`` value with ``rows``, which are read twice.
+        """The stored rows that share a non-null ``key`` value with ``rows``, which are reread.
 
         If ``key`` has the columns that the table is partitioned by, no other partition is opened.
+        A large table is filtered where it is read, and not shuffled whole.
         """
         table = self._existing(name)
         parts = {*table.copies, *table.patches}
         periods, hashed = table.partition_columns()
         if table.key and {*periods, *hashed} <= set(key):
             parts &= {part for (part,) in rows.select(table.partition()).distinct().collect()}
-        stored = self._read(name, table, parts)
-        return join_lookup(stored, rows.select(*key).distinct(), key, "left_semi")
+        stored, wanted = self._read(name, table, parts), rows.select(*key).distinct()
+        if is_large(stored):
+            if wanted.count() * len(key) <= MAX_BROADCAST_ROWS:
+                wanted = F.broadcast(wanted)
+            else:
+                stored, _ = split_by_keys(stored, key, rows.select(F.xxhash64(*key)))
+        return join_lookup(stored, wanted, key, "left_semi")
 
     def with_stored(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """``rows`` together with those of ``read_matching``, if the table exists yet."""
@@ -175,7 +183,12 @@ class Store:
         newest = changes.groupBy(*table.key).agg(F.max(_VERSION).alias(_VERSION))
         if len(places) > len(patched):
             changes = join_null_safe(changes, newest, [*table.key, _VERSION], "left_semi")
-        untouched = join_null_safe(copies(patched), newest, table.key, "left_anti")
+        doubtful = copies(patched)
+        if is_large(doubtful):
+            hashes = scan(places, marked).select(F.xxhash64(*table.key))
+            doubtful, spared = split_by_keys(doubtful, table.key, hashes)
+            rows = rows.union(spared)
+        untouched = join_null_safe(doubtful, newest, table.key, "left_anti")
         return rows.union(untouched).union(changes.where(f"NOT {_REMOVED}").select(*rows.columns))
 
     def _fold(self, name: str, table: _Table, parts: list[str]) -> None:
@@ -192,9 +205,13 @@ class Store:
         if not table.key:
             rows.write.parquet(self._folder(name, version))
             return version, [_WHOLE]
-        # Rebalancing gives a small partition one file, and spreads a crowded one over many.
-        placed = rows.withColumn(_PART, table.partition()).hint("rebalance", _PART)
-        in_order = placed.sortWithinPartitions(_PART, *table.key)
+
+        def arrange(placed: DataFrame) -> DataFrame:
+            """Rebalancing gives a small partition one file, and spreads a crowded one over many."""
+            return placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *table.key)
+
+        rows = rows.withColumn(_PART, table.partition())
+        in_order = with_packed_counts(rows, arrange, table.key) if is_large(rows) else arrange(rows)
         in_order.write.partitionBy(_PART).parquet(self._folder(name, version))
         return version, self._parts(name, version)
 

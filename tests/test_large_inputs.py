@@ -11,8 +11,12 @@ from matchform.models import goals
 from matchform.operators.name_search import similar_texts
 from matchform.plans import results, results_sql
 from matchform.scaling import groups, joins
+from matchform.scaling.counts import with_packed_counts
 from tests.helpers import assert_same_rows, frame, tuples
 
+# A cut to the form or season window before the shuffle, for which a task sorts all that it reads.
+SORTED_SPLIT = re.compile(r", (6|50), Partial")
+
 
 @pytest.fixture
 def plans(spark):
@@ -77,3 +81,22 @@ def test_a_split_by_keys_loses_no_row_however_full_its_table(spark, monkeypatch,
 def test_matches_loaded_once_skip_the_shuffle(spark, data, large, plans):
     assert_same_rows(results.latest_results(spark, data.path), data.sql(results_sql.LATEST_RESULTS))
     assert "BroadcastHashJoin LeftAnti" in plans()[-1]
+
+
+def test_packed_counts_come_back_unchanged(spark):
+    edges = [None, 0, 1, -1, 63, 64, -63, -64, 2**31 - 1, -(2**31)]
+    rows = [(n, *[a, b] * 6) for n, (a, b) in enumerate([*permutations(edges, 2), (None, None)])]
+    counts = frame(spark, ", ".join(["id int", *(f"c{n} int" for n in range(12))]), rows)
+
+    def move(packed):
+        assert len(packed.columns) == 4
+        return packed.repartition(3, "id")
+
+    moved = with_packed_counts(counts, move, ["id"])
+    assert moved.dtypes == counts.dtypes and tuples(moved) == rows
+
+
+def test_the_form_table_is_updated_without_sorting_a_split(spark, data, large, plans):
+    table = results.incremental_form_table(spark, data.path)
+    assert_same_rows(table, data.sql(results_sql.UPDATED_FORM_TABLE))
+    assert not SORTED_SPLIT.search("".join(plans()))
