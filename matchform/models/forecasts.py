@@ -15,8 +15,9 @@ from matchform.operators.board import BOARD_MARKETS
 from matchform.operators.history import FORM_MEASURES, daily_history, with_form_rates, with_history
 from matchform.operators.standings import RANKS, per_game_rates, rank_teams, total_columns
 from matchform.operators.team_results import FORM_GAMES, SEASON_GAMES, latest_games, team_results
+from matchform.scaling.groups import max_group_rows, spread
 from matchform.scaling.joins import join_as_of
-from matchform.scaling.lineage import materialize
+from matchform.scaling.lineage import materialize, materialize_as_table
 from matchform.schemas import DIVISION, TEAM
 from matchform.sources.store import Store
 
@@ -33,6 +34,8 @@ TOTALS_FEATURES = ("season_level", "division_level", "form_level")
 # Averages over few games are drawn toward their norm as if by this many ordinary games.
 PRIOR_GAMES = 10
 
+# Pairing needs one sort and no window, so a day may be this many times an ordinary group.
+_DAY_FACTOR = 25
 _SIDES = ("home", "away")
 _WINDOWS = {"form": FORM_GAMES, "so_far": SEASON_GAMES}
 # Each market's match total, and whether it is known.
@@ -102,13 +105,17 @@ def totals_examples(matches: DataFrame) -> DataFrame:
     """The tip backtest's matches and markets, with the level of totals seen before each match.
 
     The levels are those of the whole division, of both sides' seasons and of their last games.
+    Unless a division has a crowded day, one shuffle both pairs the sides and finds their level.
     """
     history = with_history(team_results(matches), FORM_MEASURES | _TOTALS, _WINDOWS)
-    pairs = pair_sides(
-        with_form_rates(history).where(f"games = {FORM_GAMES}"),
-        [*MARKETS, *MARKET_RATES, *_WINDOWS],
-        keep=["match_date"],
-    ).join(_division_levels(matches, "1 PRECEDING"), [*DIVISION, "match_date"])
+    totals_only = {w: F.struct(*[f"{w}.{name}" for name in _TOTALS]) for w in _WINDOWS}
+    sides = with_form_rates(history).where(f"games = {FORM_GAMES}").withColumns(totals_only)
+    day, figures = [*DIVISION, "match_date"], [*MARKETS, *MARKET_RATES, *_WINDOWS]
+    levels = materialize_as_table(_division_levels(matches, "1 PRECEDING"))
+    most_matches = max_group_rows(matches.sparkSession) * _DAY_FACTOR
+    if levels.where(F.col("matches") > most_matches).isEmpty():
+        sides = spread(sides, *day)
+    pairs = pair_sides(sides, figures, keep=["match_date"]).join(levels, day)
     return by_market(pairs, **{name: partial(_level, name) for name in TOTALS_FEATURES})
 
 
@@ -142,7 +149,7 @@ def score_fixtures(store: Store, board: DataFrame, matches: DataFrame) -> DataFr
     """
     eve = F.expr("coalesce(date_sub(match_date, 1), DATE '9999-12-31')")
     rated = board.where("rank_diff IS NOT NULL").withColumn("match_date", eve)
-    levels = _division_levels(matches, "CURRENT ROW").drop("season")
+    levels = _division_levels(matches, "CURRENT ROW").drop("season", "matches")
     fixtures = join_as_of(materialize(rated), levels, ["div_code"], "match_date")
     days = materialize(daily_history(team_results(matches), _TOTALS, _WINDOWS))
     for side in _SIDES:
@@ -219,8 +226,11 @@ def _level(feature: str, market: str) -> Column:
 
 
 def _division_levels(matches: DataFrame, up_to: str) -> DataFrame:
-    """Each division's mean totals by match day, ``up_to`` a frame bound; null before it has any."""
-    aggregates, levels = [], []
+    """Each division's mean totals by match day, ``up_to`` a frame bound; null before it has any.
+
+    ``matches`` is the number played on the day itself.
+    """
+    aggregates, levels = [F.count("*").alias("matches")], ["matches"]
     earlier_days = (
         f"PARTITION BY {', '.join(DIVISION)} ORDER BY match_date"
         f" ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to}"

@@ -10,7 +10,7 @@ from matchform.functions.outcomes import MARKET_RATES, points_letter
 from matchform.operators.standings import RATES, TOTALS, per_game_rates, table_order, total_columns
 from matchform.operators.team_results import FORM_GAMES, latest_games, newest_first
 from matchform.scaling import ordering
-from matchform.scaling.groups import by_group_size
+from matchform.scaling.groups import by_group_size, reduce_groups
 from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM, names_first
@@ -49,16 +49,28 @@ def daily_history(
 ) -> DataFrame:
     """Each team's sums of ``measures`` over its last games, at the end of every day that it played.
 
-    ``windows`` names each struct column of sums and its number of games.
+    ``windows`` names each struct column of sums and its number of games. Each is the difference of
+    two running sums, because Spark adds up a sliding frame anew for every row.
     """
-    dated = results.where("match_date IS NOT NULL")
-    thinned = latest_games(dated, max(windows.values()), per=_TEAM_DAY, name="day_no")
-    histories = []
+    oldest_first = f"{_PER_TEAM} ORDER BY match_date, day_no DESC"
+    so_far = f"{oldest_first} ROWS UNBOUNDED PRECEDING"
+    sums = ", ".join(f"sum(coalesce({x}, 0)) OVER ({so_far}) AS {n}" for n, x in measures.items())
+    marks, histories = [], []
     for window, games in windows.items():
-        last_games = f"{_PER_TEAM} ORDER BY match_date, day_no DESC ROWS {games - 1:d} PRECEDING"
-        sums = [f"sum(coalesce({x}, 0)) OVER ({last_games}) AS {n}" for n, x in measures.items()]
-        histories.append(f"struct({', '.join(sums)}) AS {window}")
-    return thinned.selectExpr(*_TEAM_DAY, "day_no", *histories).where("day_no = 1").drop("day_no")
+        marks.append(f"lag(_sums, {games:d}) OVER ({oldest_first}) AS _{window}")
+        fields = ", ".join(f"_sums.{x} - coalesce(_{window}.{x}, 0) AS {x}" for x in measures)
+        histories.append(f"struct({fields}) AS {window}")
+
+    def replay(part: DataFrame) -> DataFrame:
+        return (
+            latest_games(part, max(windows.values()), _TEAM_DAY, name="day_no", scanned=False)
+            .selectExpr(*_TEAM_DAY, "day_no", f"struct({sums}) AS _sums")
+            .selectExpr("*", *marks)
+            .where("day_no = 1")
+            .selectExpr(*_TEAM_DAY, *histories)
+        )
+
+    return reduce_groups(results.where("match_date IS NOT NULL"), TEAM, replay)
 
 
 def with_form_rates(results: DataFrame, window: str = "form") -> DataFrame:

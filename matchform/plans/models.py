@@ -8,7 +8,7 @@ from matchform.operators.standings import team_totals
 from matchform.operators.team_results import team_results
 from matchform.plans.board import unordered_board
 from matchform.plans.names import resolved_fixtures
-from matchform.scaling.lineage import materialize
+from matchform.scaling.lineage import materialize_as_table
 from matchform.schemas import CURRENT_SEASON
 from matchform.sources.store import Store
 from matchform.sources.tables import read_season, read_source
@@ -66,7 +66,9 @@ def score_fixtures(
     if train:
         matches = read_source(spark, data_dir, "match_results")
         earlier = matches.where(matches["season"] < season)
-        forecasts.fit_totals(store, materialize(forecasts.totals_examples(earlier)))
+        examples = forecasts.totals_examples(earlier)
+        training = examples.select("market", "actual", *forecasts.TOTALS_FEATURES)
+        forecasts.fit_totals(store, materialize_as_table(training))
     board = unordered_board(spark, data_dir, season)
     return forecasts.score_fixtures(store, board, read_season(spark, data_dir, season))
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.models import goals
+from matchform.operators.history import daily_history
 from matchform.operators.name_search import similar_texts
+from matchform.operators.team_results import team_results
 from matchform.plans import results, results_sql
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
@@ -100,3 +102,18 @@ def test_the_form_table_is_updated_without_sorting_a_split(spark, data, large, p
     table = results.incremental_form_table(spark, data.path)
     assert_same_rows(table, data.sql(results_sql.UPDATED_FORM_TABLE))
     assert not SORTED_SPLIT.search("".join(plans()))
+
+
+def test_daily_history_needs_one_shuffle_and_no_sliding_frame(spark, large):
+    club = {"season": "2425", "div_code": "X1", "home_team": "A"}
+    games = [(1, 1), (2, 2), (2, None), (3, 400), (4, 8)]
+    rows = [
+        club | {"result_id": -number, "match_date": date(2025, 1, day), "fthg": scored}
+        for number, (day, scored) in enumerate(games)
+    ]
+    sides = team_results(frame(spark, "match_results", rows))
+    days = daily_history(sides, {"f": "goals"}, {"two": 2, "nine": 9})
+    text = days._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and not re.search(r"-\d+, currentrow", text)
+    sums = [row[1:] for row in tuples(days, "match_date", "two.f", "nine.f")]
+    assert sums == [(1, 1), (2, 3), (400, 403), (408, 411)]
