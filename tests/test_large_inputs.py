@@ -14,6 +14,7 @@ from matchform.operators.team_results import team_results
 from matchform.plans import results, results_sql
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
+from matchform.sources import store
 from tests.helpers import assert_same_rows, frame, tuples
 
 # A cut to the form or season window before the shuffle, for which a task sorts all that it reads.
@@ -117,3 +118,11 @@ def test_daily_history_needs_one_shuffle_and_no_sliding_frame(spark, large):
     assert text.count("Exchange") == 1 and not re.search(r"-\d+, currentrow", text)
     sums = [row[1:] for row in tuples(days, "match_date", "two.f", "nine.f")]
     assert sums == [(1, 1), (2, 3), (400, 403), (408, 411)]
+
+
+def test_a_merge_joins_only_the_stored_matches_it_may_name(spark, data, large, plans, monkeypatch):
+    monkeypatch.setattr(store, "MAX_BROADCAST_ROWS", 0)
+    merged = results.merge_result_updates(spark, data.path)
+    assert_same_rows(merged, data.sql(results_sql.MERGED_MATCHES))
+    patching, reading = plans()[-2:]
+    assert "bit_or" in patching and "bit_or" in reading
