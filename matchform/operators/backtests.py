@@ -19,9 +19,14 @@ from matchform.operators import standings
 from matchform.operators.board import join_both_sides
 from matchform.operators.history import carry_forward, pre_match_form, weekly_form
 from matchform.operators.team_results import FORM_GAMES, team_results
+from matchform.scaling.groups import spread
+from matchform.scaling.joins import split_by_keys
+from matchform.scaling.lineage import materialize_as_table
 from matchform.schemas import DIVISION
 
 WIDEST_GAP_BAND = 10
+# Arrays and maps are searched entry by entry, so they hold only tables of up to this many teams.
+MAX_MAPPED_TEAMS = 100
 
 
 def pair_sides(sides: DataFrame, figures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -87,10 +92,11 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     sources = standings.PERCENTAGES | standings.RATES
     totals = [sources[metric] for metric in standings.ATTACK_METRICS + standings.DEFENCE_METRICS]
     form = weekly_form(team_results(matches), totals, games)
-    ratings = standings.rank_teams(carry_forward(form, played.select(*table).distinct()), table)
+    weekly = carry_forward(form, played.select(*table).distinct())
+    ratings = standings.rank_teams(weekly, table, short_table=MAX_MAPPED_TEAMS)
     gap = F.floor(round_scaled("abs(home.rating - away.rating)"))
     bets = (
-        join_both_sides(played, ratings, ["rating"], scope=table)
+        _with_ratings(played, ratings, table)
         .withColumn("favourite", favourite_side("home.rating", "away.rating"))
         .where("favourite IS NOT NULL")
         .select(
@@ -109,3 +115,21 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
         F.expr(f"count_if({offered}) AS bets"),
         F.expr(f"sum(if(won AND {offered}, odds, 0D)) AS returned"),
     )
+
+
+def _with_ratings(played: DataFrame, ratings: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Add the structs ``home`` and ``away`` with each side's rating in the match's ``table``.
+
+    An ordinary table travels once, as a map that answers for both sides. Only the other matches
+    are joined to their tables' rows side by side.
+    """
+    ratings = materialize_as_table(ratings.select(*table, "team", "rating"))
+    entries = "map_from_entries(collect_list(struct(team, struct(rating)))) AS by_team"
+    sizes = ratings.groupBy(F.xxhash64(*table).alias("hash")).count()
+    long_tables = materialize_as_table(sizes.where(f"count > {MAX_MAPPED_TEAMS}").select("hash"))
+    long_ratings, short_ratings = split_by_keys(ratings, table, long_tables)
+    in_long, in_short = split_by_keys(played, table, long_tables)
+    maps = spread(short_ratings, *table).groupBy(*table).agg(F.expr(entries))
+    sides = [f"try_element_at(by_team, {side}_team) AS {side}" for side in ("home", "away")]
+    mapped = in_short.join(maps, list(table), "left").selectExpr(*played.columns, *sides)
+    return mapped.unionByName(join_both_sides(in_long, long_ratings, ["rating"], scope=table))

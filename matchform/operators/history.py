@@ -109,16 +109,23 @@ def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
 
 def weekly_form(results: DataFrame, totals: Sequence[str], games: int = FORM_GAMES) -> DataFrame:
     """A team's ``totals`` over its last ``games``, from the Monday after each week it played."""
-    dated = results.where("match_date IS NOT NULL").withColumn("week", week_start("match_date"))
+    dated = results.where("match_date IS NOT NULL")
     last_games = f"{_PER_TEAM} ORDER BY week, week_no DESC ROWS {games - 1:d} PRECEDING"
-    running = latest_games(dated, games, per=(*TEAM, "week"), name="week_no").selectExpr(
-        *TEAM,
-        "week_no",
-        "date_add(week, 7) AS from_week",
-        f"count(1) OVER ({last_games}) AS p",
-        *[f"sum(coalesce({TOTALS[name]}, 0)) OVER ({last_games}) AS {name}" for name in totals],
-    )
-    return running.where("week_no = 1").drop("week_no")
+
+    def replay(part: DataFrame) -> DataFrame:
+        part = part.withColumn("week", week_start("match_date"))
+        thinned = latest_games(part, games, (*TEAM, "week"), name="week_no", scanned=False)
+        running = thinned.selectExpr(
+            *TEAM,
+            "week_no",
+            "date_add(week, 7) AS from_week",
+            f"count(1) OVER ({last_games}) AS p",
+            *[f"sum(coalesce({TOTALS[name]}, 0)) OVER ({last_games}) AS {name}" for name in totals],
+        )
+        return running.where("week_no = 1").drop("week_no")
+
+    counted = dated.select(*_TEAM_DAY, "venue", "result_id", *[TOTALS[name] for name in totals])
+    return reduce_groups(counted, TEAM, replay)
 
 
 def weekly_standings(results: DataFrame) -> DataFrame:

@@ -100,6 +100,25 @@ def rank_in_windows(
     return _column_per_rank(ranked, [row_id, *keys], scores, size)
 
 
+def rank_in_arrays(
+    rows: DataFrame, keys: Sequence[str], scores: Sequence[str], size: str
+) -> DataFrame:
+    """The ranks of ``rank_in_windows`` for very small groups, without sorting a row per score.
+
+    A rank lies midway between a score's first and last place among its group's sorted scores.
+    """
+    members = [column for column in rows.columns if column not in keys]
+    group = f"collect_list(struct({', '.join(members)}))"
+    aggregates, ranks = [f"{group} AS _rows", f"count(1) AS {size}"], {}
+    for x in scores:
+        aggregates.append(f"sort_array({group}.{x}) AS _up_{x}")
+        aggregates.append(f"sort_array({group}.{x}, false) AS _down_{x}")
+        places = f"array_position(_up_{x}, {x}) + {size} + 1 - array_position(_down_{x}, {x})"
+        ranks[x] = f"int(({places}) DIV 2) AS {x}"
+    gathered = rows.groupBy(*keys).agg(*map(F.expr, aggregates)).selectExpr("*", "inline(_rows)")
+    return gathered.selectExpr(*[ranks.get(column, column) for column in rows.columns], size)
+
+
 def rank_across_tasks(
     rows: DataFrame, keys: Sequence[str], row_id: str, scores: Sequence[str], size: str
 ) -> DataFrame:

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.models import goals
+from matchform.operators import backtests
 from matchform.operators.history import daily_history
 from matchform.operators.name_search import similar_texts
 from matchform.operators.team_results import team_results
-from matchform.plans import results, results_sql
+from matchform.plans import history, history_sql, results, results_sql
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
 from matchform.sources import store
@@ -25,16 +26,16 @@ SORTED_SPLIT = re.compile(r", (6|50), Partial")
 def plans(spark):
     """A function that gives the physical plans which Spark has run during the test."""
     session = spark._jsparkSession
-    history = session.sharedState().statusStore()
+    status = session.sharedState().statusStore()
 
     def executions_so_far() -> int:
         session.sparkContext().listenerBus().waitUntilEmpty()
-        return history.executionsCount()
+        return status.executionsCount()
 
     first = executions_so_far()
 
     def so_far() -> list[str]:
-        found = history.executionsList(first, executions_so_far() - first)
+        found = status.executionsList(first, executions_so_far() - first)
         return [found.apply(index).physicalPlanDescription() for index in range(found.size())]
 
     return so_far
@@ -126,3 +127,11 @@ def test_a_merge_joins_only_the_stored_matches_it_may_name(spark, data, large, p
     assert_same_rows(merged, data.sql(results_sql.MERGED_MATCHES))
     patching, reading = plans()[-2:]
     assert "bit_or" in patching and "bit_or" in reading
+
+
+@pytest.mark.parametrize("teams", [12, backtests.MAX_MAPPED_TEAMS])
+def test_the_backtest_reads_short_tables_as_maps(spark, data, large, plans, monkeypatch, teams):
+    monkeypatch.setattr(backtests, "MAX_MAPPED_TEAMS", teams)
+    bands = history.rating_backtest(spark, data.path)
+    assert_same_rows(bands, data.sql(history_sql.RATING_BACKTEST))
+    assert "map_from_entries" in plans()[-1] and not SORTED_SPLIT.search("".join(plans()))
