@@ -12,7 +12,8 @@ from matchform.operators import backtests
 from matchform.operators.history import daily_history
 from matchform.operators.name_search import similar_texts
 from matchform.operators.team_results import team_results
-from matchform.plans import history, history_sql, results, results_sql
+from matchform.plans import history, history_sql, results, results_sql, standings_sql
+from matchform.plans.steps import table_steps
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
 from matchform.sources import store
@@ -135,3 +136,10 @@ def test_the_backtest_reads_short_tables_as_maps(spark, data, large, plans, monk
     bands = history.rating_backtest(spark, data.path)
     assert_same_rows(bands, data.sql(history_sql.RATING_BACKTEST))
     assert "map_from_entries" in plans()[-1] and not SORTED_SPLIT.search("".join(plans()))
+
+
+def test_tables_are_written_with_packed_counts(spark, data, large, plans):
+    written = table_steps.write_table(spark, data.path)
+    assert_same_rows(written, data.sql(standings_sql.TEAM_RESULTS))
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans()))
+    assert shuffled and not any("corners" in columns for columns in shuffled)
