@@ -12,7 +12,15 @@ from matchform.operators import backtests
 from matchform.operators.history import daily_history
 from matchform.operators.name_search import similar_texts
 from matchform.operators.team_results import team_results
-from matchform.plans import history, history_sql, results, results_sql, standings_sql
+from matchform.plans import (
+    board,
+    board_sql,
+    history,
+    history_sql,
+    results,
+    results_sql,
+    standings_sql,
+)
 from matchform.plans.steps import table_steps
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
@@ -143,3 +151,8 @@ def test_tables_are_written_with_packed_counts(spark, data, large, plans):
     assert_same_rows(written, data.sql(standings_sql.TEAM_RESULTS))
     shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans()))
     assert shuffled and not any("corners" in columns for columns in shuffled)
+
+
+def test_previews_sort_no_split(spark, data, large, plans):
+    assert_same_rows(board.match_previews(spark, data.path), data.sql(board_sql.MATCH_PREVIEWS))
+    assert not SORTED_SPLIT.search("".join(plans()))
