@@ -176,7 +176,7 @@ def learn_totals(store: Store, matches: DataFrame, test_season: str) -> DataFram
 
     The stored report sets their mean squared error beside that of the tip formula.
     """
-    examples = materialize(totals_examples(matches))
+    examples = materialize_as_table(totals_examples(matches).drop("div_code"))
     fit_totals(store, examples.where(F.col("season") < test_season))
     scored = score_totals(store, examples.where(F.col("season") == test_season))
     report = scored.groupBy("market").agg(

@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.models import goals
+from matchform.models import forecasts, goals
 from matchform.operators import backtests
 from matchform.operators.history import daily_history
 from matchform.operators.name_search import similar_texts
@@ -25,6 +25,7 @@ from matchform.plans.steps import table_steps
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
 from matchform.sources import store
+from matchform.sources.tables import read_source
 from tests.helpers import assert_same_rows, frame, tuples
 
 # A cut to the form or season window before the shuffle, for which a task sorts all that it reads.
@@ -156,3 +157,13 @@ def test_tables_are_written_with_packed_counts(spark, data, large, plans):
 def test_previews_sort_no_split(spark, data, large, plans):
     assert_same_rows(board.match_previews(spark, data.path), data.sql(board_sql.MATCH_PREVIEWS))
     assert not SORTED_SPLIT.search("".join(plans()))
+
+
+def test_paired_sides_are_shuffled_again_only_if_a_day_is_crowded(spark, data, plans, monkeypatch):
+    matches = read_source(spark, data.path, "match_results")
+    shuffled_pairs = re.compile(r"\) Exchange\nInput.*(valueSet|home)#")
+    examples = [row.asDict() for row in forecasts.totals_examples(matches).collect()]
+    assert not shuffled_pairs.search(plans()[-1])
+    monkeypatch.setattr(forecasts, "_DAY_FACTOR", 0)
+    assert_same_rows(forecasts.totals_examples(matches), examples)
+    assert shuffled_pairs.search(plans()[-1])
