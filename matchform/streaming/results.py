@@ -24,6 +24,7 @@ from matchform.operators.team_results import (
     newest_first,
     team_results,
 )
+from matchform.scaling.groups import reduce_groups
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, MATCH_COLUMNS, MATCH_KEY, RESULT_FILE, TEAM, names_first
 from matchform.sources.result_files import newest_downloads, parse_result_files
@@ -90,7 +91,7 @@ def keep_form_table(
         return numbered.where(F.col("game_no") <= games).distinct()
 
     def apply_batch(batch: DataFrame) -> None:
-        arrived = materialize(latest(team_results(batch)))
+        arrived = materialize(reduce_groups(team_results(batch), TEAM, latest))
         known = store.with_stored(LIVE_FORM_RESULTS, arrived, TEAM)
         store.patch(LIVE_FORM_RESULTS, latest(known), TEAM)
 

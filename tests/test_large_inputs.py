@@ -20,6 +20,8 @@ from matchform.plans import (
     results,
     results_sql,
     standings_sql,
+    streams,
+    streams_sql,
 )
 from matchform.plans.steps import table_steps
 from matchform.scaling import groups, joins
@@ -167,3 +169,10 @@ def test_paired_sides_are_shuffled_again_only_if_a_day_is_crowded(spark, data, p
     monkeypatch.setattr(forecasts, "_DAY_FACTOR", 0)
     assert_same_rows(forecasts.totals_examples(matches), examples)
     assert shuffled_pairs.search(plans()[-1])
+
+
+def test_a_large_batch_is_not_sorted_where_it_is_read(spark, data, large, plans):
+    table = streams.stream_form_table(spark, data.path)
+    assert_same_rows(table, data.sql(streams_sql.LIVE_FORM_TABLE))
+    reading = [text for text in plans() if "home_team" in text]
+    assert reading and not SORTED_SPLIT.search("".join(reading))
