@@ -19,6 +19,7 @@ from matchform.plans import (
     history_sql,
     results,
     results_sql,
+    standings,
     standings_sql,
     streams,
     streams_sql,
@@ -176,3 +177,8 @@ def test_a_large_batch_is_not_sorted_where_it_is_read(spark, data, large, plans)
     assert_same_rows(table, data.sql(streams_sql.LIVE_FORM_TABLE))
     reading = [text for text in plans() if "home_team" in text]
     assert reading and not SORTED_SPLIT.search("".join(reading))
+
+
+def test_the_season_table_sorts_no_split(spark, data, large, plans):
+    assert_same_rows(standings.season_table(spark, data.path), data.sql(standings_sql.SEASON_TABLE))
+    assert not SORTED_SPLIT.search("".join(plans()))
