@@ -10,7 +10,7 @@ from matchform.functions.outcomes import MARKET_RATES, points_letter
 from matchform.operators.standings import RATES, TOTALS, per_game_rates, table_order, total_columns
 from matchform.operators.team_results import FORM_GAMES, latest_games, newest_first
 from matchform.scaling import ordering
-from matchform.scaling.groups import by_group_size, reduce_groups
+from matchform.scaling.groups import by_group_size, reduce_groups, spread
 from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM, names_first
@@ -157,38 +157,13 @@ def weekly_standings(results: DataFrame) -> DataFrame:
 def team_streaks(results: DataFrame) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs, and the run that it is on.
 
-    Games are numbered once in all and once among those of their kind; within one unbroken run the
-    two numbers differ by a constant. The kinds are the three letters, and ``U`` for unbeaten.
+    An ordinary team's games are sorted once, in a small task. Those of a name with too many for
+    one task are numbered across tasks.
     """
-    kinds_of_game = "if(letter = 'L', array('L'), array(letter, 'U'))"
-
-    def runs_with(number):
-        def runs(part: DataFrame) -> DataFrame:
-            kinds = number(part, TEAM, newest_first(), "game_no").selectExpr(
-                *TEAM, "game_no", f"explode({kinds_of_game}) AS kind"
-            )
-            return (
-                number(kinds, (*TEAM, "kind"), ["game_no"], "kind_no")
-                .groupBy(*TEAM, "kind", F.expr("game_no - kind_no AS run"))
-                .agg(F.expr("int(count(1)) AS length"))
-            )
-
-        return runs
-
     games = results.where("match_date IS NOT NULL").select(
         *_TEAM_DAY, "venue", "result_id", points_letter().alias("letter")
     )
-    runs = by_group_size(
-        games, TEAM, runs_with(ordering.number_in_windows), runs_with(ordering.number_across_tasks)
-    )
-    current = "FILTER (WHERE run = 0 AND kind <> 'U')"
-    return runs.groupBy(*TEAM).agg(
-        F.expr("max(if(kind = 'W', length, 0)) AS longest_winning"),
-        F.expr("max(if(kind = 'U', length, 0)) AS longest_unbeaten"),
-        F.expr("max(if(kind = 'L', length, 0)) AS longest_losing"),
-        F.expr(f"max(kind) {current} AS current_outcome"),
-        F.expr(f"max(length) {current} AS current_length"),
-    )
+    return by_group_size(games, TEAM, _streaks_in_windows, _streaks_across_tasks)
 
 
 def division_moves(positions: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -221,6 +196,58 @@ def division_moves(positions: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
+def _streaks_in_windows(games: DataFrame) -> DataFrame:
+    """A run's length at a game is that game's distance from the last one that broke the run."""
+    in_order = Window.partitionBy(*names_first(TEAM)).orderBy(*newest_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    breaks = {letter: f"letter <> '{letter}'" for letter in "WDL"} | {"U": "letter = 'L'"}
+    lengths = {
+        kind: F.col("game_no") - F.max(F.expr(f"if({broken}, game_no, 0)")).over(so_far)
+        for kind, broken in breaks.items()
+    }
+    longest = [F.max(kind).alias(kind) for kind in "WUL"]
+    current = [F.expr(f"max(if({x} = game_no, {x}, 0)) AS now_{x}") for x in "WDL"]
+    return (
+        spread(games, *TEAM)
+        .withColumn("game_no", F.row_number().over(in_order))
+        .withColumns(lengths)
+        .groupBy(*TEAM)
+        .agg(*longest, *current)
+        .selectExpr(
+            *TEAM,
+            "W AS longest_winning",
+            "U AS longest_unbeaten",
+            "L AS longest_losing",
+            "CASE WHEN now_W > 0 THEN 'W' WHEN now_D > 0 THEN 'D' ELSE 'L' END AS current_outcome",
+            "greatest(now_W, now_D, now_L) AS current_length",
+        )
+    )
+
+
+def _streaks_across_tasks(games: DataFrame) -> DataFrame:
+    """Number the games once in all and once among those of their kind.
+
+    Within one unbroken run the two numbers differ by a constant. The kinds are the three letters,
+    and ``U`` for unbeaten.
+    """
+    kinds = ordering.number_across_tasks(games, TEAM, newest_first(), "game_no").selectExpr(
+        *TEAM, "game_no", "explode(if(letter = 'L', array('L'), array(letter, 'U'))) AS kind"
+    )
+    runs = (
+        ordering.number_across_tasks(kinds, (*TEAM, "kind"), ["game_no"], "kind_no")
+        .groupBy(*TEAM, "kind", F.expr("game_no - kind_no AS run"))
+        .agg(F.expr("int(count(1)) AS length"))
+    )
+    current = "FILTER (WHERE run = 0 AND kind <> 'U')"
+    return runs.groupBy(*TEAM).agg(
+        F.expr("max(if(kind = 'W', length, 0)) AS longest_winning"),
+        F.expr("max(if(kind = 'U', length, 0)) AS longest_unbeaten"),
+        F.expr("max(if(kind = 'L', length, 0)) AS longest_losing"),
+        F.expr(f"max(kind) {current} AS current_outcome"),
+        F.expr(f"max(length) {current} AS current_length"),
+    )
+
+
 def _history_in_windows(
     results: DataFrame, measures: Mapping[str, str], windows: Mapping[str, int]
 ) -> DataFrame:

@@ -182,3 +182,10 @@ def test_a_large_batch_is_not_sorted_where_it_is_read(spark, data, large, plans)
 def test_the_season_table_sorts_no_split(spark, data, large, plans):
     assert_same_rows(standings.season_table(spark, data.path), data.sql(standings_sql.SEASON_TABLE))
     assert not SORTED_SPLIT.search("".join(plans()))
+
+
+def test_streaks_take_one_sort(spark, data):
+    streaks = history.team_streaks(spark, data.path)
+    text = streaks._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Sort [") == 1 and "REPARTITION_BY_NUM" in text
+    assert_same_rows(streaks, data.sql(history_sql.TEAM_STREAKS))
