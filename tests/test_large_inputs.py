@@ -24,7 +24,7 @@ from matchform.plans import (
     streams,
     streams_sql,
 )
-from matchform.plans.steps import table_steps
+from matchform.plans.steps import steps_sql, table_steps
 from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
 from matchform.sources import store
@@ -189,3 +189,8 @@ def test_streaks_take_one_sort(spark, data):
     text = streaks._jdf.queryExecution().executedPlan().toString()
     assert text.count("Sort [") == 1 and "REPARTITION_BY_NUM" in text
     assert_same_rows(streaks, data.sql(history_sql.TEAM_STREAKS))
+
+
+def test_only_crowded_teams_are_cut_before_the_shuffle(spark, data, large, crowded, plans):
+    assert_same_rows(table_steps.last_n_games(spark, data.path), data.sql(steps_sql.SEASON_RESULTS))
+    assert SORTED_SPLIT.search(plans()[-1]) and "REPARTITION_BY_NUM" in plans()[-1]
