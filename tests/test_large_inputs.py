@@ -194,3 +194,8 @@ def test_streaks_take_one_sort(spark, data):
 def test_only_crowded_teams_are_cut_before_the_shuffle(spark, data, large, crowded, plans):
     assert_same_rows(table_steps.last_n_games(spark, data.path), data.sql(steps_sql.SEASON_RESULTS))
     assert SORTED_SPLIT.search(plans()[-1]) and "REPARTITION_BY_NUM" in plans()[-1]
+
+
+def test_recent_results_sort_no_split(spark, data, large, plans):
+    assert_same_rows(board.recent_results(spark, data.path), data.sql(board_sql.RECENT_RESULTS))
+    assert not SORTED_SPLIT.search("".join(plans()))
