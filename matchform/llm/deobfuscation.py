@@ -4,34 +4,54 @@ The channel replaces letters by look-alikes, puts separators between them and re
 run of one character therefore has a few readings, which form a lattice. Viterbi search finds the
 reading whose cost in the channel and under a character language model of the corpus is lowest.
 
-The model grows with the corpus, so workers hold only its frequent counts. The others stay in a
-table, which is joined to the grams in the lattices of the distinct ambiguous fragments. Where all
-counts decode a fragment otherwise than the frequent ones, its texts are given that correction.
+The model grows with the corpus, so workers hold only its frequent counts. Most words decode alike
+whatever the other counts are, since those are small. The other counts stay in a table, which is
+joined to the grams in the lattices of the remaining, doubtful words. Where all counts decode a word
+otherwise than the frequent ones, its texts are given that correction.
 """
 
-import math
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import byte_view, chunks, cut_bytes, map_texts, text_chunks
+from matchform.llm.arrays import (
+    bounds_of,
+    byte_view,
+    chunks,
+    code_points,
+    cut_bytes,
+    map_texts,
+    ranges,
+    text_chunks,
+)
 from matchform.llm.bounded import most_frequent
-from matchform.llm.fragments import FragmentCache, cut_fragments, once_per_worker
+from matchform.llm.fragments import cut_fragments
+from matchform.llm.letter_model import (
+    BREAK,
+    MASKS,
+    ORDER,
+    SYMBOL_BITS,
+    WORD_START,
+    LetterModel,
+    cost_bounds,
+    costs,
+    spell,
+    symbol,
+)
+from matchform.llm.reading_lattices import lattices
 from matchform.llm.words import NOT_LETTERS, Words
+from matchform.scaling.groups import task_count
 from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize_as_table, temporary_tables
 
-ORDER = 5
 # How many grams are broadcast. This changes the speed, never the restored text.
 MAX_GRAMS = 300_000
 
@@ -55,28 +75,13 @@ DOUBLING_COST = 6.0
 STRETCHING_COST = 3.0
 SIGN_COST = 3.0
 
-# A gram packs its characters into one number, the last lowest. Words are padded with breaks.
-_SYMBOL_BITS = 12
-_BREAK = 1
-_LETTER_SYMBOLS = (1 << _SYMBOL_BITS) - 2
-_MASKS = [(1 << _SYMBOL_BITS * length) - 1 for length in range(1, ORDER + 1)]
-_WORD_START = sum(_BREAK << _SYMBOL_BITS * place for place in range(ORDER - 1))
-# How many observations the estimate from a shorter context is worth.
-_SMOOTHING = 4.0
 _FEWEST_SPACED_LETTERS = 3
-_CACHE_ENTRIES = 1 << 17
-# Fragments share many grams, so those of about this many bytes look theirs up together.
+# Words share many grams, so those of about this many bytes look theirs up together.
 _BUNDLE_BYTES = 1 << 15
 
 _LOOKALIKES = LEETSPEAK | HOMOGLYPHS
-_LETTER = r"[^\W\d_]"
-_LEET = f"[{re.escape(''.join(LEETSPEAK))}]"
-_GLYPH = f"[{''.join(HOMOGLYPHS)}]"
-_GAP = f"[{re.escape(SEPARATORS)}]"
-_AMBIGUOUS = re.compile(
-    rf"({_LETTER})(?:\1|{_GAP}*+{_LEET}|{_GAP}++{_LETTER})|{_LEET}{_GAP}*+{_LETTER}"
-    rf"|[a-z]{_GLYPH}|{_GLYPH}[a-z]"
-)
+_LETTER = re.compile(r"[^\W\d_]")
+_WORD_ENDINGS = " \t\r\n,."
 
 
 @dataclass(frozen=True)
@@ -84,10 +89,12 @@ class GramCounts:
     """The language model. A gram is its own ``key``, and a context has its complement as one.
 
     Every count that is not among the ``frequent`` ones is in the table ``rare``, if there are any.
+    None of those exceeds ``highest_rare``.
     """
 
     frequent: dict[int, int]
     rare: DataFrame | None
+    highest_rare: int
 
 
 def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> GramCounts:
@@ -104,17 +111,18 @@ def count_grams(documents: DataFrame, max_grams: int = MAX_GRAMS) -> GramCounts:
 
     counted = documents.select(valid_text()).mapInArrow(count, "gram long, n long")
     longest = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    endings = ", ".join(f"gram & {mask}L" for mask in _MASKS)
+    endings = ", ".join(f"gram & {mask}L" for mask in MASKS)
     grams = longest.selectExpr(f"explode(array({endings})) AS gram", "n")
     with temporary_tables(documents.sparkSession) as store:
         totals = store(grams.groupBy(F.col("gram").alias("key")).agg(F.sum("n").alias("n")))
-        contexts = totals.groupBy(F.expr(f"~shiftright(key, {_SYMBOL_BITS}) AS key"))
+        contexts = totals.groupBy(F.expr(f"~shiftright(key, {SYMBOL_BITS}) AS key"))
         counts = totals.union(contexts.agg(F.sum("n")))
         least, kept = most_frequent(totals, "n", max_grams).selectExpr("min(n)", "count(1)").first()
         is_frequent = F.col("n") >= least if kept else F.lit(False)
         frequent = counts.where(is_frequent).toArrow()
         rare = materialize_as_table(counts.where(~is_frequent)) if kept < totals.count() else None
-    return GramCounts(dict(zip(*frequent.to_pydict().values())), rare)
+    highest_rare = 0 if rare is None else rare.agg(F.max("n")).first()[0]
+    return GramCounts(dict(zip(*frequent.to_pydict().values())), rare, highest_rare)
 
 
 def restore_documents(documents: DataFrame, grams: GramCounts) -> DataFrame:
@@ -130,21 +138,21 @@ def map_restored(
 
     The outcome has the type ``kind``. If there are rare counts, ``documents`` is read twice.
     """
-    restorer = once_per_worker(documents.sparkSession, Restorer, grams.frequent)
+    restorer = documents.sparkSession.sparkContext.broadcast(Restorer(grams.frequent))
     rows, text = documents.selectExpr("struct(*) AS row"), F.make_valid_utf8("row.text")
     if grams.rare is None:
-        outcome = map_texts(lambda texts: function(restorer().restore(texts)), text, kind)
+        outcome = map_texts(lambda texts: function(restorer.value.restore(texts)), text, kind)
         return rows.select("row", outcome.alias("outcome"))
 
     @F.arrow_udf(kind)
     def corrected(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, corrections in batches:
             for part in chunks(byte_view(texts)[1]):
-                known = _as_dict(corrections[part].flatten())
-                yield function(restorer().restore(texts[part], known))
+                yield function(restorer.value.restore(texts[part], corrections[part].flatten()))
 
     hashed = rows.withColumn("text_hash", F.xxhash64("row.text"))
-    joined = join_lookup(hashed, _corrections_by_text(documents, grams), ["text_hash"], "left")
+    by_text = _corrections_by_text(documents, grams, restorer)
+    joined = join_lookup(hashed, by_text, ["text_hash"], "left")
     return joined.select("row", corrected(text, "corrections").alias("outcome"))
 
 
@@ -154,117 +162,90 @@ def valid_text() -> Column:
 
 
 class Restorer:
-    """Decodes texts under some counts of grams and contexts, keyed as in ``GramCounts``."""
+    """Decodes texts under some counts of grams and contexts, keyed as in ``GramCounts``.
+
+    It holds those counts as two arrays, and keeps nothing from one batch of texts to the next.
+    """
 
     def __init__(self, counts: dict[int, int]):
-        self._count = counts.get
-        self._corrections: dict[str, bytes] = {}
-        self._advance = lru_cache(_CACHE_ENTRIES)(self._advance_one)
-        self._cache = FragmentCache(lambda fragments: map(self._restore_fragment, fragments))
+        keys = np.fromiter(counts.keys(), np.int64)
+        self._model = LetterModel(keys, np.fromiter(counts.values(), np.int64))
 
-    def restore(self, texts: pa.Array, corrections: dict[str, bytes] | None = None) -> pa.Array:
+    def restore(self, texts: pa.Array, corrections: pa.StructArray | None = None) -> pa.Array:
         """The model starts anew at each word, so words and runs of spaced letters decode alone.
 
-        ``corrections`` must hold each fragment of ``texts`` that further counts decode otherwise.
+        ``corrections`` must hold each ``word`` of ``texts`` that further counts decode otherwise,
+        with what it is ``restored`` to.
         """
-        self._corrections = corrections or {}
-        restored = self._cache.translate(pc.utf8_lower(texts), _fragment_ends)
-        return cut_bytes(*restored).view(pa.string())
+        cut = _CutTexts(texts)
+        decoded = _decoded(cut.words, self._model)
+        if corrections:
+            places = pc.index_in(cut.words, corrections.field("word"))
+            decoded = pc.coalesce(corrections.field("restored").take(places), decoded)
+        return cut.with_words(decoded)
 
     def decode(self, observed: str) -> str:
         """The cheapest path through the lattice. Paths that end in the same context compete."""
-        paths = {_WORD_START: (0.0, None)}
-        for character, run in groupby(observed):
-            extended = {}
-            for reading, channel_cost in readings(character, len(list(run))):
-                for context, (cost, before) in paths.items():
-                    cost += channel_cost
-                    for symbol in reading:
-                        context, step_cost = self._advance(context, symbol)
-                        cost += step_cost
-                    if context not in extended or cost < extended[context][0]:
-                        extended[context] = (cost, (reading, before))
-            paths = extended
-        last = min(paths, key=lambda context: paths[context][0] + self._advance(context, " ")[1])
-        parts, path = [], paths[last][1]
-        while path:
-            reading, path = path
-            parts.append(reading)
-        return "".join(reversed(parts))
+        return _decoded(pa.array([observed]), self._model)[0].as_py()
 
     def language_cost(self, text: str) -> float:
         """The negative log probability of a text under the language model."""
-        context, total = _WORD_START, 0.0
-        for character in f"{text} ":
-            context, cost = self._advance(context, character)
-            total += cost
-        return total
-
-    def _restore_fragment(self, fragment: str) -> bytes:
-        if fragment in self._corrections:
-            return self._corrections[fragment]
-        fragment = _normalized(fragment)
-        if _AMBIGUOUS.search(fragment):
-            core = fragment.rstrip(" \t\r\n,.")
-            fragment = self.decode(core) + fragment[len(core) :]
-        return fragment.encode()
-
-    def _advance_one(self, context: int, character: str) -> tuple[int, float]:
-        """The context after a character, and the character's cost. Any non-letter ends a word."""
-        is_letter = character.isalpha()
-        if not is_letter and context == _WORD_START:
-            return context, 0.0
-        gram = context << _SYMBOL_BITS | (_symbol(ord(character)) if is_letter else _BREAK)
-        return gram & _MASKS[-2] if is_letter else _WORD_START, self._cost(gram)
-
-    def _cost(self, gram: int) -> float:
-        probability = 1 / 32
-        for mask in _MASKS:
-            seen = self._count(gram & mask, 0) + _SMOOTHING * probability
-            probability = seen / (self._count(~((gram & mask) >> _SYMBOL_BITS), 0) + _SMOOTHING)
-        return -math.log(probability)
-
-
-class _KeyFinder(Restorer):
-    """Finds the counts that lattices need. No context is pruned, so costs have no say in that."""
-
-    def __init__(self, frequent: dict[int, int]):
-        super().__init__(frequent)
-        self._frequent_keys = pa.array(frequent.keys(), pa.int64())
-        self._met: set[int] = set()
-
-    def missing_keys(self, fragments: list[str]) -> pa.Array:
-        """The keys that decoding ``fragments`` asks for, apart from the frequent ones."""
-        self._met.clear()
-        self._advance.cache_clear()
-        for fragment in fragments:
-            self._restore_fragment(fragment)
-        grams = (np.fromiter(self._met, np.int64)[:, None] & _MASKS).ravel()
-        keys = pc.unique(np.append(grams, ~(grams >> _SYMBOL_BITS)))
-        return keys.filter(pc.invert(pc.is_in(keys, self._frequent_keys))).sort()
-
-    def _cost(self, gram: int) -> float:
-        self._met.add(gram)
-        return 0.0
-
-
-class _Corrector(Restorer):
-    """Decodes fragments under the frequent counts and the rare ones looked up for them."""
-
-    def __init__(self, frequent: dict[int, int]):
-        super().__init__(frequent)
-        self._frequent = frequent
-        self._unaided = Restorer(frequent)
-
-    def corrections(self, fragments: list[str], rare: dict[int, int]) -> dict[str, bytes]:
-        """The restored ``fragments`` that the frequent counts alone would decode otherwise."""
-        self._count = lambda key, unseen: self._frequent.get(key) or rare.get(key, unseen)
-        self._advance.cache_clear()
-        return {
-            fragment: restored
-            for fragment, restored in zip(fragments, map(self._restore_fragment, fragments))
-            if restored != self._unaided._restore_fragment(fragment)
-        }
+        _, grams = spell(WORD_START, f"{text} ")
+        return float(costs(self._model.evidence(np.array(grams, np.int64))).sum())
+
+    def doubtful(self, words: pa.Array, highest_rare: int) -> np.ndarray:
+        """Whether further counts of at most ``highest_rare`` could decode each word otherwise."""
+        found = np.zeros(len(words), bool)
+        for places, batch in lattices(words, readings):
+            evidence = self._model.evidence(batch.grams)
+            found[places] = batch.may_change(costs(evidence), *cost_bounds(evidence, highest_rare))
+        return found
+
+    def missing_keys(self, words: pa.Array) -> np.ndarray:
+        """The keys that decoding ``words`` asks for, apart from those that are counted here."""
+        grams = [batch.grams for _, batch in lattices(words, readings)]
+        return self._model.missing_keys(np.concatenate(grams))
+
+    def corrections(self, words: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Each ``word`` that further ``counts`` decode otherwise, and how it is ``restored``."""
+        restored = _decoded(words, self._model.with_counts(keys, counts))
+        changed = pc.not_equal(restored, _decoded(words, self._model))
+        return pa.record_batch({"word": words, "restored": restored}).filter(changed)
+
+
+class _CutTexts:
+    """Texts in lower case, cut into fragments. ``words`` are the distinct ones to be decoded."""
+
+    def __init__(self, texts: pa.Array):
+        fragments, self._bounds = cut_fragments(pc.utf8_lower(texts), _fragment_ends)
+        self._places = fragments.indices.to_numpy()
+        self._distinct = _normalized(fragments.dictionary.view(pa.string()))
+        self._ambiguous = np.flatnonzero(_are_ambiguous(self._distinct))
+        trimmed = pc.ascii_rtrim(self._distinct.take(self._ambiguous), _WORD_ENDINGS)
+        encoded = trimmed.dictionary_encode()
+        self.words, self._word_of = encoded.dictionary, encoded.indices.to_numpy()
+
+    def with_words(self, decoded: pa.Array) -> pa.Array:
+        """The texts with ``decoded`` in place of ``words``."""
+        data, bounds = byte_view(self._distinct)
+        starts = bounds[self._ambiguous] + pc.binary_length(self.words).to_numpy()[self._word_of]
+        sizes = bounds[self._ambiguous + 1] - starts
+        endings = cut_bytes(data[ranges(starts, sizes)], bounds_of(sizes)).view(pa.string())
+        words = decoded.cast(pa.string()).take(self._word_of)
+        both = pa.concat_arrays([self._distinct, pc.binary_join_element_wise(words, endings, "")])
+        chosen = np.arange(len(self._distinct))
+        chosen[self._ambiguous] = np.arange(len(self._distinct), len(both))
+        restored, ends = byte_view(both.take(chosen[self._places]))
+        return cut_bytes(restored, ends[self._bounds]).view(pa.string())
+
+    def uses(self, wanted: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The distinct pairs of a text's number and one of the ``wanted`` words that it has."""
+        word_of = np.full(len(self._distinct), -1)
+        word_of[self._ambiguous] = np.where(wanted[self._word_of], self._word_of, -1)
+        found = np.flatnonzero((word_of >= 0)[self._places])
+        owners = np.searchsorted(self._bounds, found, "right") - 1
+        pairs = np.unique(owners << 32 | word_of[self._places[found]])
+        return pairs >> 32, self.words.take(pairs & 0xFFFFFFFF)
 
 
 def readings(character: str, repeats: int) -> list[tuple[str, float]]:
@@ -282,95 +263,113 @@ def readings(character: str, repeats: int) -> list[tuple[str, float]]:
     return found
 
 
-def _corrections_by_text(documents: DataFrame, grams: GramCounts) -> DataFrame:
+def _decoded(words: pa.Array, model: LetterModel) -> pa.Array:
+    order, parts = [np.empty(0, int)], [pa.array([], pa.string())]
+    for places, batch in lattices(words, readings):
+        order.append(places)
+        parts.append(batch.decode(costs(model.evidence(batch.grams))))
+    return pa.concat_arrays(parts).take(np.argsort(np.concatenate(order), kind="stable"))
+
+
+def _corrections_by_text(documents: DataFrame, grams: GramCounts, restorer: Broadcast) -> DataFrame:
     """The ``corrections`` for each ``text_hash``. They hold in any text, so hashes may collide."""
     with temporary_tables(documents.sparkSession) as store:
-        uses = store(_ambiguous_fragments(documents))
+        uses = store(_doubtful_words(documents, restorer, grams.highest_rare))
         # Decoding is slow for its few bytes, so Spark must not merge these partitions by size.
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fragments = uses.select("fragment").distinct().repartition(tasks)
-        bundles = store(_bundles(fragments, grams.frequent))
-        found = join_lookup(bundles.select("bundle", "key"), grams.rare, ["key"]).groupBy("bundle")
-        counts = found.agg(F.collect_list(F.struct("key", "n")).alias("counts"))
-        members = bundles.where("fragment IS NOT NULL").groupBy("bundle")
-        answered = members.agg(F.collect_list("fragment").alias("fragments")).join(counts, "bundle")
-        corrections = store(_corrections(answered.repartition(tasks), grams.frequent))
-        by_text = join_lookup(uses, corrections, ["fragment"]).groupBy("text_hash")
-        pairs = F.collect_set(F.struct("fragment", F.col("restored").cast("string")))
-        typed = pairs.cast("array<struct<fragment: string, restored: binary>>")
-        return materialize_as_table(by_text.agg(typed.alias("corrections")))
-
-
-def _ambiguous_fragments(documents: DataFrame) -> DataFrame:
-    """Each distinct ``fragment`` of a text that needs decoding, beside the ``text_hash``."""
+        tasks = task_count(uses)
+        bundles = store(_bundles(uses.select("word").distinct().repartition(tasks), restorer))
+        found = join_lookup(bundles.select("bundle", "key"), grams.rare, ["key"])
+        counts = found.repartition(tasks, "bundle").groupBy("bundle")
+        counts = counts.agg(F.collect_list(F.struct("key", "n")).alias("counts"))
+        members = bundles.where("word IS NOT NULL").repartition(tasks, "bundle").groupBy("bundle")
+        answered = members.agg(F.collect_list("word").alias("words")).join(counts, "bundle")
+        corrections = store(_corrections(answered, restorer))
+        by_text = join_lookup(uses, corrections, ["word"]).groupBy("text_hash")
+        pairs = F.collect_set(F.struct("word", "restored"))
+        return materialize_as_table(by_text.agg(pairs.alias("corrections")))
+
+
+def _doubtful_words(documents: DataFrame, restorer: Broadcast, highest_rare: int) -> DataFrame:
+    """Each distinct ``word`` of a text that rare counts may decide, beside the ``text_hash``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_ambiguous = lru_cache(_CACHE_ENTRIES)(_is_ambiguous)
         for batch in text_chunks(batches):
-            fragments, bounds = cut_fragments(pc.utf8_lower(batch["text"]), _fragment_ends)
-            distinct, places = fragments.dictionary.view(pa.string()), fragments.indices.to_numpy()
-            spelled = distinct.to_numpy(zero_copy_only=False)
-            wanted = np.fromiter(map(is_ambiguous, spelled), bool)[places]
-            owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            uses = pc.unique(owners[wanted] << 32 | places[wanted]).to_numpy()
-            hashes, used = batch["text_hash"].take(uses >> 32), distinct.take(uses & 0xFFFFFFFF)
-            yield pa.record_batch({"text_hash": hashes, "fragment": used})
+            cut = _CutTexts(batch["text"])
+            owners, words = cut.uses(restorer.value.doubtful(cut.words, highest_rare))
+            yield pa.record_batch({"text_hash": batch["text_hash"].take(owners), "word": words})
 
     texts = documents.select(F.xxhash64("text").alias("text_hash"), valid_text())
-    return texts.mapInArrow(find, "text_hash long, fragment string")
+    return texts.mapInArrow(find, "text_hash long, word string")
 
 
-def _bundles(fragments: DataFrame, frequent: dict[int, int]) -> DataFrame:
-    """A row for every ``fragment`` of a numbered ``bundle``, and for every ``key`` they need."""
-    shared = fragments.sparkSession.sparkContext.broadcast(frequent)
+def _bundles(words: DataFrame, restorer: Broadcast) -> DataFrame:
+    """A row for every ``word`` of a numbered ``bundle``, and for every ``key`` they need."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, number = _KeyFinder(shared.value), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows in chunks(byte_view(batch["fragment"])[1], _BUNDLE_BYTES):
-                members, number = batch["fragment"][rows], number + 1
-                keys = finder.missing_keys(members.to_pylist())
+            for rows in chunks(byte_view(batch["word"])[1], _BUNDLE_BYTES):
+                members, number = batch["word"][rows], number + 1
+                keys = pa.array(restorer.value.missing_keys(members))
                 yield pa.record_batch(
                     {
                         "bundle": np.full(len(members) + len(keys), number),
-                        "fragment": pa.concat_arrays([members, pa.nulls(len(keys), members.type)]),
+                        "word": pa.concat_arrays([members, pa.nulls(len(keys), members.type)]),
                         "key": pa.concat_arrays([pa.nulls(len(members), keys.type), keys]),
                     }
                 )
 
-    return fragments.mapInArrow(bundle, "bundle long, fragment string, key long")
+    return words.mapInArrow(bundle, "bundle long, word string, key long")
 
 
-def _corrections(bundles: DataFrame, frequent: dict[int, int]) -> DataFrame:
-    """Each ``fragment`` that its bundle's rare ``counts`` decode otherwise, as ``restored``."""
-    shared = bundles.sparkSession.sparkContext.broadcast(frequent)
-    schema = pa.schema({"fragment": pa.string(), "restored": pa.binary()})
+def _corrections(bundles: DataFrame, restorer: Broadcast) -> DataFrame:
+    """Each ``word`` that its bundle's rare ``counts`` decode otherwise, as ``restored``."""
 
     def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        corrector = _Corrector(shared.value)
         for batch in batches:
-            for fragments, counts in zip(batch["fragments"], batch["counts"]):
-                changed = corrector.corrections(fragments.as_py(), _as_dict(counts.values))
-                yield pa.record_batch([list(changed), list(changed.values())], schema=schema)
-
-    return bundles.mapInArrow(correct, "fragment string, restored binary")
-
-
-def _as_dict(pairs: pa.StructArray) -> dict:
-    return dict(zip(*(column.to_pylist() for column in pairs.flatten())))
-
-
-def _normalized(fragment: str) -> str:
-    return fragment if fragment.isascii() else unicodedata.normalize("NFKC", fragment).lower()
-
-
-def _is_ambiguous(fragment: str) -> bool:
-    return _AMBIGUOUS.search(_normalized(fragment)) is not None
-
-
-def _symbol(code_point: int | np.ndarray) -> int | np.ndarray:
-    """Letters far beyond the Latin ones share symbols, which no reading depends on."""
-    return code_point % _LETTER_SYMBOLS + _BREAK + 1
+            for words, rare in zip(batch["words"], batch["counts"]):
+                keys, counts = (column.to_numpy() for column in rare.values.flatten())
+                yield restorer.value.corrections(words.values, keys, counts)
+
+    return bundles.mapInArrow(correct, "word string, restored string")
+
+
+def _normalized(fragments: pa.Array) -> pa.Array:
+    foreign = pc.invert(pc.string_is_ascii(fragments))
+    spelled = fragments.filter(foreign).to_numpy(zero_copy_only=False)
+    normal = [unicodedata.normalize("NFKC", fragment).lower() for fragment in spelled]
+    return pc.replace_with_mask(fragments, foreign, pa.array(normal, pa.string()))
+
+
+def _are_ambiguous(fragments: pa.Array) -> np.ndarray:
+    """Whether each fragment has a letter that is doubled, separated or beside a look-alike."""
+    points, bounds = code_points(fragments)
+    letter, leet, gap, glyph, latin = (1 << bit for bit in range(5))
+    uses = np.bincount(points)
+    traits = np.zeros(len(uses), np.uint8)
+    for character in map(chr, np.flatnonzero(uses)):
+        traits[ord(character)] = (
+            letter * bool(_LETTER.match(character))
+            | leet * (character in LEETSPEAK)
+            | gap * (character in SEPARATORS)
+            | glyph * (character in HOMOGLYPHS)
+            | latin * ("a" <= character <= "z")
+        )
+    kinds = traits[points]
+    kept = np.flatnonzero(kinds & gap == 0)
+    points, kinds, touching = points[kept], kinds[kept], np.diff(kept) == 1
+
+    def follow(first: int, second: int) -> np.ndarray:
+        return (kinds[:-1] & first > 0) & (kinds[1:] & second > 0)
+
+    pairs = np.flatnonzero(
+        follow(letter, letter) & (~touching | (points[:-1] == points[1:]))
+        | follow(letter, leet)
+        | follow(leet, letter)
+        | touching & (follow(latin, glyph) | follow(glyph, latin))
+    )
+    owners = np.searchsorted(bounds, kept[pairs], "right") - 1
+    return np.bincount(owners[kept[pairs + 1] < bounds[owners + 1]], minlength=len(fragments)) > 0
 
 
 def _fragment_ends(data: np.ndarray) -> np.ndarray:
@@ -394,10 +393,10 @@ def _grams_of(texts: pa.Array) -> pa.Table:
     spelled = padding + padding.join(distinct.to_numpy(zero_copy_only=False)) + b" "
     points = np.frombuffer(spelled.decode().encode("utf-32-le"), "<u4").astype(np.int64)
     inside = points != ord(" ")
-    symbols = np.where(inside, _symbol(points), _BREAK)
+    symbols = np.where(inside, symbol(points), BREAK)
     after_letter = np.roll(inside, 1)
     ends = np.flatnonzero(inside | after_letter)
-    grams = sum(symbols[ends - back] << _SYMBOL_BITS * back for back in range(ORDER))
+    grams = sum(symbols[ends - back] << SYMBOL_BITS * back for back in range(ORDER))
     word_numbers = np.cumsum(inside & ~after_letter)[ends] - 1
     return _summed(pa.table({"gram": grams, "n": np.bincount(places)[word_numbers]}))
 
