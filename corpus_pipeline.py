@@ -3,7 +3,8 @@
 Toxic documents go, one of each group of near duplicates stays, passages that an earlier document
 has are cut, and the rest is encoded and packed. Each stage works on all that the one before kept.
 Null and empty texts, null and repeated ids and empty tables are treated as each operator describes,
-and all stages but the last keep the columns of the documents, extra ones included.
+and all stages but the last keep the columns of the documents, extra ones included. Every stage
+sets the session to small Arrow batches, and ``run`` undoes that when it ends.
 
 Run it as ``spark-submit corpus_pipeline.py DATA OUT``.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm import packing, simhash, substrings, toxicity
+from matchform.llm.arrays import BATCH_BYTES_SETTING, use_small_batches
 from matchform.llm.queries import packing_encoder, read_table, toxicity_model
 from matchform.scaling.lineage import materialize_as_table, temporary_tables
 from matchform.session import build_session
@@ -21,11 +23,13 @@ from matchform.session import build_session
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model trained on the ``labels`` in ``sf_dir`` takes to be clean."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first row of each SimHash group. Repeated rows share a group, and so do blank texts."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -34,6 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One that loses every word is dropped. ``n_chars``, if present, is counted anew.
     """
+    use_small_batches(spark)
     kept = substrings.without_repeats(docs)
     if "n_chars" not in kept.columns:
         return kept
@@ -42,6 +47,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece with its token ``ids``, their checksum, and its place in a sequence."""
+    use_small_batches(spark)
     packed = packing.pack_pieces(packing.cut_pieces(docs, packing_encoder(spark)))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(
@@ -61,10 +67,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, each written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
-    with temporary_tables(spark) as store:
-        for _, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize_as_table(last(spark, docs, sf_dir))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING)
+    try:
+        with temporary_tables(spark) as store:
+            for _, stage in cleaning:
+                docs = store(stage(spark, docs, sf_dir))
+            return materialize_as_table(last(spark, docs, sf_dir))
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, batch_bytes)
 
 
 def main() -> None:

@@ -1,15 +1,16 @@
 """Costly work on text, done once for each distinct fragment that a Python worker meets."""
 
 from collections.abc import Callable, Iterable
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from matchform.llm.arrays import byte_view, cut_bytes
 
-# Together these hold a cache to about 100 MB. They change its speed, never its answers.
+# Together these hold a cache to some tens of MB. They change its speed, never its answers.
 CACHED_FRAGMENTS = 600_000
 LONGEST_CACHED_BYTES = 48
 
@@ -21,7 +22,9 @@ class FragmentCache:
 
     def __init__(self, translate: Callable[[list[str]], Iterable[bytes]]):
         self._translate = translate
-        self._known: dict[bytes, bytes] = {}
+        # Two flat arrays, because a dict spends over 100 bytes on each entry's objects.
+        self._fragments = pa.array([], pa.binary())
+        self._known = pa.array([], pa.large_binary())
 
     def translate(
         self, texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]
@@ -31,23 +34,28 @@ class FragmentCache:
         ``may_cut`` tells from the texts' bytes whether a cut is allowed between each two of them.
         """
         fragments, bounds = cut_fragments(texts, may_cut)
-        answers = self._answers(fragments.dictionary.to_numpy(zero_copy_only=False))
+        answers = self._answers(fragments.dictionary)
         translated, ends = byte_view(answers.take(fragments.indices))
         return translated, ends[bounds]
 
-    def _answers(self, fragments: np.ndarray) -> pa.Array:
-        if len(self._known) >= CACHED_FRAGMENTS:
+    def _answers(self, fragments: pa.Array) -> pa.Array:
+        if len(self._fragments) >= CACHED_FRAGMENTS:
             # Frequent fragments are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), CACHED_FRAGMENTS * 3 // 4))
-        answers = list(map(self._known.get, fragments))
-        missing = [index for index, answer in enumerate(answers) if answer is None]
-        for group in batched(missing, _FRAGMENTS_PER_CALL):
-            asked = [fragments[index].decode(errors="replace") for index in group]
-            for index, answer in zip(group, self._translate(asked)):
-                answers[index] = answer
-                if len(fragments[index]) <= LONGEST_CACHED_BYTES:
-                    self._known[fragments[index]] = answer
-        return pa.array(answers, pa.large_binary())
+            oldest = slice(CACHED_FRAGMENTS * 3 // 4)
+            self._fragments, self._known = self._fragments[oldest], self._known[oldest]
+        asked = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(asked >= 0), np.full(len(fragments), -1)
+        places[asked[hits]] = hits
+        new, translated = fragments.filter(places < 0), []
+        for group in batched(new.to_numpy(zero_copy_only=False), _FRAGMENTS_PER_CALL):
+            translated += self._translate([fragment.decode(errors="replace") for fragment in group])
+        answers = pa.array(translated, pa.large_binary())
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        found = pa.concat_arrays([self._known, answers]).take(places)
+        short = pc.less_equal(pc.binary_length(new), LONGEST_CACHED_BYTES)
+        self._fragments = pa.concat_arrays([self._fragments, new.filter(short)])
+        self._known = pa.concat_arrays([self._known, answers.filter(short)])
+        return found
 
 
 def cut_fragments(
@@ -75,6 +83,9 @@ def once_per_worker[Source, Built](
     def built() -> Built:
         slot = shared.value
         if "built" not in slot:
+            # A reused worker still holds the memory that the tasks of earlier steps have freed.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
             slot["built"] = build(slot["source"])
         return slot["built"]
 

@@ -1,8 +1,10 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from matchform.llm.arrays import BATCH_BYTES_SETTING
 from matchform.llm.queries import read_table
 from matchform.scaling.lineage import materialize_as_table
 from tests.helpers import frame, records
@@ -59,3 +61,15 @@ def test_odd_and_empty_corpora(spark, tmp_path, empty):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "doc_id bigint, toxic int", [(10, 0)]).write.parquet(f"{tmp_path}/labels.parquet")
     assert bag(corpus_pipeline.run(spark, str(tmp_path)), *PIECE) == bag(pieces_of(expected, 4096))
+
+
+def test_long_texts_reach_python_in_small_batches(spark, corpus_dir):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    documents = spark.range(0, 200, 1, 1).selectExpr("id AS doc_id", "repeat(id, 40000) AS text")
+    corpus_pipeline.pack_sequences(spark, documents, corpus_dir)
+    sent = [size for (size,) in documents.mapInArrow(sizes, "size long").collect()]
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert sum(sent) > 16 << 20 and max(sent) < 5 << 20

@@ -12,7 +12,7 @@ from tests.llm.helpers import document_frame
 
 def garbled(count: int) -> list[str]:
     draw = random.Random(7)
-    letters = "ttheeaisn10$!.-_éо​"
+    letters = "ttheeaisn10$!.-_éо\u200b"
     return ["".join(draw.choices(letters, k=draw.randint(1, 14))) for _ in range(count)]
 
 
