@@ -19,7 +19,7 @@ from matchform.operators import standings
 from matchform.operators.board import join_both_sides
 from matchform.operators.history import carry_forward, pre_match_form, weekly_form
 from matchform.operators.team_results import FORM_GAMES, team_results
-from matchform.scaling.groups import spread
+from matchform.scaling.groups import Transform, max_group_rows, sorting_tasks
 from matchform.scaling.joins import split_by_keys
 from matchform.scaling.lineage import materialize_as_table
 from matchform.schemas import DIVISION
@@ -28,6 +28,8 @@ WIDEST_GAP_BAND = 10
 # Arrays and maps are searched entry by entry, so they hold only tables of up to this many teams.
 MAX_MAPPED_TEAMS = 100
 
+_WEEKLY_TABLE = (*DIVISION, "week_start")
+
 
 def pair_sides(sides: DataFrame, figures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per match that has both its rows in ``sides``, with structs ``home`` and ``away``."""
@@ -82,21 +84,11 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
 
     Ratings are those of the division's whole form table on the Monday of the match's week.
     """
-    table = (*DIVISION, "week_start")
-    played = (
-        strip_names(matches)
-        .where(f"match_date IS NOT NULL AND {HAS_RESULT}")
-        .withColumn("week_start", week_start("match_date"))
-        .select(*table, "home_team", "away_team", "ftr", "odds_home", "odds_away")
-    )
-    sources = standings.PERCENTAGES | standings.RATES
-    totals = [sources[metric] for metric in standings.ATTACK_METRICS + standings.DEFENCE_METRICS]
-    form = weekly_form(team_results(matches), totals, games)
-    weekly = carry_forward(form, played.select(*table).distinct())
-    ratings = standings.rank_teams(weekly, table, short_table=MAX_MAPPED_TEAMS)
+    large, ordinary = split_by_keys(matches, DIVISION, _large_divisions(matches))
     gap = F.floor(round_scaled("abs(home.rating - away.rating)"))
     bets = (
-        _with_ratings(played, ratings, table)
+        _rated_in_place(ordinary, games)
+        .unionByName(_rated_across_tasks(large, games))
         .withColumn("favourite", favourite_side("home.rating", "away.rating"))
         .where("favourite IS NOT NULL")
         .select(
@@ -117,19 +109,57 @@ def rating_backtest(matches: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     )
 
 
-def _with_ratings(played: DataFrame, ratings: DataFrame, table: Sequence[str]) -> DataFrame:
-    """Add the structs ``home`` and ``away`` with each side's rating in the match's ``table``.
+def _large_divisions(matches: DataFrame) -> DataFrame:
+    """The hashes of the divisions with too many teams for a map, or too many games for a task."""
+    divisions = team_results(matches).groupBy(F.xxhash64(*DIVISION).alias("hash"))
+    sizes = divisions.agg(F.expr("count(DISTINCT hash(team)) AS teams"), F.expr("count(1) AS n"))
+    large = sizes.where(f"teams > {MAX_MAPPED_TEAMS} OR n > {max_group_rows(matches.sparkSession)}")
+    return materialize_as_table(large.select("hash"))
 
-    An ordinary table travels once, as a map that answers for both sides. Only the other matches
-    are joined to their tables' rows side by side.
+
+def _rated_in_place(matches: DataFrame, games: int) -> DataFrame:
+    """The played matches, with each side's rating in the structs ``home`` and ``away``.
+
+    A division's games go to one task. Its weekly tables, which are far more rows, are built, ranked
+    and looked up there, and never shuffled.
     """
-    ratings = materialize_as_table(ratings.select(*table, "team", "rating"))
-    entries = "map_from_entries(collect_list(struct(team, struct(rating)))) AS by_team"
-    sizes = ratings.groupBy(F.xxhash64(*table).alias("hash")).count()
-    long_tables = materialize_as_table(sizes.where(f"count > {MAX_MAPPED_TEAMS}").select("hash"))
-    long_ratings, short_ratings = split_by_keys(ratings, table, long_tables)
-    in_long, in_short = split_by_keys(played, table, long_tables)
-    maps = spread(short_ratings, *table).groupBy(*table).agg(F.expr(entries))
-    sides = [f"try_element_at(by_team, {side}_team) AS {side}" for side in ("home", "away")]
-    mapped = in_short.join(maps, list(table), "left").selectExpr(*played.columns, *sides)
-    return mapped.unionByName(join_both_sides(in_long, long_ratings, ["rating"], scope=table))
+    tasks, played = sorting_tasks(matches), _played(matches)
+
+    def gather(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, *DIVISION)
+
+    maps = (
+        _weekly_ratings(matches, games, gather)
+        .groupBy(*_WEEKLY_TABLE)
+        .agg(F.expr("map_from_entries(collect_list(struct(team, struct(rating)))) AS by_team"))
+        .groupBy(*DIVISION)
+        .agg(F.expr("map_from_entries(collect_list(struct(week_start, by_team))) AS by_week"))
+    )
+    by_team = "try_element_at(by_week, week_start)"
+    sides = [f"try_element_at({by_team}, {side}_team) AS {side}" for side in ("home", "away")]
+    met = gather(played).join(maps.hint("merge"), list(DIVISION))
+    return met.selectExpr(*played.columns, *sides)
+
+
+def _rated_across_tasks(matches: DataFrame, games: int) -> DataFrame:
+    """The rows of ``_rated_in_place`` for divisions of any size."""
+    ratings = _weekly_ratings(matches, games)
+    return join_both_sides(_played(matches), ratings, ["rating"], scope=_WEEKLY_TABLE)
+
+
+def _played(matches: DataFrame) -> DataFrame:
+    return (
+        strip_names(matches)
+        .where(f"match_date IS NOT NULL AND {HAS_RESULT}")
+        .withColumn("week_start", week_start("match_date"))
+        .select(*_WEEKLY_TABLE, "home_team", "away_team", "ftr", "odds_home", "odds_away")
+    )
+
+
+def _weekly_ratings(matches: DataFrame, games: int, gather: Transform | None = None) -> DataFrame:
+    """Every team's rating on the Monday of each week in which its division played."""
+    sources = standings.PERCENTAGES | standings.RATES
+    totals = [sources[metric] for metric in standings.ATTACK_METRICS + standings.DEFENCE_METRICS]
+    form = weekly_form(team_results(matches), totals, games, gather)
+    weekly = carry_forward(form, _played(matches).select(*_WEEKLY_TABLE).distinct(), gather)
+    return standings.rank_teams(weekly, _WEEKLY_TABLE, gathered=gather is not None)

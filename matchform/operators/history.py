@@ -10,7 +10,8 @@ from matchform.functions.outcomes import MARKET_RATES, points_letter
 from matchform.operators.standings import RATES, TOTALS, per_game_rates, table_order, total_columns
 from matchform.operators.team_results import FORM_GAMES, latest_games, newest_first
 from matchform.scaling import ordering
-from matchform.scaling.groups import by_group_size, reduce_groups, spread
+from matchform.scaling.counts import with_packed_counts
+from matchform.scaling.groups import Transform, by_group_size, reduce_groups, spread
 from matchform.scaling.joins import join_lookup
 from matchform.scaling.lineage import materialize
 from matchform.schemas import DIVISION, TEAM, names_first
@@ -89,26 +90,37 @@ def pre_match_form(results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     return with_form_rates(with_history(results, FORM_MEASURES, {"form": games}))
 
 
-def carry_forward(states: DataFrame, weeks: DataFrame) -> DataFrame:
+def carry_forward(
+    states: DataFrame, weeks: DataFrame, gather: Transform | None = None
+) -> DataFrame:
     """Repeat each team's state for its division's ``weeks``, from ``from_week`` to the next state.
 
     A state meets its own division's weeks as one array, which the calendar bounds, and that is cut
-    to the state's span before it becomes rows.
+    to the state's span before it becomes rows. If ``gather`` has partitioned the states by
+    division, they stay where they are and only the weeks move.
     """
     spans = states.selectExpr(
         "*", f"lead(from_week) OVER ({_PER_TEAM} ORDER BY from_week) AS until"
     )
     calendars = weeks.groupBy(*DIVISION).agg(F.collect_set("week_start").alias("week_start"))
     in_span = "filter(week_start, week -> week >= from_week AND (until IS NULL OR week < until))"
-    return (
-        join_lookup(spans, calendars, DIVISION)
-        .withColumn("week_start", F.explode(F.expr(in_span)))
-        .drop("from_week", "until")
-    )
-
+    if gather:
+        met = spans.join(gather(calendars).hint("shuffle_hash"), list(DIVISION))
+    else:
+        met = join_lookup(spans, calendars, DIVISION)
+    return met.withColumn("week_start", F.explode(F.expr(in_span))).drop("from_week", "until")
+
+
+def weekly_form(
+    results: DataFrame,
+    totals: Sequence[str],
+    games: int = FORM_GAMES,
+    gather: Transform | None = None,
+) -> DataFrame:
+    """A team's ``totals`` over its last ``games``, from the Monday after each week it played.
 
-def weekly_form(results: DataFrame, totals: Sequence[str], games: int = FORM_GAMES) -> DataFrame:
-    """A team's ``totals`` over its last ``games``, from the Monday after each week it played."""
+    For divisions known to fit in a task, ``gather`` is a shuffle by division to use for all teams.
+    """
     dated = results.where("match_date IS NOT NULL")
     last_games = f"{_PER_TEAM} ORDER BY week, week_no DESC ROWS {games - 1:d} PRECEDING"
 
@@ -125,6 +137,8 @@ def weekly_form(results: DataFrame, totals: Sequence[str], games: int = FORM_GAM
         return running.where("week_no = 1").drop("week_no")
 
     counted = dated.select(*_TEAM_DAY, "venue", "result_id", *[TOTALS[name] for name in totals])
+    if gather:
+        return replay(with_packed_counts(counted, gather, DIVISION))
     return reduce_groups(counted, TEAM, replay)
 
 

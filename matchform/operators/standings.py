@@ -122,15 +122,15 @@ def rank_teams(
     keep: Sequence[str] = (),
     attack: Sequence[str] = ATTACK_METRICS,
     defence: Sequence[str] = DEFENCE_METRICS,
-    short_table: int = 0,
+    gathered: bool = False,
 ) -> DataFrame:
     """Each team's rank per metric in its ``by`` group, its ``rating``, and the number of ``teams``.
 
     ``keep`` names the further columns wanted: any of ``totals``, the rates, and the position
     ``pos``. Nothing else is read or shuffled. An ordinary division is shuffled once and ranked by
     windows in one task. A division too large for that is ranked through histograms of its rounded
-    rates, and placed by a range sort. Where tables are very many, it pays to rank those of up to
-    ``short_table`` teams as arrays.
+    rates, and placed by a range sort. Tables that are known to be short, and each already
+    ``gathered`` in one task, are ranked there as arrays.
     """
     scores = {f"{metric}_rank": f"0 - {metric}" for metric in attack}
     scores |= {f"{metric}_rank": metric for metric in defence}
@@ -142,20 +142,11 @@ def rank_teams(
         *[f"{score} AS {name}" for name, score in scores.items()],
     )
 
-    def gathered(part: DataFrame) -> DataFrame:
-        part = spread(part, *by)
+    def numbered(part: DataFrame) -> DataFrame:
         return number_in_windows(part, by, table_order(), "pos") if placed else part
 
-    def in_arrays(part: DataFrame) -> DataFrame:
-        return rank_in_arrays(gathered(part), by, list(scores), "teams")
-
-    def in_windows(part: DataFrame) -> DataFrame:
-        return rank_in_windows(gathered(part), by, row_id, list(scores), "teams")
-
     def in_one_task(part: DataFrame) -> DataFrame:
-        if short_table:
-            return by_group_size(part, by, in_arrays, in_windows, short_table)
-        return in_windows(part)
+        return rank_in_windows(numbered(spread(part, *by)), by, row_id, list(scores), "teams")
 
     def across_tasks(part: DataFrame) -> DataFrame:
         if placed:
@@ -164,7 +155,10 @@ def rank_teams(
             part = spread(part, "team")
         return rank_across_tasks(part, by, row_id, list(scores), "teams")
 
-    ranked = by_group_size(materialize(scored), by, in_one_task, across_tasks)
+    if gathered:
+        ranked = rank_in_arrays(numbered(scored), by, list(scores), "teams")
+    else:
+        ranked = by_group_size(materialize(scored), by, in_one_task, across_tasks)
     if placed:
         ranked = ranked.withColumn("pos", F.col("pos").cast("int"))
     return composite_rating(ranked)

@@ -199,3 +199,14 @@ def test_only_crowded_teams_are_cut_before_the_shuffle(spark, data, large, crowd
 def test_recent_results_sort_no_split(spark, data, large, plans):
     assert_same_rows(board.recent_results(spark, data.path), data.sql(board_sql.RECENT_RESULTS))
     assert not SORTED_SPLIT.search("".join(plans()))
+
+
+def test_the_weekly_tables_of_an_ordinary_division_are_never_shuffled(spark):
+    played = {"season": "2425", "div_code": "X1", "home_team": "A", "away_team": "B"}
+    won = played | {"fthg": 2, "ftag": 0, "ftr": "H", "odds_home": 1.5}
+    rows = [won | {"result_id": day, "match_date": date(2025, 1, day)} for day in (4, 11, 25)]
+    bands = backtests.rating_backtest(frame(spark, "match_results", rows))
+    text = bands._jdf.queryExecution().executedPlan().toString()
+    from_ratings_to_games = text[text.index("collect_list") : text.index("WindowGroupLimit")]
+    assert "Exchange" not in from_ratings_to_games
+    assert tuples(bands) == [("2425", 0, 2, 2, 0, 2, 3.0)]
