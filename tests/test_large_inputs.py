@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +211,21 @@ def test_the_weekly_tables_of_an_ordinary_division_are_never_shuffled(spark):
     from_ratings_to_games = text[text.index("collect_list") : text.index("WindowGroupLimit")]
     assert "Exchange" not in from_ratings_to_games
     assert tuples(bands) == [("2425", 0, 2, 2, 0, 2, 3.0)]
+
+
+@pytest.fixture
+def most_tasks(data, large, plans, monkeypatch):
+    """Let a task sort a twentieth of the matches; gives the most tasks of any shuffle so far."""
+    size = Path(data.path, "match_results.parquet").stat().st_size
+    monkeypatch.setattr(groups, "BYTES_PER_SORT", size // 20)
+    return lambda: max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", "".join(plans()))))
+
+
+def test_the_games_to_be_stored_are_sorted_in_shares_of_bounded_size(spark, data, most_tasks):
+    written = table_steps.write_table(spark, data.path)
+    assert_same_rows(written, data.sql(standings_sql.TEAM_RESULTS))
+    assert most_tasks() == 20
+
+
+def test_only_the_size_of_files_raises_the_number_of_sorting_tasks(spark):
+    assert groups.sorting_tasks(spark.range(10**12)) == groups.task_count(spark.range(10**12))
