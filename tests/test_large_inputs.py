@@ -229,3 +229,8 @@ def test_the_games_to_be_stored_are_sorted_in_shares_of_bounded_size(spark, data
 
 def test_only_the_size_of_files_raises_the_number_of_sorting_tasks(spark):
     assert groups.sorting_tasks(spark.range(10**12)) == groups.task_count(spark.range(10**12))
+
+
+def test_previews_sort_shares_of_bounded_size(spark, data, most_tasks):
+    assert_same_rows(board.match_previews(spark, data.path), data.sql(board_sql.MATCH_PREVIEWS))
+    assert most_tasks() == 20
