@@ -234,3 +234,8 @@ def test_only_the_size_of_files_raises_the_number_of_sorting_tasks(spark):
 def test_previews_sort_shares_of_bounded_size(spark, data, most_tasks):
     assert_same_rows(board.match_previews(spark, data.path), data.sql(board_sql.MATCH_PREVIEWS))
     assert most_tasks() == 20
+
+
+def test_the_season_table_sorts_shares_of_bounded_size(spark, data, most_tasks):
+    assert_same_rows(standings.season_table(spark, data.path), data.sql(standings_sql.SEASON_TABLE))
+    assert most_tasks() == 20
