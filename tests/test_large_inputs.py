@@ -239,3 +239,8 @@ def test_previews_sort_shares_of_bounded_size(spark, data, most_tasks):
 def test_the_season_table_sorts_shares_of_bounded_size(spark, data, most_tasks):
     assert_same_rows(standings.season_table(spark, data.path), data.sql(standings_sql.SEASON_TABLE))
     assert most_tasks() == 20
+
+
+def test_the_last_games_are_sorted_in_shares_of_bounded_size(spark, data, most_tasks):
+    assert_same_rows(table_steps.last_n_games(spark, data.path), data.sql(steps_sql.SEASON_RESULTS))
+    assert most_tasks() == 20
