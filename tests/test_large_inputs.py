@@ -244,3 +244,8 @@ def test_the_season_table_sorts_shares_of_bounded_size(spark, data, most_tasks):
 def test_the_last_games_are_sorted_in_shares_of_bounded_size(spark, data, most_tasks):
     assert_same_rows(table_steps.last_n_games(spark, data.path), data.sql(steps_sql.SEASON_RESULTS))
     assert most_tasks() == 20
+
+
+def test_recent_results_sort_shares_of_bounded_size(spark, data, most_tasks):
+    assert_same_rows(board.recent_results(spark, data.path), data.sql(board_sql.RECENT_RESULTS))
+    assert most_tasks() == 20
