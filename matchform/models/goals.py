@@ -13,7 +13,7 @@ from matchform.operators.aliases import table_teams
 from matchform.operators.board import join_both_sides
 from matchform.operators.result_quality import latest_results
 from matchform.operators.standings import table_order
-from matchform.scaling.groups import ARRAY_ROWS_FACTOR, max_group_rows, task_count
+from matchform.scaling.groups import ARRAY_ROWS_FACTOR, max_group_rows, sorting_tasks
 from matchform.scaling.joins import broadcast_if_small, joins_in_place
 from matchform.scaling.lineage import (
     kept_in_place,
@@ -57,7 +57,8 @@ def fit_strengths(matches: DataFrame, clubs: DataFrame, tolerance: float = TOLER
         "count(1)",
     ).first()
     level = _shrunk("double(fthg) + ftag", f"{home_rate + away_rate}D", DIVISION_PRIOR_GOALS)
-    spark, tasks = scores.sparkSession, task_count(scores)
+    # The narrow scores compress so well that their own size would give too few tasks.
+    spark, tasks = scores.sparkSession, max(sorting_tasks(matches), sorting_tasks(scores))
     share = games // (_PARTS_PER_CORE * spark.sparkContext.defaultParallelism) + 1
     blocks = f"ceil(count(1) / {min(share, max_group_rows(spark) * ARRAY_ROWS_FACTOR)}) AS blocks"
     divisions = scores.groupBy("div_code").agg(F.expr(f"{level} AS level"), F.expr(blocks))

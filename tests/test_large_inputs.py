@@ -30,7 +30,7 @@ from matchform.scaling import groups, joins
 from matchform.scaling.counts import with_packed_counts
 from matchform.sources import store
 from matchform.sources.tables import read_source
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, records, tuples
 
 # A cut to the form or season window before the shuffle, for which a task sorts all that it reads.
 SORTED_SPLIT = re.compile(r", (6|50), Partial")
@@ -249,3 +249,12 @@ def test_the_last_games_are_sorted_in_shares_of_bounded_size(spark, data, most_t
 def test_recent_results_sort_shares_of_bounded_size(spark, data, most_tasks):
     assert_same_rows(board.recent_results(spark, data.path), data.sql(board_sql.RECENT_RESULTS))
     assert most_tasks() == 20
+
+
+def test_more_meetings_get_more_tasks_and_the_same_strengths(spark, data, request):
+    matches = read_source(spark, data.path, "match_results")
+    clubs = matches.selectExpr("div_code", "home_team AS team").distinct()
+    expected = records(goals.fit_strengths(matches, clubs))
+    most_tasks = request.getfixturevalue("most_tasks")
+    assert_same_rows(goals.fit_strengths(matches, clubs), expected)
+    assert most_tasks() > int(spark.conf.get("spark.sql.shuffle.partitions"))
