@@ -258,3 +258,11 @@ def test_more_meetings_get_more_tasks_and_the_same_strengths(spark, data, reques
     most_tasks = request.getfixturevalue("most_tasks")
     assert_same_rows(goals.fit_strengths(matches, clubs), expected)
     assert most_tasks() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_split_by_many_keys_lets_few_other_rows_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    rows = spark.range(57_000)
+    maybe, _ = joins.split_by_keys(rows, ["id"], rows.where("id < 7000").select(F.xxhash64("id")))
+    assert maybe.where("id < 7000").count() == 7000
+    assert maybe.where("id >= 7000").count() < 0.04 * 50_000
