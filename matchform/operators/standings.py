@@ -14,7 +14,7 @@ from matchform.operators.team_results import (
     last_n_games,
     team_results,
 )
-from matchform.scaling.groups import by_group_size, spread
+from matchform.scaling.groups import by_group_size, is_large, spread, task_count
 from matchform.scaling.lineage import materialize
 from matchform.scaling.ordering import (
     number_across_tasks,
@@ -60,6 +60,8 @@ RATES = {
 ATTACK_METRICS = ("w_perc", "g_pg", "gd_pg", "sh_pg", "sht_pg", "c_pg")
 DEFENCE_METRICS = ("l_perc", "ga_pg", "shta_pg", "ca_pg")
 RANKS = tuple(f"{metric}_rank" for metric in ATTACK_METRICS + DEFENCE_METRICS)
+# Ranking sorts one row per team and metric, so a task gets about this many teams at most.
+TEAMS_PER_TASK = 25_000
 
 TABLE_ORDER = ("pts", "gd", "f", "team")
 RECORD = ("p", "w", "d", "l", "f", "a", "gd", "pts")
@@ -146,7 +148,9 @@ def rank_teams(
         return number_in_windows(part, by, table_order(), "pos") if placed else part
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        return rank_in_windows(numbered(spread(part, *by)), by, row_id, list(scores), "teams")
+        needed = part.count() // TEAMS_PER_TASK if is_large(totals) else 0
+        shares = part.repartition(max(task_count(part), needed), *by)
+        return rank_in_windows(numbered(shares), by, row_id, list(scores), "teams")
 
     def across_tasks(part: DataFrame) -> DataFrame:
         if placed:
@@ -165,9 +169,12 @@ def rank_teams(
 
 
 def league_table(results: DataFrame) -> DataFrame:
-    """Every division's table over the given team results."""
-    figures = ("pos", "p", *TOTALS, "table_games", *PERCENTAGES, *RATES)
-    return rank_teams(team_totals(results), keep=figures).selectExpr(*TABLE_COLUMNS)
+    """Every division's table over the given team results.
+
+    The rates follow from the totals, so they are added after the ranking and skip its shuffles.
+    """
+    ranked = rank_teams(team_totals(results), keep=("pos", "p", *TOTALS, "table_games"))
+    return per_game_rates(outcome_percentages(ranked)).selectExpr(*TABLE_COLUMNS)
 
 
 def form_ratings(matches: DataFrame, games: int | None = FORM_GAMES) -> DataFrame:

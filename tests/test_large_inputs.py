@@ -266,3 +266,17 @@ def test_a_split_by_many_keys_lets_few_other_rows_through(spark, monkeypatch):
     maybe, _ = joins.split_by_keys(rows, ["id"], rows.where("id < 7000").select(F.xxhash64("id")))
     assert maybe.where("id < 7000").count() == 7000
     assert maybe.where("id >= 7000").count() < 0.04 * 50_000
+
+
+def test_more_teams_are_ranked_in_more_tasks(spark, data, large, plans, monkeypatch):
+    monkeypatch.setattr("matchform.operators.standings.TEAMS_PER_TASK", 10)
+    expected = data.sql(standings_sql.SEASON_TABLE)
+    assert_same_rows(standings.season_table(spark, data.path), expected)
+    [tasks] = set(re.findall(r"div_code#\d+, (\d+)\), REPARTITION_BY_NUM", "".join(plans())))
+    assert int(tasks) == len(expected) // 10 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_rates_of_a_table_are_not_shuffled(spark, data, plans):
+    standings.season_table(spark, data.path)
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans()))
+    assert shuffled and not any("fouls_pg" in columns for columns in shuffled)
