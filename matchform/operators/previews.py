@@ -18,6 +18,7 @@ from matchform.scaling.joins import join_as_of, join_lookup
 from matchform.scaling.lineage import materialize
 
 RECENT_GAMES = 8
+SEASON_NAME = ("season", "team")
 # The statistics shown side by side. Red cards are a total, the others rates.
 COMPARED = (
     *("ppg", "g_pg", "ga_pg", "gd_pg", "yc_pg", "yca_pg", "rc"),
@@ -53,7 +54,7 @@ def match_totals(results: DataFrame) -> DataFrame:
 
 def recent_results(form_results: DataFrame, limit: int = RECENT_GAMES) -> DataFrame:
     """The newest ``limit`` of each name's form results in a season, across divisions."""
-    recent = latest_games(form_results, limit, ("season", "team"), name="recent_no", scanned=False)
+    recent = latest_games(form_results, limit, SEASON_NAME, name="recent_no", scanned=False)
     shown = match_totals(scoreline(recent)).withColumn("letter", result_letter())
     return shown.selectExpr("season", "team", "recent_no", "result_id", *SCORELINE_COLUMNS)
 

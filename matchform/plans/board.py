@@ -93,7 +93,8 @@ def daily_top_tips(spark: SparkSession, data_dir: str, season: str = CURRENT_SEA
 def recent_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's latest results as scorelines, with a result letter and match totals."""
     matches = read_source(spark, data_dir, "match_results")
-    return previews.recent_results(last_n_games(team_results(matches)))
+    form = last_n_games(team_results(matches), together=previews.SEASON_NAME)
+    return previews.recent_results(form)
 
 
 def match_previews(

@@ -280,3 +280,14 @@ def test_the_rates_of_a_table_are_not_shuffled(spark, data, plans):
     standings.season_table(spark, data.path)
     shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plans()))
     assert shuffled and not any("fouls_pg" in columns for columns in shuffled)
+
+
+def test_recent_results_stay_in_the_tasks_that_sorted_the_form(spark, data, large):
+    recent = board.recent_results(spark, data.path)
+    text = recent._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and "REPARTITION_BY_NUM" in text
+
+
+def test_recent_results_of_crowded_names_are_cut_early(spark, data, large, crowded, plans):
+    assert_same_rows(board.recent_results(spark, data.path), data.sql(board_sql.RECENT_RESULTS))
+    assert SORTED_SPLIT.search(plans()[-1])
